@@ -1,0 +1,204 @@
+"""Aircraft that one snapshot shows close together, and addresses that it shows in two places."""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from skytally.functions.fields import has_airborne_fix, has_position
+from skytally.functions.sphere import EARTH_RADIUS_M, Vector, chord, distance_m
+from skytally.operators.graphs import connected_components
+from skytally.operators.skew import Lookup
+from skytally.operators.tracks import POSITION
+from skytally.workspace import pin, pin_and_sum
+
+# Room for rounding wherever a grid or a bounding box decides which pairs get the exact test.
+_SLACK = 1 + 1e-9
+_AXES = ("x", "y", "z", "baro_altitude")
+
+
+class Separation(NamedTuple):
+    """Aircraft are close if at most ``horizontal_m`` apart on the map and less than ``vertical_m`` in height."""
+
+    horizontal_m: float = 9260.0
+    vertical_m: float = 300.0
+
+
+def _airborne_fixes(flights: DataFrame) -> DataFrame:
+    taken = flights.where(has_airborne_fix() & F.col("icao24").isNotNull())
+    return taken.select("fetch_time", "icao24", *POSITION, "baro_altitude", *Vector.at().columns())
+
+
+def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else name + suffix for name in rows.columns))
+
+
+class _Grid:
+    """Blocks of space and altitude in which to look for partners within ``reach`` and ``vertical_m``.
+
+    Blocks are several times the reach, so most searches stay in few of them. The lower partner searches
+    upwards only, which finds every pair.
+    """
+
+    def __init__(self, reach: float, vertical_m: float):
+        reach, vertical_m = reach * _SLACK, vertical_m * _SLACK
+        self._spans = [(axis, 6 * reach, -reach, reach) for axis in "xyz"]
+        self._spans.append(("baro_altitude", 3 * vertical_m, 0.0, vertical_m))
+
+    def own_block(self) -> Column:
+        return F.xxhash64(*(F.floor(F.col(axis) / side) for axis, side, _, _ in self._spans)).alias("block")
+
+    def searches(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``block`` that may hold a partner."""
+        spread = rows
+        for axis, side, below, above in self._spans:
+            first, last = (F.floor((F.col(axis) + shift) / side) for shift in (below, above))
+            spread = spread.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
+        return spread.select(*rows.columns, F.xxhash64(*(f"block_{axis}" for axis in _AXES)).alias("block"))
+
+
+def close_encounters(flights: DataFrame, limit: Separation = Separation()) -> DataFrame:
+    """Pairs of airborne addresses that are close in a snapshot, with their least distance and height gap."""
+    grid = _Grid(chord(limit.horizontal_m), limit.vertical_m)
+    fix = F.struct(*POSITION, "baro_altitude")
+    # An address's fixes in a block travel in a few bundles, so that copies vanish before the shuffle and a
+    # much-shared address is turned away from itself per bundle, not per pair of fixes.
+    bundles = (
+        _airborne_fixes(flights)
+        .groupBy("fetch_time", grid.own_block(), "icao24", F.pmod(F.hash(fix), 64).alias("bundle"))
+        .agg(F.collect_set(fix).alias("fixes"))
+    )
+    fixes = bundles.select("fetch_time", "icao24", F.inline("fixes")).select("*", *Vector.at().columns())
+    others = _suffixed(bundles, "_b", "fetch_time", "block")
+    met = grid.searches(fixes).join(others.hint("merge"), ["fetch_time", "block"])
+    pairs = met.where(F.col("icao24") != F.col("icao24_b")).withColumn("b", F.explode("fixes_b"))
+    measured = pairs.select(
+        "fetch_time",
+        F.least("icao24", "icao24_b").alias("icao24_a"),
+        F.greatest("icao24", "icao24_b").alias("icao24_b"),
+        distance_m(*POSITION, "b.longitude", "b.latitude").alias("distance_m"),
+        F.abs(F.col("b.baro_altitude") - F.col("baro_altitude")).alias("vertical_m"),
+    )
+    close = measured.where((F.col("vertical_m") < limit.vertical_m) & (F.col("distance_m") <= limit.horizontal_m))
+    least = (F.min(name).alias(name) for name in ("distance_m", "vertical_m"))
+    return close.groupBy("fetch_time", "icao24_a", "icao24_b").agg(*least)
+
+
+def encounter_groups(flights: DataFrame, limit: Separation = Separation()) -> DataFrame:
+    """The groups of addresses that chains of closeness link in a snapshot, with leader and size."""
+    members = pin(connected_components(_spanning_links(_airborne_fixes(flights), limit), ["fetch_time"]))
+    sizes = members.groupBy("fetch_time", "leader").agg(F.count("*").alias("group_size"))
+    sized = Lookup(sizes, "fetch_time", "leader").join_to(members)
+    return sized.select("fetch_time", F.col("node").alias("icao24"), F.col("leader").alias("group_leader"), "group_size")
+
+
+def _spanning_links(fixes: DataFrame, limit: Separation) -> DataFrame:
+    """Links (fetch_time, a, b) that connect the same addresses as all close pairs would, but far fewer.
+
+    Space is cut into cells so small that everything in one is close. A fix is tied to the least address of
+    each cell in which it has a partner, its own included. The box around a cell's fixes mostly settles
+    that; otherwise a semi-join looks for one partner and stops at the first. A fix has a fixed number of
+    cells around it, so the links grow with the number of aircraft however crowded the sky is.
+    """
+    reach = chord(limit.horizontal_m)
+    grid = _Grid(reach, limit.vertical_m)
+    sides = [reach / math.sqrt(3) / _SLACK] * 3 + [limit.vertical_m / _SLACK]
+    cell = [f"cell_{axis}" for axis in _AXES]
+    numbers = [F.floor(F.col(axis) / side).alias(name) for axis, side, name in zip(_AXES, sides, cell)]
+    fixes = fixes.select("fetch_time", "icao24", *_AXES).distinct()
+    boxes = fixes.groupBy("fetch_time", grid.own_block(), *numbers).agg(
+        F.min("icao24").alias("leader"),
+        *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
+    )
+
+    def close(gap: Callable[[str], Column]) -> Column:
+        across = Vector(*map(gap, "xyz"))
+        return (gap("baro_altitude") < limit.vertical_m) & (across.dot(across) <= reach**2)
+
+    def to_nearest_side(axis: str) -> Column:
+        return F.greatest(F.col(f"min_{axis}") - F.col(axis), F.col(axis) - F.col(f"max_{axis}"), F.lit(0.0))
+
+    def to_farthest_side(axis: str) -> Column:
+        return F.greatest(F.col(f"max_{axis}") - F.col(axis), F.col(axis) - F.col(f"min_{axis}"))
+
+    met = grid.searches(fixes).join(boxes.hint("merge"), ["fetch_time", "block"])
+    possible = met.where((F.col("icao24") != F.col("leader")) & close(to_nearest_side))
+    possible = pin(possible.select(*fixes.columns, *cell, "leader", close(to_farthest_side).alias("certain")))
+
+    doubtful = possible.where(~F.col("certain"))
+    searched = Lookup(doubtful.select("fetch_time", *cell).distinct(), "fetch_time", *cell)
+    partners = _suffixed(searched.join_to(fixes.select("*", *numbers), "left_semi"), "_b")
+    conditions = [F.col(name) == F.col(f"{name}_b") for name in ("fetch_time", *cell)]
+    conditions.append(close(lambda axis: F.abs(F.col(axis) - F.col(f"{axis}_b"))))
+    linked = possible.where("certain").union(doubtful.join(partners.hint("merge"), conditions, "left_semi"))
+    return linked.select("fetch_time", F.col("icao24").alias("a"), F.col("leader").alias("b"))
+
+
+def shared_addresses(flights: DataFrame, apart_m: float = 100_000.0) -> DataFrame:
+    """Addresses that some snapshots show in places more than ``apart_m`` from each other.
+
+    The box around an address's positions in a snapshot nearly always tells: there is a conflict if one side
+    is too long and none if the diagonal is short enough. Only the few snapshots in between are read again.
+    """
+    located = flights.where(F.col("icao24").isNotNull() & has_position())
+    fixes = located.select("icao24", "fetch_time", *Vector.at().columns())
+    boxes = fixes.groupBy("icao24", "fetch_time").agg(
+        *(F.min(axis).alias(f"min_{axis}") for axis in "xyz"), *(F.max(axis).alias(f"max_{axis}") for axis in "xyz")
+    )
+    low, high = Vector.named("min_"), Vector.named("max_")
+    certain = F.greatest(*(high - low)) > chord(apart_m)
+    doubt = F.struct("fetch_time", *(low + high).unit().columns("centre_"))
+    doubt = F.when(~certain & ((high - low).length() > chord(apart_m)), doubt).alias("doubt")
+    conflict_time = F.when(certain, F.col("fetch_time"))
+    tally, doubts = pin_and_sum(
+        boxes.groupBy("icao24", doubt).agg(
+            F.count("*").alias("snapshots"),
+            F.count(conflict_time).alias("conflicts"),
+            F.min(conflict_time).alias("first_conflict"),
+            F.max(conflict_time).alias("last_conflict"),
+        ),
+        F.col("doubt").isNotNull().cast("int"),
+    )
+    counts = tally.drop("doubt")
+    if doubts:
+        doubtful = tally.where(F.col("doubt").isNotNull()).select("icao24", "doubt.*")
+        found = _far_apart(Lookup(doubtful, "icao24", "fetch_time").join_to(fixes).distinct(), apart_m)
+        counts = counts.union(found.select("icao24", F.lit(0), F.lit(1), "fetch_time", "fetch_time"))
+    totals = counts.groupBy("icao24").agg(
+        F.sum("snapshots").alias("snapshots"),
+        F.sum("conflicts").alias("conflicts"),
+        F.min("first_conflict").alias("first_conflict"),
+        F.max("last_conflict").alias("last_conflict"),
+    )
+    return totals.where(F.col("conflicts") > 0)
+
+
+def _far_apart(fixes: DataFrame, apart_m: float, directions: int = 16) -> DataFrame:
+    """The (icao24, fetch_time) whose fixes, all near their ``centre``, include two more than ``apart_m`` apart.
+
+    Such a pair runs almost along one of a few compass directions. If there is one, there is also one between
+    the thin front and back rims of the cloud in that direction, so only those rims are compared.
+    """
+    snapshot, reach = ["icao24", "fetch_time"], chord(apart_m)
+    rim = reach * (1 - math.cos(math.pi / directions / 2) * math.cos(2 * apart_m / EARTH_RADIUS_M))
+    place, centre = Vector.named(), Vector.named("centre_")
+    meridian = F.atan2(centre.y, centre.x)
+    east = Vector(-F.sin(meridian), F.cos(meridian), F.lit(0.0))
+    flat = fixes.select(*snapshot, *"xyz", place.dot(east).alias("east"), place.dot(centre.cross(east)).alias("north"))
+    bearing = F.col("direction") * (math.pi / directions)
+    projected = (
+        pin(flat)
+        .withColumn("direction", F.explode(F.sequence(F.lit(0), F.lit(directions - 1))))
+        .withColumn("along", F.col("east") * F.sin(bearing) + F.col("north") * F.cos(bearing))
+    )
+    view = [*snapshot, "direction"]
+    extents = projected.groupBy(*view).agg(F.min("along").alias("back"), F.max("along").alias("front"))
+    long_enough = Lookup(extents.where(F.col("front") - F.col("back") > reach - rim), *view).join_to(projected)
+    front = long_enough.where(F.col("along") >= F.col("front") - rim)
+    back = _suffixed(long_enough.where(F.col("along") <= F.col("back") + rim), "_b")
+    opposite = Vector(*(F.col(f"{axis}_b") for axis in "xyz"))
+    conditions = [*(F.col(name) == F.col(f"{name}_b") for name in view), (place - opposite).length() > reach]
+    return front.join(back.hint("merge"), conditions, "left_semi").select(*snapshot).distinct()

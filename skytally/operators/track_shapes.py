@@ -1,0 +1,124 @@
+"""Operations that follow a flight point by point: marking jumps and thinning lines.
+
+Spark partitions the points by address and callsign and sorts them; numpy then handles thousands of flights
+per call. Points are distinct per second, so the work for one key is bounded by the clock and not by how
+many transponders share it.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from skytally.functions.rings import unit_vectors
+from skytally.functions.sphere import EARTH_RADIUS_M
+from skytally.operators.chunks import key_changes, whole_groups, with_group_starts
+from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION, flight_points
+from skytally.session import TASK_ROWS
+
+_POINT_SCHEMA = "icao24 string, callsign string, time_position timestamp, longitude double, latitude double"
+
+
+def in_flight_order(track: DataFrame, *more_keys: str) -> DataFrame:
+    keys = [*FLIGHT_KEY, *more_keys]
+    return track.repartition(*keys).sortWithinPartitions(*keys, "time_position")
+
+
+def epoch_seconds(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["time_position"].cast(pa.int64()).to_numpy() / 1e6
+
+
+def flight_starts(batch: pa.RecordBatch, max_gap_s: int, *more_keys: str) -> np.ndarray:
+    """Which rows of a batch in flight order are the first point of a flight."""
+    seconds = epoch_seconds(batch)
+    return key_changes(batch, [*FLIGHT_KEY, *more_keys]) | (np.diff(seconds, prepend=seconds[:1]) > max_gap_s)
+
+
+def _bare_points(flights: DataFrame) -> DataFrame:
+    return flight_points(flights).select(*FLIGHT_KEY, "time_position", *POSITION)
+
+
+def despike_tracks(flights: DataFrame, max_speed_mps: float = 400.0, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+    """Each flight point with the speed needed to reach it from the last accepted one, and whether it is too.
+
+    Only the last accepted point is carried from batch to batch, so a flight of any length takes constant
+    memory.
+    """
+
+    def despike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_accepted = np.zeros((1, 4))
+        for batch, starts in with_group_starts(batches, lambda rows: flight_starts(rows, max_gap_s)):
+            places = unit_vectors(batch["longitude"].to_numpy(), batch["latitude"].to_numpy())
+            fixes = np.vstack([last_accepted, np.column_stack([places, epoch_seconds(batch)])])
+            speeds = _speeds_from_accepted(fixes, np.append(True, starts), max_speed_mps)
+            accepted = ~(speeds > max_speed_mps)
+            last_accepted = fixes[accepted][-1:]
+            marked = batch.append_column("speed_mps", pa.array(speeds[1:], mask=starts))
+            yield marked.append_column("accepted", pa.array(accepted[1:]))
+
+    ordered = in_flight_order(_bare_points(flights))
+    return ordered.mapInArrow(despike, f"{_POINT_SCHEMA}, speed_mps double, accepted boolean")
+
+
+def _speeds_from_accepted(fixes: np.ndarray, starts: np.ndarray, max_speed_mps: float) -> np.ndarray:
+    """Speeds for fixes (x, y, z, seconds), NaN where a flight starts.
+
+    All are first measured from their neighbour. Only after a jump are they measured again, from the point
+    before it, until one is within reach.
+    """
+
+    def measure(origins: np.ndarray, targets: slice) -> np.ndarray:
+        here, there = origins[..., :3], fixes[targets, :3]
+        angle = 2 * np.arctan2(np.linalg.norm(there - here, axis=1), np.linalg.norm(there + here, axis=1))
+        return EARTH_RADIUS_M * angle / np.where(starts[targets], np.nan, fixes[targets, 3] - origins[..., 3])
+
+    speeds = np.append(np.nan, measure(fixes[:-1], slice(1, None)))
+    settled = 0
+    for jump in np.flatnonzero(speeds > max_speed_mps).tolist():
+        if jump < settled:
+            continue
+        settled, width, recovered = jump + 1, 32, False
+        while not recovered and settled < len(fixes):
+            ahead = measure(fixes[jump - 1], slice(settled, settled + width))
+            within_reach = ~(ahead > max_speed_mps)
+            recovered = within_reach.any()
+            count = within_reach.argmax() + 1 if recovered else len(ahead)
+            speeds[settled : settled + count] = ahead[:count]
+            settled, width = settled + count, 2 * width
+    return speeds
+
+
+def simplify_tracks(flights: DataFrame, tolerance_deg: float = 0.02, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+    """The points of each flight that Douglas-Peucker simplification keeps, in plane degrees."""
+    rows = TASK_ROWS.of(flights.sparkSession)
+
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in whole_groups(batches, lambda batch: flight_starts(batch, max_gap_s), rows):
+            starts = flight_starts(chunk, max_gap_s)
+            start_time = chunk["time_position"].take(np.flatnonzero(starts)[starts.cumsum() - 1])
+            kept = _kept_points(chunk["longitude"].to_numpy(), chunk["latitude"].to_numpy(), starts, tolerance_deg)
+            yield chunk.append_column("start_time", start_time).filter(kept)
+
+    thinned = in_flight_order(_bare_points(flights)).mapInArrow(simplify, f"{_POINT_SCHEMA}, start_time timestamp")
+    return thinned.select(*FLIGHT_KEY, "start_time", "time_position", *POSITION)
+
+
+def _kept_points(x: np.ndarray, y: np.ndarray, starts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Douglas-Peucker on many lines at once: every pass splits all open stretches at their farthest point."""
+    kept = starts | np.roll(starts, -1)
+    anchors, undecided = np.flatnonzero(kept), np.flatnonzero(~kept)
+    left, right = (anchors[anchors.searchsorted(undecided) + side] for side in (-1, 0))
+    while len(undecided):
+        run_x, run_y, off_x, off_y = (c[end] - c[left] for end in (right, undecided) for c in (x, y))
+        along = np.clip((off_x * run_x + off_y * run_y) / np.maximum(run_x**2 + run_y**2, 1e-300), 0, 1)
+        distance = np.hypot(off_x - along * run_x, off_y - along * run_y)
+        opens = np.diff(left, prepend=-1) != 0
+        firsts, stretch = np.flatnonzero(opens), opens.cumsum() - 1
+        greatest = np.maximum.reduceat(distance, firsts)[stretch]
+        farthest = np.minimum.reduceat(np.where(distance == greatest, undecided, len(x)), firsts)[stretch]
+        splits = greatest > tolerance
+        kept[farthest[splits]] = True
+        left, right = np.where(undecided > farthest, farthest, left), np.where(undecided < farthest, farthest, right)
+        undecided, left, right = (index[splits & (undecided != farthest)] for index in (undecided, left, right))
+    return kept
