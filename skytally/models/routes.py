@@ -1,0 +1,240 @@
+"""The usual ways of flying a route, and the flights that depart from them.
+
+Flights are polled at different places along their way, so they are compared at *gates*: fixed fractions
+of the line from their first point to their last. A flight here runs from its last point on the ground
+before take-off to its first after landing, as far as those were seen.
+"""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from skytally.functions.clock import seconds_between
+from skytally.functions.fields import clean_callsign, unique_aircraft
+from skytally.functions.sphere import EARTH_RADIUS_M, Vector
+from skytally.models.plausible import RANGES, plausible
+from skytally.operators.graphs import connected_components
+from skytally.operators.sequences import number_rows
+from skytally.operators.skew import Lookup
+from skytally.operators.timelines import with_recent_previous, with_sessions
+from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, points
+from skytally.operators.zone_traffic import of_kind
+from skytally.operators.zones import ZoneIndex
+from skytally.workspace import pin
+
+GATES = 7
+FLIGHT = (*FLIGHT_KEY, "start_time")
+
+# A flight that is shorter than this, or goes more than twice the direct way, has no line to follow.
+# Its gates divide its duration instead.
+_SHORTEST_LINE_M = 30_000.0
+# The sides of the cells in which shapes are counted: for bulge and S-bend, in shares of the flight's length.
+_BULGE_CELL, _BEND_CELL, _DIRECTION_CELL = 0.006, 0.015, math.radians(3)
+# Differences that mean little, however alike the other flights are: share of the length, metres and m/s.
+_NOISE_FLOORS = {"path": 0.02, "altitude": 600.0, "speed": 15.0}
+
+
+def flight_profiles(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per flight with its ``route`` (airports, null where unknown), ``flown_m`` and ``gates``.
+
+    A gate has its number, a unit vector, the sideways offset as a share of the length (``path``), the
+    altitude and the speed.
+    """
+    legs = _flight_legs(flights)
+    first, last, here, before = (Vector.named(name) for name in ("first.", "last.", "", "prev_"))
+    axis = last - first
+    measured = legs.select("*", (axis.length() * EARTH_RADIUS_M).alias("length_m"), *axis.columns("axis_"))
+    axis = Vector.named("axis_")
+    has_line = F.col("length_m") >= F.greatest(F.col("flown_m") / 2, F.lit(_SHORTEST_LINE_M))
+
+    def progress(place: Vector, time: str) -> Column:
+        elapsed = seconds_between("first.time", time) / seconds_between("first.time", "last.time")
+        return F.when(has_line, (place - first).dot(axis) / axis.dot(axis)).otherwise(elapsed) * (GATES + 1)
+
+    spans = measured.withColumns(
+        {"entry": progress(before, "prev_time_position"), "exit": progress(here, "time_position")}
+    )
+    entry, exit_ = F.col("entry"), F.col("exit")
+    lowest, highest = F.greatest(F.floor(entry) + 1, F.lit(1)), F.least(F.floor(exit_), F.lit(GATES))
+    passed = F.when(lowest <= highest, F.sequence(lowest, highest))
+
+    def at_gate(name: str) -> Column:
+        earlier, later = F.col(f"prev_{name}"), F.col(name)
+        return earlier + (later - earlier) * (F.col("gate") - entry) / (exit_ - entry)
+
+    gates = spans.withColumn("gate", F.explode(passed))
+    gates = gates.withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
+    offset = F.when(has_line, first.cross(axis).dot(here) / axis.dot(axis)).alias("path")
+    passage = F.struct("time_position", "gate", *"xyz", offset, "altitude", "speed")
+    first_passages = (F.min(F.when(F.col("gate") == gate, passage)) for gate in range(1, GATES + 1))
+    profiles = gates.groupBy(*FLIGHT_KEY, "first", "last", "flown_m").agg(
+        F.array_compact(F.array(*first_passages)).alias("gates")
+    )
+    return _with_route(profiles, zones)
+
+
+def _flight_legs(flights: DataFrame) -> DataFrame:
+    """The steps that are not wholly on the ground, each with the ``first`` and ``last`` point of its flight.
+
+    Steps too fast to be real, as next to a position jump, keep the flight together but are otherwise left out.
+    """
+    track = points(flights, "callsign", "baro_altitude", "on_ground", "velocity").select(
+        "icao24",
+        clean_callsign().alias("callsign"),
+        "time_position",
+        "on_ground",
+        *Vector.at().columns(),
+        F.when(F.col("on_ground"), 0.0).otherwise(plausible("baro_altitude")).alias("altitude"),
+        plausible("velocity").alias("speed"),
+    )
+    known = track.dropna(subset=["callsign", "on_ground"])
+    steps = with_recent_previous(known, FLIGHT_KEY, "time_position", known.columns[3:], MAX_GAP_S)
+    was_grounded = F.col("prev_on_ground")
+    legs = steps.where(was_grounded.isNotNull() & ~(was_grounded & F.col("on_ground")))
+    step_m = (Vector.named() - Vector.named("prev_")).length() * EARTH_RADIUS_M
+    in_reach_m = RANGES["velocity"][1] * seconds_between("prev_time_position", "time_position")
+    legs = legs.withColumn("step_m", F.when(step_m <= in_reach_m, step_m))
+    real = F.col("step_m").isNotNull()
+
+    def point(prefix: str) -> Column:
+        fields = (F.col(prefix + name).alias(name) for name in ("on_ground", *"xyz"))
+        return F.when(real, F.struct(F.col(f"{prefix}time_position").alias("time"), *fields))
+
+    reach = F.when(~was_grounded, F.col("prev_time_position"))
+    measures = {"first": (F.min, point("prev_")), "last": (F.max, point("")), "flown_m": (F.sum, F.col("step_m"))}
+    return with_sessions(legs, FLIGHT_KEY, "time_position", reach, measures).where(real)
+
+
+def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:
+    airports = ZoneIndex(of_kind(zones, "airport"))
+    for end, name in (("first", "origin_zone_id"), ("last", "destination_zone_id")):
+        place, grounded = Vector.named(f"{end}."), F.col(f"{end}.on_ground")
+        placed = profiles.withColumns({"longitude": F.when(grounded, place.longitude()), "latitude": place.latitude()})
+        profiles = airports.lowest_zone(placed).withColumnRenamed("zone_id", name)
+    route = F.struct("origin_zone_id", "destination_zone_id").alias("route")
+    return profiles.select(
+        *FLIGHT_KEY, F.col("first.time").alias("start_time"), route, "first", "last", "flown_m", "gates"
+    )
+
+
+def assign_corridors(profiles: DataFrame) -> DataFrame:
+    """The flights that touch an airport, with the ``kind`` of their route and their ``corridor`` within it.
+
+    Between two airports a shape is how far the flight bulges to one side and how much it bends like an S.
+    Into, out of or around one airport it is the direction in which the flight lies from there. Corridors
+    are the peaks in the density of a route's shapes, numbered from 1 by their number of flights.
+    """
+    origin, destination = F.col("route.origin_zone_id"), F.col("route.destination_zone_id")
+    kind = F.when(origin != destination, "between").when(origin == destination, "local")
+    kind = kind.when(origin.isNotNull(), "departure").when(destination.isNotNull(), "arrival")
+    routed = profiles.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    routed = routed.withColumns(
+        {
+            "airport": F.when(origin.isNotNull(), F.col("first")).otherwise(F.col("last")),
+            "middle": F.get("gates", F.shiftright(F.size("gates"), 1)),
+        }
+    )
+    airport, middle = Vector.named("airport."), Vector.named("middle.")
+    direction = F.atan2(airport.cross(middle).z, middle.z - airport.z * airport.dot(middle))
+
+    def wave(number: int) -> Column:
+        def add(total: Column, gate: Column) -> Column:
+            return total + gate["path"] * F.sin(gate["gate"] * (number * math.pi / (GATES + 1)))
+
+        return F.coalesce(F.aggregate("gates", F.lit(0.0), add), F.lit(0.0)) * 2 / (F.size("gates") + 1)
+
+    between = F.col("kind") == "between"
+    shape = {
+        "cell_x": F.when(between, wave(1) / _BULGE_CELL).otherwise(F.sin(direction) / _DIRECTION_CELL),
+        "cell_y": F.when(between, wave(2) / _BEND_CELL).otherwise(F.cos(direction) / _DIRECTION_CELL),
+    }
+    cells = (F.round(value).cast("long").alias(name) for name, value in shape.items())
+    shaped = pin(routed.select(*FLIGHT, "kind", "route", "gates", *cells))
+    return Lookup(_density_peaks(shaped), "route", *shape).join_to(shaped).drop(*shape)
+
+
+def _density_peaks(shaped: DataFrame, radius: int = 3) -> DataFrame:
+    """Each occupied cell with the ``corridor`` whose peak it reaches by stepping to its densest neighbour."""
+    cell = ["route", "cell_x", "cell_y"]
+    counts = shaped.groupBy(*cell).agg(F.count("*").alias("flights"))
+    span = range(-radius, radius + 1)
+    steps = ", ".join(f"({dx}, {dy})" for dx in span for dy in span if math.hypot(dx, dy) <= radius)
+    dx, dy = F.col("dx"), F.col("dy")
+
+    def over_neighbours(cells: DataFrame, measure: Column) -> DataFrame:
+        moved = cells.selectExpr("*", f"inline(array({steps})) AS (dx, dy)")
+        moved = moved.withColumns({"cell_x": F.col("cell_x") + dx, "cell_y": F.col("cell_y") + dy})
+        own = F.max(F.when((dx == 0) & (dy == 0), F.col("flights"))).alias("flights")
+        return moved.groupBy(*cell).agg(own, measure).where(F.col("flights").isNotNull())
+
+    name = F.to_json(F.struct(*cell))
+    density = F.sum(F.col("flights") * (radius**2 + 1 - dx * dx - dy * dy)).alias("density")
+    dense = over_neighbours(counts, density).withColumn("b", name)
+    uphill = pin(over_neighbours(dense, F.max(F.struct("density", "b"))["b"].alias("b")).withColumn("a", name))
+    peaks = connected_components(uphill).withColumnRenamed("node", "a")
+    climbed = uphill.join(peaks, "a").withColumn("size", F.sum("flights").over(Window.partitionBy("route", "leader")))
+    largest_first = Window.partitionBy("route").orderBy(F.desc("size"), "leader")
+    return climbed.select(*cell, F.dense_rank().over(largest_first).alias("corridor"))
+
+
+def describe_corridors(assigned: DataFrame, min_flights: int = 3, min_share: float = 0.1) -> DataFrame:
+    """One row per corridor: its traffic, its share of the route, its width and its centre line.
+
+    ``width_m`` is twice the root mean square distance of its flights from the centre line. A corridor is
+    ``usual`` from ``min_flights`` flights and ``min_share`` of its route on.
+    """
+    corridor = ["kind", "route", "corridor"]
+    passages = assigned.select(*corridor, F.inline("gates"))
+    centres = passages.groupBy(*corridor, "gate").agg(
+        *(F.avg(axis).alias(axis) for axis in "xyz"), sum(map(F.var_pop, "xyz")).alias("variance")
+    )
+    waypoint = F.struct("gate", F.array(Vector.named().longitude(), Vector.named().latitude()).alias("position"))
+    lines = centres.groupBy(*corridor).agg(
+        (2 * EARTH_RADIUS_M * F.sqrt(F.avg("variance"))).alias("width_m"),
+        F.sort_array(F.collect_list(waypoint))["position"].alias("centre_line"),
+    )
+    traffic = assigned.groupBy(*corridor).agg(F.count("*").alias("flights"), unique_aircraft())
+    traffic = traffic.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy("route")))
+    usual = (F.col("flights") >= min_flights) & (F.col("share") >= min_share)
+    described = traffic.withColumn("usual", usual).join(lines, corridor)
+    return described.select("kind", "route.*", *described.columns[2:])
+
+
+def score_unusual_flights(profiles: DataFrame, min_flights: int = 8) -> DataFrame:
+    """Flights ranked by how far their path, altitude and speed lie outside what is usual; rank 1 is oddest.
+
+    At each gate the middle half of a route's flights sets the usual band, and a flight scores its mean
+    distance from the band in band widths. Routes with fewer than ``min_flights`` flights or an unknown end
+    are compared with all flights of similar length instead.
+    """
+    profiles = pin(profiles.select(*FLIGHT, "route", "flown_m", "gates"))
+    complete = profiles.dropna(subset=["route.origin_zone_id", "route.destination_zone_id"])
+    busy_routes = Lookup(complete.groupBy("route").count().where(F.col("count") >= min_flights), "route")
+    own_route = F.when(F.col("count").isNotNull(), F.to_json("route"))
+    length_class = F.floor(2 * F.log2(F.greatest("flown_m", F.lit(_SHORTEST_LINE_M)))).cast("string")
+    passages = busy_routes.join_to(profiles, "left").select(
+        *FLIGHT, "route", F.array_compact(F.array(own_route, length_class)).alias("groups"), F.inline("gates")
+    )
+    quartiles = (F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"usual_{name}") for name in _NOISE_FLOORS)
+    bands = passages.withColumn("peers", F.explode("groups")).groupBy("peers", "gate").agg(*quartiles)
+    compared = Lookup(bands, "peers", "gate").join_to(passages.withColumn("peers", F.col("groups")[0]))
+    compared_with = F.when(F.size("groups") > 1, "route").otherwise("similar_length").alias("compared_with")
+    scores = compared.groupBy(*FLIGHT, "route", compared_with).agg(*map(_mean_excess, _NOISE_FLOORS))
+    return _ranked(scores.select(*FLIGHT, "route.*", *scores.columns[4:]), list(_NOISE_FLOORS))
+
+
+def _mean_excess(name: str) -> Column:
+    value, low, high = F.col(name), F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[1]
+    outside = F.abs(value - F.greatest(low, F.least(value, high)))
+    return F.coalesce(F.avg(outside / (high - low + _NOISE_FLOORS[name])), F.lit(0.0)).alias(f"{name}_score")
+
+
+def _ranked(scores: DataFrame, aspects: Sequence[str]) -> DataFrame:
+    score = F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in aspects))
+    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in aspects))
+    totals = scores.withColumns({"score": score, "reason": F.when(score > 0, worst["name"])})
+    in_one_list = pin(totals.withColumns({"list": F.lit(0), "oddest_first": -F.col("score")}))
+    numbered = number_rows(in_one_list, ["list"], ["oddest_first", *FLIGHT])
+    return numbered.select(F.col("sequence_num").alias("unusual_rank"), *totals.columns)

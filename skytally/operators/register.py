@@ -13,6 +13,9 @@ from skytally.operators.skew import Lookup
 
 AIRCRAFT_COLUMNS = ("registration", "type_code", "airline_code")
 
+# An airline's callsign is its three-letter code and a flight number; private aircraft use their tail mark.
+AIRLINE_CALLSIGN = "^[A-Z]{3}[0-9]"
+
 # Versions of an address from oldest to newest: an unknown time is oldest, and a change beats a record.
 VERSION_ORDER = ("valid_from", "is_change", "version_id")
 VERSION_SCHEMA = """
@@ -94,7 +97,7 @@ def enrich_aircraft_as_of(flights: DataFrame, register: DataFrame, changes: Data
 def airline_traffic_daily(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Distinct callsigns and aircraft per day and airline, for callsigns of three letters and a number."""
     named = flights.select(traffic_date(), "icao24", clean_callsign().alias("callsign"))
-    scheduled = named.where(F.col("callsign").rlike("^[A-Z]{3}[0-9]"))
+    scheduled = named.where(F.col("callsign").rlike(AIRLINE_CALLSIGN))
     daily = scheduled.groupBy("traffic_date", F.substring("callsign", 1, 3).alias("airline_code")).agg(
         F.count_distinct("callsign").alias("callsigns"), unique_aircraft()
     )

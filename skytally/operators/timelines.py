@@ -6,7 +6,7 @@ however busy the key is, and days are linked through the few rows at their borde
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY_S, period_number, seconds_between
@@ -80,37 +80,51 @@ def sessions(
     Each day's part of a session is aggregated first. Only a day's first and last part can have a
     neighbour, so at most two parts per key and day meet in the window that joins them.
     """
+    _, parts = _daily_parts(rows, keys, time, reaches_back_to, measures)
+    totals = [value.alias(name) for name, value in _totals(measures).items()]
+    return parts.groupBy(*keys, "inner_day", "session").agg(*totals).drop("inner_day", "session")
+
+
+def with_sessions(
+    rows: DataFrame, keys: Sequence[str], time: str, reaches_back_to: Column, measures: Mapping[str, Measure]
+) -> DataFrame:
+    """Every row with the ``start_time``, ``end_time`` and measures of its session; see :func:`sessions`."""
+    numbered, parts = _daily_parts(rows, keys, time, reaches_back_to, measures)
+    session = Window.partitionBy(*keys, "inner_day", "session")
+    totals = _totals(measures)
+    described = parts.select(*keys, DAY, "part", *(value.over(session).alias(name) for name, value in totals.items()))
+    joined = numbered.drop("start_time", "end_time").join(described.hint("merge"), [*keys, DAY, "part"])
+    return joined.select(*rows.columns, *totals)
+
+
+def _totals(measures: Mapping[str, Measure]) -> dict[str, Column]:
+    span = {"start_time": F.min("start_time"), "end_time": F.max("end_time")}
+    return span | {name: combine(F.col(name)) for name, (combine, _) in measures.items()}
+
+
+def _daily_parts(
+    rows: DataFrame, keys: Sequence[str], time: str, reaches_back_to: Column, measures: Mapping[str, Measure]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with the number of their ``part`` within the day, and the parts with that of their ``session``."""
     if DAY not in rows.columns:
         rows = rows.withColumn(DAY, period_number(time, DAY_S))
+    spans = rows.withColumns({"start_time": F.col(time), "end_time": F.col(time), "reach": reaches_back_to})
     in_day = Window.partitionBy(*keys, DAY).orderBy(time)
-    spans = rows.select(
-        *keys,
-        DAY,
-        F.col(time).alias("start_time"),
-        F.col(time).alias("end_time"),
-        reaches_back_to.alias("reach"),
-        (F.lag(time).over(in_day).isNull() | F.lead(time).over(in_day).isNull()).alias("at_border"),
-        *(value.alias(name) for name, (_, value) in measures.items()),
-    )
-    totals = [combine(F.col(name)).alias(name) for name, (combine, _) in measures.items()]
-    parts = _merge_spans(spans, [*keys, DAY], [*totals, F.max("at_border").alias("at_border")])
-    grouped = parts.withColumn("inner_day", F.when(~F.col("at_border"), F.col(DAY)))
-    whole = _merge_spans(grouped, [*keys, "inner_day"], totals)
-    return whole.select(*keys, "start_time", "end_time", *measures)
-
-
-def _merge_spans(spans: DataFrame, within: Sequence[str], totals: Sequence[Column]) -> DataFrame:
-    in_order = Window.partitionBy(*within).orderBy("start_time")
-    continues = F.lag("end_time").over(in_order) >= F.col("reach")
-    opened = spans.withColumn("opens", F.when(continues, 0).otherwise(1))
-    run = F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        opened.withColumn("run", run)
-        .groupBy(*within, "run")
+    at_border = F.lag(time).over(in_day).isNull() | F.lead(time).over(in_day).isNull()
+    numbered = _number_runs(spans.withColumn("at_border", at_border), in_day, "part")
+    parts = (
+        numbered.withColumns({name: value for name, (_, value) in measures.items()})
+        .groupBy(*keys, DAY, "part")
         .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
             F.min("reach").alias("reach"),
-            *totals,
+            F.when(~F.max("at_border"), F.col(DAY)).alias("inner_day"),
+            *(value.alias(name) for name, value in _totals(measures).items()),
         )
     )
+    return numbered, _number_runs(parts, Window.partitionBy(*keys, "inner_day").orderBy("start_time"), "session")
+
+
+def _number_runs(spans: DataFrame, in_order: WindowSpec, name: str) -> DataFrame:
+    opens = F.when(F.lag("end_time").over(in_order) >= F.col("reach"), 0).otherwise(1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return spans.withColumn(name, opens).withColumn(name, F.sum(name).over(so_far))

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.queries import airspace, dashboard, enrichment, ingestion, live, movement, upkeep
+from skytally.queries import airspace, dashboard, enrichment, ingestion, learning, live, movement, upkeep
 
 
 class Query(NamedTuple):
@@ -20,7 +20,7 @@ class Query(NamedTuple):
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))
-    for module in (ingestion, upkeep, dashboard, enrichment, movement, airspace, live)
+    for module in (ingestion, upkeep, dashboard, enrichment, movement, airspace, live, learning)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }
