@@ -1,55 +1,68 @@
-"""Zone boundaries: closed rings of great-circle edges, and the SQL that tests a position against them.
+"""Zone boundaries: closed rings of great-circle edges, and their division into simple strips.
 
-A position is inside a ring if the way to it from an *anchor*, a place whose side is known, crosses the
-right number of edges. Seen from the anchor, each edge casts a shadow bounded by three planes, so the
-test is three dot products per edge, for convex and concave rings alike.
+Meridians through the corners cut any zone, however concave, into *strips* that each lie between one lower
+and one upper edge. A position is in the zone if it is in a strip, it is never in two, and the test for one
+strip is a box and two dot products, which Spark compiles like any other condition.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 
 # Positions this close to an edge, in radians (six micrometres), lie on it and count as inside.
 EDGE_TOLERANCE = 1e-12
 
-# Where an anchor lies within a box, as fractions of its sides. Irrational, so that no drawn edge meets it.
-ANCHOR_EAST, ANCHOR_NORTH = np.pi / 6, np.e / 5.5
+# A strip is a box in degrees and the northward normals of its two edges; zero where there is no edge.
+STRIP_FIELDS = ("west", "east", "south", "north", *(f"{edge}_{axis}" for edge in ("lower", "upper") for axis in "xyz"))
+
+_IN_STRIP = """(
+    longitude >= {west} AND longitude <= {east} AND latitude >= {south} AND latitude <= {north}
+    AND {lower_x} * x + {lower_y} * y + {lower_z} * z >= -{tolerance}
+    AND {upper_x} * x + {upper_y} * y + {upper_z} * z <= {tolerance}
+)"""
 
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?"
 _POLYGON = re.compile(r"\s*polygon\s*\(\s*\(([^()]*)\)\s*\)\s*", re.IGNORECASE)
 _CORNER = re.compile(rf"\s*({_NUMBER})\s+({_NUMBER})\s*", re.IGNORECASE)
+_BLOCK = 256
 
 
 class UnusableRing(ValueError):
     """WKT that describes no zone. The message is a short reason code."""
 
 
-def unit_vectors(longitude: np.ndarray | float, latitude: np.ndarray | float) -> np.ndarray:
+def unit_vectors(longitude: np.ndarray, latitude: np.ndarray) -> np.ndarray:
     lon, lat = np.radians(longitude), np.radians(latitude)
     return np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=-1)
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-300)
+def in_strip_sql(strip: Mapping[str, str]) -> str:
+    """The condition that a position with unit vector (x, y, z) lies in the strip whose fields are given as SQL."""
+    return _IN_STRIP.format(tolerance=EDGE_TOLERANCE, **strip)
 
 
-def _plane(through: np.ndarray, towards: np.ndarray) -> np.ndarray:
-    """Unit normals of great circles; the difference keeps them accurate for places close together."""
-    return _unit(np.cross(through, towards - through))
+def _any_sql(conditions: Sequence[str]) -> str:
+    """The conditions joined as a balanced tree, which stays shallow however many there are."""
+    half = len(conditions) // 2
+    return f"({_any_sql(conditions[:half])} OR {_any_sql(conditions[half:])})" if half else conditions[0]
 
 
 class Ring:
     """The boundary of a zone. The zone is its smaller side, whichever way the ring runs."""
 
-    def __init__(self, corners: np.ndarray):
-        self.starts = corners
-        self.ends = np.roll(corners, -1, axis=0)
-        self.normals = _plane(self.starts, self.ends)
-        self._middles = _unit(self.starts + self.ends)
-        self._half_lengths = np.arcsin(np.minimum(np.linalg.norm(self.ends - self.starts, axis=1) / 2, 1))
+    def __init__(self, longitudes: np.ndarray, latitudes: np.ndarray):
+        self._longitudes = longitudes
+        self.starts = unit_vectors(longitudes, latitudes)
+        self.ends = np.roll(self.starts, -1, axis=0)
+        # Crossing with the difference keeps the normals of short edges accurate.
+        normals = np.cross(self.starts, self.ends - self.starts)
+        self._normals = normals / np.maximum(np.linalg.norm(normals, axis=1, keepdims=True), 1e-300)
 
     @staticmethod
     def from_wkt(wkt: str | None) -> Ring:
@@ -65,95 +78,99 @@ class Ring:
             raise UnusableRing("out_of_range")
         if (degrees[0] != degrees[-1]).any():
             raise UnusableRing("open_ring")
-        places = unit_vectors(degrees[:, 0], degrees[:, 1])
-        corners = places[:-1][np.linalg.norm(np.diff(places, axis=0), axis=1) > EDGE_TOLERANCE]
-        if len({tuple(corner) for corner in corners.tolist()}) < 3:
+        corners = degrees[:-1][np.linalg.norm(np.diff(unit_vectors(*degrees.T), axis=0), axis=1) > EDGE_TOLERANCE]
+        if len(set(map(tuple, corners.tolist()))) < 3:
             raise UnusableRing("too_few_corners")
-        ring = Ring(corners)
+        ring = Ring(*corners.T)
         if ring._crosses_itself():
             raise UnusableRing("self_crossing")
         return ring
 
-    def _crosses_itself(self, block: int = 256) -> bool:
-        for first in range(0, len(self.starts), block):
-            some = slice(first, first + block)
-            leaves_left = self.normals[some] @ self.starts.T > EDGE_TOLERANCE
-            enters_right = self.normals[some] @ self.ends.T < -EDGE_TOLERANCE
-            leaves_right = self.starts[some] @ self.normals.T < -EDGE_TOLERANCE
-            enters_left = self.ends[some] @ self.normals.T > EDGE_TOLERANCE
+    def strips(self) -> np.ndarray:
+        """The zone, ring included, as rows of ``STRIP_FIELDS`` that do not overlap."""
+        west, east, lower, upper = self._gaps()
+        middle = (west + east) / 2
+        halfway = (_latitude(lower, middle, -90) + _latitude(upper, middle, 90)) / 2
+        inside = self._holds(unit_vectors(middle, halfway))
+        west, east, lower, upper = west[inside], east[inside], lower[inside], upper[inside]
+
+        # Strips leave out their two meridians. Those are shared, and become strips of their own without width.
+        south, north = _extreme(lower, west, east, -90), _extreme(upper, west, east, 90)
+        wide = np.column_stack([np.nextafter(west, east), np.nextafter(east, west), south, north, lower, upper])
+        sides = [np.column_stack([at, _latitude(lower, at, -90), _latitude(upper, at, 90)]) for at in (west, east)]
+        strips = np.vstack([wide, *_seams(np.vstack(sides).tolist())])
+        strips[:, 2:4] += np.degrees([-EDGE_TOLERANCE, EDGE_TOLERANCE])
+        return strips
+
+    def holds_sql(self) -> str:
+        """The condition that a position with unit vector (x, y, z) lies in the zone."""
+        literals = ([f"{value!r}D" for value in strip] for strip in self.strips().tolist())
+        return _any_sql([in_strip_sql(dict(zip(STRIP_FIELDS, strip))) for strip in literals] or ["false"])
+
+    def _gaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """West, east, lower and upper normal of the spaces between edges that lie directly above each other."""
+        ends = np.array([self._longitudes, np.roll(self._longitudes, -1)])
+        west, east = ends.min(axis=0), ends.max(axis=0)
+        slanted, wraps = np.abs(self._normals[:, 2]) > 1e-9, east - west > 180
+        slanted &= west != east
+        pole = len(slanted)
+        borders = np.unique([-180.0, 180.0, *self._longitudes]).tolist()
+        gaps, open_since = [], {}
+        for left, right in pairwise(borders):
+            middle = (left + right) / 2
+            edges = np.flatnonzero(slanted & (((west <= left) & (right <= east)) != wraps))
+            meridian = [math.cos(math.radians(middle)), math.sin(math.radians(middle))]
+            northward = edges[np.argsort(-self._normals[edges, :2] @ meridian / self._normals[edges, 2])]
+            current = {pair: open_since.pop(pair, left) for pair in pairwise([pole, *northward.tolist(), pole])}
+            gaps += [(since, left, *pair) for pair, since in open_since.items()]
+            open_since = current
+        gaps += [(since, 180.0, *pair) for pair, since in open_since.items()]
+        normals = np.vstack([self._normals * np.sign(self._normals[:, 2:]), np.zeros(3)])
+        since, until, lower, upper = map(np.array, zip(*gaps))
+        return since, until, normals[lower], normals[upper]
+
+    def _holds(self, places: np.ndarray) -> np.ndarray:
+        """Whether each place is in the zone, that is, whether the side it is not on is the larger one."""
+        planes, sums = np.cross(self.starts, self.ends), self.starts + self.ends
+        cosines = (self.starts * self.ends).sum(axis=1)
+        blocks = np.split(places, range(_BLOCK, len(places), _BLOCK))
+        half_areas = [np.arctan2(some @ planes.T, 1 + cosines - some @ sums.T).sum(axis=1) for some in blocks]
+        return np.abs(np.concatenate(half_areas)) > np.pi
+
+    def _crosses_itself(self) -> bool:
+        for first in range(0, len(self.starts), _BLOCK):
+            some = slice(first, first + _BLOCK)
+            leaves_left = self._normals[some] @ self.starts.T > EDGE_TOLERANCE
+            enters_right = self._normals[some] @ self.ends.T < -EDGE_TOLERANCE
+            leaves_right = self.starts[some] @ self._normals.T < -EDGE_TOLERANCE
+            enters_left = self.ends[some] @ self._normals.T > EDGE_TOLERANCE
             if (leaves_left & enters_right & leaves_right & enters_left).any():
                 return True
         return False
 
-    def bounds(self, margin: float = 1e-7) -> tuple[float, float, float, float]:
-        """South, west, north and east, in degrees, of all places within ``margin`` radians of the zone.
-
-        West and east go beyond 180 degrees where the zone straddles that meridian.
-        """
-        centre = _unit(self.starts.min(axis=0) + self.starts.max(axis=0))
-        radius = np.arccos(np.clip((self.starts @ centre).min(), -1, 1)) + margin
-        if radius >= np.pi / 2:
-            return -90.0, -180.0, 90.0, 180.0
-        lon, lat = np.arctan2(centre[1], centre[0]), np.arcsin(centre[2])
-        south, north = np.clip(np.degrees([lat - radius, lat + radius]), -90, 90).tolist()
-        if abs(lat) + radius >= np.pi / 2:
-            return south, -180.0, north, 180.0
-        reach = np.arcsin(np.sin(radius) / np.cos(lat))
-        west, east = np.degrees([lon - reach, lon + reach]).tolist()
-        return south, west, north, east
-
-    def holds(self, anchors: np.ndarray) -> np.ndarray:
-        """Whether each anchor lies in the zone, that is, whether the side it is not on is the larger one."""
-        volumes = anchors @ np.cross(self.starts, self.ends).T
-        spreads = 1 + (self.starts * self.ends).sum(axis=1) - anchors @ (self.starts + self.ends).T
-        area_of_other_side = 2 * np.abs(np.arctan2(volumes, spreads).sum(axis=1))
-        return area_of_other_side > 2 * np.pi
-
-    def edges_near(self, places: np.ndarray, radius: float) -> np.ndarray:
-        """A places-by-edges matrix, true at least where the edge comes within ``radius`` radians."""
-        beside = np.abs(places @ self.normals.T) <= np.sin(radius)
-        return beside & (places @ self._middles.T >= np.cos(self._half_lengths + radius))
-
-    def shadows(self, anchors: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """For pairs of anchor and edge number, the normals of the shadow's two sides and of the edge."""
-        starts, ends, normals = self.starts[edges], self.ends[edges], self.normals[edges]
-        faces_anchor = (normals * anchors).sum(axis=1, keepdims=True) > 0
-        first, second = np.where(faces_anchor, starts, ends), np.where(faces_anchor, ends, starts)
-        away = np.where(faces_anchor, -normals, normals)
-        return np.hstack([_plane(anchors, first), _plane(anchors, second), away])
-
-    def bounds_sql(self) -> str:
-        """A condition on latitude and longitude that every position in the zone meets; scans can use it."""
-        south, west, north, east = self.bounds()
-        joiner = "OR" if west < -180 or east > 180 else "AND"
-        west, east = west + 360 * (west < -180), east - 360 * (east > 180)
-        in_longitude = f"longitude >= {west!r}D {joiner} longitude <= {east!r}D"
-        return f"latitude >= {south!r}D AND latitude <= {north!r}D AND ({in_longitude})"
-
-    def holds_sql(self) -> str:
-        """The exact condition that the unit vector in the columns x, y and z lies in the zone."""
-        south, west, north, east = self.bounds()
-        anchor = unit_vectors(west + (east - west) * ANCHOR_EAST, south + (north - south) * ANCHOR_NORTH)
-        shadows = self.shadows(anchor[None], np.arange(len(self.starts)))
-        scores = [shadow_score_sql([f"{value!r}D" for value in planes]) for planes in shadows.tolist()]
-        return inside_sql(_sum_sql([str(int(self.holds(anchor[None])[0])), *scores]))
-
 
-def _sum_sql(terms: Sequence[str]) -> str:
-    """The terms added as a balanced tree, which stays shallow however many edges a ring has."""
-    half = len(terms) // 2
-    return f"({_sum_sql(terms[:half])} + {_sum_sql(terms[half:])})" if half else terms[0]
+def _latitude(normals: np.ndarray, longitude: np.ndarray, pole: float) -> np.ndarray:
+    """Where each edge meets a meridian; at the ``pole`` if there is no edge."""
+    x, y, z = normals.T
+    tilt = x * np.cos(np.radians(longitude)) + y * np.sin(np.radians(longitude))
+    return np.where(z > 0, np.degrees(np.arctan2(-tilt, z)), pole)
 
 
-def shadow_score_sql(planes: Sequence[str]) -> str:
-    """1 if (x, y, z) lies in the shadow given by nine coefficients, null if it is on the edge, else 0."""
-    first, second, edge = ("({} * x + {} * y + {} * z)".format(*planes[at : at + 3]) for at in (0, 3, 6))
-    return f"""CASE
-        WHEN {edge} < -{EDGE_TOLERANCE} OR {first} < -{EDGE_TOLERANCE} OR {second} > {EDGE_TOLERANCE} THEN 0
-        WHEN {edge} > {EDGE_TOLERANCE} THEN IF({first} > 0 AND {second} <= 0, 1, 0)
-    END"""
+def _extreme(normals: np.ndarray, west: np.ndarray, east: np.ndarray, pole: float) -> np.ndarray:
+    """The latitude nearest to ``pole`` that each edge reaches between two meridians."""
+    side = np.sign(pole)
+    summit = np.clip(np.degrees(np.arctan2(-side * normals[:, 1], -side * normals[:, 0])), west, east)
+    return side * np.max([side * _latitude(normals, at, pole) for at in (west, summit, east)], axis=0)
 
 
-def inside_sql(total_score: str) -> str:
-    """Whether a position is inside, from its shadow scores plus 1 if the anchor is inside."""
-    return f"coalesce({total_score} % 2 = 1, true)"
+def _seams(sides: Sequence[Sequence[float]]) -> Iterator[list[float]]:
+    """Strips without width that cover the sides (longitude, south, north) once each."""
+    spans = defaultdict(list)
+    for longitude, south, north in sorted(sides, key=lambda side: side[1]):
+        for meridian in (-180.0, 180.0) if abs(longitude) == 180 else (longitude,):
+            merged = spans[meridian]
+            if merged and south - merged[-1][1] <= math.degrees(2 * EDGE_TOLERANCE):
+                merged[-1][1] = max(merged[-1][1], north)
+            else:
+                merged.append([south, north])
+    return ([meridian, meridian, *span, *[0.0] * 6] for meridian, merged in spans.items() for span in merged)

@@ -35,11 +35,8 @@ def in_box(flights: DataFrame, box: Box = POLLED_BOX) -> DataFrame:
 
 def in_zone(flights: DataFrame, wkt: str = HOME_ZONE) -> DataFrame:
     """Rows inside or on one polygon with great-circle edges. The polygon becomes constants: no join."""
-    ring = Ring.from_wkt(wkt)
-    nearby = flights.where(has_position()).where(ring.bounds_sql())
-    # Generated columns are computed once; plain ones would be inlined into the test of every edge.
-    placed = nearby.select("*", F.inline(F.array(F.struct(*Vector.at().columns()))))
-    return placed.where(ring.holds_sql()).select(*flights.columns)
+    placed = flights.select("*", *Vector.at().columns())
+    return placed.where(Ring.from_wkt(wkt).holds_sql()).select(*flights.columns)
 
 
 def fetched_between(flights: DataFrame, start: datetime, end: datetime) -> DataFrame:

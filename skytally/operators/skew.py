@@ -41,19 +41,20 @@ class Lookup:
         row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
         self.rows, self.size_bytes = pin_and_sum(rows, row_bytes)
 
-    def join_to(self, facts: DataFrame, how: str = "inner") -> DataFrame:
+    def join_to(self, facts: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """``facts`` joined with the lookup on its keys; ``how`` is inner, left, left_semi or left_anti."""
-        spark = facts.sparkSession
-        if self.size_bytes <= BROADCAST_BYTES.of(spark):
-            return facts.join(F.broadcast(self.rows), self.keys, how)
-        lookup = self.rows.hint("merge")
-        heavy = find_heavy_keys(facts, self.keys)
-        if heavy is None:
-            return facts.join(lookup, self.keys, how)
-        salts = F.when(heavy, shuffle_partitions(spark)).otherwise(1)
-        salted = facts.withColumn("salt", F.spark_partition_id() % salts)
-        copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copied, [*self.keys, "salt"], how).drop("salt")
+        spark, lookup, keys = facts.sparkSession, self.rows, self.keys
+        fits = self.size_bytes <= BROADCAST_BYTES.of(spark)
+        heavy = None if fits else find_heavy_keys(facts, keys)
+        if heavy is not None:
+            salts, keys = F.when(heavy, shuffle_partitions(spark)).otherwise(1), [*keys, "salt"]
+            facts = facts.withColumn("salt", F.spark_partition_id() % salts)
+            lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        renamed = {key: f"lookup_{key}" for key in keys}
+        lookup = lookup.withColumnsRenamed(renamed).hint("broadcast" if fits else "merge")
+        matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+        joined = facts.join(lookup, matches if condition is None else [*matches, condition], how)
+        return joined.drop(*renamed.values(), *keys[len(self.keys) :])
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

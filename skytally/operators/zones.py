@@ -1,8 +1,8 @@
 """Spatial joins between positions or paths and a table of polygons.
 
-Each zone is cut into map cells, and each cell keeps only the few edges that pass by it. A position then
-finds its zones by an equi-join on its cell and an exact test against those edges; deep inside a zone there
-is nothing left to test. No position is ever compared with a zone that is not next to it.
+Zones are cut into strips or edges, and these are listed under the map cells they touch. Positions and
+paths find their candidates by an equi-join on the cell, and a compiled condition gives the exact answer.
+Nothing is ever compared with a zone that is not next to it.
 """
 
 import logging
@@ -14,22 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions import rings
 from skytally.functions.fields import has_position
-from skytally.functions.rings import EDGE_TOLERANCE, Ring, UnusableRing
+from skytally.functions.rings import EDGE_TOLERANCE, STRIP_FIELDS, Ring, UnusableRing, in_strip_sql
 from skytally.functions.sphere import Vector
 from skytally.operators.skew import Lookup
 
 logger = logging.getLogger(__name__)
 
-POSITION_CELLS_PER_DEGREE = 4
-PATH_CELLS_PER_DEGREE = 1
-# Paths are looked up at places this many radians apart, so a cell lists the edges within half of it.
-PATH_STEP = math.radians(1.0)
-
-_EDGE_FIELDS = [vector + axis for vector in "abn" for axis in "xyz"]
-_EDGES_TYPE = "array<struct<" + ", ".join(f"{name}: double" for name in _EDGE_FIELDS) + ">>"
-_MATRIX_CELLS = 1_000_000
+# Strips are narrow and tall, and so are the cells that list them.
+_COLUMNS_PER_DEGREE, _ROWS_PER_DEGREE = 16, 1
+# Paths and edges are followed in steps of at most these many radians, through cubes with sides of one path step.
+_PATH_STEP, _EDGE_STEP = math.radians(0.5), math.radians(0.125)
+_EDGE_FIELDS = [f"{end}_{axis}" for end in ("corner", "next") for axis in "xyz"]
 
 
 def check_zones(zones: DataFrame) -> DataFrame:
@@ -65,123 +61,96 @@ class ZoneIndex:
 
     def __init__(self, zones: DataFrame, attributes: Sequence[str] = ()):
         self._columns = ["zone_id", *attributes]
-        cells = _index(zones, self._columns, _position_entries, f"inside int, edges {_EDGES_TYPE}")
-        self._cells = Lookup(cells, "cell")
+        strips = _pieces(zones, self._columns, Ring.strips, STRIP_FIELDS)
+        columns = F.explode(F.sequence(_map_column("west"), _map_column("east")))
+        rows = F.explode(F.sequence(_map_row("south"), _map_row("north")))
+        listed = strips.withColumn("map_column", columns).withColumn("map_row", rows)
+        self._strips = Lookup(listed.select(*strips.columns, _cell(F.col("map_row"), F.col("map_column"))), "cell")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Each row once for every zone that holds it, with zone_id and the index's attributes."""
-        candidates = self._cells.join_to(self._placed(rows.where(has_position())))
-        return candidates.where(self._holds()).select(*rows.columns, *self._columns)
+        return self._join(rows.where(has_position()), "inner").select(*rows.columns, *self._columns)
 
     def lowest_zone(self, rows: DataFrame) -> DataFrame:
         """Distinct rows with the lowest zone_id that holds them, null if none does."""
-        candidates = self._cells.join_to(self._placed(rows), "left")
-        held_by = F.when(has_position() & self._holds(), F.col("zone_id"))
-        return candidates.groupBy(*rows.columns).agg(F.min(held_by).alias("zone_id"))
-
-    @staticmethod
-    def _placed(rows: DataFrame) -> DataFrame:
-        cell = _cell(F.col("longitude"), F.col("latitude"), POSITION_CELLS_PER_DEGREE)
-        return rows.select("*", cell, *Vector.at().columns())
+        return self._join(rows, "left").groupBy(*rows.columns).agg(F.min("zone_id").alias("zone_id"))
 
-    @staticmethod
-    def _holds() -> Column:
-        score = rings.shadow_score_sql([f"edge.{name}" for name in _EDGE_FIELDS])
-        return F.expr(rings.inside_sql(f"aggregate(edges, inside, (total, edge) -> total + {score})"))
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        placed = rows.select("*", _cell(_map_row("latitude"), _map_column("longitude")), *Vector.at().columns())
+        return self._strips.join_to(placed, how, F.expr(in_strip_sql({name: name for name in STRIP_FIELDS})))
 
 
 def boundary_hits(legs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Legs with the zone_id of every ring that they meet between their ends, once per edge met.
+    """Legs with the zone_id of every ring that they meet between their ends, possibly several times.
 
     A leg is the shorter great-circle arc from (prev_longitude, prev_latitude) to (longitude, latitude).
     """
-    start, end, pole, stop = (Vector.named(name) for name in ("start_", "end_", "pole_", "stop_"))
+    start, end, corner, next_corner = (Vector.named(name) for name in ("start_", "end_", "corner_", "next_"))
+    pole, edge_pole, stop = Vector.named("pole_"), Vector.named("edge_pole_"), Vector.named("stop_")
+
+    # Where a path and an edge meet, each has a stop within half of its step.
+    edges = _stops(_pieces(zones, ["zone_id"], _edges, _EDGE_FIELDS), corner, next_corner, "edge_pole_", _EDGE_STEP)
+    reach = (_PATH_STEP + _EDGE_STEP) / 2 + 1e-9
+    for axis, at in zip("xyz", stop):
+        cubes = F.sequence(F.floor((at - reach) / _PATH_STEP), F.floor((at + reach) / _PATH_STEP))
+        edges = edges.withColumn(f"cube_{axis}", F.explode(cubes))
+    listed = edges.select("zone_id", *corner, *next_corner, *edge_pole, _cell(*Vector.named("cube_")))
+
     arcs = legs.select(
         "*", *Vector.at("prev_longitude", "prev_latitude").columns("start_"), *Vector.at().columns("end_")
-    ).select(
-        "*",
-        *start.cross(end - start).unit().columns("pole_"),
-        (2 * F.atan2((end - start).length(), (end + start).length())).alias("angle"),
     )
-    pieces = F.ceil(F.col("angle") / PATH_STEP)
-    travelled = (F.col("piece") - 0.5) * F.col("angle") / pieces
-    stops = arcs.withColumn("piece", F.explode(F.when(pieces > 0, F.sequence(F.lit(1), pieces)))).select(
-        "*", *(start * F.cos(travelled) + pole.cross(start) * F.sin(travelled)).columns("stop_")
-    )
-    placed = stops.select("*", _cell(stop.longitude(), stop.latitude(), PATH_CELLS_PER_DEGREE))
-
-    edge_cells = Lookup(_index(zones, ["zone_id"], _path_entries, f"edges {_EDGES_TYPE}"), "cell")
-    candidates = edge_cells.join_to(placed).select("*", F.inline("edges"))
-    corner, next_corner, edge_pole = (Vector.named(name) for name in "abn")
+    placed = _stops(arcs, start, end, "pole_", _PATH_STEP).select("*", _cell(*(F.floor(at / _PATH_STEP) for at in stop)))
     side = pole.dot(corner)
-    crosses = (
-        (side * pole.dot(next_corner) < 0) & (side * edge_pole.dot(start) < 0) & (side * edge_pole.dot(end) > 0)
-    )
+    crosses = (side * pole.dot(next_corner) < 0) & (side * edge_pole.dot(start) < 0) & (side * edge_pole.dot(end) > 0)
     passes_corner = (corner - start).dot(corner - end) <= 0
     meets = F.when(F.abs(side) <= EDGE_TOLERANCE, passes_corner).otherwise(crosses)
-    return candidates.where(meets).select(*legs.columns, "zone_id")
+    return Lookup(listed.distinct(), "cell").join_to(placed, condition=meets).select(*legs.columns, "zone_id")
 
 
-def _cell(longitude: Column, latitude: Column, per_degree: int) -> Column:
-    row = F.floor((F.least(F.greatest(latitude, F.lit(-90)), F.lit(90)) + 90) * per_degree)
-    column = F.pmod(F.floor((longitude + 180) * per_degree), 360 * per_degree)
-    return (row * (360 * per_degree) + column).alias("cell")
+def _stops(arcs: DataFrame, start: Vector, end: Vector, pole_name: str, step: float) -> DataFrame:
+    """Each arc with its unit normal, once per ``stop``: the middle of each of its pieces of at most ``step``."""
+    angle = 2 * F.atan2((end - start).length(), (end + start).length())
+    measured = arcs.select("*", *start.cross(end - start).columns("normal_"), angle.alias("angle"))
+    measured = measured.select("*", *Vector.named("normal_").unit().columns(pole_name))
+    pieces = F.ceil(F.col("angle") / step)
+    numbered = measured.withColumn("piece", F.explode(F.when(pieces > 0, F.sequence(F.lit(1), pieces))))
+    travelled = numbered.withColumn("angle", (F.col("piece") - 0.5) * F.col("angle") / pieces)
+    place = start * F.cos("angle") + Vector.named(pole_name).cross(start) * F.sin("angle")
+    # Generated columns are computed once; plain ones would be repeated in the join's null check.
+    return travelled.select("*", F.inline(F.array(F.struct(*place.columns("stop_")))))
 
 
-def _cover(ring: Ring, per_degree: int, margin: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The cells around a zone, block by block: their ids, their anchors and which edges pass by them."""
-    south, west, north, east = ring.bounds(margin)
-    width = 360 * per_degree
-    rows = np.arange(math.floor((south + 90) * per_degree), math.floor((north + 90) * per_degree) + 1)
-    columns = np.arange(math.floor((west + 180) * per_degree), math.floor((east + 180) * per_degree) + 1)
-    all_cells = (rows[:, None] * width + np.unique(columns % width)).ravel()
-    anchor_to_corner = math.radians(0.75 / per_degree)
-    for cells in np.array_split(all_cells, 1 + len(all_cells) * len(ring.starts) // _MATRIX_CELLS):
-        longitude = (cells % width + rings.ANCHOR_EAST) / per_degree - 180
-        latitude = (cells // width + rings.ANCHOR_NORTH) / per_degree - 90
-        anchors = rings.unit_vectors(longitude, latitude)
-        yield cells, anchors, ring.edges_near(anchors, anchor_to_corner + margin)
+def _map_column(longitude: str) -> Column:
+    return F.floor(F.col(longitude) * _COLUMNS_PER_DEGREE)
 
 
-def _position_entries(ring: Ring) -> Iterator[dict[str, object]]:
-    for cells, anchors, near in _cover(ring, POSITION_CELLS_PER_DEGREE, margin=1e-7):
-        inside = ring.holds(anchors)
-        used = inside | near.any(axis=1)
-        places, edges = near.nonzero()
-        shadows = _edge_lists(near[used], ring.shadows(anchors[places], edges))
-        yield {"cell": cells[used], "inside": inside[used].astype(np.int32), "edges": shadows}
+def _map_row(latitude: str) -> Column:
+    return F.floor(F.col(latitude) * _ROWS_PER_DEGREE)
 
 
-def _path_entries(ring: Ring) -> Iterator[dict[str, object]]:
-    arcs = np.hstack([ring.starts, ring.ends, ring.normals])
-    for cells, _, near in _cover(ring, PATH_CELLS_PER_DEGREE, margin=PATH_STEP / 2 + 1e-7):
-        used = near.any(axis=1)
-        yield {"cell": cells[used], "edges": _edge_lists(near[used], arcs[near.nonzero()[1]])}
+def _cell(*numbers: Column) -> Column:
+    """Grid coordinates packed into one long, the join key that Spark looks up fastest."""
+    return sum(F.shiftleft(number.bitwiseAND(0xFFFF), 16 * at) for at, number in enumerate(numbers)).alias("cell")
 
 
-def _edge_lists(near: np.ndarray, edges: np.ndarray) -> pa.ListArray:
-    offsets = np.concatenate([[0], near.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(edges.T.copy()), _EDGE_FIELDS))
+def _edges(ring: Ring) -> np.ndarray:
+    return np.hstack([ring.starts, ring.ends])
 
 
-def _index(
-    zones: DataFrame, keep: Sequence[str], entries: Callable[[Ring], Iterator[dict]], entry_schema: str
-) -> DataFrame:
-    """The cell entries of all usable zones, each with the zone's ``keep`` columns."""
+def _pieces(zones: DataFrame, keep: Sequence[str], cut: Callable[[Ring], np.ndarray], fields: Sequence[str]) -> DataFrame:
+    """The rows of numbers that ``cut`` makes of each usable zone's ring, with the zone's ``keep`` columns."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for number, wkt in enumerate(batch["wkt"].to_pylist()):
                 try:
-                    ring = Ring.from_wkt(wkt)
+                    pieces = cut(Ring.from_wkt(wkt))
                 except UnusableRing:
                     continue
-                for columns in entries(ring):
-                    zone = batch["zone"].take(np.full(len(columns["cell"]), number))
-                    yield pa.record_batch({"zone": zone, **columns})
+                zone = batch["zone"].take(np.full(len(pieces), number))
+                yield pa.record_batch([zone, *pieces.T.copy()], names=["zone", *fields])
 
     polygons = zones.select(F.struct(*keep).alias("zone"), "wkt")
     spread = polygons.repartition(zones.sparkSession.sparkContext.defaultParallelism, "zone")
-    zone_type = polygons.schema["zone"].dataType.simpleString()
-    cells = spread.mapInArrow(index, f"zone {zone_type}, cell bigint, {entry_schema}")
-    return cells.select("zone.*", *cells.columns[1:])
+    schema = [f"zone {polygons.schema['zone'].dataType.simpleString()}", *(f"{name} double" for name in fields)]
+    return spread.mapInArrow(cut_all, ", ".join(schema)).select("zone.*", *fields)

@@ -81,13 +81,12 @@ def _zone_query(source: str, ring: Ring) -> str:
     return f"""
         SELECT year, month, day, hour, {_HOUR_START} AS heure,
                count(DISTINCT icao24) AS nombre_avions_uniques_zone_tls
-        FROM {source}
-        LATERAL VIEW inline(array(struct(
-            cos(radians(latitude)) * cos(radians(longitude)),
-            cos(radians(latitude)) * sin(radians(longitude)),
-            sin(radians(latitude))
-        ))) place AS x, y, z
-        WHERE abs(longitude) <= 180 AND {ring.bounds_sql()} AND {ring.holds_sql()}
+        FROM (
+            SELECT *, cos(radians(latitude)) * cos(radians(longitude)) AS x,
+                   cos(radians(latitude)) * sin(radians(longitude)) AS y, sin(radians(latitude)) AS z
+            FROM {source}
+        )
+        WHERE {ring.holds_sql()}
         GROUP BY ALL
     """
 
