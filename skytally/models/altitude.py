@@ -35,9 +35,8 @@ def impute_geo_altitude(flights: DataFrame, learn_before: datetime) -> DataFrame
     if not train.isEmpty():
         model = LinearRegression(regParam=1e-6, solver="normal").fit(train)
         estimate += sum(term * float(weight) for term, weight in zip(terms, model.coefficients)) + model.intercept
-    return reports.select(
-        "fetch_time", "icao24", "baro_altitude", "geo_altitude", split.alias("split"), estimate.alias("estimated_geo_altitude")
-    )
+    reported = ["fetch_time", "icao24", "baro_altitude", "geo_altitude"]
+    return reports.select(*reported, split.alias("split"), estimate.alias("estimated_geo_altitude"))
 
 
 def _terms(trusted: Column) -> list[Column]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import instant, seconds_between
 from skytally.functions.fields import has_flight_metrics
 from skytally.operators.monitoring import POLL_INTERVAL_S
-from skytally.operators.skew import Lookup
 from skytally.operators.timelines import with_next_time
 from skytally.operators.tracks import POINT_KEY, points
 from skytally.workspace import pin_and_sum
@@ -48,7 +47,8 @@ def predict_time_to_ground(flights: DataFrame, learn_before: datetime, seed: int
         )
         grouped = tree.fit(vectors.where(earlier)).transform(vectors)
         medians = grouped.where(earlier).groupBy("leaf").agg(F.median("actual_s").alias("predicted_s"))
-        predicted = Lookup(medians, "leaf").join_to(grouped, "left")
+        # A tree of this depth has at most 64 leaves.
+        predicted = grouped.join(F.broadcast(medians), "leaf", "left")
     else:
         predicted = examples.withColumn("predicted_s", F.least(F.col("inputs")[0], F.lit(MAX_DELAY_S)))
     split = F.when(earlier, "train").otherwise("test")

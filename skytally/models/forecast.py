@@ -14,7 +14,6 @@ from skytally.functions.clock import HOUR_S, hour_of, utc_date
 from skytally.functions.fields import unique_aircraft
 from skytally.operators.kpis import country_and_total
 from skytally.operators.series import hour_from_number, hour_number
-from skytally.operators.skew import Lookup
 from skytally.workspace import pin
 
 # A series' own hour-of-day factor counts half once this many aircraft are expected at that hour.
@@ -36,7 +35,8 @@ def forecast_hourly_traffic(
     past = hour < first
     grid = pin(_count_grid(flights, first - history_hours, first, first + horizon_hours - 1))
 
-    shaped = Lookup(_rhythm(grid.where(F.col("origin_country") == ""), past), "hour_number").join_to(grid)
+    # The rhythm has history_hours + horizon_hours rows, whatever the table holds.
+    shaped = grid.join(F.broadcast(_rhythm(grid.where(F.col("origin_country") == ""), past)), "hour_number")
     series = Window.partitionBy("origin_country")
     time_of_day = Window.partitionBy("origin_country", F.pmod(hour, 24))
 

@@ -233,7 +233,8 @@ def _mean_excess(name: str) -> Column:
 
 def _ranked(scores: DataFrame, aspects: Sequence[str]) -> DataFrame:
     score = F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in aspects))
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in aspects))
+    named_scores = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in aspects)
+    worst = F.greatest(*named_scores)
     totals = scores.withColumns({"score": score, "reason": F.when(score > 0, worst["name"])})
     in_one_list = pin(totals.withColumns({"list": F.lit(0), "oddest_first": -F.col("score")}))
     numbered = number_rows(in_one_list, ["list"], ["oddest_first", *FLIGHT])

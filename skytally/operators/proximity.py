@@ -91,7 +91,7 @@ def encounter_groups(flights: DataFrame, limit: Separation = Separation()) -> Da
     members = pin(connected_components(_spanning_links(_airborne_fixes(flights), limit), ["fetch_time"]))
     sizes = members.groupBy("fetch_time", "leader").agg(F.count("*").alias("group_size"))
     sized = Lookup(sizes, "fetch_time", "leader").join_to(members)
-    return sized.select("fetch_time", F.col("node").alias("icao24"), F.col("leader").alias("group_leader"), "group_size")
+    return sized.withColumnsRenamed({"node": "icao24", "leader": "group_leader"})
 
 
 def _spanning_links(fixes: DataFrame, limit: Separation) -> DataFrame:

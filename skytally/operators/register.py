@@ -1,6 +1,7 @@
 """Enrichment from the aircraft register, its change feed and the lists of types and airlines.
 
 Registers and flights are matched on ``address``: icao24 trimmed and in lower case. Blank ones match nothing.
+Joins between the lists themselves carry no hint: Spark broadcasts a side only if it finds it small enough.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -56,12 +57,11 @@ def current_records(register: DataFrame) -> DataFrame:
 
 def aircraft_categories(register: DataFrame, types: DataFrame) -> DataFrame:
     """address and category of the aircraft whose current record has a listed type."""
-    categories = Lookup(types.select("type_code", "category"), "type_code")
-    return categories.join_to(current_records(register)).select("address", "category")
+    return current_records(register).join(types, "type_code").select("address", "category")
 
 
 def with_airline_name(rows: DataFrame, airlines: DataFrame) -> DataFrame:
-    return Lookup(airlines.select("airline_code", "airline_name"), "airline_code").join_to(rows, "left")
+    return rows.join(airlines.select("airline_code", "airline_name"), "airline_code", "left")
 
 
 def enrich_aircraft(flights: DataFrame, register: DataFrame, types: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def enrich_aircraft(flights: DataFrame, register: DataFrame, types: DataFrame, a
     The three lists are first joined into one row per address, so the flight table is joined only once.
     """
     model = ["manufacturer", "model_name", "category"]
-    typed = Lookup(types.select("type_code", *model), "type_code").join_to(current_records(register), "left")
+    typed = current_records(register).join(types.select("type_code", *model), "type_code", "left")
     fleet = Lookup(with_airline_name(typed, airlines), "address")
     enriched = fleet.join_to(flights.withColumn("address", clean_address()), "left")
     return enriched.select(*flights.columns, *AIRCRAFT_COLUMNS, *model, "airline_name")
@@ -107,7 +107,7 @@ def airline_traffic_daily(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 
 def unregistered_aircraft(flights: DataFrame, register: DataFrame) -> DataFrame:
-    """The addresses seen in traffic that have no record. Traffic is reduced to one row each before the join."""
+    """The addresses seen in traffic that have no record. Both sides are reduced to one row each first."""
     address = clean_address().alias("icao24")
     seen = flights.groupBy(address).agg(
         state_rows(),
@@ -115,5 +115,4 @@ def unregistered_aircraft(flights: DataFrame, register: DataFrame) -> DataFrame:
         F.min("fetch_time").alias("first_seen"),
         F.max("fetch_time").alias("last_seen"),
     )
-    registered = Lookup(register.select(address).distinct(), "icao24")
-    return registered.join_to(seen.where(F.col("icao24").isNotNull()), "left_anti")
+    return seen.where(F.col("icao24").isNotNull()).join(register.select(address).distinct(), "icao24", "left_anti")

@@ -99,7 +99,8 @@ def boundary_hits(legs: DataFrame, zones: DataFrame) -> DataFrame:
     arcs = legs.select(
         "*", *Vector.at("prev_longitude", "prev_latitude").columns("start_"), *Vector.at().columns("end_")
     )
-    placed = _stops(arcs, start, end, "pole_", _PATH_STEP).select("*", _cell(*(F.floor(at / _PATH_STEP) for at in stop)))
+    cube = _cell(*(F.floor(at / _PATH_STEP) for at in stop))
+    placed = _stops(arcs, start, end, "pole_", _PATH_STEP).select("*", cube)
     side = pole.dot(corner)
     crosses = (side * pole.dot(next_corner) < 0) & (side * edge_pole.dot(start) < 0) & (side * edge_pole.dot(end) > 0)
     passes_corner = (corner - start).dot(corner - end) <= 0
@@ -137,7 +138,9 @@ def _edges(ring: Ring) -> np.ndarray:
     return np.hstack([ring.starts, ring.ends])
 
 
-def _pieces(zones: DataFrame, keep: Sequence[str], cut: Callable[[Ring], np.ndarray], fields: Sequence[str]) -> DataFrame:
+def _pieces(
+    zones: DataFrame, keep: Sequence[str], cut: Callable[[Ring], np.ndarray], fields: Sequence[str]
+) -> DataFrame:
     """The rows of numbers that ``cut`` makes of each usable zone's ring, with the zone's ``keep`` columns."""
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

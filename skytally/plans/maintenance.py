@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.operators.sequences import first_per_key
 from skytally.operators.skew import Lookup
 from skytally.operators.snapshots import decode_states
-from skytally.operators.sequences import first_per_key
 from skytally.schema import FLIGHT_COLUMNS, PARTITION_COLUMNS
 from skytally.sources.flight_table import flight_table
 from skytally.sources.folders import many_small_files
@@ -45,21 +45,21 @@ def compact(spark: SparkSession, table_dir: str, target_bytes: int = TARGET_FILE
     table = flight_table(spark, table_dir)
     table.recover()
     with many_small_files(spark):
-        before = pin(table.file_counts().withColumn("needed", F.ceil(F.col("bytes") / target_bytes)))
-        crowded = Lookup(before.where(F.col("files") > F.col("needed")), *PARTITION_COLUMNS)
-        needed = {row[:-1]: row[-1] for row in crowded.rows.select(*PARTITION_COLUMNS, "needed").collect()}
-        if needed:
-            total_bytes = crowded.rows.agg(F.sum("bytes")).first()[0]
-            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / target_bytes))
-            table.rewrite(table.read(needed), lambda journal: _deal_to_files(journal, crowded, tasks))
+        sizes = table.file_counts().withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+        before = Lookup(sizes, *PARTITION_COLUMNS)
+        crowded = before.rows.where(F.col("files") > F.col("needed")).select(F.struct(*PARTITION_COLUMNS), "bytes")
+        hour_bytes = {tuple(hour): size for hour, size in crowded.collect()}
+        if hour_bytes:
+            tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(hour_bytes.values()) / target_bytes))
+            table.rewrite(table.read(hour_bytes), lambda rows: _deal_to_files(rows, before, tasks))
         after = pin(table.file_counts())
-    counts = before.select(*PARTITION_COLUMNS, F.col("files").alias("files_before"))
+    counts = before.rows.select(*PARTITION_COLUMNS, F.col("files").alias("files_before"))
     return counts.join(after.select(*PARTITION_COLUMNS, F.col("files").alias("files_after")), list(PARTITION_COLUMNS))
 
 
-def _deal_to_files(journal: DataFrame, crowded: Lookup, tasks: int) -> DataFrame:
+def _deal_to_files(rows: DataFrame, sizes: Lookup, tasks: int) -> DataFrame:
     """Send each hour's rows to ``needed`` successive tasks, by their place in the files they come from."""
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    sized = crowded.join_to(journal.withColumn("place", place))
+    sized = sizes.join_to(rows.withColumn("place", place))
     task = F.pmod(F.hash(*PARTITION_COLUMNS) + F.pmod("place", F.col("needed")), tasks)
     return sized.repartitionById(tasks, task.cast("int"))

@@ -10,7 +10,6 @@ from skytally.plans.upsert import upsert
 from skytally.schema import FLIGHT_SCHEMA, PARTITION_COLUMNS, STATE_COLUMNS
 from skytally.sources.flight_table import flight_table
 from skytally.sources.partitioned import PartitionedTable
-from skytally.workspace import cached
 
 
 class HourlyReport:
@@ -70,14 +69,26 @@ def store_aircraft_sketches(flights: DataFrame, sketch_dir: str) -> HourlyReport
     return table
 
 
-def split_by_quality(flights: DataFrame, accepted_dir: str, quarantine_dir: str) -> DataFrame:
-    """Write the rows that break no rule as a flight table and the others, with their reasons, beside it.
+class QualitySplit:
+    """Flight rows sorted into an accepted flight table and a quarantine, both partitioned by hour.
 
-    Both are partitioned by hour, and hours that get rows are replaced. Returns the quarantine.
+    The two are the folders ``quarantined=0`` and ``quarantined=1`` of one table. So a single write fills
+    both: the rules are checked once, nothing is cached, and neither can be written without the other.
     """
-    spark = flights.sparkSession
-    quarantine = PartitionedTable(spark, quarantine_dir, f"{FLIGHT_SCHEMA}, reasons string", PARTITION_COLUMNS)
-    with cached(quality.with_reasons(flights)) as checked:
-        flight_table(spark, accepted_dir).overwrite(with_partitions(checked.where(F.col("reasons") == "")))
-        quarantine.overwrite(with_partitions(checked.where(F.col("reasons") != "")))
-    return quarantine.read().select(*STATE_COLUMNS, "reasons")
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = f"{FLIGHT_SCHEMA}, reasons string, quarantined int"
+        self._table = PartitionedTable(spark, path, schema, ["quarantined", *PARTITION_COLUMNS])
+
+    def store(self, flights: DataFrame) -> None:
+        """Check whole hours of flight rows. On each side the hours that get rows are replaced."""
+        checked = with_partitions(quality.with_reasons(flights))
+        self._table.overwrite(checked.withColumn("quarantined", (F.col("reasons") != "").cast("int")))
+
+    def accepted(self) -> DataFrame:
+        """The rows that break no rule."""
+        return flight_table(self._table.spark, self._table.path_of((0,))).read()
+
+    def quarantined(self) -> DataFrame:
+        """The other rows, with the ``reasons``."""
+        return self._table.read([(1,)]).select(*STATE_COLUMNS, "reasons")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skytally.operators.sequences import first_per_key
 from skytally.sources.partitioned import PartitionedTable
-from skytally.workspace import pin
 
 # Tables with one row per aircraft are spread over this many partitions. Stored tables depend on it.
 ADDRESS_BUCKETS = 16
@@ -24,8 +23,7 @@ def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str], order:
     lost once loses again, applying the same rows twice changes nothing.
     """
     table.recover()
-    incoming = pin(first_per_key(rows, keys, order) if order else rows)
-    partitions = table.partitions_of(incoming)
+    incoming, partitions = table.pin_with_partitions(first_per_key(rows, keys, order) if order else rows)
     if not table.has_any(partitions):
         table.overwrite(incoming)
         return

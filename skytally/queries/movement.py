@@ -59,7 +59,7 @@ SELECT icao24, tick, prev_longitude + (longitude - prev_longitude) * part,
        prev_latitude + (latitude - prev_latitude) * part,
        prev_baro_altitude + (baro_altitude - prev_baro_altitude) * part, true
 FROM (SELECT *, {sql.seconds("prev_time_position", "tick")} / elapsed_s AS part FROM (
-    SELECT *, unnest(range(time_bucket(INTERVAL 5 MINUTE, prev_time_position), time_position, INTERVAL 5 MINUTE)) AS tick
+    SELECT *, unnest(range(time_bucket(INTERVAL 5 MINUTE, prev_time_position), time_position, INTERVAL 5 MINUTE)) tick
     FROM steps WHERE elapsed_s <= 1800))
 WHERE part > 0"""
 

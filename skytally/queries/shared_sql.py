@@ -33,12 +33,14 @@ def seconds(earlier: str, later: str) -> str:
 def distance(a: str, b: str) -> str:
     """Metres between the positions whose column names start with ``a`` and ``b``."""
     return f"""2 * 6371008.8 * asin(sqrt(sin(radians({b}latitude - {a}latitude) / 2) ** 2
-        + cos(radians({a}latitude)) * cos(radians({b}latitude)) * sin(radians({b}longitude - {a}longitude) / 2) ** 2))"""
+        + cos(radians({a}latitude)) * cos(radians({b}latitude))
+        * sin(radians({b}longitude - {a}longitude) / 2) ** 2))"""
 
 
 def runs(source: str, keys: str, time: str, max_gap_s: int) -> str:
     """Rows with a ``run`` number that rises at every longer gap."""
-    return f"""SELECT * EXCLUDE (gap), count(*) FILTER (gap > {max_gap_s}) OVER (PARTITION BY {keys} ORDER BY {time}) AS run
+    return f"""SELECT * EXCLUDE (gap),
+        count(*) FILTER (gap > {max_gap_s}) OVER (PARTITION BY {keys} ORDER BY {time}) AS run
         FROM (SELECT *, epoch({time} - lag({time}) OVER (PARTITION BY {keys} ORDER BY {time})) AS gap FROM {source})"""
 
 

@@ -139,8 +139,9 @@ FROM checked GROUP BY heure"""
 
 def quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the flight table into accepted rows and a quarantine, and return the latter with its reasons."""
-    accepted_dir, quarantine_dir = scratch_folder(spark, "accepted"), scratch_folder(spark, "quarantine")
-    return reports.split_by_quality(read_flights(spark, data_dir), accepted_dir, quarantine_dir)
+    split = reports.QualitySplit(spark, scratch_folder(spark, "checked"))
+    split.store(read_flights(spark, data_dir))
+    return split.quarantined()
 
 
 QUALITY_SPLIT_SQL = f"""WITH {_CHECKED}

@@ -28,8 +28,13 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and iterations repeat their plans, so their generated code is worth keeping and sharing.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -42,6 +47,18 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A session on this machine alone, with as many shuffle partitions as it has cores."""
+    local = {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        # Hadoop's default for local disks writes a checksum file beside every file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
+    return build_session(f"local[{cores}]", {**local, **(settings or {})})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,8 +44,11 @@ class Folder:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not move {self / name} to {self / new_name}.")
 
-    def discard_own(self, name: str) -> None:
-        """Remove a working folder. Callers pass only folders that they created in the same call."""
+    @contextmanager
+    def working_folder(self, parent: str) -> Iterator[str]:
+        """The name of a new folder in ``parent``. It is removed after the block, but kept if that fails."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        yield name
         self._files.delete(self._at(name), True)
 
 

@@ -6,15 +6,16 @@ Spark and other Hive-style readers ignore.
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skytally.session import overridden
 from skytally.sources.folders import Folder, many_small_files
+from skytally.workspace import pin_and_measure
 
 Partition = tuple[int, ...]
 Layout = Callable[[DataFrame], DataFrame]
@@ -60,6 +61,10 @@ class PartitionedTable:
     def has_any(self, partitions: Iterable[Partition]) -> bool:
         return any(self.folder.exists(self._folder_name(partition)) for partition in partitions)
 
+    def path_of(self, partition: Partition) -> str:
+        """The folder of a partition, which may be given by its first keys only."""
+        return self.folder / self._folder_name(partition)
+
     def file_counts(self) -> DataFrame:
         """The keys of every partition with its number of data ``files`` and their ``bytes``; none is opened."""
         key_schema = ", ".join(f"{key} int" for key in self.keys)
@@ -70,7 +75,12 @@ class PartitionedTable:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that rows belong to: one short tuple per folder, however many rows there are."""
-        return sorted(tuple(row) for row in rows.select(*self.keys).distinct().collect())
+        return sorted(map(tuple, rows.agg(self._partition_set()).first()[0]))
+
+    def pin_with_partitions(self, rows: DataFrame) -> tuple[DataFrame, list[Partition]]:
+        """Pin rows that are bound for this table, and find their partitions in the same pass."""
+        pinned, partitions = pin_and_measure(rows, self._partition_set())
+        return pinned, sorted(map(tuple, partitions))
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> list[Partition]:
         """Replace the partitions that get rows, leave all others alone, and return the former.
@@ -86,13 +96,11 @@ class PartitionedTable:
         Spark replaces a partition by deleting it and moving the new one in. A stop between the two would
         lose rows that exist nowhere else, so a complete copy is kept until all of them are in place.
         """
-        journal = f"_rewrites/{uuid.uuid4().hex}"
-        with overridden(self.spark, _PARQUET_SETTINGS):
-            rows.select(*self.schema.names).write.parquet(self.folder / journal)
-        self.folder.touch(f"{journal}/_COMPLETE")
-        written = self._publish(journal, layout)
-        self.folder.discard_own(journal)
-        return written
+        with self.folder.working_folder("_rewrites") as copy:
+            with overridden(rows.sparkSession, _PARQUET_SETTINGS):
+                rows.select(*self.schema.names).write.parquet(self.folder / copy)
+            self.folder.touch(f"{copy}/_COMPLETE")
+            return self._publish(copy, layout)
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it replaced partitions."""
@@ -105,39 +113,44 @@ class PartitionedTable:
         The load's files are written aside, marked complete and then moved in one by one, so a repeat only
         moves those that are left. The marker stays as the record of the load.
         """
+        if not re.fullmatch(r"[\w-]+", load_id):
+            raise ValueError(f"A load id consists of letters, digits, _ and -, unlike {load_id!r}.")
         self.recover()
-        staged, marker = f"_loads/{load_id}", f"_loads/{load_id}.complete"
-        first_attempt = not self.folder.exists(marker)
-        if first_attempt:
-            self._write(rows, self.folder / staged, overwrite_mode="static")
-            self.folder.touch(marker)
+        if markers := self.folder.glob(f"_loads/{load_id}/*.complete"):
+            self._move_in(markers[0].removesuffix(".complete"))
+            return
+        with self.folder.working_folder(f"_loads/{load_id}") as staged:
+            self._write(rows, self.folder / staged)
+            self.folder.touch(f"{staged}.complete")
+            self._move_in(staged)
+
+    def _move_in(self, staged: str) -> None:
         for name in self.folder.glob(f"{staged}/{self._any_partition}/*.parquet"):
             self.folder.move(name, name.removeprefix(f"{staged}/"))
-        if first_attempt:
-            self.folder.discard_own(staged)
 
-    def _publish(self, journal: str, layout: Layout | None = None) -> list[Partition]:
-        rows = self.spark.read.schema(self.schema).parquet(self.folder / journal)
+    def _publish(self, copy: str, layout: Layout | None = None) -> list[Partition]:
+        rows = self.spark.read.schema(self.schema).parquet(self.folder / copy)
         written = self._write(rows, self.folder.path, layout)
-        self.folder.move(f"{journal}/_COMPLETE", f"{journal}/_PUBLISHED")
+        self.folder.move(f"{copy}/_COMPLETE", f"{copy}/_PUBLISHED")
         return written
 
-    def _write(
-        self, rows: DataFrame, path: str, layout: Layout | None = None, overwrite_mode: str = "dynamic"
-    ) -> list[Partition]:
+    def _write(self, rows: DataFrame, path: str, layout: Layout | None = None) -> list[Partition]:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         arranged = layout(rows) if layout else rows.select(*self.schema.names).hint("rebalance", *self.keys)
         written = Observation()
         writer = (
             arranged.select(*self.schema.names)
-            .observe(written, F.collect_set(F.struct(*self.keys)).alias("partitions"))
+            .observe(written, self._partition_set().alias("partitions"))
             .write.partitionBy(*self.keys)
             .mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
+            .option("partitionOverwriteMode", "dynamic")
         )
         with overridden(rows.sparkSession, _PARQUET_SETTINGS):
             writer.parquet(path)
-        return sorted(tuple(partition) for partition in written.get["partitions"])
+        return sorted(map(tuple, written.get["partitions"]))
+
+    def _partition_set(self) -> Column:
+        return F.collect_set(F.struct(*self.keys))
 
     def _folder_name(self, partition: Partition) -> str:
         return "/".join(f"{key}={value}" for key, value in zip(self.keys, partition))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,11 +35,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int | float]:
-    """Pin rows and add up ``amount`` over them in the same pass."""
+def pin_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Pin rows and compute an aggregate over them in the same pass."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, F.sum(amount).alias("total")))
-    return pinned, observation.get["total"] or 0
+    pinned = pin(rows.observe(observation, aggregate.alias("value")))
+    return pinned, observation.get["value"]
+
+
+def pin_and_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int | float]:
+    pinned, total = pin_and_measure(rows, F.sum(amount))
+    return pinned, total or 0
 
 
 def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
