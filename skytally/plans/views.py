@@ -68,15 +68,27 @@ def kpi_views(source: str, zone_wkt: str = HOME_ZONE) -> list[View]:
     ]
 
 
-def publish_views(spark: SparkSession, source: str, temporary: bool = False) -> list[str]:
-    """Create or replace the views in the current database, or for this session only; return their names."""
-    kind = "TEMPORARY VIEW" if temporary else "VIEW"
-    views = kpi_views(source)
+def publish_views(spark: SparkSession, table: str) -> list[str]:
+    """Create or replace the views over a catalog table of flight rows, in the current database; name them.
+
+    If the table is not partitioned, the views derive year, month, day and hour from fetch_time.
+    """
+    partitioned = set(PARTITION_COLUMNS) <= set(spark.table(table).columns)
+    views = kpi_views(table if partitioned else _with_partition_columns(table))
     for view in views:
-        spark.sql(f"CREATE OR REPLACE {kind} {view.name} COMMENT '{view.description}' AS {view.query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view.name} COMMENT '{view.description}' AS {view.query}")
     return [view.name for view in views]
 
 
+def _with_partition_columns(table: str) -> str:
+    date = "date_from_unix_date(int(floor(unix_seconds(fetch_time) / 86400)))"
+    return f"""(
+        SELECT *, year({date}) AS year, month({date}) AS month, day({date}) AS day,
+               int(pmod(floor(unix_seconds(fetch_time) / 3600), 24)) AS hour
+        FROM {table}
+    )"""
+
+
 def _zone_query(source: str, ring: Ring) -> str:
     return f"""
         SELECT year, month, day, hour, {_HOUR_START} AS heure,

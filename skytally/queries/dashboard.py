@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from skytally.functions.fields import POLLED_BOX, Box
 from skytally.operators import filters, kpis, series, sketches, tracks
-from skytally.operators.snapshots import with_partitions
 from skytally.plans.reports import store_aircraft_sketches
 from skytally.plans.views import publish_views
 from skytally.queries import shared_sql as sql
-from skytally.sources.dataset import read_flights
+from skytally.sources.dataset import read_flights, register_table
 from skytally.workspace import scratch_folder
 
 
@@ -77,8 +76,7 @@ _CONTROL_COLUMNS = {
 
 
 def views_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five SQL views in this session and list each with its row count and a control total."""
-    with_partitions(read_flights(spark, data_dir)).createOrReplaceTempView("flight_data")
+    """Publish the five SQL views and list each with its description, row count and a control total."""
 
     def control(view: str) -> DataFrame:
         return spark.table(view).agg(
@@ -88,7 +86,7 @@ def views_sql(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.col(_CONTROL_COLUMNS[view]).cast("double")).alias("total"),
         )
 
-    controls = map(control, publish_views(spark, "flight_data", temporary=True))
+    controls = map(control, publish_views(spark, register_table(spark, data_dir, "flight_states")))
     return reduce(lambda listed, view: listed.union(view), controls)
 
 

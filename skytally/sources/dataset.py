@@ -1,8 +1,12 @@
 """A data set: a folder that holds each input table as ``<name>.parquet``."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.schema import STATE_SCHEMA
+from skytally.sources.folders import Folder
 
 _AIRCRAFT = "icao24 string, registration string, type_code string, airline_code string"
 
@@ -27,6 +31,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def register_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Make a table of the data set known to the catalog, without copying it, and return its name there."""
+    path = f"{data_dir}/{name}.parquet"
+    table = f"{name}_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        spark.catalog.createTable(table, Folder(spark, path).path, "parquet", schema)
+    return table
+
+
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_states")
 
