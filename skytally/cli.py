@@ -86,6 +86,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _print_report(report: ingest.LoadReport) -> None:
     print(json.dumps(report._asdict()))
+    report.require_snapshots()
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

@@ -5,6 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+POLL_INTERVAL_S = 600
+
 # Transponder codes for unlawful interference, radio failure and general emergency.
 EMERGENCY_SQUAWKS = ("7500", "7600", "7700")
 
@@ -64,6 +66,12 @@ def clean_callsign() -> Column:
     return F.nullif(F.upper(F.trim("callsign")), F.lit(""))
 
 
+def nearest_poll() -> Column:
+    """The scheduled time of the ``poll`` that fetched a row. The feeds' own times lie a few seconds around it."""
+    number = F.floor(F.unix_seconds("fetch_time") / POLL_INTERVAL_S + 0.5)
+    return F.timestamp_seconds(number * POLL_INTERVAL_S).alias("poll")
+
+
 def state_rows() -> Column:
     return F.count("*").alias("state_rows")
 

@@ -103,9 +103,17 @@ class Ring:
         return strips
 
     def holds_sql(self) -> str:
-        """The condition that a position with unit vector (x, y, z) lies in the zone."""
-        literals = ([f"{value!r}D" for value in strip] for strip in self.strips().tolist())
-        return _any_sql([in_strip_sql(dict(zip(STRIP_FIELDS, strip))) for strip in literals] or ["false"])
+        """The condition that a position with unit vector (x, y, z) lies in the zone.
+
+        It starts with the box around the zone, which a Parquet scan can use to skip row groups.
+        """
+        strips = self.strips()
+        if not len(strips):
+            return "false"
+        (west, _, south, _), (_, east, _, north) = strips[:, :4].min(axis=0), strips[:, :4].max(axis=0)
+        literals = ([f"{value}D" for value in strip] for strip in strips)
+        in_a_strip = _any_sql([in_strip_sql(dict(zip(STRIP_FIELDS, strip))) for strip in literals])
+        return f"longitude BETWEEN {west}D AND {east}D AND latitude BETWEEN {south}D AND {north}D AND {in_a_strip}"
 
     def _gaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """West, east, lower and upper normal of the spaces between edges that lie directly above each other."""

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import instant, seconds_between
-from skytally.functions.fields import has_flight_metrics
-from skytally.operators.monitoring import POLL_INTERVAL_S
+from skytally.functions.fields import POLL_INTERVAL_S, has_flight_metrics
 from skytally.operators.timelines import with_next_time
 from skytally.operators.tracks import POINT_KEY, points
 from skytally.workspace import pin_and_sum

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from skytally.functions.sphere import EARTH_RADIUS_M, Vector
 from skytally.models.plausible import plausible
 from skytally.operators.chunks import whole_groups
-from skytally.operators.track_shapes import epoch_seconds, flight_starts, in_flight_order
+from skytally.operators.flight_order import epoch_seconds, flight_starts, in_flight_order
+from skytally.operators.timelines import DAY, lend_to_days, own_rows
 from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION, flight_points
 from skytally.session import TASK_ROWS
 from skytally.workspace import pin
@@ -26,8 +27,9 @@ from skytally.workspace import pin
 _REPORTED = (*FLIGHT_KEY, "time_position", *POSITION, "velocity", "true_track")
 _STATE = [f"{vector}_{axis}" for vector in ("place", "motion") for axis in "xyz"]
 
-# The smoother starts afresh after this many points, so that a flight without end cannot hold up a task.
-_LONGEST_RUN = 2048
+# So that a flight without end cannot hold up a task, flights are smoothed a day at a time, with this much of
+# the days around it as context, and the smoother starts afresh after this many points.
+_CONTEXT_S, _LONGEST_RUN = 1800, 512
 # A report is set aside if the rest of its flight puts it more than this many standard deviations off.
 _OUTLIER_DEVIATIONS = 6.0
 _VAGUE_PRIOR = np.diag([1e12, 1e6])
@@ -46,8 +48,9 @@ def prepare_tracks(flights: DataFrame) -> DataFrame:
     place, heading = Vector.at(), F.radians("true_track")
     east = Vector(-F.sin(F.radians("longitude")), F.cos(F.radians("longitude")), F.lit(0.0))
     motion = (east * F.sin(heading) + place.cross(east) * F.cos(heading)) * plausible("velocity")
-    ordered = in_flight_order(flight_points(flights, "velocity", "true_track"))
-    return pin(ordered.select(*_REPORTED, *(place * EARTH_RADIUS_M).columns("place_"), *motion.columns("motion_")))
+    days = lend_to_days(flight_points(flights, "velocity", "true_track"), "time_position", -_CONTEXT_S, _CONTEXT_S)
+    state = [*(place * EARTH_RADIUS_M).columns("place_"), *motion.columns("motion_")]
+    return pin(in_flight_order(days, DAY).select(*_REPORTED, DAY, *state))
 
 
 def learn_noise(tracks: DataFrame, max_passes: int = 8, tolerance: float = 0.05) -> Noise:
@@ -55,7 +58,7 @@ def learn_noise(tracks: DataFrame, max_passes: int = 8, tolerance: float = 0.05)
     noise, rows = Noise(), TASK_ROWS.of(tracks.sparkSession)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, _run_starts, rows):
+        for chunk in whole_groups(batches, _flight_starts, rows):
             squares, freedom = _Fit(chunk, noise).evidence()
             yield pa.record_batch({"level": Noise._fields, "squares": squares, "freedom": freedom})
 
@@ -81,17 +84,19 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     noise, rows = noise or learn_noise(tracks), TASK_ROWS.of(flights.sparkSession)
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in whole_groups(batches, _run_starts, rows):
+        for chunk in whole_groups(batches, _flight_starts, rows):
             fit = _Fit(chunk, noise)
-            reported = {name: chunk[name] for name in _REPORTED}
-            estimated = dict(zip(_STATE, fit.state.reshape(-1, 6).T.copy()))
+            reported = {name: chunk[name] for name in (*_REPORTED, DAY)}
+            unknown = fit.uncertainty > _VAGUE_PRIOR.diagonal() / 2
+            state = np.where(unknown[..., None], np.nan, fit.state).reshape(-1, len(_STATE))
+            estimated = {name: pa.array(values, from_pandas=True) for name, values in zip(_STATE, state.T)}
             doubts = {"position_error_m": np.sqrt(fit.uncertainty[:, 0]), "outlier": np.isinf(fit.variance[:, 0])}
             yield pa.record_batch(reported | estimated | doubts)
 
     schema = tracks.schema.toNullable().add("position_error_m", "double").add("outlier", "boolean")
     place, motion = Vector.named("place_"), Vector.named("motion_")
     heading = F.degrees(F.atan2(place.cross(motion).z / EARTH_RADIUS_M, motion.z))
-    return tracks.mapInArrow(smooth, schema).select(
+    return own_rows(tracks.mapInArrow(smooth, schema), "time_position").select(
         *_REPORTED,
         place.longitude().alias("smoothed_longitude"),
         place.latitude().alias("smoothed_latitude"),
@@ -106,15 +111,15 @@ def _places_in_run(starts: np.ndarray) -> np.ndarray:
     return np.arange(len(starts)) - np.flatnonzero(starts)[starts.cumsum() - 1]
 
 
-def _run_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return _places_in_run(flight_starts(batch, MAX_GAP_S)) % _LONGEST_RUN == 0
+def _flight_starts(batch: pa.RecordBatch) -> np.ndarray:
+    return flight_starts(batch, MAX_GAP_S, DAY)
 
 
 class _Fit:
     """A chunk of flights, smoothed side by side. Arrays run over points, (position, velocity) and axes."""
 
     def __init__(self, chunk: pa.RecordBatch, noise: Noise, max_passes: int = 6):
-        starts = _run_starts(chunk)
+        starts = _places_in_run(_flight_starts(chunk)) % _LONGEST_RUN == 0
         self._firsts, self._run, self._place = np.flatnonzero(starts), starts.cumsum() - 1, _places_in_run(starts)
         reports = np.column_stack([chunk[name].to_numpy(zero_copy_only=False) for name in _STATE]).reshape(-1, 2, 3)
         self._reports = np.nan_to_num(reports)

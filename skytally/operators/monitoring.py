@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S, fetch_hour, hour_start, seconds_between, utc_text
 from skytally.functions.conversions import convert
-from skytally.functions.fields import POLLED_BOX, Box
+from skytally.functions.fields import POLL_INTERVAL_S, POLLED_BOX, Box, nearest_poll
 from skytally.operators.skew import Lookup
-from skytally.operators.snapshots import decode_states, is_good, vector_columns, vector_count
+from skytally.operators.snapshots import decode_states, is_good, parse_snapshots, vector_columns, vector_count
 from skytally.operators.timelines import with_previous
 from skytally.schema import VECTOR_FIELDS, VECTOR_LENGTH
 
-POLL_INTERVAL_S = 600
+DELAY_LIMITS = {"over_1_minute": 60, "over_15_minutes": 900, "over_1_hour": HOUR_S}
 
 
 def landing_hours(polls: DataFrame) -> DataFrame:
@@ -66,6 +66,39 @@ def feed_health(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     return health.join(feeds.select("feed_id"), "feed_id", "full").fillna(0, list(counted))
 
 
+def feed_overlap(polls: DataFrame) -> DataFrame:
+    """Per feed, its sightings and how many of them no other feed had: what switching it off would lose.
+
+    A sighting is an address in a poll. The window over one has at most a row per feed.
+    """
+    vectors = decode_states(polls, ["feed_id"]).where(F.col("icao24").isNotNull())
+    sightings = vectors.select("feed_id", "icao24", nearest_poll()).distinct()
+    shared = sightings.withColumn("feeds", F.count("*").over(Window.partitionBy("icao24", "poll")))
+    return shared.groupBy("feed_id").agg(
+        F.count("*").alias("sightings"),
+        F.count_if(F.col("feeds") == 1).alias("exclusive_sightings"),
+        F.avg("feeds").alias("mean_feeds"),
+    )
+
+
+def message_delays(messages: DataFrame) -> DataFrame:
+    """Per hour of publication, how often the queue repeated itself and how old its messages were.
+
+    The counts of delays above the ``DELAY_LIMITS`` show what closing hours sooner or later would cost.
+    """
+    parsed = parse_snapshots(messages, "payload")
+    once = parsed.groupBy("message_id", "published_at", "time").agg(F.count("*").alias("deliveries"))
+    delay_s = F.unix_seconds("published_at") - F.col("time")
+    return once.groupBy(hour_start("published_at").alias("heure")).agg(
+        F.count("*").alias("messages"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.count_if(delay_s.isNull()).alias("bad_messages"),
+        F.count_if(delay_s < 0).alias("ahead_of_time"),
+        *(F.count_if(delay_s > limit_s).alias(name) for name, limit_s in DELAY_LIMITS.items()),
+        F.max(delay_s).alias("max_delay_s"),
+    )
+
+
 def reconcile_landing(polls: DataFrame, flights: DataFrame) -> DataFrame:
     """Per hour, the sightings (fetch_time, icao24) that are landed, stored or both."""
 

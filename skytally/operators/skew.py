@@ -41,6 +41,10 @@ class Lookup:
         row_bytes = sum(_bytes_of(rows[field.name], field.dataType) for field in rows.schema)
         self.rows, self.size_bytes = pin_and_sum(rows, row_bytes)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
+
     def join_to(self, facts: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """``facts`` joined with the lookup on its keys; ``how`` is inner, left, left_semi or left_anti."""
         spark, lookup, keys = facts.sparkSession, self.rows, self.keys

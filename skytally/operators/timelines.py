@@ -42,7 +42,7 @@ def with_recent_previous(
     in_day = Window.partitionBy(*keys, DAY).orderBy(time)
     recent = seconds_between(F.lag(time).over(in_day), time) <= max_gap_s
     previous = {f"prev_{name}": F.when(recent, F.lag(name).over(in_day)) for name in [time, *columns]}
-    return _own_rows(_lend_to_days(rows, time, 0, max_gap_s).withColumns(previous), time)
+    return own_rows(lend_to_days(rows, time, 0, max_gap_s).withColumns(previous), time)
 
 
 def with_next_time(
@@ -53,16 +53,17 @@ def with_next_time(
     later_rows = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     upcoming = F.min(F.when(condition, F.col(time))).over(later_rows)
     soon = F.when(seconds_between(time, upcoming) <= max_wait_s, upcoming)
-    return _own_rows(_lend_to_days(rows, time, -max_wait_s, 0).withColumn("next_time", soon), time).drop(DAY)
+    return own_rows(lend_to_days(rows, time, -max_wait_s, 0).withColumn("next_time", soon), time).drop(DAY)
 
 
-def _lend_to_days(rows: DataFrame, time: str, from_s: int, to_s: int) -> DataFrame:
+def lend_to_days(rows: DataFrame, time: str, from_s: int, to_s: int) -> DataFrame:
     """One copy of each row for every day that the span from ``time + from_s`` to ``time + to_s`` touches."""
     first, last = (F.floor((F.unix_seconds(time) + shift) / DAY_S) for shift in (from_s, to_s))
     return rows.withColumn(DAY, F.explode(F.sequence(first, last)))
 
 
-def _own_rows(rows: DataFrame, time: str) -> DataFrame:
+def own_rows(rows: DataFrame, time: str) -> DataFrame:
+    """Undo :func:`lend_to_days`: keep the copy of each row that is in its own day."""
     return rows.where(F.col(DAY) == period_number(time, DAY_S))
 
 

@@ -4,6 +4,8 @@ A *point* is the one report that stands for an address at a position time. A *fl
 address's airborne points under one callsign without a long gap.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -150,8 +152,11 @@ def resample_tracks(flights: DataFrame, step_s: int = 300, max_gap_s: int = MAX_
 
 def emergency_episodes(flights: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """The spans in which an address kept sending one emergency code."""
-    keys = ["icao24", "squawk"]
-    alarms = flights.where(is_emergency() & F.col("icao24").isNotNull())
-    polls = alarms.groupBy(*keys, "fetch_time").agg(F.min("baro_altitude").alias("lowest"))
+    return episodes(flights.where(is_emergency() & F.col("icao24").isNotNull()), ["icao24", "squawk"], max_gap_s)
+
+
+def episodes(rows: DataFrame, keys: Sequence[str], max_gap_s: int) -> DataFrame:
+    """Each key's runs of snapshots without a long gap, with their number and the lowest altitude in them."""
+    polls = rows.groupBy(*keys, "fetch_time").agg(F.min("baro_altitude").alias("lowest"))
     measures = {"snapshots": (F.sum, F.lit(1)), "min_altitude_m": (F.min, F.col("lowest"))}
     return sessions(polls, keys, "fetch_time", within_gap("fetch_time", max_gap_s), measures)

@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR_S, fetch_hour, period_number, seconds_between, traffic_date, utc_date
-from skytally.functions.fields import clean_address, has_airborne_fix, state_rows, unique_aircraft
+from skytally.functions.clock import (
+    HOUR_S,
+    fetch_hour,
+    hour_start,
+    period_number,
+    seconds_between,
+    traffic_date,
+    utc_date,
+)
+from skytally.functions.fields import clean_address, has_airborne_fix, nearest_poll, state_rows, unique_aircraft
 from skytally.operators.register import aircraft_categories
 from skytally.operators.skew import Lookup
 from skytally.operators.timelines import DAY, sessions, with_recent_previous
-from skytally.operators.tracks import MAX_GAP_S, POINT_KEY, POSITION, points
+from skytally.operators.tracks import MAX_GAP_S, POINT_KEY, POSITION, episodes, points
 from skytally.operators.zones import ZoneIndex, boundary_hits
 
 
@@ -31,6 +39,29 @@ def peak_hours(flights: DataFrame, zones: DataFrame, top: int = 5) -> DataFrame:
     return ranked.where(F.col("peak_rank") <= top).select("zone_id", "peak_rank", "heure", "nombre_avions_uniques")
 
 
+def sector_load(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per control sector and hour, the most airborne aircraft that one poll showed in it, and when that first was."""
+    inside = _below_ceiling(flights.where(F.col("icao24").isNotNull()), of_kind(zones, "sector"))
+    loads = inside.groupBy("zone_id", nearest_poll()).agg(unique_aircraft("aircraft"))
+    return loads.groupBy("zone_id", hour_start("poll").alias("heure")).agg(
+        F.count("*").alias("occupied_polls"),
+        F.max("aircraft").alias("peak_aircraft"),
+        F.min_by("poll", F.struct(-F.col("aircraft"), "poll")).alias("peak_time"),
+    )
+
+
+def restricted_zone_entries(flights: DataFrame, zones: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+    """The episodes in which an airborne address was in a restricted zone, at or below its ceiling."""
+    inside = _below_ceiling(flights.where(F.col("icao24").isNotNull()), of_kind(zones, "restricted"))
+    return episodes(inside, ["zone_id", "icao24"], max_gap_s)
+
+
+def _below_ceiling(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Airborne rows, once for every zone that holds them and whose ceiling, if it has one, they do not exceed."""
+    located = ZoneIndex(zones, ["ceiling_m"]).locate(flights.where(has_airborne_fix()))
+    return located.where(F.col("ceiling_m").isNull() | (F.col("baro_altitude") <= F.col("ceiling_m")))
+
+
 def night_overflights(
     flights: DataFrame, zones: DataFrame, time_zone: str = "Europe/Paris", from_hour: int = 22, to_hour: int = 6
 ) -> DataFrame:
@@ -38,8 +69,7 @@ def night_overflights(
     wall_clock = F.from_utc_timestamp("fetch_time", time_zone)
     since_nightfall = F.timestamp_seconds(F.unix_seconds(wall_clock) - from_hour * HOUR_S)
     at_night = F.pmod(period_number(since_nightfall, HOUR_S), 24) < (to_hour - from_hour) % 24
-    located = ZoneIndex(of_kind(zones, "noise"), ["ceiling_m"]).locate(flights.where(has_airborne_fix() & at_night))
-    low = located.where(F.col("ceiling_m").isNull() | (F.col("baro_altitude") <= F.col("ceiling_m")))
+    low = _below_ceiling(flights.where(at_night), of_kind(zones, "noise"))
     nights = low.groupBy("zone_id", utc_date(since_nightfall).alias("night_of"))
     return nights.agg(state_rows(), unique_aircraft(), F.min("baro_altitude").alias("min_altitude_m"))
 

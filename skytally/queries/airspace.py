@@ -100,6 +100,34 @@ WHERE zone_kind = 'noise' AND NOT on_ground AND baro_altitude <= coalesce(ceilin
 GROUP BY ALL"""
 
 
+def restricted_zone_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which an aircraft flew in a restricted zone, at or below its ceiling."""
+    return zone_traffic.restricted_zone_entries(read_flights(spark, data_dir), read_zones(spark, data_dir))
+
+
+_BELOW_CEILING = "icao24 IS NOT NULL AND NOT on_ground AND baro_altitude <= coalesce(ceiling_m, baro_altitude)"
+
+RESTRICTED_ZONE_ENTRIES_SQL = f"""WITH {_IN_ZONES},
+    intruding AS (FROM in_zones WHERE zone_kind = 'restricted' AND {_BELOW_CEILING})
+SELECT zone_id, icao24, min(fetch_time) AS start_time, max(fetch_time) AS end_time,
+       count(DISTINCT fetch_time) AS snapshots, min(baro_altitude) AS min_altitude_m
+FROM ({sql.runs("intruding", "zone_id, icao24", "fetch_time", 1800)}) GROUP BY zone_id, icao24, run"""
+
+
+def sector_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most aircraft that each control sector held at once, hour by hour."""
+    return zone_traffic.sector_load(read_flights(spark, data_dir), read_zones(spark, data_dir))
+
+
+SECTOR_LOAD_SQL = f"""WITH {_IN_ZONES}
+SELECT zone_id, date_trunc('hour', poll) AS heure, count(*) AS occupied_polls, max(aircraft) AS peak_aircraft,
+       first(poll ORDER BY aircraft DESC, poll) AS peak_time
+FROM (SELECT zone_id, time_bucket(INTERVAL 10 MINUTE, fetch_time + INTERVAL 5 MINUTE) AS poll,
+             count(DISTINCT icao24) AS aircraft
+      FROM in_zones WHERE zone_kind = 'sector' AND {_BELOW_CEILING} GROUP BY ALL)
+GROUP BY ALL"""
+
+
 def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest hours of every airport, for capacity planning."""
     return zone_traffic.peak_hours(read_flights(spark, data_dir), read_zones(spark, data_dir))

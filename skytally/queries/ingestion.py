@@ -49,7 +49,7 @@ def snapshot_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the landed files that are no snapshot, and list them as read back, with feed and reason."""
     files, quarantine = landing.read_files(spark, stage_landing(spark, data_dir)), scratch_folder(spark, "quarantine")
     with ingest.screened(files, quarantine) as parsed:
-        ingest.check_load(parsed)
+        ingest.count_load(parsed).require_snapshots()
     body = F.col("content").cast("string").alias("body")
     bad = ingest.read_quarantine(spark, quarantine).select(landing.file_id(), "reason", body)
     return read_table(spark, data_dir, "landing_files").drop("body").join(bad, "file_id")
@@ -228,6 +228,35 @@ SELECT f.feed_id, count(file_id) AS files, count(reason) AS bad_files,
 FROM (FROM polls FULL JOIN ingest_feeds USING (feed_id)) f GROUP BY f.feed_id"""
 
 
+def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what each feed reports no other feed does, to find the feeds that could be switched off."""
+    return monitoring.feed_overlap(_polls(spark, data_dir))
+
+
+FEED_OVERLAP_SQL = f"""WITH {sql.LANDED}
+SELECT feed_id, count(*) AS sightings, count(*) FILTER (len(feeds) = 1) AS exclusive_sightings,
+       avg(len(feeds)) AS mean_feeds
+FROM (SELECT feeds, unnest(feeds) AS feed_id FROM (
+    SELECT list(DISTINCT feed_id) AS feeds FROM landed WHERE icao24 IS NOT NULL
+    GROUP BY icao24, time_bucket(INTERVAL 10 MINUTE, fetch_time + INTERVAL 5 MINUTE)))
+GROUP BY ALL"""
+
+
+def message_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health of the message queue per hour: redeliveries, bad payloads and delays."""
+    return monitoring.message_delays(read_table(spark, data_dir, "state_messages"))
+
+
+MESSAGE_DELAYS_SQL = f"""WITH {sql.PUSHED}
+SELECT date_trunc('hour', published_at) AS heure, count(*) AS messages, sum(copies - 1)::BIGINT AS redeliveries,
+       count(reason) AS bad_messages, count(*) FILTER (delay_s < 0) AS ahead_of_time,
+       count(*) FILTER (delay_s > 60) AS over_1_minute, count(*) FILTER (delay_s > 900) AS over_15_minutes,
+       count(*) FILTER (delay_s > 3600) AS over_1_hour, max(delay_s) AS max_delay_s
+FROM (SELECT *, floor(epoch(published_at))::BIGINT - "time" AS delay_s FROM messages)
+JOIN (SELECT message_id, count(*) AS copies FROM state_messages GROUP BY ALL) USING (message_id)
+GROUP BY ALL"""
+
+
 def poll_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages of the ten-minute polling: stretches in which a feed landed no good snapshot."""
     return monitoring.poll_gaps(_polls(spark, data_dir))

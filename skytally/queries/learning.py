@@ -1,10 +1,11 @@
-"""Models trained on a data set and applied to it."""
+"""Models trained on a data set and applied to it. The SQL here states the columns that are facts, not predictions."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.models import altitude, categories, descent, forecast, phases, routes, smoothing
+from skytally.models import altitude, categories, corridors, descent, forecast, phases, profiles, smoothing, unusual
+from skytally.queries import shared_sql as sql
 from skytally.sources.dataset import read_flights, read_table, read_zones
 
 # Models that are judged on later rows learn from those before this moment, unless they are given another.
@@ -12,7 +13,7 @@ LEARN_BEFORE = datetime(2025, 4, 8)
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return routes.flight_profiles(read_flights(spark, data_dir), read_zones(spark, data_dir))
+    return profiles.flight_profiles(read_flights(spark, data_dir), read_zones(spark, data_dir))
 
 
 def forecast_hourly_traffic(spark: SparkSession, data_dir: str, start: datetime = LEARN_BEFORE) -> DataFrame:
@@ -20,12 +21,33 @@ def forecast_hourly_traffic(spark: SparkSession, data_dir: str, start: datetime
     return forecast.forecast_hourly_traffic(read_flights(spark, data_dir), start)
 
 
+ACTUAL_AND_BASELINE_TRAFFIC_SQL = f"""WITH {sql.FLIGHTS}, counts AS (
+    SELECT origin_country, {sql.HEURE}, count(DISTINCT icao24) AS n FROM (
+        SELECT fetch_time, icao24, '' AS origin_country FROM flights
+        UNION ALL SELECT fetch_time, icao24, origin_country FROM flights WHERE origin_country != '')
+    GROUP BY ALL
+), series AS (
+    SELECT origin_country, coalesce(sum(n) FILTER (heure >= '2025-03-28'), 0) / 264 AS baseline
+    FROM counts WHERE heure < '2025-04-08' GROUP BY ALL)
+SELECT origin_country, heure, coalesce(n, 0) AS actual, baseline
+FROM (SELECT *, unnest(range(TIMESTAMP '2025-04-08', TIMESTAMP '2025-04-11', INTERVAL 1 HOUR)) AS heure FROM series)
+LEFT JOIN counts USING (origin_country, heure)"""
+
+
 def classify_aircraft_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aircraft's category as learned from how it flies."""
     lists = (read_table(spark, data_dir, name) for name in ("aircraft_register", "aircraft_types"))
     return categories.classify_aircraft_category(read_flights(spark, data_dir), *lists)
 
 
+LABELLED_AIRCRAFT_SQL = f"""WITH {sql.CURRENT_RECORDS}
+SELECT address AS icao24, category,
+       CASE WHEN category IS NULL THEN 'unlabelled' WHEN regexp_matches(address, '[0-3]$') THEN 'test'
+            ELSE 'train' END AS split
+FROM (SELECT DISTINCT {sql.ADDRESS} AS address FROM flight_states WHERE {sql.HAS_METRICS} AND address IS NOT NULL)
+LEFT JOIN records USING (address) LEFT JOIN aircraft_types USING (type_code)"""
+
+
 def impute_geo_altitude(spark: SparkSession, data_dir: str, learn_before: datetime = LEARN_BEFORE) -> DataFrame:
     """An estimate of the geometric altitude that many airborne reports lack."""
     return altitude.impute_geo_altitude(read_flights(spark, data_dir), learn_before)
@@ -36,6 +58,14 @@ def predict_time_to_ground(spark: SparkSession, data_dir: str, learn_before: dat
     return descent.predict_time_to_ground(read_flights(spark, data_dir), learn_before)
 
 
+ACTUAL_TIME_TO_GROUND_SQL = f"""WITH {sql.POINTS}
+SELECT p.icao24, p.time_position, {sql.seconds("p.time_position", "g.time_position")} AS actual_s,
+       if(p.time_position < '2025-04-08', 'train', 'test') AS split
+FROM (FROM points WHERE {sql.HAS_METRICS} AND vertical_rate < -1) p
+ASOF JOIN (FROM points WHERE on_ground) g ON g.icao24 = p.icao24 AND p.time_position < g.time_position
+WHERE actual_s <= 3600"""
+
+
 def cluster_flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every airborne report assigned to one of five learned modes of flight."""
     return phases.cluster_flight_phases(read_flights(spark, data_dir))
@@ -43,18 +73,18 @@ def cluster_flight_phases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corridors into, out of and between airports, found by grouping flights of similar shape."""
-    return routes.describe_corridors(routes.assign_corridors(_profiles(spark, data_dir)))
+    return corridors.describe_corridors(corridors.assign_corridors(_profiles(spark, data_dir)))
 
 
 def flight_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The route and corridor of every flight that touches an airport."""
-    assigned = routes.assign_corridors(_profiles(spark, data_dir))
-    return assigned.select(*routes.FLIGHT, "kind", "route.*", "corridor")
+    assigned = corridors.assign_corridors(_profiles(spark, data_dir))
+    return assigned.select(*profiles.FLIGHT, "kind", "route.*", "corridor")
 
 
 def score_unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights ranked by how far their path, altitude and speed depart from those usual on their route."""
-    return routes.score_unusual_flights(_profiles(spark, data_dir))
+    return unusual.score_unusual_flights(_profiles(spark, data_dir))
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

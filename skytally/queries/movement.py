@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import proximity, track_shapes, tracks
+from skytally.operators import despike, proximity, simplify, tracks
 from skytally.queries import shared_sql as sql
 from skytally.sources import geojson
 from skytally.sources.dataset import read_flights
@@ -66,12 +66,12 @@ WHERE part > 0"""
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight's line thinned for the map, keeping its shape."""
-    return track_shapes.simplify_tracks(read_flights(spark, data_dir))
+    return simplify.simplify_tracks(read_flights(spark, data_dir))
 
 
 def despike_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight points, marked where the flight cannot have reached them from its last accepted point."""
-    return track_shapes.despike_tracks(read_flights(spark, data_dir))
+    return despike.despike_tracks(read_flights(spark, data_dir))
 
 
 DESPIKE_TRACKS_SQL = f"""WITH RECURSIVE {sql.FLIGHT_POINTS}, numbered AS (

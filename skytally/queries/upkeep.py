@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import instant, period_number
-from skytally.functions.fields import state_rows, unique_aircraft
+from skytally.functions.fields import POLL_INTERVAL_S, state_rows, unique_aircraft
 from skytally.operators import tracks
 from skytally.operators.filters import fetched_between
-from skytally.operators.monitoring import POLL_INTERVAL_S
 from skytally.operators.snapshots import with_partitions
 from skytally.plans import maintenance, reports
 from skytally.queries import shared_sql as sql

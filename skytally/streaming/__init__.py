@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Messages arrive hours late and more than once, and none may be dropped, so a watermark could never clear
-Spark's state store. These jobs keep their memory in time-partitioned Parquet instead: a batch reads and
-writes only the periods it touches, executors hold nothing between batches, and a repeated batch leaves
-the same tables.
+Messages arrive hours late and more than once. Where none may be dropped, a watermark could never clear Spark's
+state store, so those jobs keep their memory in time-partitioned Parquet instead: a batch reads and writes only
+the periods it touches, executors hold nothing between batches, and a repeated batch leaves the same tables.
+Where hours do close for good, ``closed_hours`` uses the state store and a watermark.
 """

@@ -10,12 +10,12 @@ from skytally.operators.timelines import sessions, within_gap
 from skytally.operators.tracks import TRAJECTORY_ORDER, TRAJECTORY_PREVIOUS, position_reports
 from skytally.plans.upsert import address_bucket, upsert
 from skytally.sources.partitioned import PartitionedTable
-from skytally.streaming.job import PeriodicSummary, StreamJob
+from skytally.streaming.job import BatchwiseJob, PeriodicSummary
 from skytally.streaming.loaders import first_deliveries, message_vectors
 from skytally.workspace import pin
 
 
-class LatestPositions(StreamJob):
+class LatestPositions(BatchwiseJob):
     """One row per aircraft with its newest position. Late and repeated messages lose against it."""
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str):
@@ -64,7 +64,7 @@ class Trajectories(PeriodicSummary):
         return continue_numbering(self.table.read(), ["icao24"], "period", TRAJECTORY_PREVIOUS).drop("period")
 
 
-class ContactSessions(StreamJob):
+class ContactSessions(BatchwiseJob):
     """Each aircraft's periods of continuous reception, and whether it was last heard in the air.
 
     Sessions are stored by the day they end, since a batch can only change those that end shortly before

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S, partition_keys, period_number
-from skytally.operators.snapshots import decode_states, is_good, parse_snapshots
 from skytally.operators.sequences import first_per_key
+from skytally.operators.snapshots import decode_states, is_good, parse_snapshots
 from skytally.plans.ingest import default_quarantine, screened
 from skytally.schema import FLIGHT_SCHEMA, PARTITION_COLUMNS
 from skytally.sources import landing
 from skytally.sources.dataset import TABLE_SCHEMAS
 from skytally.sources.flight_table import flight_table
 from skytally.sources.partitioned import PartitionedTable
-from skytally.streaming.job import StreamJob
+from skytally.streaming.job import BatchwiseJob
 from skytally.workspace import cached
 
 
@@ -24,14 +24,14 @@ def message_vectors(messages: DataFrame) -> DataFrame:
     return decode_states(parse_snapshots(messages, "payload"), ["message_id", "published_at"])
 
 
-def first_deliveries(job: StreamJob, batch: DataFrame, batch_id: int) -> DataFrame:
+def first_deliveries(job: BatchwiseJob, batch: DataFrame, batch_id: int) -> DataFrame:
     """The messages of a batch that no earlier batch had, once each.
 
     Copies of a message have the same published_at, so only the ids noted for those hours are looked at,
     however much later a copy comes.
     """
     period = period_number("published_at", HOUR_S).cast("int").alias("period")
-    ids = batch.select("message_id", period, F.lit(batch_id).alias("batch_id")).distinct()
+    ids = batch.select("message_id", period, F.lit(batch_id).alias("batch_id"))
     ledger = job.ledger("message_ids", ids)
     periods = [partition[:1] for partition in ledger.overwrite(ids)]
     earlier = ledger.read(periods).where(F.col("batch_id") < batch_id)
@@ -52,7 +52,7 @@ class SideOutput:
         return self._table.read().drop(*self._table.keys)
 
 
-class LandingLoader(StreamJob):
+class LandingLoader(BatchwiseJob):
     """Adds each landed file to the flight table exactly once.
 
     The table stays a plain Parquet folder, which the batch jobs can compact and correct between runs.
@@ -80,7 +80,7 @@ class LandingLoader(StreamJob):
         return self._table.read()
 
 
-class MessageLoader(StreamJob):
+class MessageLoader(BatchwiseJob):
     """Adds each message's vectors to a flight table exactly once and quarantines each bad message once."""
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, quarantine_dir: str | None = None):

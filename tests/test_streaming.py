@@ -7,6 +7,7 @@ import pytest
 from skytally.plans.ingest import read_quarantine
 from skytally.sources.dataset import TABLE_SCHEMAS
 from skytally.streaming import aircraft, counts, loaders
+from skytally.streaming.closed_hours import ClosedHours
 from tests.builders import at, bag, box_wkt, frame, land, snapshot, state
 from tests.failures import stopped_at
 
@@ -72,6 +73,19 @@ def test_an_hour_closes_by_publication_and_not_by_delivery(spark, folders, run,
     assert bag(job.late_messages.read()) == {(*late, "late"): 1}
 
 
+def test_a_closed_hour_is_written_once_and_a_wild_clock_closes_none(spark, folders, tmp_path):
+    job, inbox = ClosedHours(spark, *folders), str(tmp_path / "inbox")
+
+    def deliver(*messages):
+        frame(spark, "state_messages", messages).write.mode("append").parquet(inbox)
+        job.catch_up(spark.readStream.schema(TABLE_SCHEMAS["state_messages"]).parquet(inbox))
+        return bag(job.read())
+
+    assert not deliver(message(1, at(0), "a"), DAMAGED, message(2, at(99), "wild", published_at=at(1)))
+    in_time = message(3, at(0, 5), "a", "b", None, published_at=at(1, 14))
+    assert deliver(in_time, message(4, at(1, 21), "c")) == {(at(0), 2): 1}
+
+
 def test_a_vector_counts_in_six_sliding_periods(spark, folders, run):
     parked = message(1, at(1), "a", on_ground=True)
     table = run(counts.SlidingUnique(spark, *folders), [parked], [parked, message(2, at(0, 59), "a", on_ground=False)])

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from skytally.operators import airports, track_shapes, tracks
+from skytally.operators import airports, despike, simplify, tracks
 from skytally.sources import geojson
 from tests.brute_force import distance_m, grouped, runs
 from tests.builders import at, bag, box_wkt, flights, frame, records, state
@@ -22,7 +22,7 @@ def wandering():
             seconds += draw.choice([60, 60, 60, 120, 1800] + [1801] * (address != "hot"))
             x, y = x + draw.choice([0, 0.03125, 0.0625]), y + draw.choice([0, 0, 0.03125, -0.03125])
             rows.append(state(address, at(seconds=seconds), longitude=x + 3 * (draw.random() < 0.2), latitude=y))
-    return rows
+    return rows + [state("straight", at(0, minute), longitude=minute / 32) for minute in range(50)]
 
 
 POINTS = wandering()
@@ -49,7 +49,7 @@ def douglas_peucker(line):
 
 
 def test_simplified_lines_equal_the_recursive_method(spark, either_method):
-    thinned = track_shapes.simplify_tracks(flights(spark, POINTS * 2 + NO_POINTS))
+    thinned = simplify.simplify_tracks(flights(spark, POINTS * 2 + NO_POINTS))
     assert bag(thinned, "icao24", "start_time", "time_position") == Counter(
         (point["icao24"], line[0]["time_position"], point["time_position"])
         for line in each_flight()
@@ -65,7 +65,7 @@ def test_jumps_are_measured_from_the_last_accepted_point(spark, either_method):
             speed = distance_m(accepted, point) / (point["time_position"] - accepted["time_position"]).total_seconds()
             expected[point["icao24"], point["time_position"]] = pytest.approx(speed), speed <= 400
             accepted = point if speed <= 400 else accepted
-    marked = records(track_shapes.despike_tracks(flights(spark, POINTS * 2 + NO_POINTS)))
+    marked = records(despike.despike_tracks(flights(spark, POINTS * 2 + NO_POINTS)))
     assert {(row["icao24"], row["time_position"]): (row["speed_mps"], row["accepted"]) for row in marked} == expected
 
 
