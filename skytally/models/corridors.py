@@ -21,16 +21,24 @@ _BULGE_CELL, _BEND_CELL, _DIRECTION_CELL = 0.006, 0.015, math.radians(3)
 
 
 def assign_corridors(profiles: DataFrame) -> DataFrame:
-    """The flights that touch an airport, with the ``kind`` of their route and their ``corridor`` within it.
+    """The profiles that belong to an airport, with their ``kind`` of route and their ``corridor`` within it.
 
-    Between two airports a shape is how far the flight bulges to one side and how much it bends like an S.
-    Into, out of or around one airport it is the direction in which the flight lies from there. Corridors
-    are the peaks in the density of a route's shapes, numbered from 1 by their number of flights.
+    A flight counts as a ``departure`` from its origin, as an ``arrival`` at its destination and, if both are
+    known, as ``between`` them or ``local``. Between two airports a shape is how far the flight bulges to one side
+    and how much it bends like an S; otherwise it is the direction in which the flight lies from the airport.
+    Corridors are the peaks in the density of a route's shapes, numbered from 1 by their number of flights.
     """
+    part = F.col("part")
+    own_origin = F.when(part != "arrival", F.col("route.origin_zone_id")).alias("origin_zone_id")
+    own_destination = F.when(part != "departure", F.col("route.destination_zone_id")).alias("destination_zone_id")
     origin, destination = F.col("route.origin_zone_id"), F.col("route.destination_zone_id")
-    kind = F.when(origin != destination, "between").when(origin == destination, "local")
-    kind = kind.when(origin.isNotNull(), "departure").when(destination.isNotNull(), "arrival")
-    routed = profiles.withColumn("kind", kind).where(F.col("kind").isNotNull())
+    kind = (
+        F.when(origin != destination, "between")
+        .when(origin == destination, "local")
+        .when((part != "whole") & F.coalesce(origin, destination).isNotNull(), part)
+    )
+    routed = profiles.withColumn("route", F.struct(own_origin, own_destination))
+    routed = routed.withColumn("kind", kind).where(F.col("kind").isNotNull())
     routed = routed.withColumns(
         {
             "airport": F.when(origin.isNotNull(), F.col("first")).otherwise(F.col("last")),

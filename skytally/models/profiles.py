@@ -1,16 +1,19 @@
 """Flights in a form in which they can be compared.
 
-Flights are polled at different places along their way, so they are compared at *gates*: fixed fractions
-of the line from their first point to their last. A flight here runs from its last point on the ground
-before take-off to its first after landing, as far as those were seen.
+A flight here runs from its last point on the ground before take-off to its first after landing, as far as those
+were seen. Flights are polled at different places along their way, so they are compared at *gates*. The gates of
+the ``whole`` flight are fixed fractions of the line from its first point to its last. Those of its ``departure``
+and its ``arrival`` are fixed distances from the point on the ground.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import seconds_between
 from skytally.functions.fields import clean_callsign
-from skytally.functions.sphere import EARTH_RADIUS_M, Vector
+from skytally.functions.sphere import EARTH_RADIUS_M, Vector, chord
 from skytally.models.plausible import RANGES, plausible
 from skytally.operators.timelines import with_recent_previous, with_sessions
 from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, points
@@ -18,50 +21,64 @@ from skytally.operators.zone_traffic import of_kind
 from skytally.operators.zones import ZoneIndex
 
 GATES = 7
+PARTS = ("whole", "departure", "arrival")
 FLIGHT = (*FLIGHT_KEY, "start_time")
 
 # A flight that is shorter than this, or goes more than twice the direct way, has no line to follow.
 # Its gates divide its duration instead.
 SHORTEST_LINE_M = 30_000.0
+_TERMINAL_STEP_M = 10_000.0
 
 
-def flight_profiles(flights: DataFrame, zones: DataFrame) -> DataFrame:
-    """One row per flight with its ``route`` (airports, null where unknown), ``flown_m`` and ``gates``.
+def flight_profiles(flights: DataFrame, zones: DataFrame, parts: Sequence[str] = PARTS) -> DataFrame:
+    """One row per flight and ``part``, with its ``route`` (airports, null where unknown), ``flown_m`` and ``gates``.
 
-    A gate has its number, a unit vector, the sideways offset as a share of the length (``path``), the
-    altitude and the speed.
+    A gate has its number, a unit vector, the sideways offset from the line as a share of its length (``path``),
+    the altitude and the speed, all as of the first time that the flight passed it.
     """
-    legs = _flight_legs(flights)
-    first, last, here, before = (Vector.named(name) for name in ("first.", "last.", "", "prev_"))
-    axis = last - first
-    measured = legs.select("*", (axis.length() * EARTH_RADIUS_M).alias("length_m"), *axis.columns("axis_"))
-    axis = Vector.named("axis_")
-    has_line = F.col("length_m") >= F.greatest(F.col("flown_m") / 2, F.lit(SHORTEST_LINE_M))
+    part = F.col("part")
+    legs = _flight_legs(flights).withColumn("part", F.explode(F.lit(list(parts))))
+    seen = F.when(part == "departure", F.col("first.on_ground")).when(part == "arrival", F.col("last.on_ground"))
+    passages = _gate_passages(legs.where(seen.otherwise(True)))
+
+    passage = F.struct("time_position", "gate", *"xyz", "path", "altitude", "speed")
+    first_passages = (F.min(F.when(F.col("gate") == gate, passage)) for gate in range(1, GATES + 1))
+    profiles = passages.groupBy(*FLIGHT_KEY, "part", "first", "last", "flown_m").agg(
+        F.array_compact(F.array(*first_passages)).alias("gates")
+    )
+    return _with_route(profiles, zones)
+
+
+def _gate_passages(legs: DataFrame) -> DataFrame:
+    """Each leg once per ``gate`` that it passes, with its values interpolated to that place."""
+    first, last, here, before, axis = (Vector.named(name) for name in ("first.", "last.", "", "prev_", "axis_"))
+    has_line = axis.length() * EARTH_RADIUS_M >= F.greatest(F.col("flown_m") / 2, F.lit(SHORTEST_LINE_M))
 
     def progress(place: Vector, time: str) -> Column:
+        """How many gates lie behind a point, with fractions."""
         elapsed = seconds_between("first.time", time) / seconds_between("first.time", "last.time")
-        return F.when(has_line, (place - first).dot(axis) / axis.dot(axis)).otherwise(elapsed) * (GATES + 1)
-
-    spans = measured.withColumns(
+        share = F.when(has_line, (place - first).dot(axis) / axis.dot(axis)).otherwise(elapsed)
+        return (
+            F.when(F.col("part") == "departure", (place - first).length() / chord(_TERMINAL_STEP_M))
+            .when(F.col("part") == "arrival", GATES + 1 - (place - last).length() / chord(_TERMINAL_STEP_M))
+            .otherwise(share * (GATES + 1))
+        )
+
+    spans = legs.select("*", *(last - first).columns("axis_")).withColumns(
         {"entry": progress(before, "prev_time_position"), "exit": progress(here, "time_position")}
     )
     entry, exit_ = F.col("entry"), F.col("exit")
     lowest, highest = F.greatest(F.floor(entry) + 1, F.lit(1)), F.least(F.floor(exit_), F.lit(GATES))
-    passed = F.when(lowest <= highest, F.sequence(lowest, highest))
 
     def at_gate(name: str) -> Column:
         earlier, later = F.col(f"prev_{name}"), F.col(name)
         return earlier + (later - earlier) * (F.col("gate") - entry) / (exit_ - entry)
 
-    gates = spans.withColumn("gate", F.explode(passed))
-    gates = gates.withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
-    offset = F.when(has_line, first.cross(axis).dot(here) / axis.dot(axis)).alias("path")
-    passage = F.struct("time_position", "gate", *"xyz", offset, "altitude", "speed")
-    first_passages = (F.min(F.when(F.col("gate") == gate, passage)) for gate in range(1, GATES + 1))
-    profiles = gates.groupBy(*FLIGHT_KEY, "first", "last", "flown_m").agg(
-        F.array_compact(F.array(*first_passages)).alias("gates")
+    return (
+        spans.withColumn("gate", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
+        .withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
+        .withColumn("path", F.when(has_line, first.cross(axis).dot(here) / axis.dot(axis)))
     )
-    return _with_route(profiles, zones)
 
 
 def _flight_legs(flights: DataFrame) -> DataFrame:
@@ -104,5 +121,5 @@ def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:
         profiles = airports.lowest_zone(placed).withColumnRenamed("zone_id", name)
     route = F.struct("origin_zone_id", "destination_zone_id").alias("route")
     return profiles.select(
-        *FLIGHT_KEY, F.col("first.time").alias("start_time"), route, "first", "last", "flown_m", "gates"
+        *FLIGHT_KEY, F.col("first.time").alias("start_time"), "part", route, "first", "last", "flown_m", "gates"
     )

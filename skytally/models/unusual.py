@@ -18,17 +18,21 @@ def score_unusual_flights(profiles: DataFrame, min_flights: int = 8) -> DataFram
     """Flights ranked by how far their path, altitude and speed lie outside what is usual; rank 1 is oddest.
 
     At each gate the middle half of a route's flights sets the usual band, and a flight scores its mean
-    distance from the band in band widths. Routes with fewer than ``min_flights`` flights or an unknown end
-    are compared with all flights of similar length instead.
+    distance from the band in band widths. A flight on a route with fewer than ``min_flights`` is compared with all
+    flights of similar length instead. So is one with an unknown end, but its path is not judged: it may be going
+    anywhere.
     """
-    profiles = pin(profiles.select(*FLIGHT, "route", "flown_m", "gates"))
-    complete = profiles.dropna(subset=["route.origin_zone_id", "route.destination_zone_id"])
-    busy_routes = Lookup(complete.groupBy("route").count().where(F.col("count") >= min_flights), "route")
+    whole = pin(profiles.where(F.col("part") == "whole").select(*FLIGHT, "route", "flown_m", "gates"))
+    origin, destination = F.col("route.origin_zone_id"), F.col("route.destination_zone_id")
+    complete = origin.isNotNull() & destination.isNotNull()
+    busy_routes = Lookup(whole.where(complete).groupBy("route").count().where(F.col("count") >= min_flights), "route")
     own_route = F.when(F.col("count").isNotNull(), F.to_json("route"))
-    length_class = F.floor(2 * F.log2(F.greatest("flown_m", F.lit(SHORTEST_LINE_M)))).cast("string")
-    passages = busy_routes.join_to(profiles, "left").select(
-        *FLIGHT, "route", F.array_compact(F.array(own_route, length_class)).alias("groups"), F.inline("gates")
+    length_class = F.floor(2 * F.log2(F.greatest("flown_m", F.lit(SHORTEST_LINE_M))))
+    similar = F.struct(length_class, origin.isNull(), destination.isNull(), origin == destination).cast("string")
+    passages = busy_routes.join_to(whole, "left").select(
+        *FLIGHT, "route", F.array_compact(F.array(own_route, similar)).alias("groups"), F.inline("gates")
     )
+    passages = passages.withColumn("path", F.when(complete, F.col("path")))
     quartiles = (F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"usual_{name}") for name in _NOISE_FLOORS)
     bands = passages.withColumn("peers", F.explode("groups")).groupBy("peers", "gate").agg(*quartiles)
     compared = Lookup(bands, "peers", "gate").join_to(passages.withColumn("peers", F.col("groups")[0]))

@@ -50,7 +50,8 @@ def _speeds_from_accepted(fixes: np.ndarray, starts: np.ndarray, max_speed_mps:
     def measure(origins: np.ndarray, targets: slice) -> np.ndarray:
         here, there = origins[..., :3], fixes[targets, :3]
         angle = 2 * np.arctan2(np.linalg.norm(there - here, axis=1), np.linalg.norm(there + here, axis=1))
-        return EARTH_RADIUS_M * angle / np.where(starts[targets], np.nan, fixes[targets, 3] - origins[..., 3])
+        elapsed = fixes[targets, 3] - origins[..., 3]
+        return EARTH_RADIUS_M * angle / np.where(starts[targets] | (elapsed <= 0), np.nan, elapsed)
 
     speeds = np.append(np.nan, measure(fixes[:-1], slice(1, None)))
     settled = 0

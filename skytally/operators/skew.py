@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -15,18 +15,21 @@ _SAMPLED_ROWS_PER_HEAVY_KEY = 200
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition, never null, that is true for the keys with very many rows; None if there are none.
+    """A condition, never null, that is true for the heavy keys; None if there are none.
 
-    The keys are estimated from a sample of the key columns. They only decide how work is spread, so a key
-    on the wrong side of the threshold changes no result.
+    A key is heavy if it has many rows and by itself fills a task's fair share of a shuffle. The counts are
+    estimated from a sample of the key columns. They only decide how work is spread, so a key on the wrong side
+    of the threshold changes no result.
     """
-    threshold = HEAVY_KEY_ROWS.of(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
+    spark, fingerprint, sample = rows.sparkSession, F.xxhash64(*keys), Observation()
+    many = HEAVY_KEY_ROWS.of(spark)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / many)
     counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    heavy = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"))
-    found = [row.key for row in heavy.limit(MAX_HEAVY_KEYS).collect()]
-    return fingerprint.isin(found) if found else None
+    large = counts.observe(sample, F.sum("count").alias("rows")).where(F.col("count") >= many * fraction)
+    largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
+    fair_share = sample.get["rows"] / shuffle_partitions(spark) if largest else 0
+    heavy = [key for key, count in largest if count >= fair_share]
+    return fingerprint.isin(heavy) if heavy else None
 
 
 class Lookup:

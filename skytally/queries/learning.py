@@ -1,5 +1,6 @@
 """Models trained on a data set and applied to it. The SQL here states the columns that are facts, not predictions."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from skytally.sources.dataset import read_flights, read_table, read_zones
 LEARN_BEFORE = datetime(2025, 4, 8)
 
 
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiles.flight_profiles(read_flights(spark, data_dir), read_zones(spark, data_dir))
+def _profiles(spark: SparkSession, data_dir: str, parts: Sequence[str] = profiles.PARTS) -> DataFrame:
+    return profiles.flight_profiles(read_flights(spark, data_dir), read_zones(spark, data_dir), parts)
 
 
 def forecast_hourly_traffic(spark: SparkSession, data_dir: str, start: datetime = LEARN_BEFORE) -> DataFrame:
@@ -77,14 +78,14 @@ def cluster_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flight_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route and corridor of every flight that touches an airport."""
+    """The corridors by which each flight left its origin, flew its route and reached its destination."""
     assigned = corridors.assign_corridors(_profiles(spark, data_dir))
     return assigned.select(*profiles.FLIGHT, "kind", "route.*", "corridor")
 
 
 def score_unusual_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights ranked by how far their path, altitude and speed depart from those usual on their route."""
-    return unusual.score_unusual_flights(_profiles(spark, data_dir))
+    return unusual.score_unusual_flights(_profiles(spark, data_dir, ["whole"]))
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

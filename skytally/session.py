@@ -19,7 +19,7 @@ class Limit(NamedTuple):
 
 # Lookup tables that measure more than this are joined by a salted shuffle instead of a broadcast.
 BROADCAST_BYTES = Limit("spark.skytally.broadcastBytes", 64 * 1024 * 1024)
-# Keys with more rows than this are spread over many tasks.
+# Keys with more rows than this, and than a task's share of all rows, are spread over many tasks.
 HEAVY_KEY_ROWS = Limit("spark.skytally.heavyKeyRows", 50_000)
 # The most rows that a numpy helper works on at once.
 TASK_ROWS = Limit("spark.skytally.taskRows", 500_000)

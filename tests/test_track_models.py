@@ -52,8 +52,14 @@ def test_two_ways_between_the_same_airports_are_two_corridors(traffic):
         ("between", 1): (32, True),
         ("between", 2): (20, True),
         ("between", 3): (1, False),
-        ("departure", 1): (4, True),
+        ("departure", 1): (36, True),
+        ("departure", 2): (20, True),
+        ("departure", 3): (1, False),
+        ("arrival", 1): (32, True),
+        ("arrival", 2): (20, True),
+        ("arrival", 3): (1, False),
     }
+    assert max(row["width_m"] for row in found.values()) < 5000
     assert found["between", 2]["centre_line"][3] == pytest.approx([5.0, -0.5], abs=0.03)
 
 

@@ -22,7 +22,7 @@ def wandering():
             seconds += draw.choice([60, 60, 60, 120, 1800] + [1801] * (address != "hot"))
             x, y = x + draw.choice([0, 0.03125, 0.0625]), y + draw.choice([0, 0, 0.03125, -0.03125])
             rows.append(state(address, at(seconds=seconds), longitude=x + 3 * (draw.random() < 0.2), latitude=y))
-    return rows + [state("straight", at(0, minute), longitude=minute / 32) for minute in range(50)]
+    return rows + [state("hot", at(2, minute), longitude=minute / 32) for minute in range(50)]
 
 
 POINTS = wandering()
