@@ -1,5 +1,7 @@
 """Conversions from the text of a vector position to its type. They give null, never an error."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def convert(text: Column, sql_type: str) -> Column:
         return text.try_cast("boolean")
     number = F.when(~text.rlike(_FOREIGN_LETTER), text.try_cast("double"))
     if sql_type == "double":
-        return F.when(F.abs(number) < float("inf"), number)
+        return _within(number, -sys.float_info.max, sys.float_info.max)
     if sql_type == "int":
         return number.try_cast("int")
     if sql_type == "timestamp":
@@ -31,5 +33,5 @@ def convert(text: Column, sql_type: str) -> Column:
     raise ValueError(f"No conversion to {sql_type}.")
 
 
-def _within(value: Column, least: int, greatest: int) -> Column:
+def _within(value: Column, least: float, greatest: float) -> Column:
     return F.when(value.between(least, greatest), value)

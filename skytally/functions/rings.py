@@ -116,7 +116,11 @@ class Ring:
         return f"longitude BETWEEN {west}D AND {east}D AND latitude BETWEEN {south}D AND {north}D AND {in_a_strip}"
 
     def _gaps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """West, east, lower and upper normal of the spaces between edges that lie directly above each other."""
+        """West, east, lower and upper normal of the spaces between edges that lie directly above each other.
+
+        A sweep from west to east. Between the meridians of two corners the edges keep their order from south to
+        north, and a gap lasts for as long as its two edges stay neighbours. The poles close the outermost gaps.
+        """
         ends = np.array([self._longitudes, np.roll(self._longitudes, -1)])
         west, east = ends.min(axis=0), ends.max(axis=0)
         slanted, wraps = np.abs(self._normals[:, 2]) > 1e-9, east - west > 180
@@ -138,7 +142,10 @@ class Ring:
         return since, until, normals[lower], normals[upper]
 
     def _holds(self, places: np.ndarray) -> np.ndarray:
-        """Whether each place is in the zone, that is, whether the side it is not on is the larger one."""
+        """Whether each place is in the zone, that is, whether the side it is not on is the larger one.
+
+        That side's area is the signed sum of the triangles between each edge and the place's antipode.
+        """
         planes, sums = np.cross(self.starts, self.ends), self.starts + self.ends
         cosines = (self.starts * self.ends).sum(axis=1)
         blocks = np.split(places, range(_BLOCK, len(places), _BLOCK))
@@ -146,6 +153,7 @@ class Ring:
         return np.abs(np.concatenate(half_areas)) > np.pi
 
     def _crosses_itself(self) -> bool:
+        """Whether two edges each have their ends on different sides of the other."""
         for first in range(0, len(self.starts), _BLOCK):
             some = slice(first, first + _BLOCK)
             leaves_left = self._normals[some] @ self.starts.T > EDGE_TOLERANCE

@@ -22,14 +22,17 @@ def with_country(flights: DataFrame) -> DataFrame:
 
 
 def from_countries(flights: DataFrame, countries: Sequence[str]) -> DataFrame:
+    """Rows whose country is spelled exactly like one of these."""
     return flights.where(F.col("origin_country").isin(list(countries)))
 
 
 def airborne_with_metrics(flights: DataFrame) -> DataFrame:
+    """Rows that are off the ground and have both altitude and speed."""
     return flights.where(has_flight_metrics())
 
 
 def in_box(flights: DataFrame, box: Box = POLLED_BOX) -> DataFrame:
+    """Rows within a plain range of coordinates, bounds included."""
     return flights.where(box.holds_position())
 
 

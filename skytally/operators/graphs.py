@@ -40,8 +40,10 @@ def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFra
 def _solve_chunks(
     links: DataFrame, scope: Sequence[str], may_cut_at: Callable[[pa.RecordBatch], np.ndarray], rows: int
 ) -> DataFrame:
+    """The components within each chunk of about ``rows`` sorted links, as (scope, node, leader)."""
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, may_cut_at, rows):
+            # Nodes are numbered by graph and then by value, so the least number is also the least node.
             ends = pa.concat_arrays([chunk["a"], chunk["b"]])
             graph = np.tile(key_changes(chunk, scope).cumsum(), 2)
             order = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64)

@@ -24,21 +24,25 @@ ZONE_COUNT = "nombre_avions_uniques_zone_tls"
 
 
 def unique_aircraft_hourly(flights: DataFrame) -> DataFrame:
+    """Distinct addresses in each hour that has rows. They are compared exactly, and null is none."""
     hours = flights.groupBy(fetch_hour()).agg(unique_aircraft())
     return hours.select("heure", *partition_keys("heure"), "nombre_avions_uniques")
 
 
 def aircraft_by_origin_hourly(flights: DataFrame) -> DataFrame:
+    """Distinct addresses per hour and country; one that is reported under two countries counts in both."""
     hours = filters.with_country(flights).groupBy(fetch_hour(), "origin_country").agg(unique_aircraft())
     return hours.select(*partition_keys("heure"), "origin_country", "nombre_avions_uniques")
 
 
 def avg_metrics_hourly(flights: DataFrame) -> DataFrame:
+    """Mean altitude and speed of each hour's airborne rows. Every row weighs the same, repeats included."""
     hours = filters.airborne_with_metrics(flights).groupBy(fetch_hour()).agg(*mean_metrics())
     return hours.select(*partition_keys("heure"), "altitude_moyenne_m", "vitesse_moyenne_mps")
 
 
 def zone_hourly(flights: DataFrame, wkt: str = filters.HOME_ZONE) -> DataFrame:
+    """Distinct addresses per hour inside or on one polygon, airborne or not."""
     hours = filters.in_zone(flights, wkt).groupBy(fetch_hour()).agg(unique_aircraft(ZONE_COUNT))
     return hours.select(*partition_keys("heure"), "heure", ZONE_COUNT)
 

@@ -4,10 +4,11 @@ Registers and flights are matched on ``address``: icao24 trimmed and in lower ca
 Joins between the lists themselves carry no hint: Spark broadcasts a side only if it finds it small enough.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import traffic_date, utc_date
+from skytally.functions.conversions import FIRST_SECOND
 from skytally.functions.fields import clean_address, clean_callsign, state_rows, unique_aircraft
 from skytally.operators.sequences import fill_forward, first_per_key
 from skytally.operators.skew import Lookup
@@ -38,10 +39,12 @@ def _versions(rows: DataFrame, time: str, is_change: bool, version_id: str, dele
 
 
 def record_versions(register: DataFrame) -> DataFrame:
+    """The records of a register dump as versions of their addresses."""
     return _versions(register, "updated_at", False, "record_id", F.lit(False))
 
 
 def change_versions(changes: DataFrame) -> DataFrame:
+    """The upserts and deletes of the change feed as versions; other kinds of change are ignored."""
     understood = changes.where(F.col("change_type").isin("upsert", "delete"))
     return _versions(understood, "changed_at", True, "change_id", F.col("change_type") == "delete")
 
@@ -61,6 +64,7 @@ def aircraft_categories(register: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def with_airline_name(rows: DataFrame, airlines: DataFrame) -> DataFrame:
+    """Add the airline_name of each airline_code, null if it is not listed."""
     return rows.join(airlines.select("airline_code", "airline_name"), "airline_code", "left")
 
 
@@ -76,22 +80,37 @@ def enrich_aircraft(flights: DataFrame, register: DataFrame, types: DataFrame, a
     return enriched.select(*flights.columns, *AIRCRAFT_COLUMNS, *model, "airline_name")
 
 
-def enrich_aircraft_as_of(flights: DataFrame, register: DataFrame, changes: DataFrame) -> DataFrame:
+def enrich_aircraft_as_of(
+    flights: DataFrame, register: DataFrame, changes: DataFrame, max_versions_to_scan: int = 64
+) -> DataFrame:
     """Every flight row with the version of its aircraft that held at its fetch_time.
 
-    Versions and flight rows are sorted into one timeline per address and the last version is carried
-    forward. Unlike a join on time ranges, this never pairs a row with all versions of its address.
+    While all histories are short, a row looks through that of its address, and the flight table need not be
+    shuffled. Once one is longer than ``max_versions_to_scan``, rows and versions are sorted together instead.
     """
-    versions = record_versions(register).unionByName(change_versions(changes))
+    history = record_versions(register).unionByName(change_versions(changes))
     shown = [F.when(~F.col("deleted"), F.col(name)).alias(name) for name in (*AIRCRAFT_COLUMNS, "valid_from")]
-    updates = versions.select("address", *VERSION_ORDER, F.struct(*shown).alias("version"))
-    sightings = flights.withColumns(
-        {"address": clean_address(), "valid_from": F.col("fetch_time"), "is_sighting": F.lit(True)}
-    )
-    timeline = sightings.unionByName(updates, allowMissingColumns=True)
+    versions = history.select("address", *VERSION_ORDER, F.struct(*shown).alias("version"))
+    all_short = versions.groupBy("address").count().where(F.col("count") > max_versions_to_scan).isEmpty()
+    add_version = _version_by_lookup if all_short else _version_by_timeline
+    return add_version(flights.withColumn("address", clean_address()), versions).select(*flights.columns, "version.*")
+
+
+def _version_by_lookup(sightings: DataFrame, versions: DataFrame) -> DataFrame:
+    since = F.coalesce("valid_from", F.timestamp_seconds(F.lit(FIRST_SECOND)))
+    until = F.lead(since).over(Window.partitionBy("address").orderBy(*VERSION_ORDER))
+    spans = Lookup(versions.select("address", since.alias("since"), until.alias("until"), "version"), "address")
+    time = F.col("fetch_time")
+    holds = (F.col("since") <= time) & (F.col("until").isNull() | (time < F.col("until")))
+    return spans.join_to(sightings, "left", holds)
+
+
+def _version_by_timeline(sightings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Carry the last version forward along each address's timeline; at equal times versions come first."""
+    timed = sightings.withColumns({"valid_from": F.col("fetch_time"), "is_sighting": F.lit(True)})
+    timeline = timed.unionByName(versions, allowMissingColumns=True)
     order = ["valid_from", "is_sighting", "is_change", "version_id"]
-    filled = fill_forward(timeline, ["address"], order, "version")
-    return filled.where("is_sighting").select(*flights.columns, "version.*")
+    return fill_forward(timeline, ["address"], order, "version").where("is_sighting")
 
 
 def airline_traffic_daily(flights: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -65,10 +65,12 @@ def parse_snapshots(documents: DataFrame, text_column: str) -> DataFrame:
 
 
 def is_good() -> Column:
+    """True for the parsed documents that are snapshots."""
     return F.col("reason").isNull()
 
 
 def vector_count() -> Column:
+    """How many vectors a parsed document holds, null ones included; 0 for a bad document."""
     return F.coalesce(F.array_size("states"), F.lit(0))
 
 

@@ -21,15 +21,15 @@ Measure = tuple[Callable[[Column], Column], Column]
 def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<name>`` for ``time`` and ``columns`` from the key's previous row, however long ago."""
     carried = [time, *columns]
-    in_day = Window.partitionBy(*keys, period_number(time, DAY_S)).orderBy(time)
-    lagged = rows.withColumns({f"prev_{name}": F.lag(name).over(in_day) for name in carried})
-    opens_day, closes_day = F.lag(time).over(in_day).isNull(), F.lead(time).over(in_day).isNull()
-    marked = lagged.withColumns({"opens_day": opens_day, "closes_day": closes_day})
-
-    across_days = Window.partitionBy(*keys).orderBy(time)
-    borders = marked.where(F.col("opens_day") | F.col("closes_day"))
-    linked = borders.withColumns({f"prev_{name}": F.lag(name).over(across_days) for name in carried})
-    return marked.where(~F.col("opens_day")).unionByName(linked.where("opens_day")).select(*lagged.columns)
+
+    def previous(in_order: WindowSpec) -> dict[str, Column]:
+        return {f"prev_{name}": F.lag(name).over(in_order) for name in carried}
+
+    in_day, across_days = Window.partitionBy(*keys, DAY).orderBy(time), Window.partitionBy(*keys).orderBy(time)
+    borders = {"opens_day": F.lag(time).over(in_day).isNull(), "closes_day": F.lead(time).over(in_day).isNull()}
+    marked = rows.withColumn(DAY, period_number(time, DAY_S)).withColumns(previous(in_day) | borders)
+    linked = marked.where(F.col("opens_day") | F.col("closes_day")).withColumns(previous(across_days))
+    return marked.where(~F.col("opens_day")).union(linked.where("opens_day")).drop(DAY, *borders)
 
 
 def with_recent_previous(

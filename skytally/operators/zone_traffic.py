@@ -26,8 +26,8 @@ def of_kind(zones: DataFrame, kind: str) -> DataFrame:
 
 def zones_hourly(flights: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows and distinct aircraft per zone and hour."""
-    located = ZoneIndex(zones, ["zone_name"]).locate(flights)
-    return located.groupBy("zone_id", "zone_name", fetch_hour()).agg(state_rows(), unique_aircraft())
+    hours = ZoneIndex(zones).locate(flights).groupBy("zone_id", fetch_hour()).agg(state_rows(), unique_aircraft())
+    return zones.select("zone_id", "zone_name").join(hours, "zone_id")
 
 
 def peak_hours(flights: DataFrame, zones: DataFrame, top: int = 5) -> DataFrame:

@@ -101,6 +101,8 @@ def boundary_hits(legs: DataFrame, zones: DataFrame) -> DataFrame:
     )
     cube = _cell(*(F.floor(at / _PATH_STEP) for at in stop))
     placed = _stops(arcs, start, end, "pole_", _PATH_STEP).select("*", cube)
+    # Arcs cross if each has the ends of the other on different sides. A corner that lies on the leg's great
+    # circle is on neither side; it is met if it is between the leg's ends.
     side = pole.dot(corner)
     crosses = (side * pole.dot(next_corner) < 0) & (side * edge_pole.dot(start) < 0) & (side * edge_pole.dot(end) > 0)
     passes_corner = (corner - start).dot(corner - end) <= 0

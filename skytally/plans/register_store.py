@@ -19,9 +19,11 @@ class RegisterStore:
         self._table = PartitionedTable(spark, path, f"{register.VERSION_SCHEMA}, bucket int", ["bucket"])
 
     def load_dump(self, records: DataFrame) -> None:
+        """Merge a dump of the register. Changes that are newer than its records stay."""
         self._merge(register.record_versions(records))
 
     def apply_changes(self, changes: DataFrame) -> None:
+        """Merge a batch of the change feed."""
         self._merge(register.change_versions(changes))
 
     def read(self) -> DataFrame:

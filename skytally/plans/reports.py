@@ -37,6 +37,7 @@ def kpi_table(spark: SparkSession, path: str) -> HourlyReport:
 
 
 def store_hourly_kpis(flights: DataFrame, kpi_dir: str, refreshed: bool = False) -> HourlyReport:
+    """Compute the KPIs of whole hours of flight rows and put them into the stored table."""
     table = kpi_table(flights.sparkSession, kpi_dir)
     table.update(kpis.hourly_summary(flights).withColumn("refreshed", F.lit(refreshed)))
     return table
@@ -54,6 +55,7 @@ def add_late_snapshots(snapshots: DataFrame, table_dir: str, kpi_dir: str, load_
 
 
 def store_quality_report(flights: DataFrame, report_dir: str) -> HourlyReport:
+    """Check whole hours of flight rows and put their counters into the stored report."""
     columns = """
         state_rows bigint, missing_key bigint, bad_position bigint, future_contact bigint,
         repeated_vectors bigint, passed boolean
@@ -64,6 +66,7 @@ def store_quality_report(flights: DataFrame, report_dir: str) -> HourlyReport:
 
 
 def store_aircraft_sketches(flights: DataFrame, sketch_dir: str) -> HourlyReport:
+    """Sketch the addresses of whole hours of flight rows, for roll-ups that never read those rows again."""
     table = HourlyReport(flights.sparkSession, sketch_dir, "state_rows bigint, sketch binary")
     table.update(sketches.hourly_aircraft_sketches(flights))
     return table

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import despike, proximity, simplify, tracks
+from skytally.operators import conflicts, despike, encounters, simplify, tracks
 from skytally.queries import shared_sql as sql
 from skytally.sources import geojson
 from skytally.sources.dataset import read_flights
@@ -103,7 +103,7 @@ FROM ({sql.runs("alarms", "icao24, squawk", "fetch_time", 1800)}) GROUP BY icao2
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that several transponders use at once, which distorts counts and trajectories."""
-    return proximity.shared_addresses(read_flights(spark, data_dir))
+    return conflicts.shared_addresses(read_flights(spark, data_dir))
 
 
 SHARED_ADDRESSES_SQL = f"""WITH {sql.FLIGHTS}, fixes AS (FROM flights WHERE {sql.HAS_POSITION})
@@ -121,7 +121,7 @@ _CLOSE_PAIRS = f"""{sql.FLIGHTS}, fixes AS (FROM flights WHERE NOT on_ground AND
 
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of airborne aircraft that one snapshot shows close together."""
-    return proximity.close_encounters(read_flights(spark, data_dir))
+    return encounters.close_encounters(read_flights(spark, data_dir))
 
 
 CLOSE_ENCOUNTERS_SQL = f"""WITH {_CLOSE_PAIRS}
@@ -131,7 +131,7 @@ FROM pairs WHERE icao24_a < icao24_b GROUP BY ALL"""
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Formations and congested airspace: groups of aircraft linked by closeness in one snapshot."""
-    return proximity.encounter_groups(read_flights(spark, data_dir))
+    return encounters.encounter_groups(read_flights(spark, data_dir))
 
 
 ENCOUNTER_GROUPS_SQL = f"""WITH RECURSIVE {_CLOSE_PAIRS}, reached AS (

@@ -30,6 +30,7 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def glob(self, pattern: str) -> list[str]:
+        """The names that match a pattern, in order."""
         matches = self._files.globStatus(self._at(pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
@@ -40,6 +41,7 @@ class Folder:
         self._files.create(self._at(name), True).close()
 
     def move(self, name: str, new_name: str) -> None:
+        """Rename within the folder, creating the parents of the new name."""
         self.create(new_name.rpartition("/")[0])
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not move {self / name} to {self / new_name}.")

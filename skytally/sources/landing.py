@@ -25,6 +25,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def hour_folder(hour: datetime) -> str:
+    """The folder, relative to the root, of the files that landed in an hour."""
     return as_utc(hour).strftime(_HOUR_FOLDER)
 
 

@@ -88,7 +88,7 @@ class PartitionedTable:
         The rows must not be read from the partitions they replace; see :meth:`rewrite` for that.
         """
         self.recover()
-        return self._write(rows, self.folder.path, layout)
+        return self._write(rows, layout)
 
     def rewrite(self, rows: DataFrame, layout: Layout | None = None) -> list[Partition]:
         """Like :meth:`overwrite`, for rows derived from the table itself. Call :meth:`recover` first.
@@ -120,7 +120,7 @@ class PartitionedTable:
             self._move_in(markers[0].removesuffix(".complete"))
             return
         with self.folder.working_folder(f"_loads/{load_id}") as staged:
-            self._write(rows, self.folder / staged)
+            self._write(rows, subfolder=staged)
             self.folder.touch(f"{staged}.complete")
             self._move_in(staged)
 
@@ -130,11 +130,11 @@ class PartitionedTable:
 
     def _publish(self, copy: str, layout: Layout | None = None) -> list[Partition]:
         rows = self.spark.read.schema(self.schema).parquet(self.folder / copy)
-        written = self._write(rows, self.folder.path, layout)
+        written = self._write(rows, layout)
         self.folder.move(f"{copy}/_COMPLETE", f"{copy}/_PUBLISHED")
         return written
 
-    def _write(self, rows: DataFrame, path: str, layout: Layout | None = None) -> list[Partition]:
+    def _write(self, rows: DataFrame, layout: Layout | None = None, subfolder: str = "") -> list[Partition]:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         arranged = layout(rows) if layout else rows.select(*self.schema.names).hint("rebalance", *self.keys)
         written = Observation()
@@ -142,11 +142,11 @@ class PartitionedTable:
             arranged.select(*self.schema.names)
             .observe(written, self._partition_set().alias("partitions"))
             .write.partitionBy(*self.keys)
-            .mode("overwrite")
+            .mode("overwrite" if self.folder.exists(subfolder) else "errorifexists")
             .option("partitionOverwriteMode", "dynamic")
         )
         with overridden(rows.sparkSession, _PARQUET_SETTINGS):
-            writer.parquet(path)
+            writer.parquet(self.folder / subfolder)
         return sorted(map(tuple, written.get["partitions"]))
 
     def _partition_set(self) -> Column:

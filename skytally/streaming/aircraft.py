@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY_S, period_number, seconds_between
+from skytally.functions.clock import DAY_S, HOUR_S, period_number, seconds_between
 from skytally.functions.fields import is_airborne
 from skytally.operators.sequences import continue_numbering, number_rows
 from skytally.operators.timelines import sessions, within_gap
@@ -12,7 +12,7 @@ from skytally.plans.upsert import address_bucket, upsert
 from skytally.sources.partitioned import PartitionedTable
 from skytally.streaming.job import BatchwiseJob, PeriodicSummary
 from skytally.streaming.loaders import first_deliveries, message_vectors
-from skytally.workspace import pin
+from skytally.workspace import pin_and_measure
 
 
 class LatestPositions(BatchwiseJob):
@@ -74,8 +74,10 @@ class ContactSessions(BatchwiseJob):
 
     _COLUMNS = ("icao24", "start_time", "end_time", "vectors", "ended_airborne")
 
-    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, max_gap_s: int = 900):
-        super().__init__(spark, table_dir, state_dir)
+    def __init__(
+        self, spark: SparkSession, table_dir: str, state_dir: str, period_s: int = HOUR_S, max_gap_s: int = 900
+    ):
+        super().__init__(spark, table_dir, state_dir, period_s)
         self._max_gap_s = max_gap_s
         schema = """
             icao24 string, start_time timestamp, end_time timestamp, vectors bigint, ended_airborne boolean,
@@ -85,12 +87,13 @@ class ContactSessions(BatchwiseJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._table.recover()
-        heard = pin(self._sessions_within(first_deliveries(self, batch, batch_id)))
-        earliest = heard.agg(F.unix_seconds(F.min("start_time"))).first()[0]
+        messages = first_deliveries(self, batch, batch_id)
+        heard, earliest = pin_and_measure(self._sessions_within(messages), F.min(F.unix_seconds("start_time")))
         if earliest is None:
             return
         first_day, load_id = (earliest - self._max_gap_s) // DAY_S, self.load_id(batch_id)
         stored = self._table.read([day for day in self._table.partitions() if day >= (first_day,)])
+        # Vectors are added up, so a batch that was stored before a failure must not be merged again.
         if stored.where(F.col("load_id") == load_id).isEmpty():
             merged = self._merge(stored.where(~F.col("superseded")).select(*self._COLUMNS), heard)
             end_day = period_number("end_time", DAY_S).cast("int")

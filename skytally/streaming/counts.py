@@ -7,7 +7,7 @@ equal those it gave before and fall out of the distinct counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR_S, fetch_hour, hour_start, seconds_between
+from skytally.functions.clock import DAY_S, HOUR_S, fetch_hour, hour_start, seconds_between
 from skytally.functions.fields import (
     clean_address,
     has_flight_metrics,
@@ -42,8 +42,8 @@ class UniqueHourly(PeriodicSummary):
     result_schema = "heure timestamp, nombre_avions_uniques bigint, late_vectors bigint"
     time_column = "heure"
 
-    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, late_dir: str):
-        super().__init__(spark, table_dir, state_dir)
+    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, late_dir: str, period_s: int = HOUR_S):
+        super().__init__(spark, table_dir, state_dir, period_s)
         self.late_messages = SideOutput(spark, late_dir)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,8 +72,8 @@ class SlidingUnique(PeriodicSummary):
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         sightings = _addressed_vectors(batch).groupBy(F.window("fetch_time", "60 minutes", "10 minutes"), "icao24")
-        entries = sightings.agg(F.bool_or(is_airborne())).select("window.*", "*").drop("window")
-        return entries.toDF("period_start", "period_end", "icao24", "airborne")
+        entries = sightings.agg(F.bool_or(is_airborne()).alias("airborne")).select("window.*", "icao24", "airborne")
+        return entries.withColumnsRenamed({"start": "period_start", "end": "period_end"})
 
     def combine(self, entries: DataFrame) -> DataFrame:
         aircraft = entries.groupBy("period_start", "period_end", "icao24").agg(F.bool_or("airborne").alias("airborne"))
@@ -115,8 +115,8 @@ class ZonesHourly(PeriodicSummary):
     result_schema = "zone_id bigint, heure timestamp, nombre_avions_uniques bigint"
     time_column = "heure"
 
-    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, zones: DataFrame):
-        super().__init__(spark, table_dir, state_dir)
+    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, zones: DataFrame, period_s: int = HOUR_S):
+        super().__init__(spark, table_dir, state_dir, period_s)
         self._zones = ZoneIndex(zones)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ class EmergencyAlerts(PeriodicSummary):
     time_column = "heure"
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, register: DataFrame, airlines: DataFrame):
-        super().__init__(spark, table_dir, state_dir)
+        super().__init__(spark, table_dir, state_dir, period_s=DAY_S)
         fleet = with_airline_name(current_records(register), airlines)
         self._fleet = Lookup(fleet.select(F.col("address").alias("icao24"), "registration", "airline_name"), "icao24")
 

@@ -6,7 +6,7 @@ Messages have message_id, published_at and payload, whatever source the stream i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR_S, partition_keys, period_number
+from skytally.functions.clock import HOUR_S, partition_keys
 from skytally.operators.sequences import first_per_key
 from skytally.operators.snapshots import decode_states, is_good, parse_snapshots
 from skytally.plans.ingest import default_quarantine, screened
@@ -27,11 +27,10 @@ def message_vectors(messages: DataFrame) -> DataFrame:
 def first_deliveries(job: BatchwiseJob, batch: DataFrame, batch_id: int) -> DataFrame:
     """The messages of a batch that no earlier batch had, once each.
 
-    Copies of a message have the same published_at, so only the ids noted for those hours are looked at,
+    Copies of a message have the same published_at, so only the ids noted for those periods are looked at,
     however much later a copy comes.
     """
-    period = period_number("published_at", HOUR_S).cast("int").alias("period")
-    ids = batch.select("message_id", period, F.lit(batch_id).alias("batch_id"))
+    ids = batch.select("message_id", job.period_of("published_at").alias("period"), F.lit(batch_id).alias("batch_id"))
     ledger = job.ledger("message_ids", ids)
     periods = [partition[:1] for partition in ledger.overwrite(ids)]
     earlier = ledger.read(periods).where(F.col("batch_id") < batch_id)
@@ -83,9 +82,9 @@ class LandingLoader(BatchwiseJob):
 class MessageLoader(BatchwiseJob):
     """Adds each message's vectors to a flight table exactly once and quarantines each bad message once."""
 
-    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, quarantine_dir: str | None = None):
-        super().__init__(spark, table_dir, state_dir)
-        self.quarantine = SideOutput(spark, quarantine_dir or default_quarantine(table_dir))
+    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, period_s: int = HOUR_S):
+        super().__init__(spark, table_dir, state_dir, period_s)
+        self.quarantine = SideOutput(spark, default_quarantine(table_dir))
         schema = f"message_id bigint, vector_index int, {FLIGHT_SCHEMA}"
         self._table = PartitionedTable(spark, table_dir, schema, PARTITION_COLUMNS)
 

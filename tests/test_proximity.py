@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from skytally.operators import proximity
+from skytally.operators import conflicts, encounters
 from tests.brute_force import distance_m, grouped, leaders
 from tests.builders import at, bag, flights, records, state
 
@@ -37,7 +37,7 @@ def test_close_encounters_are_exactly_the_close_pairs(spark):
         pair: pytest.approx((min(row[3] for row in rows), min(row[4] for row in rows)))
         for pair, rows in grouped(CLOSE, lambda row: row[:3]).items()
     }
-    assert {row[:3]: row[3:] for row in bag(proximity.close_encounters(flights(spark, CROWD + IGNORED)))} == expected
+    assert {row[:3]: row[3:] for row in bag(encounters.close_encounters(flights(spark, CROWD + IGNORED)))} == expected
 
 
 def test_groups_are_the_chains_of_close_pairs(spark, either_method):
@@ -46,7 +46,7 @@ def test_groups_are_the_chains_of_close_pairs(spark, either_method):
         led = leaders([pair[1:3] for pair in pairs])
         sizes = Counter(led.values())
         expected += [(time, address, leader, sizes[leader]) for address, leader in led.items()]
-    assert bag(proximity.encounter_groups(flights(spark, CROWD + IGNORED))) == Counter(expected)
+    assert bag(encounters.encounter_groups(flights(spark, CROWD + IGNORED))) == Counter(expected)
 
 
 def test_conflicts_are_exact_for_clouds_of_about_the_limit(spark):
@@ -58,5 +58,5 @@ def test_conflicts_are_exact_for_clouds_of_about_the_limit(spark):
     snapshots = grouped(rows, lambda row: row["fetch_time"])
     apart = [time for time, seen in snapshots.items() if any(distance_m(*two) > 1e5 for two in combinations(seen, 2))]
     assert 5 < len(apart) < 35
-    found = records(proximity.shared_addresses(flights(spark, [*rows, state("b"), state("b", latitude=95.0)])))
+    found = records(conflicts.shared_addresses(flights(spark, [*rows, state("b"), state("b", latitude=95.0)])))
     assert [tuple(row.values()) for row in found] == [("a", 40, len(apart), min(apart), max(apart))]

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from skytally.operators import register
 from skytally.plans.register_store import RegisterStore
 from tests.builders import at, bag, flights, frame, state
@@ -37,7 +39,8 @@ def test_every_flight_row_gets_the_current_record_or_nulls(spark, either_method)
     }
 
 
-def test_each_row_gets_the_version_of_its_time(spark, either_method):
+@pytest.mark.parametrize("max_versions_to_scan", [64, 2])
+def test_each_row_gets_the_version_of_its_time(spark, either_method, max_versions_to_scan):
     expected = {
         ("aaa", at(0), "UNDATED", None): 30,
         ("aaa", at(1), "BEATS-RECORD", at(1)): 30,
@@ -50,6 +53,7 @@ def test_each_row_gets_the_version_of_its_time(spark, either_method):
         flights(spark, [state(address, time) for address, time, _, _ in Counter(expected).elements()]),
         frame(spark, "aircraft_register", RECORDS),
         frame(spark, "register_changes", CHANGES * 2),
+        max_versions_to_scan,
     )
     assert bag(enriched, "icao24", "fetch_time", "registration", "valid_from") == expected
 
