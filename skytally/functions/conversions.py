@@ -1,6 +1,6 @@
 """Conversions from the text of a vector position to its type. They give null, never an error."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,24 +14,22 @@ _FOREIGN_LETTER = "[a-df-zA-DF-Z]"
 
 def epoch_timestamp(seconds: Column) -> Column:
     """Whole epoch seconds as a timestamp, null if they overflow it."""
-    return F.timestamp_seconds(_within(seconds, FIRST_SECOND, LAST_SECOND))
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def convert(text: Column, sql_type: str) -> Column:
     """``text`` as string, boolean, double, int or timestamp. The last two drop fractions."""
-    if sql_type == "string":
-        return text
-    if sql_type == "boolean":
-        return text.try_cast("boolean")
-    number = F.when(~text.rlike(_FOREIGN_LETTER), text.try_cast("double"))
-    if sql_type == "double":
-        return _within(number, -sys.float_info.max, sys.float_info.max)
-    if sql_type == "int":
-        return number.try_cast("int")
+    if sql_type in ("string", "boolean"):
+        return text.try_cast(sql_type)
+    if sql_type in ("double", "int"):
+        return _finite_number(text).try_cast(sql_type)
     if sql_type == "timestamp":
-        return epoch_timestamp(number.try_cast("long"))
+        return epoch_timestamp(_finite_number(text).try_cast("long"))
     raise ValueError(f"No conversion to {sql_type}.")
 
 
-def _within(value: Column, least: float, greatest: float) -> Column:
-    return F.when(value.between(least, greatest), value)
+def _finite_number(text: Column) -> Column:
+    number = F.when(~text.rlike(_FOREIGN_LETTER), text.try_cast("double"))
+    # The remainder leaves finite numbers as they are and turns an overflow into NaN. A comparison would make Spark
+    # parse the text twice, and the code for a whole vector would grow beyond what the JVM compiles.
+    return F.nanvl(number % math.inf, F.lit(None))
