@@ -4,11 +4,12 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.functions.clock import ONE_HOUR, hour_of
+from skytally.functions.fields import POLLED_BOX, Box
 from skytally.plans import backfill, ingest, maintenance, views
 from skytally.queries.catalog import QUERIES
 from skytally.session import build_session
@@ -19,6 +20,15 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# How to read a query's parameter from the command line, by the type of its default.
+_PARAMETER_READERS = {
+    str: str,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    tuple: lambda text: text.split(","),
+    Box: lambda text: Box(*map(float, text.split(","))),
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if there were files but no snapshot among them."""
@@ -32,6 +42,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def poll(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Poll every feed once, land the answers and list the feeds that failed. Schedule it every ten minutes."""
+    if options.feeds:
+        feeds = spark.read.parquet(options.feeds)
+    else:
+        feeds = spark.createDataFrame([(0, *POLLED_BOX)], ["feed_id", *Box._fields])
+    _deliver(ingest.poll_and_land(feeds, options.url, options.landing, options.log), options)
+
+
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load every file below a folder into the flight table."""
     _print_report(ingest.process_landing(spark, options.landing, options.table, options.quarantine))
@@ -81,7 +100,9 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data set."""
-    _deliver(QUERIES[options.name].run(spark, options.data), options)
+    chosen = QUERIES[options.name]
+    parameters = {name: getattr(options, name) for name in chosen.parameters}
+    _deliver(chosen.run(spark, options.data, **parameters), options)
 
 
 def _print_report(report: ingest.LoadReport) -> None:
@@ -116,6 +137,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
+    polled = command(poll, result)
+    polled.add_argument("--url", required=True, help="address with {lat_min}, {lon_min}, {lat_max} and {lon_max}")
+    polled.add_argument("--landing", required=True, help="root of the YYYY/MM/DD/HH folders")
+    polled.add_argument("--feeds", help="Parquet table of feed_id and bounds (default: the home box alone)")
+    polled.add_argument("--log", help="Parquet table to add the answers to, for the reports on feeds")
+
     command(load, landing)
 
     hourly = command(load_hour, landing)
@@ -139,9 +166,11 @@ def _parser() -> argparse.ArgumentParser:
     published = command(publish, table)
     published.add_argument("--name", default="flight_data", help="name of the table in the catalog")
 
-    queried = command(query, result)
-    queried.add_argument("name", choices=QUERIES, metavar="name", help="one of the queries below")
-    queried.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
-    queried.formatter_class = argparse.RawDescriptionHelpFormatter
-    queried.epilog = "\n".join(f"{name:28}{entry.summary}" for name, entry in QUERIES.items())
+    queries = command(query).add_subparsers(dest="name", required=True, metavar="name")
+    for name, entry in QUERIES.items():
+        queried = queries.add_parser(name, help=entry.summary, description=entry.summary, parents=[result])
+        queried.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
+        for parameter, default in entry.parameters.items():
+            flag, reader = f"--{parameter.replace('_', '-')}", _PARAMETER_READERS[type(default)]
+            queried.add_argument(flag, type=reader, default=default, help="default: %(default)s")
     return parser

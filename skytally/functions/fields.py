@@ -29,6 +29,11 @@ POLLED_BOX = Box(lat_min=43.4, lon_min=1.2, lat_max=43.8, lon_max=1.7)
 WHOLE_EARTH = Box(lat_min=-90.0, lon_min=-180.0, lat_max=90.0, lon_max=180.0)
 
 
+def feed_box() -> Box:
+    """The box in a feed's columns, with the default for each bound that is null."""
+    return Box(*(F.coalesce(name, F.lit(default)) for name, default in POLLED_BOX._asdict().items()))
+
+
 def has_position() -> Column:
     return WHOLE_EARTH.holds_position()
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import instant
 from skytally.functions.fields import has_position, is_airborne
-from skytally.models.plausible import is_plausible, plausible
+from skytally.models.plausible import RANGES, is_plausible, plausible
 
 # The weather moves the two altitudes less than this apart, so rows with a wider gap are not learned from.
 _MAX_GAP_M = 1500.0
@@ -28,7 +28,8 @@ def impute_geo_altitude(flights: DataFrame, learn_before: datetime) -> DataFrame
 
     starting_point = F.coalesce(plausible("baro_altitude"), F.lit(0.0))
     gap, terms = geo_altitude - starting_point, _terms(trusted)
-    usable = reports.where(earlier & geo_altitude.isNotNull() & (~trusted | (F.abs(gap) <= _MAX_GAP_M)))
+    believed = F.when(trusted, F.abs(gap) <= _MAX_GAP_M).otherwise(geo_altitude.between(*RANGES["baro_altitude"]))
+    usable = reports.where(earlier & believed)
     train = usable.select(array_to_vector(F.array(*terms)).alias("features"), gap.alias("label"))
 
     estimate = starting_point

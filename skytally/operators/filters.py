@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import as_utc, instant
-from skytally.functions.fields import POLLED_BOX, Box, has_country, has_flight_metrics, has_position
+from skytally.functions.fields import POLLED_BOX, Box, has_country, has_flight_metrics
 from skytally.functions.rings import Ring
 from skytally.functions.sphere import Vector
 from skytally.schema import PARTITION_COLUMNS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S, fetch_hour, hour_start, seconds_between, utc_text
 from skytally.functions.conversions import convert
-from skytally.functions.fields import POLL_INTERVAL_S, POLLED_BOX, Box, nearest_poll
+from skytally.functions.fields import POLL_INTERVAL_S, Box, feed_box, nearest_poll
 from skytally.operators.skew import Lookup
 from skytally.operators.snapshots import decode_states, is_good, parse_snapshots, vector_columns, vector_count
 from skytally.operators.timelines import with_previous
@@ -43,7 +43,6 @@ def poll_gaps(polls: DataFrame, interval_s: int = POLL_INTERVAL_S) -> DataFrame:
 def feed_health(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Per feed, listed or not: its bad and quiet answers and the vectors that lie outside its box."""
     boxes = Lookup(feeds.select("feed_id", *Box._fields), "feed_id")
-    box = Box(*(F.coalesce(name, F.lit(default)) for name, default in POLLED_BOX._asdict().items()))
     answers = boxes.join_to(polls.select("feed_id", "landed_at", "reason", "states"), "left")
     vectors = answers.select("*", F.posexplode_outer("states").alias("vector_index", "vector"))
     index = F.col("vector_index")
@@ -53,7 +52,7 @@ def feed_health(polls: DataFrame, feeds: DataFrame) -> DataFrame:
         "bad_files": ~is_good(),
         "quiet_files": is_good() & index.isNull(),
         "vectors": index.isNotNull(),
-        "outside_box": located & ~box.holds_position(),
+        "outside_box": located & ~feed_box().holds_position(),
     }
     health = (
         vectors.select("*", *vector_columns())

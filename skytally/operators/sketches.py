@@ -53,7 +53,8 @@ def frequent_addresses(flights: DataFrame, share: float = 0.0015, fan_in: int =
     addressed = flights.where(F.col("icao24").isNotNull())
     grouped = addressed.select("icao24", (F.spark_partition_id() % fan_in).alias("branch")).groupBy("branch")
     sketches = grouped.agg(state_rows(), F.expr(f"approx_top_k_accumulate(icao24, {tracked}) AS sketch"))
-    merged = sketches.agg(
+    # With a constant key, a table without addresses gives no row instead of a merge of nothing, which fails.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("state_rows").alias("state_rows"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
     )

@@ -24,7 +24,7 @@ logger = logging.getLogger(__name__)
 # Strips are narrow and tall, and so are the cells that list them.
 _COLUMNS_PER_DEGREE, _ROWS_PER_DEGREE = 16, 1
 # Paths and edges are followed in steps of at most these many radians, through cubes with sides of one path step.
-_PATH_STEP, _EDGE_STEP = math.radians(0.5), math.radians(0.125)
+_PATH_STEP, _EDGE_STEP = math.radians(0.25), math.radians(0.125)
 _EDGE_FIELDS = [f"{end}_{axis}" for end in ("corner", "next") for axis in "xyz"]
 
 

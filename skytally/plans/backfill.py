@@ -96,7 +96,7 @@ def _record_name(hour: datetime) -> str:
 def _load_hours(
     table: PartitionedTable, landing_root: str, hours: Sequence[datetime], quarantine_dir: str
 ) -> list[HourOutcome]:
-    """Read the landing folders once, judge each hour by what they hold, and write the hours that pass."""
+    """Read the landing folders once, work out each hour's outcome, and replace the ``written`` hours."""
     files = landing.read_files(table.spark, landing_root, with_neighbours(hours))
     with screened(files, quarantine_dir) as snapshots:
         placed = snapshots.select("*", landing.landing_hour(), snapshot_hour().alias("fetch_hour"))

@@ -10,6 +10,8 @@ from skytally.queries import airspace, dashboard, enrichment, ingestion, learnin
 
 
 class Query(NamedTuple):
+    """A public function of a query module, with the module's ``<NAME>_SQL`` if there is one."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 
@@ -17,6 +19,12 @@ class Query(NamedTuple):
     def summary(self) -> str:
         return inspect.getdoc(self.run).splitlines()[0]
 
+    @property
+    def parameters(self) -> dict[str, object]:
+        """The arguments after (spark, data_dir), with their defaults."""
+        _, _, *optional = inspect.signature(self.run).parameters.values()
+        return {parameter.name: parameter.default for parameter in optional}
+
 
 QUERIES = {
     name: Query(function, getattr(module, f"{name.upper()}_SQL", None))

@@ -34,7 +34,7 @@ FROM landing_files"""
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good file of the landing area with its time and number of vectors."""
-    parsed = snapshots.parse_snapshots(landing.read_files(spark, stage_landing(spark, data_dir)), "content")
+    parsed = ingest.read_snapshots(spark, stage_landing(spark, data_dir))
     return snapshots.describe_snapshots(parsed, "content", [landing.file_id()])
 
 

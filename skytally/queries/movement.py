@@ -69,6 +69,11 @@ def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return simplify.simplify_tracks(read_flights(spark, data_dir))
 
 
+FLIGHT_POINT_LISTS_SQL = f"""WITH {sql.FLIGHT_POINTS}
+SELECT list(struct_pack(icao24, time_position, longitude, latitude) ORDER BY time_position) AS points
+FROM flight_points GROUP BY icao24, callsign, run"""
+
+
 def despike_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flight points, marked where the flight cannot have reached them from its last accepted point."""
     return despike.despike_tracks(read_flights(spark, data_dir))

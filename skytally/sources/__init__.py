@@ -1 +1 @@
-"""Reading and writing: data sets, landing folders, partitioned tables, the catalog and map exports."""
+"""Reading and writing: feeds, data sets, landing folders, partitioned tables, the catalog and map exports."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skytally.cli import main
-from tests.builders import at, bag, data_files, land, snapshot
+from tests.builders import at, bag, data_files, frame, land, snapshot
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -51,6 +51,18 @@ def test_a_load_of_nothing_but_bad_files_fails(tmp_path, folders):
     assert main(["load", *folders]) == 1
 
 
-def test_a_query_writes_its_result(tmp_path, data_dir):
-    assert main(["query", "country_share", f"--data={data_dir}", f"--output={tmp_path}/result"]) == 0
-    assert "country_rank" in pq.read_table(tmp_path / "result").column_names
+def test_each_feed_is_polled_for_its_box_and_a_failed_one_lands_nothing(spark, tmp_path, folders):
+    # Files stand in for the service: one made-up answer for the default box, and none for the other.
+    (tmp_path / "43.4_1.7").write_text(snapshot(at(6), "a"))
+    frame(spark, "ingest_feeds", [{"feed_id": 1}, {"feed_id": 2, "lat_min": 50.0}]).write.parquet(f"{tmp_path}/feeds")
+    paths = [f"--{name}={tmp_path}/{name}" for name in ("feeds", "log", "output")]
+    assert main(["poll", f"--url={tmp_path.as_uri()}/{{lat_min}}_{{lon_max}}", folders[0], *paths]) == 0
+    assert [path.read_text() for path in (tmp_path / "landing").glob("*/*/*/*/*")] == [snapshot(at(6), "a")]
+    assert bag(spark.read.parquet(f"{tmp_path}/log"), "feed_id", "body") == {(1, snapshot(at(6), "a")): 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/output"), "feed_id") == {2: 1}
+
+
+def test_a_query_takes_its_parameters_and_writes_its_result(tmp_path, data_dir):
+    chosen = ["--first-date=2025-04-05", "--last-date=2025-04-05", "--countries=Valdoria,Kestrany"]
+    assert main(["query", "kpi_filtered", *chosen, f"--data={data_dir}", f"--output={tmp_path}/result"]) == 0
+    assert {hour.day for hour in pq.read_table(tmp_path / "result")["heure"].to_pylist()} == {5}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import instant
 from skytally.models import altitude, categories, descent, forecast, phases
 from skytally.queries import learning
-from skytally.queries import shared_sql as sql
 from skytally.sources.dataset import read_flights
 from tests.builders import at, bag, flights, frame, records, state
 from tests.comparison import assert_same_rows, run_sql

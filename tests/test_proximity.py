@@ -54,7 +54,8 @@ def test_conflicts_are_exact_for_clouds_of_about_the_limit(spark):
     for minute in range(40):
         for _ in range(12):
             angle, radius = draw.uniform(0, math.tau), draw.uniform(0.435, 0.455)
-            rows.append(state("a", at(0, minute), longitude=radius * math.cos(angle), latitude=radius * math.sin(angle)))
+            place = {"longitude": radius * math.cos(angle), "latitude": radius * math.sin(angle)}
+            rows.append(state("a", at(0, minute), **place))
     snapshots = grouped(rows, lambda row: row["fetch_time"])
     apart = [time for time, seen in snapshots.items() if any(distance_m(*two) > 1e5 for two in combinations(seen, 2))]
     assert 5 < len(apart) < 35

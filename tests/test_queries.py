@@ -31,19 +31,26 @@ def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
         metafunc.parametrize("data_set", metafunc.config.getoption("data_sets").split(","), indirect=True)
 
 
+def derive_data_set(source: Path, changes: dict[str, str], folder: Path) -> str:
+    for name in TABLE_SCHEMAS:
+        pq.write_table(run_sql(changes.get(name, f"FROM {name}"), str(source)), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(data_root: Path, tmp_path_factory) -> str:
+    return derive_data_set(data_root / "sf0.001", _EMPTY, tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="module")
 def data_set(request, spark, data_root: Path, tmp_path_factory) -> Iterator[str]:
-    changes = {"empty": _EMPTY, "skewed": _SKEWED}.get(request.param)
-    if changes is None:
+    if request.param == "skewed":
+        with overridden(spark, {BROADCAST_BYTES.key: 0, HEAVY_KEY_ROWS.key: 100}):
+            yield derive_data_set(data_root / "sf0.001", _SKEWED, tmp_path_factory.mktemp("skewed"))
+    elif request.param == "empty":
+        yield request.getfixturevalue("empty_tables")
+    else:
         yield str(data_root / request.param)
-        return
-    folder = tmp_path_factory.mktemp(request.param)
-    for name in TABLE_SCHEMAS:
-        table = run_sql(changes.get(name, f"FROM {name}"), str(data_root / "sf0.001"))
-        pq.write_table(table, folder / f"{name}.parquet")
-    limits = {BROADCAST_BYTES.key: 0, HEAVY_KEY_ROWS.key: 100} if changes is _SKEWED else {}
-    with overridden(spark, limits):
-        yield str(folder)
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
@@ -51,5 +58,11 @@ def test_query_agrees_with_its_sql(spark, data_set, name):
     assert_same_rows(QUERIES[name].run(spark, data_set), run_sql(QUERIES[name].sql, data_set))
 
 
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
+def test_query_without_sql_copes_with_empty_tables(spark, empty_tables, name):
+    rows_regardless = {"views_sql": 5, "forecast_hourly_traffic": 72}
+    assert QUERIES[name].run(spark, empty_tables).toArrow().num_rows == rows_regardless.get(name, 0)
+
+
 def test_every_query_says_what_it_is_for():
     assert all(query.summary.endswith(".") for query in QUERIES.values())

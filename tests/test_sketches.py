@@ -25,7 +25,8 @@ def test_stored_sketches_count_an_aircraft_once_per_period(spark, tmp_path):
 
 def test_estimated_aircraft_are_close_to_the_exact_rollup(spark, data_dir):
     totals = f"FROM ({dashboard.TRAFFIC_ROLLUP_SQL}) WHERE origin_country = '' AND nombre_avions_uniques > 0"
-    exact = {(r["period"], r["period_start"]): r["nombre_avions_uniques"] for r in run_sql(totals, data_dir).to_pylist()}
+    periods = run_sql(totals, data_dir).to_pylist()
+    exact = {(row["period"], row["period_start"]): row["nombre_avions_uniques"] for row in periods}
     estimates = bag(dashboard.approx_unique_rollup(spark, data_dir), "period", "period_start", "approx_aircraft")
     estimated = {(period, start.replace(tzinfo=None)): count for period, start, count in estimates}
     assert estimated == pytest.approx(exact, rel=0.03, abs=1)

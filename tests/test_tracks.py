@@ -5,12 +5,15 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from skytally.operators import airports, despike, simplify, tracks
+from skytally.queries import movement
 from skytally.sources import geojson
 from tests.brute_force import distance_m, grouped, runs
 from tests.builders import at, bag, box_wkt, flights, frame, records, state
+from tests.comparison import assert_same_rows, run_sql
 
 
 def wandering():
@@ -57,6 +60,12 @@ def test_simplified_lines_equal_the_recursive_method(spark, either_method):
     )
 
 
+def test_a_whole_data_set_is_simplified_like_that(spark, data_dir):
+    lines = run_sql(movement.FLIGHT_POINT_LISTS_SQL, data_dir)["points"].to_pylist()
+    expected = pa.Table.from_pylist([point for line in lines for point in douglas_peucker(line)])
+    assert_same_rows(movement.simplify_tracks(spark, data_dir).select(*expected.column_names), expected)
+
+
 def test_jumps_are_measured_from_the_last_accepted_point(spark, either_method):
     expected = {}
     for accepted, *later in each_flight():
