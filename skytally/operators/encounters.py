@@ -16,11 +16,14 @@ from skytally.functions.sphere import Vector, chord, distance_m
 from skytally.operators.graphs import connected_components
 from skytally.operators.skew import Lookup
 from skytally.operators.tracks import POSITION
+from skytally.session import CROWD_ROWS, shuffle_partitions
 from skytally.workspace import pin
 
 # Room for rounding wherever a grid or a bounding box decides which pairs get the exact test.
 _SLACK = 1 + 1e-9
+_SAMPLED_ROWS_PER_CROWD = 40
 _AXES = ("x", "y", "z", "baro_altitude")
+_BLOCK = ("fetch_time", "block")
 _CELL = tuple(f"cell_{axis}" for axis in _AXES)
 
 
@@ -51,33 +54,52 @@ def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
 
 
 class _Grid:
-    """Blocks of space and altitude in which to look for partners within a limit.
+    """Blocks of space and altitude in which ``fixes`` look for partners within a limit.
 
     Blocks are several times the reach, so most searches stay in few of them. The lower partner searches
-    upwards only, which finds every pair.
+    upwards only, which finds every pair. The searches in a crowded block are shared among several tasks.
     """
 
-    def __init__(self, limit: Separation):
+    def __init__(self, fixes: DataFrame, limit: Separation):
         reach, vertical_m = limit.reach * _SLACK, limit.vertical_m * _SLACK
         # Per axis: the side of a block, and how far a search goes down and up.
         self._spans = [(axis, 6 * reach, -reach, reach) for axis in "xyz"]
         self._spans.append(("baro_altitude", 3 * vertical_m, 0.0, vertical_m))
+        self._crowded = Lookup(self._crowded_blocks(fixes), *_BLOCK)
 
     def own_block(self) -> Column:
         return F.xxhash64(*(F.floor(F.col(axis) / side) for axis, side, _, _ in self._spans)).alias("block")
 
-    def searches(self, rows: DataFrame) -> DataFrame:
-        """Each row once for every ``block`` that may hold a partner."""
-        spread = rows
+    def search(self, fixes: DataFrame, targets: DataFrame) -> DataFrame:
+        """Each fix with the targets in all blocks that may hold a partner for it."""
+        searches = fixes
         for axis, side, below, above in self._spans:
             first, last = (F.floor((F.col(axis) + shift) / side) for shift in (below, above))
-            spread = spread.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
-        return spread.select(*rows.columns, F.xxhash64(*(f"block_{axis}" for axis in _AXES)).alias("block"))
+            searches = searches.withColumn(f"block_{axis}", F.explode(F.sequence(first, last)))
+        searches = searches.select(*fixes.columns, F.xxhash64(*(f"block_{axis}" for axis in _AXES)).alias("block"))
+        if self._crowded.is_empty:
+            return searches.join(targets.hint("merge"), list(_BLOCK))
+
+        def sharded(rows: DataFrame, shard: Column) -> DataFrame:
+            return self._crowded.join_to(rows, "left").withColumn("shard", shard).drop("shards")
+
+        shards = F.coalesce("shards", F.lit(1))
+        one_shard, every_shard = F.pmod(F.hash(*fixes.columns), shards), F.explode(F.sequence(F.lit(0), shards - 1))
+        return sharded(searches, one_shard).join(sharded(targets, every_shard).hint("merge"), [*_BLOCK, "shard"])
+
+    def _crowded_blocks(self, fixes: DataFrame) -> DataFrame:
+        """The blocks that need several ``shards``, estimated from a sample. Work grows with the square of a crowd."""
+        size = CROWD_ROWS.of(fixes.sparkSession)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / size)
+        counts = fixes.sample(fraction, seed=0).groupBy("fetch_time", self.own_block()).count()
+        needed = F.ceil((F.col("count") / (fraction * size)) ** 2)
+        shards = F.least(needed, F.lit(shuffle_partitions(fixes.sparkSession))).alias("shards")
+        return counts.where(needed > 1).select(*_BLOCK, shards)
 
 
 def close_encounters(flights: DataFrame, limit: Separation = Separation()) -> DataFrame:
     """Pairs of airborne addresses that are close in a snapshot, with their least distance and height gap."""
-    grid = _Grid(limit)
+    grid = _Grid(_airborne_fixes(flights), limit)
     fix = F.struct(*POSITION, "baro_altitude")
     # An address's fixes in a block travel in a few bundles, so that copies vanish before the shuffle and a
     # much-shared address is turned away from itself per bundle, not per pair of fixes.
@@ -87,8 +109,7 @@ def close_encounters(flights: DataFrame, limit: Separation = Separation()) -> Da
         .agg(F.collect_set(fix).alias("fixes"))
     )
     fixes = bundles.select("fetch_time", "icao24", F.inline("fixes")).select("*", *Vector.at().columns())
-    others = _suffixed(bundles, "_b", "fetch_time", "block")
-    met = grid.searches(fixes).join(others.hint("merge"), ["fetch_time", "block"])
+    met = grid.search(fixes, _suffixed(bundles, "_b", *_BLOCK))
     pairs = met.where(F.col("icao24") != F.col("icao24_b")).withColumn("b", F.explode("fixes_b"))
     measured = pairs.select(
         "fetch_time",
@@ -118,14 +139,14 @@ def _spanning_links(fixes: DataFrame, limit: Separation) -> DataFrame:
     that; otherwise a semi-join looks for one partner and stops at the first. A fix has a fixed number of
     cells around it, so the links grow with the number of aircraft however crowded the sky is.
     """
-    grid, cell = _Grid(limit), _tight_cell(limit)
+    grid, cell = _Grid(fixes, limit), _tight_cell(limit)
     fixes = fixes.select("fetch_time", "icao24", *_AXES).distinct()
     boxes = fixes.groupBy("fetch_time", grid.own_block(), *cell).agg(
         F.min("icao24").alias("leader"),
         *(F.min(axis).alias(f"min_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"max_{axis}") for axis in _AXES),
     )
-    met = grid.searches(fixes).join(boxes.hint("merge"), ["fetch_time", "block"])
+    met = grid.search(fixes, boxes)
     near = met.where((F.col("icao24") != F.col("leader")) & limit.is_undercut(_to_nearest_side))
     certain = limit.is_undercut(_to_farthest_side).alias("certain")
     candidates = pin(near.select(*fixes.columns, *_CELL, "leader", certain))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -21,14 +21,15 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     estimated from a sample of the key columns. They only decide how work is spread, so a key on the wrong side
     of the threshold changes no result.
     """
-    spark, fingerprint, sample = rows.sparkSession, F.xxhash64(*keys), Observation()
+    spark, fingerprint = rows.sparkSession, F.xxhash64(*keys)
     many = HEAVY_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / many)
-    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    large = counts.observe(sample, F.sum("count").alias("rows")).where(F.col("count") >= many * fraction)
-    largest = large.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
-    fair_share = sample.get["rows"] / shuffle_partitions(spark) if largest else 0
-    heavy = [key for key, count in largest if count >= fair_share]
+    counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).rollup("key").count()
+    large = counts.where(F.col("count") >= many * fraction).orderBy(F.desc("count"))
+    largest = dict(large.limit(MAX_HEAVY_KEYS + 1).collect())
+    # The rollup's total is the row without a key.
+    fair_share = largest.pop(None, 0) / shuffle_partitions(spark)
+    heavy = [key for key, count in largest.items() if count >= fair_share]
     return fingerprint.isin(heavy) if heavy else None
 
 

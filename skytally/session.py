@@ -21,6 +21,8 @@ class Limit(NamedTuple):
 BROADCAST_BYTES = Limit("spark.skytally.broadcastBytes", 64 * 1024 * 1024)
 # Keys with more rows than this, and than a task's share of all rows, are spread over many tasks.
 HEAVY_KEY_ROWS = Limit("spark.skytally.heavyKeyRows", 50_000)
+# Blocks of airspace with more rows than this in one snapshot are searched by several tasks.
+CROWD_ROWS = Limit("spark.skytally.crowdRows", 2_000)
 # The most rows that a numpy helper works on at once.
 TASK_ROWS = Limit("spark.skytally.taskRows", 500_000)
 

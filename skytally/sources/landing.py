@@ -94,45 +94,53 @@ def read_files(spark: SparkSession, root: str, hours: Iterable[datetime] | None
     return files.unionByName(empty_files(spark, root, None if hours is None else names))
 
 
-def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> DataFrame:
-    """The files below ``root`` as they land. None is skipped for its age; empty ones give no row."""
+def stream_files(spark: SparkSession, root: str, max_files_per_batch: int, max_file_age: str = "30d") -> DataFrame:
+    """The files below ``root`` as they land, in whichever hour folder; empty ones give no row.
+
+    Spark remembers the names of files for ``max_file_age``. After the first batch it passes over a file whose
+    modification time is older than that, so copy files in without preserving their times.
+    """
     folder = Folder(spark, root)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch)
-    return _relative(reader.option("maxFileAge", "36500d").load(folder.path), folder)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge=max_file_age)
+    return _relative(reader.load(folder.path), folder)
 
 
-def empty_files(spark: SparkSession, root: str, subfolders: Sequence[str] | None = None) -> DataFrame:
+def empty_files(
+    spark: SparkSession, root: str, subfolders: Sequence[str] | None = None, unless_in: str | None = None
+) -> DataFrame:
     """The files without content, which Spark's readers pass over but which are failed polls all the same.
 
-    The executors search for them, one hour folder at a time.
+    The executors search for them, one hour folder at a time. Those that the tree ``unless_in`` has too are left out.
     """
-    uri = Folder(spark, root).path
-    system, base = _open(uri)
-    if subfolders is None:
-        searches = list(_split_tree(system, base, depth=4))
-    else:
-        searches = [(f"{base}/{name}", True) for name in subfolders]
+    uri, other_uri = Folder(spark, root).path, unless_in and Folder(spark, unless_in).path
+    searches = list(_split_tree(*_open(uri), depth=4)) if subfolders is None else [(name, True) for name in subfolders]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
         for task in (task for batch in batches for task in batch.to_pylist()):
-            entries = system.get_file_info(fs.FileSelector(task["folder"], recursive=task["recursive"]))
-            paths = [entry.path[len(base) + 1 :] for entry in entries if entry.is_file and entry.size == 0]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+            paths = _empty_paths(uri, **task)
+            if paths and other_uri:
+                paths -= _empty_paths(other_uri, **task)
+            yield pa.record_batch({"path": pa.array(sorted(paths), pa.string())})
 
     tasks = spark.createDataFrame(pa.table(list(zip(*searches)), names=["folder", "recursive"]))
     visible = tasks.mapInArrow(search, "path string").where(~F.col("path").rlike("(^|/)[._]"))
     return visible.withColumn("content", F.lit(b""))
 
 
-def _split_tree(system: fs.FileSystem, folder: str, depth: int) -> Iterator[tuple[str, bool]]:
+def _empty_paths(uri: str, folder: str, recursive: bool) -> set[str]:
+    system, base = _open(uri)
+    selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+    return {entry.path[len(base) + 1 :] for entry in system.get_file_info(selector) if entry.is_file and not entry.size}
+
+
+def _split_tree(system: fs.FileSystem, base: str, depth: int, folder: str = "") -> Iterator[tuple[str, bool]]:
     """Cover a tree with (folder, recursive) searches, recursive from ``depth`` levels down."""
     yield folder, depth == 0
     if depth:
-        for entry in system.get_file_info(fs.FileSelector(folder)):
+        for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
             if entry.type == fs.FileType.Directory:
-                yield from _split_tree(system, entry.path, depth - 1)
+                yield from _split_tree(system, base, depth - 1, posixpath.join(folder, entry.base_name))
 
 
 def _relative(files: DataFrame, root: Folder) -> DataFrame:

@@ -30,7 +30,8 @@ def first_deliveries(job: BatchwiseJob, batch: DataFrame, batch_id: int) -> Data
     Copies of a message have the same published_at, so only the ids noted for those periods are looked at,
     however much later a copy comes.
     """
-    ids = batch.select("message_id", job.period_of("published_at").alias("period"), F.lit(batch_id).alias("batch_id"))
+    period = job.period_of("published_at").alias("period")
+    ids = batch.select("message_id", period, F.lit(batch_id).alias("batch_id")).distinct()
     ledger = job.ledger("message_ids", ids)
     periods = [partition[:1] for partition in ledger.overwrite(ids)]
     earlier = ledger.read(periods).where(F.col("batch_id") < batch_id)
@@ -71,7 +72,8 @@ class LandingLoader(BatchwiseJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # An empty file starts a batch but is no row of it.
-        files = batch.unionByName(landing.empty_files(self.spark, self.landing_root))
+        known = f"{self.quarantine_dir}/not_object"
+        files = batch.unionByName(landing.empty_files(self.spark, self.landing_root, unless_in=known))
         with screened(files, self.quarantine_dir) as snapshots:
             self._table.append_once(decode_states(snapshots), self.load_id(batch_id))
 

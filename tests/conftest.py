@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from skytally.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, TASK_ROWS, local_session, overridden
+from skytally.session import BROADCAST_BYTES, CROWD_ROWS, HEAVY_KEY_ROWS, TASK_ROWS, local_session, overridden
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -50,6 +50,7 @@ def either_method(request: pytest.FixtureRequest, spark: SparkSession) -> Iterat
     tiny = {
         BROADCAST_BYTES.key: 0,
         HEAVY_KEY_ROWS.key: 20,
+        CROWD_ROWS.key: 5,
         TASK_ROWS.key: 40,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.execution.arrow.maxRecordsPerBatch": 7,

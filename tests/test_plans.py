@@ -27,12 +27,24 @@ def steps(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name, shuffles",
-    [("decode_states", 0), ("enrich_aircraft", 0), ("avg_metrics_hourly", 1), ("trajectories", 1), ("zones_hourly", 2)],
+    "name, table, shuffles",
+    [
+        ("decode_states", "raw_snapshots", 0),
+        ("enrich_aircraft", "flight_states", 0),
+        ("enrich_aircraft_as_of", "flight_states", 0),
+        ("avg_metrics_hourly", "flight_states", 1),
+        ("trajectories", "flight_states", 1),
+        ("zones_hourly", "flight_states", 2),
+    ],
 )
-def test_the_large_table_is_scanned_once_and_shuffled_no_more_than_needed(plan_of, name, shuffles):
+def test_the_large_table_is_scanned_once_and_shuffled_no_more_than_needed(plan_of, name, table, shuffles):
     plan = plan_of(name)
-    assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (1, shuffles)
+    assert (plan.count(f"{table}.parquet"), steps(plan, "Exchange")) == (1, shuffles)
+
+
+def test_the_decoding_loop_is_short_enough_for_the_jvm_to_compile(spark, data_dir, capsys):
+    QUERIES["decode_states"].run(spark, data_dir).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
 @pytest.mark.parametrize(

@@ -32,7 +32,7 @@ CLOSE = [
 ]
 
 
-def test_close_encounters_are_exactly_the_close_pairs(spark):
+def test_close_encounters_are_exactly_the_close_pairs(spark, either_method):
     expected = {
         pair: pytest.approx((min(row[3] for row in rows), min(row[4] for row in rows)))
         for pair, rows in grouped(CLOSE, lambda row: row[:3]).items()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skytally.queries.catalog import QUERIES
-from skytally.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, overridden
+from skytally.session import BROADCAST_BYTES, CROWD_ROWS, HEAVY_KEY_ROWS, overridden
 from skytally.sources.dataset import TABLE_SCHEMAS
 from tests.comparison import assert_same_rows, run_sql
 
@@ -45,7 +45,7 @@ def empty_tables(data_root: Path, tmp_path_factory) -> str:
 @pytest.fixture(scope="module")
 def data_set(request, spark, data_root: Path, tmp_path_factory) -> Iterator[str]:
     if request.param == "skewed":
-        with overridden(spark, {BROADCAST_BYTES.key: 0, HEAVY_KEY_ROWS.key: 100}):
+        with overridden(spark, {BROADCAST_BYTES.key: 0, HEAVY_KEY_ROWS.key: 100, CROWD_ROWS.key: 100}):
             yield derive_data_set(data_root / "sf0.001", _SKEWED, tmp_path_factory.mktemp("skewed"))
     elif request.param == "empty":
         yield request.getfixturevalue("empty_tables")

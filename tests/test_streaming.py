@@ -48,6 +48,8 @@ def test_each_landed_file_is_loaded_once(spark, folders, tmp_path):
     land(root, at(0), snapshot(at(0), "a"))
     land(root, at(0, 10), "")
     job.catch_up(job.files())
+    (empty_file,) = tmp_path.glob("table_quarantine/**/*.json")
+    quarantined_at = empty_file.stat().st_mtime_ns
     land(root, at(9), snapshot(at(0), "a"))
     land(root, at(9, 10), DAMAGED[2])
     with stopped_at(job, "apply_batch", after=True):
@@ -55,6 +57,7 @@ def test_each_landed_file_is_loaded_once(spark, folders, tmp_path):
     job.catch_up(job.files())
     assert bag(job.read(), "icao24", "hour") == {("a", 0): 2}
     assert bag(read_quarantine(spark, job.quarantine_dir), "content") == {b"": 1, DAMAGED[2].encode(): 1}
+    assert empty_file.stat().st_mtime_ns == quarantined_at
 
 
 def test_a_redelivered_message_is_loaded_once_and_an_equal_one_again(spark, folders, run):
