@@ -20,15 +20,6 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
-# How to read a query's parameter from the command line, by the type of its default.
-_PARAMETER_READERS = {
-    str: str,
-    date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
-    tuple: lambda text: text.split(","),
-    Box: lambda text: Box(*map(float, text.split(","))),
-}
-
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if there were files but no snapshot among them."""
@@ -117,6 +108,22 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(options.show, truncate=False)
 
 
+def comma_separated(text: str) -> list[str]:
+    return text.split(",")
+
+
+def four_bounds(text: str) -> Box:
+    return Box(*map(float, comma_separated(text)))
+
+
+def _add_parameter(parser: argparse.ArgumentParser, name: str, default: object) -> None:
+    """Offer a query's parameter as an option that is read like its default."""
+    readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, tuple: comma_separated, Box: four_bounds}
+    shown = ",".join(map(str, default)) if isinstance(default, tuple) else default
+    flag = f"--{name.replace('_', '-')}"
+    parser.add_argument(flag, type=readers.get(type(default), str), default=default, help=f"default: {shown}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skytally", description="Air-traffic jobs. Times are in UTC.")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -171,6 +178,5 @@ def _parser() -> argparse.ArgumentParser:
         queried = queries.add_parser(name, help=entry.summary, description=entry.summary, parents=[result])
         queried.add_argument("--data", required=True, help="folder with one <table>.parquet per input table")
         for parameter, default in entry.parameters.items():
-            flag, reader = f"--{parameter.replace('_', '-')}", _PARAMETER_READERS[type(default)]
-            queried.add_argument(flag, type=reader, default=default, help="default: %(default)s")
+            _add_parameter(queried, parameter, default)
     return parser

@@ -18,6 +18,7 @@ from skytally.workspace import pin
 
 # The sides of the cells in which shapes are counted: for bulge and S-bend, in shares of the flight's length.
 _BULGE_CELL, _BEND_CELL, _DIRECTION_CELL = 0.006, 0.015, math.radians(3)
+_CELL = ("route", "cell_x", "cell_y")
 
 
 def assign_corridors(profiles: DataFrame) -> DataFrame:
@@ -28,27 +29,37 @@ def assign_corridors(profiles: DataFrame) -> DataFrame:
     and how much it bends like an S; otherwise it is the direction in which the flight lies from the airport.
     Corridors are the peaks in the density of a route's shapes, numbered from 1 by their number of flights.
     """
+    shaped = pin(_by_kind(profiles).select(*FLIGHT, "kind", "route", "gates", *_shape_cell()))
+    return Lookup(_density_peaks(shaped), *_CELL).join_to(shaped).drop("cell_x", "cell_y")
+
+
+def _by_kind(profiles: DataFrame) -> DataFrame:
+    """Profiles with their ``kind``, a ``route`` of the airports that matter to it, and the point at the ``airport``."""
     part = F.col("part")
-    own_origin = F.when(part != "arrival", F.col("route.origin_zone_id")).alias("origin_zone_id")
-    own_destination = F.when(part != "departure", F.col("route.destination_zone_id")).alias("destination_zone_id")
-    origin, destination = F.col("route.origin_zone_id"), F.col("route.destination_zone_id")
+    origin = F.when(part != "arrival", F.col("route.origin_zone_id"))
+    destination = F.when(part != "departure", F.col("route.destination_zone_id"))
     kind = (
         F.when(origin != destination, "between")
         .when(origin == destination, "local")
         .when((part != "whole") & F.coalesce(origin, destination).isNotNull(), part)
     )
-    routed = profiles.withColumn("route", F.struct(own_origin, own_destination))
-    routed = routed.withColumn("kind", kind).where(F.col("kind").isNotNull())
-    routed = routed.withColumns(
-        {
-            "airport": F.when(origin.isNotNull(), F.col("first")).otherwise(F.col("last")),
-            "middle": F.get("gates", F.shiftright(F.size("gates"), 1)),
-        }
+    return profiles.where(kind.isNotNull()).select(
+        *FLIGHT,
+        kind.alias("kind"),
+        F.struct(origin.alias("origin_zone_id"), destination.alias("destination_zone_id")).alias("route"),
+        F.when(origin.isNotNull(), F.col("first")).otherwise(F.col("last")).alias("airport"),
+        F.get("gates", F.shiftright(F.size("gates"), 1)).alias("middle"),
+        "gates",
     )
+
+
+def _shape_cell() -> list[Column]:
     airport, middle = Vector.named("airport."), Vector.named("middle.")
     direction = F.atan2(airport.cross(middle).z, middle.z - airport.z * airport.dot(middle))
 
     def wave(number: int) -> Column:
+        """The amplitude of the sine with this many half waves in the flight's sideways offsets."""
+
         def add(total: Column, gate: Column) -> Column:
             return total + gate["path"] * F.sin(gate["gate"] * (number * math.pi / (GATES + 1)))
 
@@ -59,15 +70,12 @@ def assign_corridors(profiles: DataFrame) -> DataFrame:
         "cell_x": F.when(between, wave(1) / _BULGE_CELL).otherwise(F.sin(direction) / _DIRECTION_CELL),
         "cell_y": F.when(between, wave(2) / _BEND_CELL).otherwise(F.cos(direction) / _DIRECTION_CELL),
     }
-    cells = (F.round(value).cast("long").alias(name) for name, value in shape.items())
-    shaped = pin(routed.select(*FLIGHT, "kind", "route", "gates", *cells))
-    return Lookup(_density_peaks(shaped), "route", *shape).join_to(shaped).drop(*shape)
+    return [F.round(value).cast("long").alias(name) for name, value in shape.items()]
 
 
 def _density_peaks(shaped: DataFrame, radius: int = 3) -> DataFrame:
     """Each occupied cell with the ``corridor`` whose peak it reaches by stepping to its densest neighbour."""
-    cell = ["route", "cell_x", "cell_y"]
-    counts = shaped.groupBy(*cell).agg(F.count("*").alias("flights"))
+    counts = shaped.groupBy(*_CELL).agg(F.count("*").alias("flights"))
     span = range(-radius, radius + 1)
     steps = ", ".join(f"({dx}, {dy})" for dx in span for dy in span if math.hypot(dx, dy) <= radius)
     dx, dy = F.col("dx"), F.col("dy")
@@ -76,16 +84,16 @@ def _density_peaks(shaped: DataFrame, radius: int = 3) -> DataFrame:
         moved = cells.selectExpr("*", f"inline(array({steps})) AS (dx, dy)")
         moved = moved.withColumns({"cell_x": F.col("cell_x") + dx, "cell_y": F.col("cell_y") + dy})
         own = F.max(F.when((dx == 0) & (dy == 0), F.col("flights"))).alias("flights")
-        return moved.groupBy(*cell).agg(own, measure).where(F.col("flights").isNotNull())
+        return moved.groupBy(*_CELL).agg(own, measure).where(F.col("flights").isNotNull())
 
-    name = F.to_json(F.struct(*cell))
+    name = F.to_json(F.struct(*_CELL))
     density = F.sum(F.col("flights") * (radius**2 + 1 - dx * dx - dy * dy)).alias("density")
     dense = over_neighbours(counts, density).withColumn("b", name)
     uphill = pin(over_neighbours(dense, F.max(F.struct("density", "b"))["b"].alias("b")).withColumn("a", name))
     peaks = connected_components(uphill).withColumnRenamed("node", "a")
     climbed = uphill.join(peaks, "a").withColumn("size", F.sum("flights").over(Window.partitionBy("route", "leader")))
     largest_first = Window.partitionBy("route").orderBy(F.desc("size"), "leader")
-    return climbed.select(*cell, F.dense_rank().over(largest_first).alias("corridor"))
+    return climbed.select(*_CELL, F.dense_rank().over(largest_first).alias("corridor"))
 
 
 def describe_corridors(assigned: DataFrame, min_flights: int = 3, min_share: float = 0.1) -> DataFrame:

@@ -114,6 +114,7 @@ def _flight_legs(flights: DataFrame) -> DataFrame:
 
 
 def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the airports that hold the ends of each flight, where these are on the ground."""
     airports = ZoneIndex(of_kind(zones, "airport"))
     for end, name in (("first", "origin_zone_id"), ("last", "destination_zone_id")):
         place, grounded = Vector.named(f"{end}."), F.col(f"{end}.on_ground")

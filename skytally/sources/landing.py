@@ -86,6 +86,8 @@ def write_files(files: DataFrame, root: str) -> None:
 def read_files(spark: SparkSession, root: str, hours: Iterable[datetime] | None = None) -> DataFrame:
     """Every file below ``root``, or only those of some hour folders, of which missing ones are skipped."""
     folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.path}.")
     names = [""] if hours is None else [name for name in map(hour_folder, hours) if folder.exists(name)]
     if not names:
         return no_rows(spark, FILE_SCHEMA)

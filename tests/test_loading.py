@@ -85,6 +85,11 @@ def test_an_hour_without_folders_stays_as_it_was(spark, root, table_dir):
     assert stored(spark, table_dir) == {(6, "old"): 1}
 
 
+def test_a_mistyped_landing_root_is_not_taken_for_a_quiet_hour(spark, root, table_dir):
+    with pytest.raises(FileNotFoundError, match="landing area"):
+        ingest.process_hour(spark, root, table_dir, at(6))
+
+
 def test_backfill_replaces_only_the_hours_it_could_load(spark, root, table_dir):
     flight_table(spark, table_dir).overwrite(with_partitions(flights(spark, [state("old", at(h)) for h in range(4)])))
     land(root, at(1), ERROR_PAGE)
