@@ -30,8 +30,9 @@ _STATE = [f"{vector}_{axis}" for vector in ("place", "motion") for axis in "xyz"
 # So that a flight without end cannot hold up a task, flights are smoothed a day at a time, with this much of
 # the days around it as context, and the smoother starts afresh after this many points.
 _CONTEXT_S, _LONGEST_RUN = 1800, 512
-# A report is set aside if the rest of its flight puts it more than this many standard deviations off.
-_OUTLIER_DEVIATIONS = 6.0
+# A position is set aside if the rest of its flight puts it this many standard deviations off, and a step to or from
+# it takes this much more than the reported speed. The second condition spares sharp turns.
+_OUTLIER_DEVIATIONS, _OUTLIER_SPEED_FACTOR = 6.0, 1.1
 _VAGUE_PRIOR = np.diag([1e12, 1e6])
 
 
@@ -115,6 +116,14 @@ def _flight_starts(batch: pa.RecordBatch) -> np.ndarray:
     return flight_starts(batch, MAX_GAP_S, DAY)
 
 
+def _beside_jump(reports: np.ndarray, starts: np.ndarray, dt: np.ndarray) -> np.ndarray:
+    """The points at either end of a step that the speeds reported there do not explain."""
+    speed = np.nan_to_num(np.linalg.norm(reports[:, 1], axis=1))
+    needed = np.linalg.norm(np.diff(reports[:, 0], axis=0, prepend=0.0), axis=1) / dt
+    jumps = ~starts & (needed > _OUTLIER_SPEED_FACTOR * np.maximum(speed, np.roll(speed, 1)))
+    return jumps | np.roll(jumps, -1)
+
+
 class _Fit:
     """A chunk of flights, smoothed side by side. Arrays run over points, (position, velocity) and axes."""
 
@@ -129,12 +138,13 @@ class _Fit:
         self._advance = np.eye(2) + dt[:, None, None] * np.array([[0.0, 1.0], [0.0, 0.0]])
         self._unit_drift = np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
         self._acceleration = noise.acceleration
+        self._beside_jump = _beside_jump(reports, starts, dt)
 
         self.state, self._covariance = np.zeros_like(reports), np.zeros_like(self._advance)
         points = np.arange(len(chunk))
         self._smooth(points)
         for _ in range(max_passes):
-            points = self._reject_worst_reports()
+            points = self._reject_worst_positions()
             if not len(points):
                 break
             self._smooth(points)
@@ -157,17 +167,22 @@ class _Fit:
         used = np.isfinite(self.variance)
         return used * np.square(self._reports - self.state).sum(axis=2), used * (1 - self.uncertainty / self.variance)
 
-    def _reject_worst_reports(self) -> np.ndarray:
-        """Drop each flight's least credible report, if it is an outlier; return the points of those flights."""
+    def _reject_worst_positions(self) -> np.ndarray:
+        """Set aside each flight's least credible position, if it is an outlier; return the points of those flights.
+
+        Velocities are never set aside: a plausible one that does not fit is a take-off, a landing or a turn.
+        """
         squares, redundancy = self._residuals()
-        surprise = squares / self.variance / np.maximum(redundancy, 1e-9)
-        worst = np.maximum.reduceat(surprise.max(axis=1), self._firsts)[self._run]
+        surprise = (squares / self.variance / np.maximum(redundancy, 1e-9))[:, 0] * self._beside_jump
+        worst = np.maximum.reduceat(surprise, self._firsts)[self._run]
         doubtful = worst > _OUTLIER_DEVIATIONS**2
-        candidates = np.flatnonzero((surprise == worst[:, None]) & doubtful[:, None])
-        self.variance.flat[candidates[np.diff(self._run[candidates // 2], append=-1) != 0]] = np.inf
+        candidates = np.flatnonzero(doubtful & (surprise == worst))
+        one_per_flight = np.unique(self._run[candidates], return_index=True)[1]
+        self.variance[candidates[one_per_flight], 0] = np.inf
         return np.flatnonzero(doubtful)
 
     def _smooth(self, points: np.ndarray) -> None:
+        """Filter forwards and correct backwards. Step n handles the n-th point of all these flights at once."""
         in_step_order = points[np.argsort(self._place[points], kind="stable")]
         steps = np.split(in_step_order, np.bincount(self._place[points]).cumsum()[:-1])
         predictions = []

@@ -102,6 +102,16 @@ def test_smoothing_comes_closer_to_the_truth_and_sets_a_jump_aside(spark):
     assert [row["latitude"] for row in smoothed if row["outlier"]] == [reports[20]["latitude"]]
 
 
+def test_the_low_speed_just_after_take_off_is_believed(spark):
+    climb_out = [(0, 40.0), (85, 230.0), (223, 230.0), (361, 230.0)]
+    rows = [
+        state(time=at(0, 10 * poll), longitude=1000 * km / METRES_PER_DEGREE, latitude=0.0, velocity=speed)
+        for poll, (km, speed) in enumerate(climb_out)
+    ]
+    for row in records(smoothing.smooth_tracks(flights(spark, rows), smoothing.Noise())):
+        assert (row["smoothed_velocity"], row["outlier"]) == (pytest.approx(row["velocity"], abs=5), False)
+
+
 def test_a_lone_report_without_speed_is_given_none(spark):
     (row,) = records(smoothing.smooth_tracks(flights(spark, [state(velocity=None)])))
     assert (row["smoothed_longitude"], row["smoothed_velocity"]) == (pytest.approx(1.35), None)
