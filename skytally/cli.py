@@ -22,7 +22,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if there were files but no snapshot among them."""
+    """Run one command and return the exit status: 1 if a poll or a load came up with nothing but failures."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
@@ -39,7 +39,10 @@ def poll(spark: SparkSession, options: argparse.Namespace) -> None:
         feeds = spark.read.parquet(options.feeds)
     else:
         feeds = spark.createDataFrame([(0, *POLLED_BOX)], ["feed_id", *Box._fields])
-    _deliver(ingest.poll_and_land(feeds, options.url, options.landing, options.log), options)
+    failed = ingest.poll_and_land(feeds, options.url, options.landing, options.log)
+    _deliver(failed, options)
+    if failed.count() == feeds.count():
+        raise ingest.NoGoodSnapshots("No feed answered.")
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:

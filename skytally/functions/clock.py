@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 HOUR_S = 3600
 DAY_S = 86400
 ONE_HOUR = timedelta(hours=1)
+# An hour closes at a quarter past the next: by then its last snapshots have normally arrived.
+CLOSES_AFTER_S = HOUR_S + 15 * 60
 
 
 def period_number(time: Column | str, period_s: int) -> Column:

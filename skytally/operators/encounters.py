@@ -22,6 +22,7 @@ from skytally.workspace import pin
 # Room for rounding wherever a grid or a bounding box decides which pairs get the exact test.
 _SLACK = 1 + 1e-9
 _SAMPLED_ROWS_PER_CROWD = 40
+_BUNDLES = 64
 _AXES = ("x", "y", "z", "baro_altitude")
 _BLOCK = ("fetch_time", "block")
 _CELL = tuple(f"cell_{axis}" for axis in _AXES)
@@ -105,7 +106,7 @@ def close_encounters(flights: DataFrame, limit: Separation = Separation()) -> Da
     # much-shared address is turned away from itself per bundle, not per pair of fixes.
     bundles = (
         _airborne_fixes(flights)
-        .groupBy("fetch_time", grid.own_block(), "icao24", F.pmod(F.hash(fix), 64).alias("bundle"))
+        .groupBy("fetch_time", grid.own_block(), "icao24", F.pmod(F.hash(fix), _BUNDLES).alias("bundle"))
         .agg(F.collect_set(fix).alias("fixes"))
     )
     fixes = bundles.select("fetch_time", "icao24", F.inline("fixes")).select("*", *Vector.at().columns())

@@ -1,14 +1,14 @@
 """Reloading many hours from the landing area. All hours of a step share one Spark job."""
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import HOUR_S, hour_range, seconds_between
+from skytally.functions.clock import CLOSES_AFTER_S, HOUR_S, hour_range, seconds_between
 from skytally.operators.snapshots import decode_states, is_good, vector_count
 from skytally.plans.ingest import default_quarantine, screened, snapshot_hour, with_neighbours
 from skytally.sources import landing
@@ -75,8 +75,10 @@ def resume_backfill(
     """Load the landed hours that ``progress_dir`` does not list as finished, oldest first; return them.
 
     An hour is recorded only after its partition is in place, so one that was cut off is loaded again and
-    its half-written partition replaced. ``max_hours`` ends the run early, to fit a maintenance window.
+    its half-written partition replaced. Hours whose files may still be landing are loaded but not recorded.
+    ``max_hours`` ends the run early, to fit a maintenance window.
     """
+    last_closed = datetime.now(timezone.utc) - timedelta(seconds=CLOSES_AFTER_S)
     table, progress = flight_table(spark, table_dir), Folder(spark, progress_dir)
     finished = set(progress.glob("*.finished"))
     pending = [hour for hour in landing.landed_hours(spark, landing_root) if _record_name(hour) not in finished]
@@ -85,7 +87,8 @@ def resume_backfill(
         step = pending[first : first + hours_per_step]
         _load_hours(table, landing_root, step, quarantine_dir or default_quarantine(table_dir))
         for hour in step:
-            progress.touch(_record_name(hour))
+            if hour <= last_closed:
+                progress.touch(_record_name(hour))
     return pending
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skytally.functions.clock import HOUR_S, hour_start, seconds_between
+from skytally.functions.clock import CLOSES_AFTER_S, HOUR_S, hour_start, seconds_between
 from skytally.sources.folders import Folder
 from skytally.sources.partitioned import no_rows
-from skytally.streaming.counts import CLOSES_AFTER_S
 from skytally.streaming.job import StreamJob
 from skytally.streaming.loaders import message_vectors
 

@@ -7,7 +7,7 @@ equal those it gave before and fall out of the distinct counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DAY_S, HOUR_S, fetch_hour, hour_start, seconds_between
+from skytally.functions.clock import CLOSES_AFTER_S, DAY_S, HOUR_S, fetch_hour, hour_start, seconds_between
 from skytally.functions.fields import (
     clean_address,
     has_flight_metrics,
@@ -24,9 +24,6 @@ from skytally.streaming.job import PeriodicSummary
 from skytally.streaming.loaders import SideOutput, first_deliveries, message_vectors
 from skytally.workspace import cached
 
-# An hour closes at a quarter past the next, when the hourly batch load would run.
-CLOSES_AFTER_S = HOUR_S + 15 * 60
-
 
 def _addressed_vectors(messages: DataFrame) -> DataFrame:
     return message_vectors(messages).where(F.col("icao24").isNotNull())

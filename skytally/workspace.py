@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.session import overridden
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -54,7 +56,8 @@ def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a job writes them several times; lost blocks are recomputed."""
-    rows.persist()
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

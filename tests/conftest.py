@@ -22,6 +22,8 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
+        # As on a cluster, a failed task is tried again.
+        "spark.master": "local[4,2]",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         # All results are in UTC. A zone that is 5:45 ahead shows up any step that depends on the session's.

@@ -1,10 +1,23 @@
-"""Stopping a job at a chosen step, as a lost machine would."""
+"""Stopping a job or its tasks at a chosen step, as a lost machine would."""
 
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt fails after it has handed them all on."""
+
+    def hand_on(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost by the test")
+
+    return rows.mapInArrow(hand_on, rows.schema)
 
 
 @contextmanager

@@ -62,6 +62,10 @@ def test_each_feed_is_polled_for_its_box_and_a_failed_one_lands_nothing(spark, t
     assert bag(spark.read.parquet(f"{tmp_path}/output"), "feed_id") == {2: 1}
 
 
+def test_a_poll_that_no_feed_answers_fails(tmp_path, folders):
+    assert main(["poll", f"--url={tmp_path.as_uri()}/nothing", folders[0]]) == 1
+
+
 def test_a_query_takes_its_parameters_and_writes_its_result(tmp_path, data_dir):
     chosen = ["--first-date=2025-04-05", "--last-date=2025-04-05", "--countries=Valdoria,Kestrany"]
     assert main(["query", "kpi_filtered", *chosen, f"--data={data_dir}", f"--output={tmp_path}/result"]) == 0

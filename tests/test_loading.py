@@ -1,6 +1,7 @@
 """Landing files and loading them: all at once, one hour, a range of hours and a resumed rebuild."""
 
 import hashlib
+from datetime import datetime, timezone
 
 import pytest
 
@@ -113,3 +114,10 @@ def test_a_stopped_rebuild_repeats_only_the_unfinished_hours(spark, root, table_
     assert backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress") == [at(1), at(2)]
     assert backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress") == []
     assert stored(spark, table_dir) == {(hour, "a"): 1 for hour in range(3)}
+
+
+def test_a_rebuild_does_not_record_an_hour_that_is_still_landing(spark, root, table_dir, tmp_path):
+    now = datetime.now(timezone.utc)
+    land(root, now, snapshot(now, "a"))
+    for _ in range(2):
+        assert len(backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress")) == 1

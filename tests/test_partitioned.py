@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skytally.session import overridden
 from skytally.sources.folders import Folder
 from skytally.sources.partitioned import PartitionedTable
+from skytally.workspace import pin_and_count
 from tests.builders import bag, data_files, frame
-from tests.failures import stopped_at
+from tests.failures import lost_once, stopped_at
 
 SCHEMA = "value int, part int"
 
@@ -29,6 +30,13 @@ def test_overwrite_spares_other_partitions_whatever_the_session_says(spark, tabl
     assert bag(table.read([(3,), (4,)]), "value") == {30: 1}
 
 
+def test_repeated_tasks_neither_write_nor_count_a_row_twice(spark, table):
+    rows = lost_once(frame(spark, SCHEMA, [(value, 3) for value in range(10, 18)]))
+    assert pin_and_count(rows)[1] == 8
+    assert table.overwrite(rows, layout=lambda unshuffled: unshuffled) == [(3,)]
+    assert bag(table.read([(3,)]), "value") == dict.fromkeys(range(10, 18), 1)
+
+
 def test_rewrite_leaves_no_working_files(table, tmp_path):
     table.rewrite(table.read().withColumn("value", F.col("value") * 10))
     assert bag(table.read(), "value") == {10: 1, 20: 1}
