@@ -1,8 +1,8 @@
 """Marking position jumps: points that a flight cannot have reached from its last accepted point.
 
-Each verdict depends on those before it, so Spark sorts the points of each address and callsign, and numpy
-walks through them batch by batch. Reports have already been reduced to one point per address and second, so
-a key brings at most 86,400 points a day, whatever share of the table its rows are.
+Each verdict depends on those before it in the same flight, so Spark distributes and sorts the flights, and numpy
+walks through them batch by batch. Reports have already been reduced to one point per address and second, so a
+flight has at most 86,400 points a day, whatever share of the table its rows are.
 """
 
 from collections.abc import Iterator
@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from skytally.functions.rings import unit_vectors
 from skytally.functions.sphere import EARTH_RADIUS_M
 from skytally.operators.chunks import with_group_starts
-from skytally.operators.flight_order import epoch_seconds, flight_starts, in_flight_order
-from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION, flight_points
+from skytally.operators.flight_order import epoch_seconds, flight_starts, in_flight_order, ordinary_and_heavy_points
+from skytally.operators.tracks import MAX_GAP_S
 
 
 def despike_tracks(flights: DataFrame, max_speed_mps: float = 400.0, max_gap_s: int = MAX_GAP_S) -> DataFrame:
@@ -36,8 +36,12 @@ def despike_tracks(flights: DataFrame, max_speed_mps: float = 400.0, max_gap_s:
             marked = batch.append_column("speed_mps", pa.array(speeds[1:], mask=starts))
             yield marked.append_column("accepted", pa.array(accepted[1:]))
 
-    track = in_flight_order(flight_points(flights).select(*FLIGHT_KEY, "time_position", *POSITION))
-    return track.mapInArrow(despike, track.schema.toNullable().add("speed_mps", "double").add("accepted", "boolean"))
+    ordinary, heavy = ordinary_and_heavy_points(flights, max_gap_s)
+    schema = ordinary.schema.toNullable().add("speed_mps", "double").add("accepted", "boolean")
+    verdicts = in_flight_order(ordinary).mapInArrow(despike, schema)
+    if heavy is None:
+        return verdicts
+    return verdicts.union(in_flight_order(heavy, "start_time").drop("start_time").mapInArrow(despike, schema))
 
 
 def _speeds_from_accepted(fixes: np.ndarray, starts: np.ndarray, max_speed_mps: float) -> np.ndarray:

@@ -4,8 +4,26 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from skytally.functions.fields import clean_callsign
 from skytally.operators.chunks import key_changes
-from skytally.operators.tracks import FLIGHT_KEY
+from skytally.operators.skew import find_heavy_keys
+from skytally.operators.timelines import with_sessions, within_gap
+from skytally.operators.tracks import FLIGHT_KEY, POSITION, flight_points
+
+POINT = ("time_position", *POSITION)
+
+
+def ordinary_and_heavy_points(flights: DataFrame, max_gap_s: int) -> tuple[DataFrame, DataFrame | None]:
+    """The flight points of ordinary keys, and those of heavy keys, if there are any.
+
+    The latter have the ``start_time`` of their flight, so that each flight can go to a task of its own.
+    """
+    track = flight_points(flights).select(*FLIGHT_KEY, *POINT)
+    heavy = find_heavy_keys(flights.withColumn("callsign", clean_callsign()), FLIGHT_KEY)
+    if heavy is None:
+        return track, None
+    timed = with_sessions(track.where(heavy), FLIGHT_KEY, "time_position", within_gap("time_position", max_gap_s), {})
+    return track.where(~heavy), timed.drop("end_time")
 
 
 def in_flight_order(track: DataFrame, *more_keys: str) -> DataFrame:

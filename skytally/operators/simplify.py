@@ -13,30 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.chunks import key_changes, whole_groups
-from skytally.operators.flight_order import flight_starts, in_flight_order
-from skytally.operators.skew import Lookup, find_heavy_keys
-from skytally.operators.timelines import with_sessions, within_gap
-from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION, flight_points
+from skytally.operators.flight_order import POINT, flight_starts, in_flight_order, ordinary_and_heavy_points
+from skytally.operators.skew import Lookup
+from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION
 from skytally.session import TASK_ROWS
 from skytally.workspace import pin
 
-_POINT = ("time_position", *POSITION)
 # A stretch is named by the time of its first point.
 _STRETCH = (*FLIGHT_KEY, "stretch")
 
 
 def simplify_tracks(flights: DataFrame, tolerance_deg: float = 0.02, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """The points to keep so that no flight's line moves by more than ``tolerance_deg``, in plane degrees."""
-    track = flight_points(flights).select(*FLIGHT_KEY, *_POINT)
-    heavy = find_heavy_keys(flights, ["icao24"])
-    ordinary = in_flight_order(track if heavy is None else track.where(~heavy))
-    thinned = _thin(ordinary, lambda batch: flight_starts(batch, max_gap_s), tolerance_deg)
-    kept = thinned.select(*FLIGHT_KEY, F.col("line_start").alias("start_time"), *_POINT)
+    ordinary, heavy = ordinary_and_heavy_points(flights, max_gap_s)
+    thinned = _thin(in_flight_order(ordinary), lambda batch: flight_starts(batch, max_gap_s), tolerance_deg)
+    kept = thinned.select(*FLIGHT_KEY, F.col("line_start").alias("start_time"), *POINT)
     if heavy is None:
         return kept
 
-    timed = with_sessions(track.where(heavy), FLIGHT_KEY, "time_position", within_gap("time_position", max_gap_s), {})
-    stretches = in_flight_order(_cut_to_size(timed.drop("end_time"), tolerance_deg), "stretch")
+    stretches = in_flight_order(_cut_to_size(heavy, tolerance_deg), "stretch")
     thinned = _thin(stretches, lambda batch: key_changes(batch, _STRETCH), tolerance_deg)
     # The point at a cut is kept by the stretches on both sides.
     return kept.union(thinned.select(*kept.columns).distinct())
@@ -48,7 +43,7 @@ def _cut_to_size(track: DataFrame, tolerance: float) -> DataFrame:
     stretches = pin(track.withColumn("stretch", F.col("start_time")))
     while True:
         ends = stretches.groupBy(*_STRETCH).agg(
-            F.count("*").alias("size"), F.min(F.struct(*_POINT)).alias("a"), F.max(F.struct(*_POINT)).alias("b")
+            F.count("*").alias("size"), F.min(F.struct(*POINT)).alias("a"), F.max(F.struct(*POINT)).alias("b")
         )
         too_long = Lookup(ends.where(F.col("size") > limit), *_STRETCH)
         if too_long.is_empty:

@@ -54,6 +54,7 @@ def local_session(cores: int, settings: Mapping[str, object] | None = None) -> S
     local = {
         "spark.sql.shuffle.partitions": cores,
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Hadoop's default for local disks writes a checksum file beside every file.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
