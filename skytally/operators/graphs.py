@@ -48,7 +48,7 @@ def _solve_chunks(
             graph = np.tile(key_changes(chunk, scope).cumsum(), 2)
             order = pc.rank(ends, tiebreaker="dense").to_numpy().astype(np.int64)
             _, nodes, numbers = np.unique(graph * len(ends) + order, return_index=True, return_inverse=True)
-            leaders = nodes[_least_connected(len(nodes), *numbers.reshape(2, -1))]
+            leaders = nodes[least_connected(len(nodes), *numbers.reshape(2, -1))]
             columns = {name: chunk[name].take(nodes % len(chunk)) for name in scope}
             yield pa.record_batch({**columns, "node": ends.take(nodes), "leader": ends.take(leaders)})
 
@@ -56,7 +56,7 @@ def _solve_chunks(
     return links.mapInArrow(solve, result.schema.toNullable())
 
 
-def _least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes numbered from 0, the least one connected to each: hook roots together, then flatten."""
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():

@@ -9,24 +9,22 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from skytally.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, shuffle_partitions
 from skytally.workspace import pin_and_sum
 
-# Any key that is not among this many heaviest holds less than a thousandth of the rows.
-MAX_HEAVY_KEYS = 1000
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition, never null, that is true for the heavy keys; None if there are none.
 
-    A key is heavy if it has many rows and by itself fills a task's fair share of a shuffle. The counts are
-    estimated from a sample of the key columns. They only decide how work is spread, so a key on the wrong side
-    of the threshold changes no result.
+    A key is heavy if it has many rows and by itself fills a task's fair share of a shuffle, so there are never
+    more of them than tasks. The counts are estimated from a sample of the key columns. They only decide how work
+    is spread, so a key on the wrong side of the threshold changes no result.
     """
     spark, fingerprint = rows.sparkSession, F.xxhash64(*keys)
     many = HEAVY_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / many)
     counts = rows.select(fingerprint.alias("key")).sample(fraction, seed=0).rollup("key").count()
     large = counts.where(F.col("count") >= many * fraction).orderBy(F.desc("count"))
-    largest = dict(large.limit(MAX_HEAVY_KEYS + 1).collect())
+    largest = dict(large.limit(shuffle_partitions(spark) + 1).collect())
     # The rollup's total is the row without a key.
     fair_share = largest.pop(None, 0) / shuffle_partitions(spark)
     heavy = [key for key, count in largest.items() if count >= fair_share]
@@ -51,18 +49,29 @@ class Lookup:
 
     def join_to(self, facts: DataFrame, how: str = "inner", condition: Column | None = None) -> DataFrame:
         """``facts`` joined with the lookup on its keys; ``how`` is inner, left, left_semi or left_anti."""
-        spark, lookup, keys = facts.sparkSession, self.rows, self.keys
-        fits = self.size_bytes <= BROADCAST_BYTES.of(spark)
-        heavy = None if fits else find_heavy_keys(facts, keys)
-        if heavy is not None:
-            salts, keys = F.when(heavy, shuffle_partitions(spark)).otherwise(1), [*keys, "salt"]
-            facts = facts.withColumn("salt", F.spark_partition_id() % salts)
-            lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        renamed = {key: f"lookup_{key}" for key in keys}
-        lookup = lookup.withColumnsRenamed(renamed).hint("broadcast" if fits else "merge")
-        matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
-        joined = facts.join(lookup, matches if condition is None else [*matches, condition], how)
-        return joined.drop(*renamed.values(), *keys[len(self.keys) :])
+        if self.size_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
+            return _join(facts, self.rows.hint("broadcast"), self.keys, how, condition)
+        return join_spread(facts, self.rows, self.keys, how, condition)
+
+
+def join_spread(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+) -> DataFrame:
+    """A shuffled equi-join in which the heavy keys of ``facts`` are salted over all tasks."""
+    heavy = find_heavy_keys(facts, keys)
+    if heavy is None:
+        return _join(facts, lookup.hint("merge"), keys, how, condition)
+    salts = F.when(heavy, shuffle_partitions(facts.sparkSession)).otherwise(1)
+    facts = facts.withColumn("salt", F.spark_partition_id() % salts)
+    lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(facts, lookup.hint("merge"), [*keys, "salt"], how, condition).drop("salt")
+
+
+def _join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, condition: Column | None) -> DataFrame:
+    renamed = {key: f"lookup_{key}" for key in keys}
+    matches = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    conditions = matches if condition is None else [*matches, condition]
+    return facts.join(lookup.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:
