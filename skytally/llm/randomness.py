@@ -30,7 +30,6 @@ ENCODINGS = (
 _FIRST_MIXED_CASE = 6
 # The letters that make up about two thirds of European prose but only a third of the alphabet.
 _COMMON_LETTERS = "etaoinsrh"
-_erfc = np.vectorize(math.erfc, otypes=[float])
 
 
 def infer_encoding(token: str) -> Encoding | None:
@@ -101,3 +100,7 @@ def _serial_correlation(
 
 def _two_sided(z: np.ndarray) -> np.ndarray:
     return _erfc(np.abs(z) / math.sqrt(2))
+
+
+def _erfc(values: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, values), float, len(values))
