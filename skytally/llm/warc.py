@@ -104,8 +104,10 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     digest = _verified(F.sha2("payload", 256), F.col("digest"))
     payloads = payloads.select(digest.alias("digest"), F.col("payload").alias("content"))
     lost = F.raise_error(F.concat(F.lit("The archive has no payload for digest "), "digest"))
-    payload = F.when(F.col("carries_payload"), F.coalesce("content", lost)).otherwise(F.lit(b""))
-    return join_spread(headers, payloads, ["digest"], "left").select("header", payload.alias("payload"), "content")
+    content = F.coalesce("content", F.when(F.col("carries_payload"), lost))
+    payload = F.when(F.col("carries_payload"), content).otherwise(F.lit(b""))
+    joined = join_spread(headers, payloads, ["digest"], "left")
+    return joined.select("header", payload.alias("payload"), content.alias("content"))
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
