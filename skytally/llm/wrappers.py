@@ -12,7 +12,7 @@ import json
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,7 @@ from skytally.llm.words import in_chunks, text_function
 from skytally.operators.skew import Lookup
 from skytally.workspace import pin
 
-# A page with this share of its text in common with the seed is a copy of it, and says nothing about the template.
+# A page without a headline of its own that has this share of its text in common with the seed is a copy of it.
 _COPY_SHARE = 0.8
 _LAYOUT_DEPTH = 4
 # The share of a node's varying text that a child needs to be the content, with the headline in it and without.
@@ -82,10 +82,7 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
 def content_slot(root: Node, weight: Weight) -> Node:
     """The node that holds the article, given how much varying text each node has."""
-
-    def has_headline(node: Node) -> bool:
-        return any(below.tag == "h1" and weight(below) for below in node.walk())
-
+    has_headline = partial(_has_headline, weight=weight)
     for tag in ("article", "main"):
         marked = [node for node in root.walk() if node.tag == tag]
         marked = [node for node in marked if has_headline(node) or weight(node) >= _SHARE_WITH_HEADLINE * weight(root)]
@@ -146,7 +143,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = align(seed[0], page)
             same = {id(node) for slot, node in pairs if slot.mark and slot.mark == node.mark}
             varying = _varying_text(page, same)
-            if varying(page) <= (1 - _COPY_SHARE) * page.prose:
+            if _is_copy(page, varying):
                 continue
             numbers = {id(slot): number for number, slot in enumerate(seed)}
             for slot, node in pairs:
@@ -155,6 +152,16 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_struct_array(pa.array([(*key, *totals) for key, totals in sums.items()], row_type))
 
 
+def _is_copy(page: Node, varying: Weight) -> bool:
+    """Whether a page has the seed's article. It would make that article look like template."""
+    not_compared = sum(node.prose for node in page.walk() if node.tag == REPEATED)
+    return not _has_headline(page, varying) and page.prose - varying(page) >= _COPY_SHARE * (page.prose - not_compared)
+
+
+def _has_headline(node: Node, weight: Weight) -> bool:
+    return any(below.tag == "h1" and weight(below) for below in node.walk())
+
+
 def _content_numbers(seeds: pa.Array, varying: pa.Array) -> pa.Array:
     def choose(seed: list[Node], amounts: list[list[int]]) -> int:
         weights = {id(seed[number]): amount for number, amount in amounts}
