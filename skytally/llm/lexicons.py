@@ -12,17 +12,15 @@ from skytally.llm.shingles import shingle_sets
 from skytally.llm.words import Words, distinct, in_chunks, ranges, split_terms, starts_of, text_function, to_lists
 from skytally.operators.skew import Lookup
 
-# A cue is a term as ``split_terms`` gives it, or the first letters of one followed by a star.
+# A cue is a term as ``split_terms`` gives it, or a stem: the first letters of longer terms, and a star.
 Lexicons = Mapping[str, Sequence[str]]
 
 # Common abusive words. They only seed the vote; how far each list is trusted is learned.
 SEED_LEXICONS: Lexicons = {
-    "insults": "bastard* cretin* dimwit* idiot* imbecil* jerk jerks loser* moron* scum scumbag*".split(),
-    "contempt": "brainless despicable disgusting dumb pathetic repulsive stupid* vile worthless".split(),
-    "profanity": "arsehole* asshole* bitch* bullshit* dickhead* fuck* shit shits shitty wanker*".split(),
-    "french, german and spanish insults": (
-        "abruti* connard* connasse* salaud* salope* arschloch dummkopf* mistkerl* trottel* gilipollas pendej*"
-    ).split(),
+    "insults": "bastard bastards cretin dimwit idiot idiot* imbecil* jerk loser losers moron moron* scum".split(),
+    "contempt": "brainless despicable disgusting dumb pathetic repulsive stupid vile worthless".split(),
+    "profanity": "arsehol* asshol* bitch bitch* bullshit dickhead fuck fuck* shit shitty wanker".split(),
+    "other languages": "abruti connard connasse salaud salope arschloch dummkopf trottel gilipollas pendej*".split(),
 }
 # RE2 patterns for turns of phrase.
 PATTERNS = {
@@ -39,9 +37,9 @@ _TIERS = {"sure": (0.9, 16.0), "likely": (0.75, 6.0)}
 
 
 def stems(terms: pa.Array, length: int) -> pa.Array:
-    """The first letters of each term as a cue; null for a shorter term."""
+    """The first letters of each term as a cue; null for a term that is no longer than that."""
     starred = pc.binary_join_element_wise(pc.utf8_slice_codeunits(terms, 0, length), "*", "")
-    return pc.if_else(pc.greater_equal(pc.utf8_length(terms), length), starred, None)
+    return pc.if_else(pc.greater(pc.utf8_length(terms), length), starred, None)
 
 
 def lexicon_hits(terms: Words, lexicons: Lexicons) -> np.ndarray:

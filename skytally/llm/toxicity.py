@@ -31,6 +31,8 @@ _HASH_BITS = 17
 _STEM_LENGTH = 5
 # A lexicon's second voter wants two hits, and one for every so many terms.
 _TERMS_PER_HIT = 200
+# The lasso penalty, in units of the correlation with the target that a feature shows by chance.
+_LASSO = 0.5
 _NEGLIGIBLE_WEIGHT = 1e-3
 _ROWS_PER_TRAINING_TASK = 2000
 
@@ -113,7 +115,7 @@ def _votes(lexicons: Lexicons, hits: Column) -> dict[str, Column]:
 
 
 def _features(lexicons: Lexicons, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, feature and value of all that is not zero: hashed terms and stems, scaled to length 1, then the hits."""
+    """Row, feature and value of all that is not zero: 1 for each hashed term and stem, and then the hits."""
     terms = split_terms(texts)
     forms = terms.vocabulary, pc.coalesce(stems(terms.vocabulary, _STEM_LENGTH), terms.vocabulary)
     slots = [(hash_strings(form) >> np.uint64(64 - _HASH_BITS)).astype(np.int64)[terms.codes] for form in forms]
@@ -124,7 +126,7 @@ def _features(lexicons: Lexicons, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     return (
         np.concatenate([rows, hit_rows]),
         np.concatenate([features, hit_features + (1 << _HASH_BITS)]),
-        np.concatenate([1 / np.sqrt(np.bincount(rows)[rows]), signals[hit_rows, hit_features]]),
+        np.concatenate([np.ones(len(rows)), signals[hit_rows, hit_features]]),
     )
 
 
@@ -148,6 +150,6 @@ def _fit_classifier(examples: DataFrame, lexicons: Lexicons) -> tuple[np.ndarray
         return np.zeros(width, np.float32), -math.inf
     both = F.posexplode(F.array(1 - F.col("target"), "target")).alias("label", "weight")
     weighted = vectors.coalesce(math.ceil(count / _ROWS_PER_TRAINING_TASK)).select("features", both)
-    regression = LogisticRegression(weightCol="weight", regParam=1 / count, standardization=False, tol=1e-4)
-    fitted = regression.fit(weighted.where(F.col("weight") >= _NEGLIGIBLE_WEIGHT))
+    lasso = LogisticRegression(weightCol="weight", regParam=_LASSO / math.sqrt(count), elasticNetParam=1, maxIter=40)
+    fitted = lasso.fit(weighted.where(F.col("weight") >= _NEGLIGIBLE_WEIGHT))
     return fitted.coefficients.toArray().astype(np.float32), fitted.intercept
