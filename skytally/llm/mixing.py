@@ -56,9 +56,9 @@ class Recipe:
         keys = (F.col(level.key) if isinstance(level.key, str) else level.key for level in self.levels)
         return F.array(*(key.cast("string") for key in keys))
 
-    def draw(self, doc_id: Column | str, epoch: Column | str) -> Column:
+    def draw(self, doc_id: str, epoch: str) -> Column:
         """Documents are read in ascending order of this number, which is new for each epoch."""
-        return F.xxhash64(F.lit(self.seed), epoch, doc_id)
+        return F.xxhash64(F.lit(self.seed), F.col(epoch).cast("long"), doc_id)
 
 
 def word_count(text: Column | str) -> Column:
@@ -66,7 +66,7 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, with_epoch: bool = True) -> DataFrame:
     """The rows of ``docs`` (doc_id, ...), once for each ``epoch``, from 0, in which the mixture reads them.
 
     ``tokens`` is a row's size, by default the words of its text. A leaf gives the shortest prefix of its reading order
@@ -75,7 +75,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
     A null name is a node of its own. Null and empty texts weigh nothing and go with the prefix that they fall in;
     a leaf of nothing else gives no rows. Rows of a leaf with the same id, or none, are read together. Other columns
-    pass through, except that ``epoch`` replaces one of that name. An empty table gives no rows.
+    pass through, except that ``epoch``, if wanted, replaces one of that name. An empty table gives no rows.
     """
     size = word_count("text") if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
     sizes = pin(docs.select(recipe.path().alias("path"), "doc_id", size.alias("tokens")))
@@ -87,11 +87,13 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     last_slice = Lookup(_reaching(last_epoch, "slice"), "path", "slice").join_to(last_epoch.drop("rest"))
     cuts = Lookup(plan.rows.drop("rest").join(_reaching(last_slice, "draw").drop("rest"), "path", "left"), "path")
 
-    columns = [docs[f"`{name}`"] for name in docs.drop("epoch").columns]
-    records = cuts.join_to(docs.select(recipe.path().alias("path"), F.struct(*columns).alias("record")))
+    records = cuts.join_to(docs.select(recipe.path().alias("path"), F.struct("*").alias("record")))
     in_last = F.when(recipe.draw("record.doc_id", "whole_epochs") <= F.col("draw"), 1).otherwise(0)
     records = records.withColumn("reads", (F.col("whole_epochs") + in_last).cast("int")).where(F.col("reads") > 0)
-    return records.select("record.*", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)).alias("epoch"))
+    records = records.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)))
+    if with_epoch:
+        records = records.withColumn("record", F.col("record").withField("epoch", F.col("epoch")))
+    return records.select("record.*")
 
 
 def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
