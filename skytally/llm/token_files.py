@@ -27,13 +27,16 @@ from skytally.llm import stream_vbyte
 from skytally.llm.offsets import with_offsets
 from skytally.llm.words import from_blobs, in_chunks, split_words, starts_of, to_blobs
 from skytally.operators.skew import Lookup
-from skytally.session import shuffle_partitions
+from skytally.session import overridden, shuffle_partitions
 from skytally.sources.folders import Folder
 from skytally.workspace import shared_folder
 
 _TOKENS_PER_PART = 32 * 1024 * 1024
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_AT_ONCE = 1000
+# A task encodes each distinct word once, so it should see enough text for most of its words to be repeats.
+_TASK_INPUT = {"spark.sql.files.maxPartitionBytes": "128m"}
+_REMEMBERED_BYTES = 48 * 1024 * 1024
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+_WORDS_AT_ONCE = 100
 _SPACING_PROBE = " It's  a\tprobe, of\nspacing:\r\n 12 3 ́e ! ? 's \x0b\x0c中 文 end. "
 
 
@@ -54,7 +57,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     shared = Folder(spark, shared_folder(spark))
     with shared.working_folder("tokens") as staging:
         tokenized = docs.select("doc_id", "text").mapInArrow(tokenize, f"{id_field}, ids binary")
-        tokenized.write.parquet(shared / staging, compression="zstd")
+        with overridden(spark, _TASK_INPUT):
+            tokenized.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(shared / staging, compression="zstd")
         tokenized = spark.read.schema(tokenized.schema).parquet(shared / staging)
 
         counts = tokenized.select("ids").mapInArrow(partial(_count_ids, kind), "token_id long, count long")
@@ -103,7 +107,7 @@ class _Encoder:
         self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.remembered: dict[str, bytes] = {}
+        self.remembered = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         probe = pa.array([_SPACING_PROBE])
         self.drops_spacing = np.array_equal(self._whole(probe)[0], self._word_by_word(probe)[0])
 
@@ -118,21 +122,24 @@ class _Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.remembered) > _REMEMBERED_WORDS:
-            self.remembered.clear()
-        new = [word for word in vocabulary if word not in self.remembered]
-        for first in range(0, len(new), _WORDS_AT_ONCE):
-            self._remember(new[first : first + _WORDS_AT_ONCE])
-        entries = pa.array([self.remembered[word] for word in vocabulary], pa.large_binary())
+        vocabulary = words.vocabulary.cast(pa.string())
+        seen = self.remembered.filter(pc.is_in(self.remembered["word"], vocabulary))
+        new = self._encode_words(vocabulary.filter(pc.invert(pc.is_in(vocabulary, seen["word"]))))
+        if self.remembered.nbytes < _REMEMBERED_BYTES:
+            self.remembered = pa.concat_tables([self.remembered, new])
+        known = pa.concat_tables([seen, new])
+        entries = known["ids"].combine_chunks().take(pc.index_in(vocabulary, known["word"]))
         counts = words.total(pc.binary_length(entries)) // self.kind.itemsize
         return np.frombuffer(entries.take(words.codes).buffers()[2], self.kind, counts.sum()), counts
 
-    def _remember(self, words: list[str]) -> None:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        blobs = to_blobs(np.array(encoding.ids, self.kind), counts)
-        self.remembered.update(zip(words, blobs.to_numpy(zero_copy_only=False)))
+    def _encode_words(self, words: pa.Array) -> pa.Table:
+        listed, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [], np.zeros(len(words), np.int64)
+        for first in range(0, len(listed), _WORDS_AT_ONCE):
+            some = slice(first, first + _WORDS_AT_ONCE)
+            encoding = self.tokenizer.encode(listed[some], is_pretokenized=True, add_special_tokens=False)
+            ids += encoding.ids
+            np.add.at(counts[some], encoding.word_ids, 1)
+        return pa.table({"word": words, "ids": to_blobs(np.array(ids, self.kind), counts)})
 
 
 def _tokenize(
