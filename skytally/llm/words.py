@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _CHUNK_BYTES = 3 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A character of a script that is written without spaces, or a run of anything but letters, digits and accents.
 _TERM_BREAK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\pL\pN\pM]+"
@@ -130,10 +131,21 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
     return (batch[rows] for batch in batches for rows in _chunk_slices(batch[column]))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python a chunk at a time, unless the session has a batch size of its own.
+
+    The default of 10,000 documents is held several times over in the JVM and in the worker. The setting is read
+    when a job runs, so it has to stay in the session. It changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _CHUNK_BYTES)
+
+
 def text_function(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies ``function`` to chunks of texts, with null as the empty text."""
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[rows].fill_null("")) for rows in _chunk_slices(texts)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
