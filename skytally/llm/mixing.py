@@ -16,8 +16,8 @@ from skytally.llm.offsets import sum_before
 from skytally.operators.skew import Lookup
 from skytally.workspace import pin, pin_and_sum
 
-# The end of a leaf's prefix is first found among the slices of its order, and then within that one slice.
-_SLICE_BITS = 14
+# The end of a leaf's prefix is narrowed down by ever more leading bits of the draws, so no window sees many rows.
+_SLICE_BITS = (8, 16)
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,10 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, with_epoc
     plan = Lookup(budgets.selectExpr("path", "budget div tokens AS whole_epochs", "budget % tokens AS rest"), "path")
 
     last_epoch = plan.join_to(sizes).withColumn("draw", recipe.draw("doc_id", "whole_epochs"))
-    last_epoch = last_epoch.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-    last_slice = Lookup(_reaching(last_epoch, "slice"), "path", "slice").join_to(last_epoch.drop("rest"))
-    cuts = Lookup(plan.rows.drop("rest").join(_reaching(last_slice, "draw").drop("rest"), "path", "left"), "path")
+    for bits in _SLICE_BITS:
+        sliced = last_epoch.withColumn("slice", F.shiftright("draw", 64 - bits))
+        last_epoch = Lookup(_reaching(sliced, "slice"), "path", "slice").join_to(sliced.drop("rest"))
+    cuts = Lookup(plan.rows.drop("rest").join(_reaching(last_epoch, "draw").drop("rest"), "path", "left"), "path")
 
     records = cuts.join_to(docs.select(recipe.path().alias("path"), F.struct("*").alias("record")))
     in_last = F.when(recipe.draw("record.doc_id", "whole_epochs") <= F.col("draw"), 1).otherwise(0)
