@@ -9,6 +9,8 @@ and none of them can lose a link.
 4. Sets that link share a shingle near the start of that order. Sets connected in this way form a block.
 5. Blocks are packed into tiles of a few hundred sets, and a large block is spread over many. Each tile is one tree.
 6. A tile gives back one row for each linked set, never its pairs, and those rows are merged into components.
+7. In a large block, sets that a few tiles have already connected are not compared again, so a huge family of near
+   copies costs in proportion to its size.
 
 Shingles are compared by 56-bit hashes and sets by 64-bit hashes. Shingles cross the network in packed arrays, once for
 each chunk of documents in which they occur, so a passage that many documents share overloads no task.
@@ -38,12 +40,15 @@ _WITNESS_MARGIN_PERCENT = 15
 _SEVERAL_OWNERS = 0
 
 
-def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = 512) -> DataFrame:
-    """doc_id, n_shingles, component_id and n_links for each row of ``docs`` (doc_id, text).
+def similarity_groups(
+    docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = 512, count_links: bool = False
+) -> DataFrame:
+    """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
     Two rows link when 100 * intersection >= ``percent`` * union for their sets of ``width``-word shingles.
-    ``component_id`` is the smallest doc_id that links reach, the row's own included, and ``n_links`` counts the other
-    rows that it links to directly. ``tile_sets`` sizes the trees and changes no result.
+    ``component_id`` is the smallest doc_id that links reach, the row's own included. ``tile_sets`` sizes the trees
+    and changes no result. ``count_links`` adds ``n_links``, the number of other rows that a row links to directly;
+    for that, all sets of a block must be compared, connected or not.
 
     A text that is null or has no words has the empty set and links to nothing. Long texts count whole. Rows that
     repeat an id, or repeat altogether, are judged each by its own text. A null id links like any other but never names
@@ -59,14 +64,10 @@ def similarity_groups(docs: DataFrame, width: int = 5, percent: int = 80, tile_s
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
 
     hopeful = _hopeful_sets(sets, texts, width, percent, _lanes_for(shingles))
-    linked = _join_in_tiles(_globally_ordered(hopeful, texts, width, percent), percent, tile_sets)
+    linked = _join_in_tiles(_globally_ordered(hopeful, texts, width, percent), percent, tile_sets, count_links)
     grouped = Lookup(_groups(sets, linked), "set_id").join_to(members, "left")
-    return grouped.select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    n_links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
+    return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *n_links)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -203,7 +204,7 @@ def _order_pack(pack: pa.Table, answers: pa.Table, lanes: int, percent: int) ->
     return pa.table({"set_id": pack["set_id"], "copies": pack["copies"], **columns}).filter(prefix_lengths > 0)
 
 
-def _join_in_tiles(ordered: DataFrame, percent: int, tile_sets: int) -> DataFrame:
+def _join_in_tiles(ordered: DataFrame, percent: int, tile_sets: int, every_link: bool) -> DataFrame:
     """For each tile and linked set in it: set_id, the ``leader`` of its group there, and its ``links`` there."""
     load = F.greatest(F.lit(1 / tile_sets), F.col("size") / _SHINGLES_PER_GROUP)
     ordered, total_load = pin_and_sum(ordered, load)
@@ -211,19 +212,60 @@ def _join_in_tiles(ordered: DataFrame, percent: int, tile_sets: int) -> DataFram
     anchors = postings.groupBy("token").agg(F.min("a").alias("b"))
     blocks = connected_components(postings.join(anchors, "token").where("a != b").select("a", "b").distinct())
 
-    # Bins are half full on average. One that is overfull is cut into parts, and each pair of parts is a tile.
+    # Bins are half full on average. One that is overfull is cut into parts, and a pair of parts is a tile.
     bins = max(1, math.ceil(2 * total_load))
     binned = blocks.select(F.col("node").alias("set_id"), F.pmod("leader", F.lit(bins)).alias("bin"))
     binned = pin(binned.join(ordered.select("set_id", load.alias("load")), "set_id"))
-    parts = binned.groupBy("bin").agg(F.ceil(F.sum("load")).alias("parts"))
-    placed = Lookup(binned.join(parts, "bin").drop("load"), "set_id").join_to(ordered.drop("prefix"))
-    placed = placed.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts"))
-    tiled = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts, part = F.col("parts"), F.col("part")
+    placed = binned.join(binned.groupBy("bin").agg(F.ceil(F.sum("load")).alias("parts")), "bin")
+    placed = Lookup(placed.withColumn("part", F.pmod(F.xxhash64("set_id"), parts)), "set_id")
+    if every_link:
+        return _join_parts(placed.join_to(ordered), F.sequence(F.lit(0), parts - 1), percent)
+
+    ring = F.array_distinct(F.array(F.pmod(part - 1, parts), part, F.pmod(part + 1, parts)))
+    linked = _join_parts(placed.join_to(ordered), ring, percent)
+    unfinished = placed.rows.where(parts > F.size(ring))
+    if unfinished.isEmpty():
+        return linked
+    again = Lookup(_parts_around_largest_component(unfinished, linked), "set_id").join_to(ordered)
+    return linked.union(_join_parts(again, F.sequence(F.lit(0), F.col("partners") - 1), percent))
+
+
+def _parts_around_largest_component(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Each set's new ``part`` of its bin, and how many parts, from 0 on, are its ``partners``.
+
+    The sets outside a bin's largest component come first and meet all parts. Those inside it meet only the former.
+    """
+    led = sets.join(_leaders(linked), "set_id", "left").withColumn("leader", F.coalesce("leader", "set_id"))
+    led = pin(led.select("set_id", "bin", "load", "leader"))
+    sizes = led.groupBy("bin", "leader").count()
+    largest = sizes.groupBy("bin").agg(F.max(F.struct("count", "leader")).alias("largest"))
+    led, inside = led.join(largest, "bin"), F.col("leader") == F.col("largest.leader")
+    loads = {"outer": F.when(~inside, F.col("load")), "inner": F.when(inside, F.col("load"))}
+    counts = led.groupBy("bin").agg(*(F.ceil(F.sum(load)).alias(side) for side, load in loads.items()))
+    outer, inner, spread = F.col("outer"), F.col("inner"), F.xxhash64("set_id")
+    return led.join(counts.where(outer > 0), "bin").select(
+        "set_id",
+        "bin",
+        F.when(inside, outer + F.pmod(spread, inner)).otherwise(F.pmod(spread, outer)).alias("part"),
+        F.when(inside, outer).otherwise(outer + inner).alias("partners"),
+    )
+
+
+def _join_parts(placed: DataFrame, partners: Column, percent: int) -> DataFrame:
+    """Send each set to the tiles that its ``part`` forms with its partners, and join each tile."""
+    tiled = placed.select("bin", "part", "set_id", "copies", "size", "tokens", F.explode(partners).alias("other"))
     tiled = tiled.withColumns({"stored_part": F.least("part", "other"), "probe_part": F.greatest("part", "other")})
-    tiles = tiled.drop("parts", "other").groupBy("bin", "stored_part", "probe_part")
+    tiles = tiled.groupBy("bin", "stored_part", "probe_part")
     return pin(tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "set_id long, leader long, links long"))
 
 
+def _leaders(linked: DataFrame) -> DataFrame:
+    """Each linked set with the ``leader`` of its whole component."""
+    ties = linked.select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
+    return connected_components(ties).withColumnRenamed("node", "set_id")
+
+
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     ids, copies, sizes, part = (tile[name].to_numpy() for name in ("set_id", "copies", "size", "part"))
     tokens, lengths = from_blobs(tile["tokens"], np.uint64)
@@ -245,9 +287,8 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
     """set_id, component_id and n_links of the sets whose documents link to any other."""
-    leaders = connected_components(linked.select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct())
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
-    found = sets.join(links, "set_id", "left").join(leaders.withColumnRenamed("node", "set_id"), "set_id", "left")
+    found = sets.join(links, "set_id", "left").join(_leaders(linked), "set_id", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     found = found.select("set_id", "first_id", F.coalesce("leader", "set_id").alias("leader"), n_links.alias("n_links"))
     found = pin(found.where(F.col("n_links") > 0))

@@ -111,7 +111,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, by three-word shingles and a similarity of at least 0.9."""
+    """Each document's group of near copies, by three-word shingles and a similarity of at least 0.9."""
     return jaccard_join.similarity_groups(read_corpus_table(spark, data_dir, "documents"), width=3, percent=90)
 
 

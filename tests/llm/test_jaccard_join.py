@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from skytally.llm import jaccard_join
 from skytally.llm.prefix_tree import OrderedSets, similar_sets
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, documents, prose_words, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, ORDINARY_TEXT, documents, prose_words, words_of
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -37,7 +38,11 @@ def by_all_pairs(rows, width, percent):
 
 
 def joined(docs, *parameters):
-    return Counter(map(tuple, jaccard_join.similarity_groups(docs, *parameters).collect()))
+    return Counter(map(tuple, jaccard_join.similarity_groups(docs, *parameters, count_links=True).collect()))
+
+
+def without_links(expected):
+    return Counter(row[:3] for row in expected.elements())
 
 
 def families(chance):
@@ -79,6 +84,28 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, width, percent, tile_s
     assert joined(documents(spark, rows), width, percent, tile_sets) == by_all_pairs(rows, width, percent)
 
 
+@pytest.mark.parametrize("width, percent, tile_sets", [(3, 90, 4), (5, 80, 8)])
+def test_sparing_connected_sets_loses_no_link_between_groups(spark, width, percent, tile_sets):
+    words = prose_words(random.Random(0), 400)
+    chain = [(1000 + start, " ".join(words[start : start + 100])) for start in range(0, 300, 4)]
+    rows = families(random.Random(width)) + chain
+    found = jaccard_join.similarity_groups(documents(spark, rows), width, percent, tile_sets).collect()
+    assert Counter(map(tuple, found)) == without_links(by_all_pairs(rows, width, percent))
+
+
+def test_a_large_family_is_not_compared_in_all_pairs(spark, monkeypatch):
+    join_parts, sent = jaccard_join._join_parts, []
+
+    def counting(placed, partners, percent):
+        sent.append(placed.select(F.explode(partners)).count())
+        return join_parts(placed, partners, percent)
+
+    monkeypatch.setattr(jaccard_join, "_join_parts", counting)
+    family = documents(spark, [(number, f"{ORDINARY_TEXT} copy{number}") for number in range(2000)])
+    assert {row.component_id for row in jaccard_join.similarity_groups(family, tile_sets=20).collect()} == {0}
+    assert sum(sent) == 3 * 2000
+
+
 def test_the_threshold_is_inclusive_and_only_a_to_z_is_folded(spark, either_method):
     words = [f"w{number}" for number in range(22)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:20])), (3, " ".join(words[3:])), (4, "É b"), (5, "é B")]

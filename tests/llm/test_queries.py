@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skytally.llm import queries
-from tests.llm.test_jaccard_join import by_all_pairs
+from tests.llm.test_jaccard_join import by_all_pairs, without_links
 from tests.llm.test_quality import measured_plainly
 from tests.llm.test_secret_scan import known_spans
 from tests.llm.test_token_files import tokenizer_file
@@ -74,8 +74,8 @@ def test_benchmark_leaks(result, column):
 
 
 def test_near_copy_groups(result, column):
-    rows = result(queries.near_copy_groups, "bigint bigint bigint bigint")
-    assert Counter(map(tuple, rows)) == by_all_pairs(list(column("documents", "text").items()), 3, 90)
+    rows = result(queries.near_copy_groups, "bigint bigint bigint")
+    assert Counter(map(tuple, rows)) == without_links(by_all_pairs(list(column("documents", "text").items()), 3, 90))
 
 
 def test_training_mixture(result):
