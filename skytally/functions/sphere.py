@@ -41,7 +41,7 @@ class Vector:
     z: Column
 
     @staticmethod
-    def at(longitude: str = "longitude", latitude: str = "latitude") -> Vector:
+    def at(longitude: Column | str = "longitude", latitude: Column | str = "latitude") -> Vector:
         """The unit vector of a position."""
         lon, lat = F.radians(longitude), F.radians(latitude)
         return Vector(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
@@ -50,6 +50,11 @@ class Vector:
     def named(name: str = "") -> Vector:
         return Vector(*(F.col(name + axis) for axis in "xyz"))
 
+    @staticmethod
+    def of(struct: Column) -> Vector:
+        """The vector in the fields x, y and z."""
+        return Vector(*(struct[axis] for axis in "xyz"))
+
     def columns(self, name: str = "") -> list[Column]:
         return [value.alias(name + axis) for axis, value in zip("xyz", self)]
 

@@ -63,7 +63,7 @@ def _shape_cell() -> list[Column]:
         def add(total: Column, gate: Column) -> Column:
             return total + gate["path"] * F.sin(gate["gate"] * (number * math.pi / (GATES + 1)))
 
-        return F.coalesce(F.aggregate("gates", F.lit(0.0), add), F.lit(0.0)) * 2 / (F.size("gates") + 1)
+        return F.aggregate("gates", F.lit(0.0), add) * 2 / (F.size("gates") + 1)
 
     between = F.col("kind") == "between"
     shape = {

@@ -2,8 +2,8 @@
 
 A flight here runs from its last point on the ground before take-off to its first after landing, as far as those
 were seen. Flights are polled at different places along their way, so they are compared at *gates*. The gates of
-the ``whole`` flight are fixed fractions of the line from its first point to its last. Those of its ``departure``
-and its ``arrival`` are fixed distances from the point on the ground.
+the ``whole`` flight are equal shares of the distance that it flew. Those of its ``departure`` and its ``arrival``
+are fixed distances from the point on the ground.
 """
 
 from collections.abc import Sequence
@@ -24,8 +24,7 @@ GATES = 7
 PARTS = ("whole", "departure", "arrival")
 FLIGHT = (*FLIGHT_KEY, "start_time")
 
-# A flight that is shorter than this, or goes more than twice the direct way, has no line to follow.
-# Its gates divide its duration instead.
+# Offsets are measured in units of the distance between a flight's ends, or of this if they are closer.
 SHORTEST_LINE_M = 30_000.0
 _TERMINAL_STEP_M = 10_000.0
 
@@ -33,58 +32,56 @@ _TERMINAL_STEP_M = 10_000.0
 def flight_profiles(flights: DataFrame, zones: DataFrame, parts: Sequence[str] = PARTS) -> DataFrame:
     """One row per flight and ``part``, with its ``route`` (airports, null where unknown), ``flown_m`` and ``gates``.
 
-    A gate has its number, a unit vector, the sideways offset from the line as a share of its length (``path``),
-    the altitude and the speed, all as of the first time that the flight passed it.
+    A gate has its number, a unit vector, the ``path``, the altitude and the speed, all as of the first time that the
+    flight passed it. ``path`` is the sideways offset from the line between the flight's ends. A round trip has no
+    such line, so its path is its distance from the airport. A flight of nothing but jumps has no gates.
     """
     part = F.col("part")
     legs = _flight_legs(flights).withColumn("part", F.explode(F.lit(list(parts))))
     seen = F.when(part == "departure", F.col("first.on_ground")).when(part == "arrival", F.col("last.on_ground"))
     passages = _gate_passages(legs.where(seen.otherwise(True)))
 
-    passage = F.struct("time_position", "gate", *"xyz", "path", "altitude", "speed")
+    passage = F.struct("time_position", "gate", *"xyz", "altitude", "speed")
     first_passages = (F.min(F.when(F.col("gate") == gate, passage)) for gate in range(1, GATES + 1))
-    profiles = passages.groupBy(*FLIGHT_KEY, "part", "first", "last", "flown_m").agg(
+    profiles = passages.groupBy(*FLIGHT, "part", "first", "last", "flown_m").agg(
         F.array_compact(F.array(*first_passages)).alias("gates")
     )
-    return _with_route(profiles, zones)
+    return _with_paths(_with_route(profiles.where((part == "whole") | (F.size("gates") > 0)), zones))
 
 
 def _gate_passages(legs: DataFrame) -> DataFrame:
-    """Each leg once per ``gate`` that it passes, with its values interpolated to that place."""
-    first, last, here, before, axis = (Vector.named(name) for name in ("first.", "last.", "", "prev_", "axis_"))
-    has_line = axis.length() * EARTH_RADIUS_M >= F.greatest(F.col("flown_m") / 2, F.lit(SHORTEST_LINE_M))
-
-    def progress(place: Vector, time: str) -> Column:
-        """How many gates lie behind a point, with fractions."""
-        elapsed = seconds_between("first.time", time) / seconds_between("first.time", "last.time")
-        share = F.when(has_line, (place - first).dot(axis) / axis.dot(axis)).otherwise(elapsed)
+    """Each leg once per ``gate`` that it passes, with its values interpolated to that place, or once without any."""
+    first, last, here, before = (Vector.named(name) for name in ("first.", "last.", "", "prev_"))
+
+    def progress(place: Vector, time: str, flown_m: Column) -> Column:
+        """How many gates lie behind a point, with fractions. Those of a flight that never moves divide its time."""
+        elapsed = F.try_divide(seconds_between("first.time", time), seconds_between("first.time", "last.time"))
+        share = F.coalesce(F.try_divide(flown_m, F.col("flown_m")), elapsed)
         return (
             F.when(F.col("part") == "departure", (place - first).length() / chord(_TERMINAL_STEP_M))
             .when(F.col("part") == "arrival", GATES + 1 - (place - last).length() / chord(_TERMINAL_STEP_M))
             .otherwise(share * (GATES + 1))
         )
 
-    spans = legs.select("*", *(last - first).columns("axis_")).withColumns(
-        {"entry": progress(before, "prev_time_position"), "exit": progress(here, "time_position")}
-    )
+    so_far, step_m = F.col("flown_m_so_far"), F.col("step_m")
+    spans = legs.withColumn("entry", progress(before, "prev_time_position", so_far - step_m))
+    spans = spans.withColumn("exit", progress(here, "time_position", so_far))
     entry, exit_ = F.col("entry"), F.col("exit")
     lowest, highest = F.greatest(F.floor(entry) + 1, F.lit(1)), F.least(F.floor(exit_), F.lit(GATES))
 
     def at_gate(name: str) -> Column:
         earlier, later = F.col(f"prev_{name}"), F.col(name)
-        return earlier + (later - earlier) * (F.col("gate") - entry) / (exit_ - entry)
+        return earlier + (later - earlier) * F.try_divide(F.col("gate") - entry, exit_ - entry)
 
-    return (
-        spans.withColumn("gate", F.explode(F.when(lowest <= highest, F.sequence(lowest, highest))))
-        .withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
-        .withColumn("path", F.when(has_line, first.cross(axis).dot(here) / axis.dot(axis)))
-    )
+    passed = F.when(step_m.isNotNull() & (lowest <= highest), F.sequence(lowest, highest))
+    passages = spans.withColumn("gate", F.explode_outer(passed))
+    return passages.withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
 
 
 def _flight_legs(flights: DataFrame) -> DataFrame:
     """The steps that are not wholly on the ground, each with the ``first`` and ``last`` point of its flight.
 
-    Steps too fast to be real, as next to a position jump, keep the flight together but are otherwise left out.
+    Steps too fast to be real, as next to a position jump, keep the flight together but have no ``step_m``.
     """
     track = points(flights, "callsign", "baro_altitude", "on_ground", "velocity").select(
         "icao24",
@@ -101,7 +98,7 @@ def _flight_legs(flights: DataFrame) -> DataFrame:
     legs = steps.where(was_grounded.isNotNull() & ~(was_grounded & F.col("on_ground")))
     step_m = (Vector.named() - Vector.named("prev_")).length() * EARTH_RADIUS_M
     in_reach_m = RANGES["velocity"][1] * seconds_between("prev_time_position", "time_position")
-    legs = legs.withColumn("step_m", F.when(step_m <= in_reach_m, step_m))
+    legs = legs.withColumn("step_m", F.when(step_m <= in_reach_m, F.rint(step_m)))
     real = F.col("step_m").isNotNull()
 
     def point(prefix: str) -> Column:
@@ -110,7 +107,7 @@ def _flight_legs(flights: DataFrame) -> DataFrame:
 
     reach = F.when(~was_grounded, F.col("prev_time_position"))
     measures = {"first": (F.min, point("prev_")), "last": (F.max, point("")), "flown_m": (F.sum, F.col("step_m"))}
-    return with_sessions(legs, FLIGHT_KEY, "time_position", reach, measures).where(real)
+    return with_sessions(legs, FLIGHT_KEY, "time_position", reach, measures, running=["flown_m"])
 
 
 def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:
@@ -121,6 +118,19 @@ def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:
         placed = profiles.withColumns({"longitude": F.when(grounded, place.longitude()), "latitude": place.latitude()})
         profiles = airports.lowest_zone(placed).withColumnRenamed("zone_id", name)
     route = F.struct("origin_zone_id", "destination_zone_id").alias("route")
-    return profiles.select(
-        *FLIGHT_KEY, F.col("first.time").alias("start_time"), "part", route, "first", "last", "flown_m", "gates"
-    )
+    start_time = F.coalesce("first.time", "start_time").alias("start_time")
+    return profiles.select(*FLIGHT_KEY, start_time, "part", route, "first", "last", "flown_m", "gates")
+
+
+def _with_paths(profiles: DataFrame) -> DataFrame:
+    first, axis, normal = (Vector.named(name) for name in ("first.", "axis_", "normal_"))
+    round_trip = F.col("route.origin_zone_id") == F.col("route.destination_zone_id")
+    unit = F.greatest(axis.length(), F.lit(chord(SHORTEST_LINE_M)))
+
+    def with_path(gate: Column) -> Column:
+        away = Vector.of(gate) - first
+        return gate.withField("path", F.when(round_trip, away.length()).otherwise(normal.dot(away)) / unit)
+
+    lined = profiles.select("*", *(Vector.named("last.") - first).columns("axis_"))
+    lined = lined.select("*", *first.cross(axis).unit().columns("normal_"))
+    return lined.withColumn("gates", F.transform("gates", with_path)).select(*profiles.columns)

@@ -20,7 +20,7 @@ def score_unusual_flights(profiles: DataFrame, min_flights: int = 8) -> DataFram
     At each gate the middle half of a route's flights sets the usual band, and a flight scores its mean
     distance from the band in band widths. A flight on a route with fewer than ``min_flights`` is compared with all
     flights of similar length instead. So is one with an unknown end, but its path is not judged: it may be going
-    anywhere.
+    anywhere. What was not judged has a null score, and a flight of which nothing was judged has no rank.
     """
     whole = pin(profiles.where(F.col("part") == "whole").select(*FLIGHT, "route", "flown_m", "gates"))
     origin, destination = F.col("route.origin_zone_id"), F.col("route.destination_zone_id")
@@ -30,12 +30,12 @@ def score_unusual_flights(profiles: DataFrame, min_flights: int = 8) -> DataFram
     length_class = F.floor(2 * F.log2(F.greatest("flown_m", F.lit(SHORTEST_LINE_M))))
     similar = F.struct(length_class, origin.isNull(), destination.isNull(), origin == destination).cast("string")
     passages = busy_routes.join_to(whole, "left").select(
-        *FLIGHT, "route", F.array_compact(F.array(own_route, similar)).alias("groups"), F.inline("gates")
+        *FLIGHT, "route", F.array_compact(F.array(own_route, similar)).alias("groups"), F.inline_outer("gates")
     )
     passages = passages.withColumn("path", F.when(complete, F.col("path")))
     quartiles = (F.percentile_approx(name, [0.25, 0.75], 1000).alias(f"usual_{name}") for name in _NOISE_FLOORS)
     bands = passages.withColumn("peers", F.explode("groups")).groupBy("peers", "gate").agg(*quartiles)
-    compared = Lookup(bands, "peers", "gate").join_to(passages.withColumn("peers", F.col("groups")[0]))
+    compared = Lookup(bands, "peers", "gate").join_to(passages.withColumn("peers", F.col("groups")[0]), "left")
     compared_with = F.when(F.size("groups") > 1, "route").otherwise("similar_length").alias("compared_with")
     scores = compared.groupBy(*FLIGHT, "route", compared_with).agg(*map(_mean_excess, _NOISE_FLOORS))
     return _ranked(scores.select(*FLIGHT, "route.*", *scores.columns[4:]), list(_NOISE_FLOORS))
@@ -44,14 +44,16 @@ def score_unusual_flights(profiles: DataFrame, min_flights: int = 8) -> DataFram
 def _mean_excess(name: str) -> Column:
     value, low, high = F.col(name), F.col(f"usual_{name}")[0], F.col(f"usual_{name}")[1]
     outside = F.abs(value - F.greatest(low, F.least(value, high)))
-    return F.coalesce(F.avg(outside / (high - low + _NOISE_FLOORS[name])), F.lit(0.0)).alias(f"{name}_score")
+    return F.avg(outside / (high - low + _NOISE_FLOORS[name])).alias(f"{name}_score")
 
 
 def _ranked(scores: DataFrame, aspects: Sequence[str]) -> DataFrame:
-    score = F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in aspects))
     named_scores = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in aspects)
     worst = F.greatest(*named_scores)
+    squares = sum(F.zeroifnull(f"{name}_score") ** 2 for name in aspects)
+    score = F.when(worst["score"].isNotNull(), F.sqrt(squares))
     totals = scores.withColumns({"score": score, "reason": F.when(score > 0, worst["name"])})
-    in_one_list = pin(totals.withColumns({"list": F.lit(0), "oddest_first": -F.col("score")}))
+    in_one_list = pin(totals.withColumns({"list": F.lit(0), "oddest_first": -F.coalesce("score", F.lit(-1.0))}))
     numbered = number_rows(in_one_list, ["list"], ["oddest_first", *FLIGHT])
-    return numbered.select(F.col("sequence_num").alias("unusual_rank"), *totals.columns)
+    rank = F.when(F.col("score").isNotNull(), F.col("sequence_num"))
+    return numbered.select(rank.alias("unusual_rank"), *totals.columns)

@@ -87,15 +87,27 @@ def sessions(
 
 
 def with_sessions(
-    rows: DataFrame, keys: Sequence[str], time: str, reaches_back_to: Column, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reaches_back_to: Column,
+    measures: Mapping[str, Measure],
+    running: Sequence[str] = (),
 ) -> DataFrame:
-    """Every row with the ``start_time``, ``end_time`` and measures of its session; see :func:`sessions`."""
+    """Every row with the ``start_time``, ``end_time`` and measures of its session; see :func:`sessions`.
+
+    The measures named in ``running``, which must be sums, are also given as ``<name>_so_far``, this row included.
+    """
     numbered, parts = _daily_parts(rows, keys, time, reaches_back_to, measures)
     session = Window.partitionBy(*keys, "inner_day", "session")
     totals = _totals(measures)
-    described = parts.select(*keys, DAY, "part", *(value.over(session).alias(name) for name, value in totals.items()))
+    before = {f"{name}_so_far": F.sum(name).over(session.orderBy("start_time")) - F.col(name) for name in running}
+    whole = [value.over(session).alias(name) for name, value in totals.items()]
+    described = parts.withColumns(before).select(*keys, DAY, "part", *whole, *before)
     joined = numbered.drop("start_time", "end_time").join(described.hint("merge"), [*keys, DAY, "part"])
-    return joined.select(*rows.columns, *totals)
+    in_part = Window.partitionBy(*keys, DAY, "part").orderBy(time)
+    so_far = {total: F.col(total) + F.sum(measures[name][1]).over(in_part) for name, total in zip(running, before)}
+    return joined.withColumns(so_far).select(*rows.columns, *totals, *so_far)
 
 
 def _totals(measures: Mapping[str, Measure]) -> dict[str, Column]:
