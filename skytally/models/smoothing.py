@@ -1,9 +1,9 @@
 """Estimating true positions and speeds with a Kalman smoother whose noise levels are learned.
 
 An aircraft is taken to keep its velocity apart from random acceleration, and to report position and
-velocity with independent errors. Flights are smoothed in parallel, forwards and then backwards (Rauch,
-Tung and Striebel, 1965). The three noise levels are shared by all flights: each pass adds up residuals and
-their degrees of freedom over the whole table, and their ratios are the next estimates.
+velocity with independent errors. The likeliest track is then the solution of a block-tridiagonal system, which
+is solved for thousands of flights at once. The three noise levels are shared by all flights: each pass adds up
+residuals and their degrees of freedom over the whole table, and their ratios are the next estimates.
 """
 
 import math
@@ -12,24 +12,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import DAY_S, seconds_between
 from skytally.functions.sphere import EARTH_RADIUS_M, Vector
 from skytally.models.plausible import plausible
 from skytally.operators.chunks import whole_groups
 from skytally.operators.flight_order import epoch_seconds, flight_starts, in_flight_order
-from skytally.operators.timelines import DAY, lend_to_days, own_rows
+from skytally.operators.timelines import with_sessions, within_gap
 from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, POSITION, flight_points
 from skytally.session import TASK_ROWS
 from skytally.workspace import pin
 
 _REPORTED = (*FLIGHT_KEY, "time_position", *POSITION, "velocity", "true_track")
+_SECTION = ("start_time", "section")
 _STATE = [f"{vector}_{axis}" for vector in ("place", "motion") for axis in "xyz"]
 
-# So that a flight without end cannot hold up a task, flights are smoothed a day at a time, with this much of
-# the days around it as context, and the smoother starts afresh after this many points.
-_CONTEXT_S, _LONGEST_RUN = 1800, 512
+# A flight is smoothed whole. Only one that lasts over a week, as that of a stuck transponder can, is shared among
+# tasks: each takes a week with a day of context on either side, far more than the smoother remembers.
+_SECTION_S, _CONTEXT_S = 7 * DAY_S, DAY_S
 # A position is set aside if the rest of its flight puts it this many standard deviations off, and a step to or from
 # it takes this much more than the reported speed. The second condition spares sharp turns.
 _OUTLIER_DEVIATIONS, _OUTLIER_SPEED_FACTOR = 6.0, 1.1
@@ -49,13 +51,24 @@ def prepare_tracks(flights: DataFrame) -> DataFrame:
     place, heading = Vector.at(), F.radians("true_track")
     east = Vector(-F.sin(F.radians("longitude")), F.cos(F.radians("longitude")), F.lit(0.0))
     motion = (east * F.sin(heading) + place.cross(east) * F.cos(heading)) * plausible("velocity")
-    days = lend_to_days(flight_points(flights, "velocity", "true_track"), "time_position", -_CONTEXT_S, _CONTEXT_S)
+    track = flight_points(flights, "velocity", "true_track")
+    timed = with_sessions(track, FLIGHT_KEY, "time_position", within_gap("time_position", MAX_GAP_S), {})
+
+    def section(time: str, shift_s: int = 0) -> Column:
+        return F.floor(F.greatest(seconds_between("start_time", time) + shift_s, F.lit(0)) / _SECTION_S)
+
+    last = F.least(section("time_position", _CONTEXT_S), section("end_time"))
+    lent = timed.withColumn("section", F.explode(F.sequence(section("time_position", -_CONTEXT_S), last)))
+    own = (F.col("section") == section("time_position")).alias("own")
     state = [*(place * EARTH_RADIUS_M).columns("place_"), *motion.columns("motion_")]
-    return pin(in_flight_order(days, DAY).select(*_REPORTED, DAY, *state))
+    return pin(in_flight_order(lent, *_SECTION).select(*_REPORTED, *_SECTION, own, *state))
 
 
-def learn_noise(tracks: DataFrame, max_passes: int = 8, tolerance: float = 0.05) -> Noise:
-    """The noise levels that best explain prepared tracks, refined until they change by less than ``tolerance``."""
+def learn_noise(tracks: DataFrame, max_passes: int = 200, tolerance: float = 0.05) -> Noise:
+    """The noise levels that best explain prepared tracks, refined until they change by less than ``tolerance``.
+
+    Raises ``ArithmeticError`` if they have not settled after ``max_passes``.
+    """
     noise, rows = Noise(), TASK_ROWS.of(tracks.sparkSession)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,16 +76,21 @@ def learn_noise(tracks: DataFrame, max_passes: int = 8, tolerance: float = 0.05)
             squares, freedom = _Fit(chunk, noise).evidence()
             yield pa.record_batch({"level": Noise._fields, "squares": squares, "freedom": freedom})
 
+    steps, gains = np.zeros(len(noise)), np.ones(len(noise))
     for _ in range(max_passes):
         levels = tracks.mapInArrow(evidence, "level string, squares double, freedom double").groupBy("level")
         sums = levels.agg(F.sum("squares").alias("squares"), F.sum("freedom").alias("freedom"))
         found = [row for row in sums.collect() if row.freedom >= 1]
-        before, noise = noise, noise._replace(**{r.level: max(math.sqrt(r.squares / r.freedom), 0.01) for r in found})
+        wanted = noise._replace(**{r.level: max(math.sqrt(r.squares / r.freedom), 0.01) for r in found})
+        # A level that swings to and fro, as when a point is an outlier every other time, takes ever smaller steps.
+        earlier_steps, steps = steps, np.log(np.divide(wanted, noise))
+        gains[steps * earlier_steps < 0] /= 2
+        before, noise = noise, Noise(*(noise * np.exp(gains * steps)).tolist())
         # A level that accounts for hardly any of the residuals settles slowly, but hardly matters either.
         weighty = [row.level for row in found if row.freedom >= tolerance * sum(r.freedom for r in found)]
         if all(math.isclose(getattr(noise, name), getattr(before, name), rel_tol=tolerance) for name in weighty):
-            break
-    return noise
+            return noise
+    raise ArithmeticError(f"The noise levels did not settle in {max_passes} passes; the last were {noise}.")
 
 
 def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
@@ -87,7 +105,7 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, _flight_starts, rows):
             fit = _Fit(chunk, noise)
-            reported = {name: chunk[name] for name in (*_REPORTED, DAY)}
+            reported = {name: chunk[name] for name in (*_REPORTED, *_SECTION, "own")}
             unknown = fit.uncertainty > _VAGUE_PRIOR.diagonal() / 2
             state = np.where(unknown[..., None], np.nan, fit.state).reshape(-1, len(_STATE))
             estimated = {name: pa.array(values, from_pandas=True) for name, values in zip(_STATE, state.T)}
@@ -97,7 +115,7 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     schema = tracks.schema.toNullable().add("position_error_m", "double").add("outlier", "boolean")
     place, motion = Vector.named("place_"), Vector.named("motion_")
     heading = F.degrees(F.atan2(place.cross(motion).z / EARTH_RADIUS_M, motion.z))
-    return own_rows(tracks.mapInArrow(smooth, schema), "time_position").select(
+    return tracks.mapInArrow(smooth, schema).where("own").select(
         *_REPORTED,
         place.longitude().alias("smoothed_longitude"),
         place.latitude().alias("smoothed_latitude"),
@@ -108,46 +126,31 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     )
 
 
-def _places_in_run(starts: np.ndarray) -> np.ndarray:
-    return np.arange(len(starts)) - np.flatnonzero(starts)[starts.cumsum() - 1]
-
-
 def _flight_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return flight_starts(batch, MAX_GAP_S, DAY)
-
-
-def _beside_jump(reports: np.ndarray, starts: np.ndarray, dt: np.ndarray) -> np.ndarray:
-    """The points at either end of a step that the speeds reported there do not explain."""
-    speed = np.nan_to_num(np.linalg.norm(reports[:, 1], axis=1))
-    needed = np.linalg.norm(np.diff(reports[:, 0], axis=0, prepend=0.0), axis=1) / dt
-    jumps = ~starts & (needed > _OUTLIER_SPEED_FACTOR * np.maximum(speed, np.roll(speed, 1)))
-    return jumps | np.roll(jumps, -1)
+    return flight_starts(batch, MAX_GAP_S, *_SECTION)
 
 
 class _Fit:
     """A chunk of flights, smoothed side by side. Arrays run over points, (position, velocity) and axes."""
 
-    def __init__(self, chunk: pa.RecordBatch, noise: Noise, max_passes: int = 6):
-        starts = _places_in_run(_flight_starts(chunk)) % _LONGEST_RUN == 0
-        self._firsts, self._run, self._place = np.flatnonzero(starts), starts.cumsum() - 1, _places_in_run(starts)
+    def __init__(self, chunk: pa.RecordBatch, noise: Noise):
+        self._starts = starts = _flight_starts(chunk)
+        self._firsts, self._run = np.flatnonzero(starts), starts.cumsum() - 1
         reports = np.column_stack([chunk[name].to_numpy(zero_copy_only=False) for name in _STATE]).reshape(-1, 2, 3)
         self._reports = np.nan_to_num(reports)
         self.variance = np.where(np.isnan(reports[:, :, 0]), np.inf, np.square(noise[:2]))
 
-        dt = np.where(starts, 1.0, np.diff(epoch_seconds(chunk), prepend=0.0))
+        self._seconds = epoch_seconds(chunk)
+        dt = np.where(starts, 1.0, np.diff(self._seconds, prepend=0.0))
         self._advance = np.eye(2) + dt[:, None, None] * np.array([[0.0, 1.0], [0.0, 0.0]])
         self._unit_drift = np.array([[dt**3 / 3, dt**2 / 2], [dt**2 / 2, dt]]).transpose(2, 0, 1)
         self._acceleration = noise.acceleration
-        self._beside_jump = _beside_jump(reports, starts, dt)
 
         self.state, self._covariance = np.zeros_like(reports), np.zeros_like(self._advance)
         points = np.arange(len(chunk))
-        self._smooth(points)
-        for _ in range(max_passes):
-            points = self._reject_worst_positions()
-            if not len(points):
-                break
+        while len(points):
             self._smooth(points)
+            points = self._reject_worst_positions()
 
     @property
     def uncertainty(self) -> np.ndarray:
@@ -156,7 +159,7 @@ class _Fit:
     def evidence(self) -> tuple[np.ndarray, np.ndarray]:
         """For each noise level, the sum of squared residuals and their degrees of freedom on two map axes."""
         squares, redundancy = self._residuals()
-        steps = np.flatnonzero(self._place)
+        steps = np.flatnonzero(~self._starts)
         pushes = self.state[steps] - self._advance[steps] @ self.state[steps - 1]
         push_squares = (pushes * np.linalg.solve(self._unit_drift[steps], pushes)).sum()
         fitted = np.add.reduceat((self.uncertainty / self.variance).sum(axis=1), self._firsts)
@@ -167,40 +170,73 @@ class _Fit:
         used = np.isfinite(self.variance)
         return used * np.square(self._reports - self.state).sum(axis=2), used * (1 - self.uncertainty / self.variance)
 
+    def _beside_jump(self) -> np.ndarray:
+        """The believed points at either end of a step that the speeds reported there do not explain."""
+        believed = np.flatnonzero(np.isfinite(self.variance[:, 0]))
+        reports, beside = self._reports[believed], np.zeros(len(self._run), bool)
+        speed, way = np.linalg.norm(reports[:, 1], axis=1), np.linalg.norm(np.diff(reports[:, 0], axis=0), axis=1)
+        reach = _OUTLIER_SPEED_FACTOR * np.maximum(speed[:-1], speed[1:]) * np.diff(self._seconds[believed])
+        jumps = (np.diff(self._run[believed]) == 0) & (way > reach)
+        beside[believed[:-1][jumps]] = beside[believed[1:][jumps]] = True
+        return beside
+
     def _reject_worst_positions(self) -> np.ndarray:
-        """Set aside each flight's least credible position, if it is an outlier; return the points of those flights.
+        """Set aside each flight's least credible positions, if they are outliers; return the points of those flights.
 
+        An outlier drags the track away from the points around it, so only those near the worst go at one time.
         Velocities are never set aside: a plausible one that does not fit is a take-off, a landing or a turn.
         """
         squares, redundancy = self._residuals()
-        surprise = (squares / self.variance / np.maximum(redundancy, 1e-9))[:, 0] * self._beside_jump
+        surprise = (squares / self.variance / np.maximum(redundancy, 1e-9))[:, 0] * self._beside_jump()
         worst = np.maximum.reduceat(surprise, self._firsts)[self._run]
-        doubtful = worst > _OUTLIER_DEVIATIONS**2
-        candidates = np.flatnonzero(doubtful & (surprise == worst))
-        one_per_flight = np.unique(self._run[candidates], return_index=True)[1]
-        self.variance[candidates[one_per_flight], 0] = np.inf
-        return np.flatnonzero(doubtful)
+        before = np.where(self._starts, 0, np.roll(surprise, 1))
+        after = np.roll(np.where(self._starts, 0, surprise), -1)
+        # Of two neighbours that contradict only each other, the first is believed.
+        stands_out = (surprise * (1 + 1e-3) >= before) & (surprise > after * (1 + 1e-3))
+        rejected = stands_out & (surprise > _OUTLIER_DEVIATIONS**2) & (surprise >= worst / 2)
+        self.variance[rejected, 0] = np.inf
+        return np.flatnonzero(np.logical_or.reduceat(rejected, self._firsts)[self._run])
 
     def _smooth(self, points: np.ndarray) -> None:
-        """Filter forwards and correct backwards. Step n handles the n-th point of all these flights at once."""
-        in_step_order = points[np.argsort(self._place[points], kind="stable")]
-        steps = np.split(in_step_order, np.bincount(self._place[points]).cumsum()[:-1])
-        predictions = []
-        for number, at in enumerate(steps):
-            advance = self._advance[at]
-            if number == 0:
-                state, covariance = self._reports[at], np.broadcast_to(_VAGUE_PRIOR, advance.shape)
-            else:
-                state = advance @ self.state[at - 1]
-                drift = self._acceleration**2 * self._unit_drift[at]
-                covariance = advance @ self._covariance[at - 1] @ advance.mT + drift
-                predictions.append((at, state, covariance))
-            for part in (0, 1):
-                gain = (covariance[:, part] / (covariance[:, part, part] + self.variance[at, part])[:, None])[..., None]
-                state = state + gain * (self._reports[at, part] - state[:, part])[:, None]
-                covariance = covariance - gain * covariance[:, None, part]
-            self.state[at], self._covariance[at] = state, covariance
-        for at, state, covariance in reversed(predictions):
-            gain = np.linalg.solve(covariance, self._advance[at] @ self._covariance[at - 1]).mT
-            self.state[at - 1] += gain @ (self.state[at] - state)
-            self._covariance[at - 1] += gain @ (self._covariance[at] - covariance) @ gain.mT
+        """Solve for the states of some whole flights, as corrections to their reports."""
+        reports, starts, advance = self._reports[points], self._starts[points], self._advance[points]
+        stiffness = np.linalg.inv(self._acceleration**2 * self._unit_drift[points]) * ~starts[:, None, None]
+        pull = stiffness @ (reports - advance @ np.roll(reports, 1, axis=0))
+        diagonal = stiffness + np.roll(advance.mT @ stiffness @ advance, -1, axis=0)
+        diagonal += np.eye(2) / self.variance[points, None]
+        diagonal[starts] += np.linalg.inv(_VAGUE_PRIOR)
+        upper, right = np.roll(-advance.mT @ stiffness, -1, axis=0), np.roll(advance.mT @ pull, -1, axis=0) - pull
+        corrections, self._covariance[points], _ = solve_block_tridiagonal(diagonal, upper, right)
+        self.state[points] = reports + corrections
+
+
+def solve_block_tridiagonal(
+    diagonal: np.ndarray, upper: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The solution of a symmetric system, and the diagonal and upper blocks of its inverse, by cyclic reduction.
+
+    ``upper[i]`` couples block i to the next, and the last is zero. Every other block is expressed through its two
+    neighbours, which halves the system, so a long flight takes no more steps than its logarithm.
+    """
+    count = len(diagonal)
+    if count == 1:
+        inverse = np.linalg.inv(diagonal)
+        return inverse @ right, inverse, upper
+    if count % 2:
+        diagonal = np.concatenate([diagonal, diagonal[:1]])
+        upper, right = (np.concatenate([blocks, 0 * blocks[:1]]) for blocks in (upper, right))
+    own = np.linalg.inv(diagonal[1::2])
+    from_before, from_after = -own @ upper[::2].mT, -own @ upper[1::2]
+    solved, variance, shared = solve_block_tridiagonal(
+        diagonal[::2] + upper[::2] @ from_before + np.roll(upper[1::2].mT @ from_after, 1, axis=0),
+        upper[::2] @ from_after,
+        right[::2] + from_before.mT @ right[1::2] + np.roll(from_after.mT @ right[1::2], 1, axis=0),
+    )
+    with_before = from_before @ variance + from_after @ shared.mT
+    with_after = from_before @ shared + from_after @ np.roll(variance, -1, axis=0)
+    halves = [
+        (solved, own @ right[1::2] + from_before @ solved + from_after @ np.roll(solved, -1, axis=0)),
+        (variance, own + with_before @ from_before.mT + with_after @ from_after.mT),
+        (with_before.mT, with_after),
+    ]
+    return tuple(np.stack(pair, axis=1).reshape(-1, *pair[0].shape[1:])[:count] for pair in halves)

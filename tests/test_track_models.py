@@ -2,12 +2,14 @@
 
 import math
 import random
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from skytally.models import corridors, profiles, smoothing, unusual
 from skytally.queries import learning
+from skytally.session import TASK_ROWS, overridden
 from skytally.workspace import pin
 from tests.brute_force import distance_m
 from tests.builders import at, bag, box_wkt, flights, frame, records, state
@@ -40,8 +42,39 @@ def traffic(spark):
     trips += [trip("detour", 2.5), trip("low", 0.5, altitude=3000.0), trip("slow", 0.5, speed=110.0)]
     trips += [trip(f"lost{n}", 0.5, lands=False) for n in range(4)]
     odd = [state(None), state("single"), state("unnamed", callsign=None), *trips[0]]
+    return profiled(spark, sum(trips, odd))
+
+
+def profiled(spark, rows):
     airports = [(n, None, "airport", None, box_wkt(x - 0.05, -0.05, x + 0.05, 0.05)) for n, x in ((1, 0), (2, 10))]
-    return pin(profiles.flight_profiles(flights(spark, sum(trips, odd)), frame(spark, "airspace_zones", airports)))
+    return pin(profiles.flight_profiles(flights(spark, rows), frame(spark, "airspace_zones", airports)))
+
+
+def flown(address, place_at):
+    """A flight over midnight, polled 41 times, whose position is a function of the share of its time."""
+    places = [dict(zip(("longitude", "latitude"), place_at(poll / 40))) for poll in range(41)]
+    return [state(address, at(21, 10 * poll), on_ground=poll % 40 == 0, **place) for poll, place in enumerate(places)]
+
+
+def test_wider_detours_score_higher_and_none_joins_the_straight_corridor(spark):
+    bulges = {f"straight{n}": n / 3000 for n in range(30)} | {str(bulge): bulge for bulge in (2.5, 8, 9, 15)}
+    trips = [flown(name, lambda s: (10 * s, bulge * math.sin(math.pi * s))) for name, bulge in bulges.items()]
+    traffic = profiled(spark, sum(trips, []))
+    scores = dict(bag(unusual.score_unusual_flights(traffic), "icao24", "path_score").keys())
+    assert 1 < scores["2.5"] < scores["8"] < scores["9"] < scores["15"]
+    straight = corridors.assign_corridors(traffic).where("kind = 'between' AND corridor = 1")
+    assert set(bag(straight, "icao24")) == {f"straight{n}" for n in range(30)}
+
+
+def test_round_trips_are_judged_and_what_is_not_judged_is_null(spark):
+    radii = {f"local{n}": 0.2 + n / 500 for n in range(10)} | {"far": 2.0}
+    trips = [flown(name, lambda s: (2 * radius * min(s, 1 - s), 0.0)) for name, radius in radii.items()]
+    jumping = [state("jumping", at(1), longitude=0.0), state("jumping", at(1, 10), longitude=90.0)]
+    scored = unusual.score_unusual_flights(profiled(spark, sum(trips, jumping + trip("lost", 0.5, lands=False))))
+    found = {row["icao24"]: row for row in records(scored)}
+    assert (found["far"]["unusual_rank"], found["far"]["reason"]) == (1, "path")
+    assert found["lost"]["path_score"] is None and found["lost"]["score"] is not None
+    assert (found["jumping"]["score"], found["jumping"]["unusual_rank"]) == (None, None)
 
 
 def test_two_ways_between_the_same_airports_are_two_corridors(traffic):
@@ -102,6 +135,54 @@ def test_smoothing_comes_closer_to_the_truth_and_sets_a_jump_aside(spark):
     assert [row["latitude"] for row in smoothed if row["outlier"]] == [reports[20]["latitude"]]
 
 
+def test_noise_levels_that_do_not_settle_are_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        smoothing.learn_noise(smoothing.prepare_tracks(flights(spark, noisy_flights()[0])), max_passes=1)
+
+
+def along_the_equator(points, step_s, jumps=(), start=at(23)):
+    def place(number):
+        longitude = (200 * number * step_s + 90 * math.sin(number**2)) / METRES_PER_DEGREE
+        return {"longitude": (longitude + 180) % 360 - 180, "latitude": float(number in jumps)}
+
+    return [state(time=start + timedelta(seconds=number * step_s), **place(number)) for number in range(points)]
+
+
+def smoothed(spark, rows):
+    return records(smoothing.smooth_tracks(flights(spark, rows), smoothing.Noise()).orderBy("time_position", "icao24"))
+
+
+@pytest.mark.parametrize("points, jumps", [(200, range(10, 200, 19)), (700, [511, 512, 513]), (700, [512])])
+def test_every_jump_is_set_aside_however_many_and_wherever(spark, points, jumps):
+    track = smoothed(spark, along_the_equator(points, 10, jumps))
+    assert [number for number, row in enumerate(track) if row["outlier"]] == list(jumps)
+    assert max(abs(row["smoothed_latitude"]) for row in track) * METRES_PER_DEGREE < 1
+
+
+@pytest.mark.parametrize("points, step_s", [(900, 10), (800, 1700)], ids=["hours", "weeks"])
+def test_a_track_depends_neither_on_midnight_nor_on_how_it_is_divided(spark, monkeypatch, points, step_s):
+    with overridden(spark, {TASK_ROWS.key: 40, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        divided = smoothed(spark, along_the_equator(points, step_s))
+    monkeypatch.setattr(smoothing, "_SECTION_S", 10**9)
+    whole = smoothed(spark, along_the_equator(points, step_s, start=at(1)))
+    for name in ("smoothed_longitude", "smoothed_velocity", "position_error_m"):
+        assert [row[name] for row in divided] == pytest.approx([row[name] for row in whole], abs=1e-8)
+
+
+def test_cyclic_reduction_equals_inverting_the_whole_matrix():
+    draw, count = np.random.default_rng(0), 11
+    upper, right = draw.normal(size=(count, 2, 2)), draw.normal(size=(count, 2, 3))
+    upper[-1] = 0
+    diagonal, number = 9 * np.eye(2) + upper @ upper.mT, np.arange(count)
+    dense = np.zeros((count, count, 2, 2))
+    dense[number, number] = diagonal
+    dense[number[:-1], number[1:]], dense[number[1:], number[:-1]] = upper[:-1], upper[:-1].mT
+    inverse = np.linalg.inv(dense.swapaxes(1, 2).reshape(2 * count, -1))
+    solved, variance, _ = smoothing.solve_block_tridiagonal(diagonal, upper, right)
+    assert np.allclose(solved.reshape(-1, 3), inverse @ right.reshape(-1, 3))
+    assert np.allclose(variance, inverse.reshape(count, 2, count, 2)[number, :, number])
+
+
 def test_the_low_speed_just_after_take_off_is_believed(spark):
     climb_out = [(0, 40.0), (85, 230.0), (223, 230.0), (361, 230.0)]
     rows = [
