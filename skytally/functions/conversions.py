@@ -10,6 +10,8 @@ FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 # Letters other than the exponent's. Spark's cast would accept "NaN", "inf", "12f" and "0x1p3".
 _FOREIGN_LETTER = "[a-df-zA-DF-Z]"
+# A fraction that a double might round up to the next whole number.
+_NEARLY_ONE = r"\.9\d*(?=\s*$)"
 
 
 def epoch_timestamp(seconds: Column) -> Column:
@@ -21,10 +23,13 @@ def convert(text: Column, sql_type: str) -> Column:
     """``text`` as string, boolean, double, int or timestamp. The last two drop fractions."""
     if sql_type in ("string", "boolean"):
         return text.try_cast(sql_type)
-    if sql_type in ("double", "int"):
-        return _finite_number(text).try_cast(sql_type)
+    if sql_type == "double":
+        return _finite_number(text)
+    whole = _finite_number(F.regexp_replace(text, _NEARLY_ONE, ".0"))
+    if sql_type == "int":
+        return whole.try_cast(sql_type)
     if sql_type == "timestamp":
-        return epoch_timestamp(_finite_number(text).try_cast("long"))
+        return epoch_timestamp(whole.try_cast("long"))
     raise ValueError(f"No conversion to {sql_type}.")
 
 

@@ -10,7 +10,14 @@ from skytally.functions.clock import HOUR_S, fetch_hour, hour_start, seconds_bet
 from skytally.functions.conversions import convert
 from skytally.functions.fields import POLL_INTERVAL_S, Box, feed_box, nearest_poll
 from skytally.operators.skew import Lookup
-from skytally.operators.snapshots import decode_states, is_good, parse_snapshots, vector_columns, vector_count
+from skytally.operators.snapshots import (
+    decode_states,
+    is_good,
+    parse_snapshots,
+    snapshot_hour,
+    vector_columns,
+    vector_count,
+)
 from skytally.operators.timelines import with_previous
 from skytally.schema import VECTOR_FIELDS, VECTOR_LENGTH
 
@@ -20,13 +27,13 @@ DELAY_LIMITS = {"over_1_minute": 60, "over_15_minutes": 900, "over_1_hour": HOUR
 def landing_hours(polls: DataFrame) -> DataFrame:
     """Which landing hours feed which table hours. The hourly load misses those more than an hour apart."""
     pairs = polls.where(is_good()).groupBy(
-        hour_start("landed_at").alias("landing_hour"), hour_start(F.timestamp_seconds("time")).alias("fetch_hour")
+        hour_start("landed_at").alias("landing_hour"), snapshot_hour().alias("fetch_hour")
     )
     return pairs.agg(
         utc_text("landing_hour", "yyyy/MM/dd/HH").alias("folder"),
         F.count("*").alias("files"),
         F.sum(vector_count()).alias("vectors"),
-        F.max(F.unix_seconds("landed_at") - F.col("time")).alias("max_lag_s"),
+        F.max(F.try_subtract(F.unix_seconds("landed_at"), "time")).alias("max_lag_s"),
         (F.abs(seconds_between("fetch_hour", "landing_hour")) > HOUR_S).alias("out_of_reach"),
     )
 
@@ -87,7 +94,7 @@ def message_delays(messages: DataFrame) -> DataFrame:
     """
     parsed = parse_snapshots(messages, "payload")
     once = parsed.groupBy("message_id", "published_at", "time").agg(F.count("*").alias("deliveries"))
-    delay_s = F.unix_seconds("published_at") - F.col("time")
+    delay_s = seconds_between(snapshot_time(), "published_at")
     return once.groupBy(hour_start("published_at").alias("heure")).agg(
         F.count("*").alias("messages"),
         F.sum(F.col("deliveries") - 1).alias("redeliveries"),

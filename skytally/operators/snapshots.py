@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import partition_keys
+from skytally.functions.clock import hour_start, partition_keys
 from skytally.functions.conversions import convert, epoch_timestamp
 from skytally.schema import PARTITION_COLUMNS, VECTOR_FIELDS
 
@@ -25,43 +25,56 @@ _STRICT_JSON = {
 def _parse_object(text: Column, *fields: str) -> Column:
     """The named fields of a JSON object; null unless ``text`` is exactly one object and they fit their types.
 
-    ``from_json`` overlooks whatever follows the first value. So the text is parsed as the first item of a
-    list whose second item, a checksum, must come out where it was put.
+    ``from_json`` overlooks whatever follows the first value. So the text is parsed as the first value of a map
+    whose two keys, which are made from a checksum, must come out as they were put.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"end#":'), checksum.cast("string"), F.lit("}]}"))
-    schema = f"items array<struct<{', '.join([*fields, '`end#`: bigint'])}>>, malformed string"
+    first_key = F.xxhash64(text).cast("string")
+    last_key = F.concat(first_key, F.lit("!"))
+    wrapped = F.concat(F.lit('{"entries":{"'), first_key, F.lit('":'), text, F.lit(',"'), last_key, F.lit('":null}}'))
+    schema = f"entries map<string, struct<{', '.join(fields)}>>, malformed string"
 
-    def first_item(parsed: Column) -> Column:
-        intact = parsed["malformed"].isNull() & (F.get(parsed["items"], 1)["end#"] == checksum)
-        return F.when(intact, F.get(parsed["items"], 0))
+    def first_value(parsed: Column) -> Column:
+        intact = parsed["malformed"].isNull() & (F.map_keys(parsed["entries"]) == F.array(first_key, last_key))
+        return F.when(intact, F.get(F.map_values(parsed["entries"]), 0))
 
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), first_item)[0]
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), first_value)[0]
 
 
 def parse_snapshots(documents: DataFrame, text_column: str) -> DataFrame:
     """Add ``time`` and ``states`` for good documents, and a ``reason`` for the others.
 
     The reason is the first that applies of ``not_object`` (empty, markup, cut off or another JSON value),
-    ``no_time`` (no integer that can be a time) and ``bad_states`` (neither null nor a list of lists and
-    nulls). A snapshot without aircraft is good, and so is one whose vectors are faulty.
+    ``no_time`` (no JSON integer) and ``bad_states`` (neither null nor a list of lists and nulls). A snapshot
+    without aircraft is good, and so is one whose vectors are faulty or whose time is too large to be one.
+    Values become text; a number with a fraction or an exponent takes its shortest form, so 1.50 gives "1.5".
     """
     text = F.col(text_column).cast("string")
+
+    def time_as(sql_type: str) -> Column:
+        return F.from_json(text, f"time {sql_type}")["time"]
+
     # The explode keeps later filters from being pushed below it, where each would parse the text again.
     parsed = documents.withColumn("snapshot", F.explode(F.array(_parse_object(text, _TIME, _STATES))))
-    good = epoch_timestamp(F.col("snapshot.time")).isNotNull()
+    usual = F.col("snapshot.time").isNotNull()
+    integer_time = time_as("double").isNotNull() & time_as("string").rlike(r"^-?\d+$")
     reason = (
-        F.when(good, None)
+        F.when(usual, None)
         .when(_parse_object(text).isNull(), "not_object")
-        .when(epoch_timestamp(F.from_json(text, f"struct<{_TIME}>")["time"]).isNull(), "no_time")
-        .otherwise("bad_states")
-    )
-    return parsed.select(
-        *documents.columns,
-        F.when(good, F.col("snapshot.time")).alias("time"),
-        F.when(good, F.col("snapshot.states")).alias("states"),
-        reason.alias("reason"),
+        .when(integer_time, F.when(_parse_object(text, _STATES).isNull(), "bad_states"))
+        .otherwise("no_time")
     )
+    states = F.when(usual, F.col("snapshot.states")).when(integer_time, _parse_object(text, _STATES)["states"])
+    return parsed.select(*documents.columns, "snapshot.time", states.alias("states"), reason.alias("reason"))
+
+
+def snapshot_time() -> Column:
+    """The time of a parsed snapshot; null for a bad document and for a time beyond the range of timestamps."""
+    return epoch_timestamp(F.col("time"))
+
+
+def snapshot_hour() -> Column:
+    """The hour of the flight table that a parsed snapshot belongs in."""
+    return hour_start(snapshot_time())
 
 
 def is_good() -> Column:
@@ -80,7 +93,7 @@ def describe_snapshots(parsed: DataFrame, text_column: str, keep: Sequence[Colum
     content = F.when(vector_count() > 0, "aircraft").when(names_states, "no_aircraft").otherwise("no_field")
     return parsed.where(is_good()).select(
         *keep,
-        F.timestamp_seconds("time").alias("fetch_time"),
+        snapshot_time().alias("fetch_time"),
         vector_count().alias("state_count"),
         content.alias("content"),
     )
@@ -88,7 +101,7 @@ def describe_snapshots(parsed: DataFrame, text_column: str, keep: Sequence[Colum
 
 def explode_states(snapshots: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per vector: ``keep``, vector_index, fetch_time and vector. Snapshots without a time give none."""
-    timed = snapshots.select(*keep, epoch_timestamp(F.col("time")).alias("fetch_time"), "states")
+    timed = snapshots.select(*keep, snapshot_time().alias("fetch_time"), "states")
     vectors = timed.where(F.col("fetch_time").isNotNull()).select(
         "*", F.posexplode("states").alias("vector_index", "vector")
     )

@@ -18,6 +18,13 @@ DOCUMENTS = {
     '{"time": 1, "states": null}': None,
     '{"time": 1}': None,
     '\n{"extra": {"time": "x"},\n "states": [null, [], [1, [2], {"a": 3}]], "time": -5}\n': None,
+    '{"time": 1, "end#": "x", "malformed": 2, "entries": 3}': None,
+    '{"time": 1744351203000, "states": [[]]}': None,
+    '{"time": 123456789012345678901234567890, "states": [[]]}': None,
+    '{"time": 123456789012345678901234567890, "states": 1}': "bad_states",
+    '{"time": 1}},"entries":{"x":{"time": 2}': "not_object",
+    '{"time": 1},"x":null': "not_object",
+    '{"time": 1e3}': "no_time",
     "": "not_object",
     "  ": "not_object",
     "null": "not_object",
@@ -64,6 +71,17 @@ def test_quiet_snapshots_are_told_apart_and_give_no_rows(spark):
     assert decode_states(snapshots).isEmpty()
 
 
+def test_a_time_beyond_the_calendar_is_good_but_gives_no_rows(spark):
+    snapshots = parsed(spark, *(f'{{"time": {time}, "states": [[]]}}' for time in (1744351203000, -(2**63), 10**30)))
+    assert bag(describe_snapshots(snapshots, "body", [])) == {(None, 1, "aircraft"): 3}
+    assert decode_states(snapshots).isEmpty()
+
+
+def test_a_number_in_a_text_position_takes_its_shortest_form(spark):
+    rows = decode_states(parsed(spark, '{"time": 0, "states": [[400012, 1.50, 400e12]]}'))
+    assert bag(rows, "icao24", "callsign", "origin_country") == {("400012", "1.5", "4.0E14"): 1}
+
+
 def test_a_vector_survives_the_round_trip(spark):
     time = at(22, 13, 20)
     rows = decode_states(parsed(spark, snapshot(time, "aaa001", origin_country="Côte d'Orvane")))
@@ -93,6 +111,8 @@ def moment(seconds):
         ("int", {"2.0": 2, " 3 ": 3, "-1.7": -1, "2147483647": 2**31 - 1, "2147483648": None, "x": None}),
         ("boolean", {" TRUE ": True, "y": True, "1": True, "f": False, "No": False, "0": False, "2": None, "": None}),
         ("timestamp", {"1700000000.9": moment(1700000000), "9" * 18: None, "9" * 30: None, "soon": None}),
+        ("timestamp", {"1744351203.99999999 ": moment(1744351203), "1.9e3": moment(1900), "1.9x": None}),
+        ("int", {"2." + "9" * 30: 2, "-." + "9" * 30: 0, "1.9.9": None}),
         # These two instants have the same wall-clock time in central Europe.
         ("timestamp", {"1729989000": moment(1729989000), "1729992600": moment(1729992600)}),
     ],
