@@ -5,13 +5,14 @@ times the series' own departure from that rhythm. The departure is shrunk toward
 borrows its shape from the total and a large one keeps its own.
 """
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S, hour_of, utc_date
 from skytally.functions.fields import unique_aircraft
+from skytally.operators.filters import fetched_between, with_country
 from skytally.operators.kpis import country_and_total
 from skytally.operators.series import hour_from_number, hour_number
 from skytally.workspace import pin
@@ -33,7 +34,7 @@ def forecast_hourly_traffic(
     first = int(hour_of(start).timestamp()) // HOUR_S
     hour, actual = F.col("hour_number"), F.col("actual")
     past = hour < first
-    grid = pin(_count_grid(flights, first - history_hours, first, first + horizon_hours - 1))
+    grid = pin(count_grid(flights, first - history_hours, first, first + horizon_hours - 1))
 
     # The rhythm has history_hours + horizon_hours rows, whatever the table holds.
     shaped = grid.join(F.broadcast(_rhythm(grid.where(F.col("origin_country") == ""), past)), "hour_number")
@@ -52,16 +53,17 @@ def forecast_hourly_traffic(
     return predicted.where(~past).select("origin_country", hour_from_number(), "actual", "baseline", "forecast")
 
 
-def _count_grid(flights: DataFrame, first_learned: int, first_predicted: int, last: int) -> DataFrame:
+def count_grid(flights: DataFrame, first_learned: int, first_predicted: int, last: int) -> DataFrame:
     """The distinct aircraft, 0 if none, of every hour and of every series seen before the forecast starts."""
     hour = F.col("hour_number")
-    rows = flights.select(F.explode(country_and_total()).alias("origin_country"), hour_number(), "icao24")
-    # Older rows only show that a series exists, so they are reduced to that before the shuffle.
-    relevant = rows.where(hour <= last).withColumn("icao24", F.when(hour >= first_learned, F.col("icao24")))
-    counts = relevant.groupBy("origin_country", F.greatest(hour, F.lit(first_learned - 1)).alias("hour_number"))
-    always_the_total = flights.sparkSession.range(1).select(F.lit(""), F.lit(first_learned - 2), F.lit(0))
+    learned_from, end = (datetime.fromtimestamp(number * HOUR_S, timezone.utc) for number in (first_learned, last + 1))
+    recent = fetched_between(flights, learned_from, end).withColumn("origin_country", F.explode(country_and_total()))
+    counts = recent.groupBy("origin_country", hour_number()).agg(unique_aircraft("actual"))
+    # Older rows only show that a series exists, so nothing but their country is read.
+    older = with_country(fetched_between(flights, None, learned_from)).select("origin_country").distinct()
+    existing = older.union(flights.sparkSession.range(1).select(F.lit("")))
     by_hour = F.map_from_entries(F.collect_list(F.struct(hour, "actual"))).alias("by_hour")
-    series = counts.agg(unique_aircraft("actual")).union(always_the_total).groupBy("origin_country")
+    series = counts.union(existing.select("*", F.lit(first_learned - 1), F.lit(0))).groupBy("origin_country")
     known = series.agg(by_hour, F.min(hour).alias("since")).where(F.col("since") < first_predicted)
     grid = known.withColumn("hour_number", F.explode(F.sequence(F.lit(first_learned).cast("long"), F.lit(last))))
     return grid.select("origin_country", hour, F.coalesce(F.try_element_at("by_hour", hour), F.lit(0)).alias("actual"))

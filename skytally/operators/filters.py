@@ -42,16 +42,23 @@ def in_zone(flights: DataFrame, wkt: str = HOME_ZONE) -> DataFrame:
     return placed.where(Ring.from_wkt(wkt).holds_sql()).select(*flights.columns)
 
 
-def fetched_between(flights: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Rows fetched from ``start`` (included) to ``end`` (excluded).
+def with_zone_flag(flights: DataFrame, wkt: str = HOME_ZONE) -> DataFrame:
+    """All rows, with ``in_zone`` true for those that :func:`in_zone` keeps."""
+    placed = flights.select("*", *Vector.at().columns())
+    return placed.select(*flights.columns, F.expr(Ring.from_wkt(wkt).holds_sql()).alias("in_zone"))
+
+
+def fetched_between(flights: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
+    """Rows fetched from ``start`` (included; None for the beginning) to ``end`` (excluded).
 
     Spark cannot know that the partition columns follow from fetch_time, so where they exist they are
     restricted too, and only the hours that the range touches are read.
     """
-    rows = flights.where((F.col("fetch_time") >= instant(start)) & (F.col("fetch_time") < instant(end)))
+    rows = flights.where(F.col("fetch_time") < instant(end))
+    rows = rows.where(F.col("fetch_time") >= instant(start)) if start else rows
     if not set(PARTITION_COLUMNS) <= set(flights.columns):
         return rows
-    first, last = (int(f"{as_utc(at):%Y%m%d%H}") for at in (start, end - timedelta(microseconds=1)))
+    first, last = (int(f"{as_utc(at):%Y%m%d%H}") if at else 0 for at in (start, end - timedelta(microseconds=1)))
     return rows.where(F.expr("year * 1000000L + month * 10000 + day * 100 + hour").between(first, last))
 
 

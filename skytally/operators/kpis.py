@@ -19,44 +19,55 @@ from skytally.functions.fields import (
     unique_aircraft,
 )
 from skytally.operators import filters
+from skytally.schema import PARTITION_COLUMNS
 
 ZONE_COUNT = "nombre_avions_uniques_zone_tls"
 
 
 def unique_aircraft_hourly(flights: DataFrame) -> DataFrame:
     """Distinct addresses in each hour that has rows. They are compared exactly, and null is none."""
-    hours = flights.groupBy(fetch_hour()).agg(unique_aircraft())
-    return hours.select("heure", *partition_keys("heure"), "nombre_avions_uniques")
+    return _hourly(flights, [unique_aircraft()]).select("heure", *PARTITION_COLUMNS, "nombre_avions_uniques")
 
 
 def aircraft_by_origin_hourly(flights: DataFrame) -> DataFrame:
     """Distinct addresses per hour and country; one that is reported under two countries counts in both."""
-    hours = filters.with_country(flights).groupBy(fetch_hour(), "origin_country").agg(unique_aircraft())
-    return hours.select(*partition_keys("heure"), "origin_country", "nombre_avions_uniques")
+    hours = _hourly(filters.with_country(flights), [unique_aircraft()], "origin_country")
+    return hours.select(*PARTITION_COLUMNS, "origin_country", "nombre_avions_uniques")
 
 
 def avg_metrics_hourly(flights: DataFrame) -> DataFrame:
     """Mean altitude and speed of each hour's airborne rows. Every row weighs the same, repeats included."""
-    hours = filters.airborne_with_metrics(flights).groupBy(fetch_hour()).agg(*mean_metrics())
-    return hours.select(*partition_keys("heure"), "altitude_moyenne_m", "vitesse_moyenne_mps")
+    hours = _hourly(filters.airborne_with_metrics(flights), mean_metrics())
+    return hours.select(*PARTITION_COLUMNS, "altitude_moyenne_m", "vitesse_moyenne_mps")
 
 
 def zone_hourly(flights: DataFrame, wkt: str = filters.HOME_ZONE) -> DataFrame:
     """Distinct addresses per hour inside or on one polygon, airborne or not."""
-    hours = filters.in_zone(flights, wkt).groupBy(fetch_hour()).agg(unique_aircraft(ZONE_COUNT))
-    return hours.select(*partition_keys("heure"), "heure", ZONE_COUNT)
+    hours = _hourly(filters.in_zone(flights, wkt), [unique_aircraft(ZONE_COUNT)])
+    return hours.select(*PARTITION_COLUMNS, "heure", ZONE_COUNT)
 
 
-def hourly_summary(flights: DataFrame, *more_measures: Column) -> DataFrame:
+def _hourly(flights: DataFrame, measures: Sequence[Column], *keys: str) -> DataFrame:
+    """Measures per ``heure`` and keys, with year, month, day and hour.
+
+    Where the rows have those four they are grouped by too, so that a filter on the result prunes the table's folders.
+    """
+    if set(PARTITION_COLUMNS) <= set(flights.columns):
+        return flights.groupBy(*PARTITION_COLUMNS, fetch_hour(), *keys).agg(*measures)
+    return flights.groupBy(fetch_hour(), *keys).agg(*measures).select("*", *partition_keys("heure"))
+
+
+def hourly_summary(flights: DataFrame) -> DataFrame:
     """Rows, distinct aircraft and mean metrics per hour."""
-    return flights.groupBy(fetch_hour()).agg(state_rows(), unique_aircraft(), *more_measures, *mean_metrics())
+    return flights.groupBy(fetch_hour()).agg(state_rows(), unique_aircraft(), *mean_metrics())
 
 
 def hourly_overview(flights: DataFrame) -> DataFrame:
     """All hourly indicators side by side: the summary, the countries seen and the home zone's count."""
     countries = F.count_distinct(F.when(has_country(), F.col("origin_country"))).alias("countries")
-    at_home = zone_hourly(flights).select("heure", ZONE_COUNT)
-    return hourly_summary(flights, countries).join(at_home, "heure", "left").fillna({ZONE_COUNT: 0})
+    at_home = F.count_distinct(F.when(F.col("in_zone"), F.col("icao24"))).alias(ZONE_COUNT)
+    hours = filters.with_zone_flag(flights).groupBy(fetch_hour())
+    return hours.agg(state_rows(), unique_aircraft(), countries, *mean_metrics(), at_home)
 
 
 def filtered_panel(flights: DataFrame, first_date: date, last_date: date, countries: Sequence[str]) -> DataFrame:

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from skytally import workspace
+from skytally.models import forecast
+from skytally.operators import kpis
 from skytally.operators.filters import fetched_between
 from skytally.operators.snapshots import with_partitions
 from skytally.queries.catalog import QUERIES
@@ -70,13 +72,35 @@ def test_a_register_above_the_limit_is_not_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of("enrich_aircraft")
 
 
-def test_a_time_range_opens_only_its_hours(spark, tmp_path):
+@pytest.fixture(scope="module")
+def partly_readable(spark, tmp_path_factory):
+    """A stored table of four hours, of which only the two around midnight can be opened."""
+    tmp_path = tmp_path_factory.mktemp("flights")
     table = flight_table(spark, tmp_path)
     table.overwrite(with_partitions(flights(spark, [state(time=at(hour, 30)) for hour in range(22, 26)])))
     # Made-up rubbish in place of the other hours' files: opening one would fail.
     for path in [*tmp_path.rglob("hour=22/*.parquet"), *tmp_path.rglob("hour=1/*.parquet")]:
         path.write_text("no Parquet")
-    assert bag(fetched_between(table.read(), at(23), at(25)), "hour") == {23: 1, 0: 1}
+    return table.read()
+
+
+def test_a_time_range_opens_only_its_hours(partly_readable):
+    assert bag(fetched_between(partly_readable, at(23), at(25)), "hour") == {23: 1, 0: 1}
+
+
+@pytest.mark.parametrize(
+    "kpi", [kpis.unique_aircraft_hourly, kpis.aircraft_by_origin_hourly, kpis.avg_metrics_hourly, kpis.zone_hourly]
+)
+def test_a_filter_on_a_kpi_opens_only_its_hours(partly_readable, kpi):
+    assert bag(kpi(partly_readable).where("year = 2025 AND day = 11 AND hour = 23"), "hour") == {23: 1}
+
+
+def test_the_forecast_prunes_later_hours_and_reads_only_the_country_of_older_ones(partly_readable, capsys):
+    first = int(at(24).timestamp()) // 3600
+    forecast.count_grid(partly_readable, first - 1, first, first).explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"PartitionFilters: \[.+\]", plan)) == plan.count("LessThan(fetch_time") == 2
+    assert "ReadSchema: struct<fetch_time:timestamp,origin_country:string>" in plan
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
