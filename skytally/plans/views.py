@@ -13,6 +13,7 @@ from skytally.operators.tracks import TRAJECTORY_ORDER, TRAJECTORY_PREVIOUS
 from skytally.schema import PARTITION_COLUMNS, state_columns_except
 
 _HOUR_START = "timestamp_seconds(floor(unix_seconds(fetch_time) / 3600) * 3600)"
+_COPIES_PER_BLOCK = 100_000
 
 
 class View(NamedTuple):
@@ -104,22 +105,27 @@ def _zone_query(source: str, ring: Ring) -> str:
 
 
 def _trajectories_query(source: str) -> str:
-    """A view cannot look at the data first, so it numbers every address hour by hour and links the hours."""
+    """A view cannot look at the data first, so it is written for the worst case.
+
+    Copies of a row are counted before the shuffle, numbered as one, and expanded afterwards, in blocks that keep
+    the lists short. Every address is numbered day by day, and the days are linked through one row each.
+    """
 
     def each_previous(template: str) -> str:
         return ", ".join(template.format(name) for name in TRAJECTORY_PREVIOUS)
 
+    shown = ", ".join([*state_columns_except("fetch_time"), "fetch_time", *PARTITION_COLUMNS])
+    previous = "CASE WHEN copy > 1 THEN {0} WHEN place = copies THEN handed_{0} ELSE lag_{0} END AS prev_{0}"
     return f"""
         WITH reports AS (
-            SELECT *, struct(icao24) AS aircraft, floor(unix_seconds(time_position) / 3600) AS section
-            FROM {source}
-            WHERE time_position IS NOT NULL
+            SELECT *, struct(icao24) AS aircraft, floor(unix_seconds(time_position) / 86400) AS section
+            FROM (SELECT {shown}, count(*) AS copies FROM {source} WHERE time_position IS NOT NULL GROUP BY ALL)
         ), numbered AS (
-            SELECT *, row_number() OVER in_order AS place, {each_previous("lag({0}) OVER in_order AS lag_{0}")}
+            SELECT *, sum(copies) OVER in_order AS place, {each_previous("lag({0}) OVER in_order AS lag_{0}")}
             FROM reports
             WINDOW in_order AS (PARTITION BY aircraft, section ORDER BY {", ".join(TRAJECTORY_ORDER)})
         ), ends AS (
-            SELECT aircraft, section, count(*) AS length, {each_previous("max_by({0}, place) AS {0}")}
+            SELECT aircraft, section, max(place) AS length, {each_previous("max_by({0}, place) AS {0}")}
             FROM numbered
             GROUP BY aircraft, section
         ), handovers AS (
@@ -128,8 +134,8 @@ def _trajectories_query(source: str) -> str:
             FROM ends
             WINDOW in_order AS (PARTITION BY aircraft ORDER BY section)
         )
-        SELECT {", ".join([*state_columns_except("fetch_time"), "fetch_time", *PARTITION_COLUMNS])},
-               rows_before + place AS sequence_num,
-               {each_previous("if(place = 1, handed_{0}, lag_{0}) AS prev_{0}")}
+        SELECT {shown}, rows_before + place - copies + copy AS sequence_num, {each_previous(previous)}
         FROM numbered JOIN handovers USING (aircraft, section)
+        LATERAL VIEW explode(sequence(1, copies, {_COPIES_PER_BLOCK})) AS first_copy
+        LATERAL VIEW explode(sequence(first_copy, least(copies, first_copy + {_COPIES_PER_BLOCK - 1}))) AS copy
     """

@@ -6,7 +6,8 @@ from datetime import date
 import pytest
 
 from skytally.operators import filters, kpis, series, tracks
-from skytally.plans.views import publish_views
+from skytally.operators.snapshots import with_partitions
+from skytally.plans import views
 from skytally.queries import dashboard
 from skytally.sources.dataset import register_table
 from tests.builders import at, bag, flights, records, state
@@ -80,7 +81,7 @@ def test_the_rolling_count_forgets_an_aircraft_after_a_day(spark):
 
 @pytest.mark.parametrize("view", VIEWS)
 def test_a_view_has_the_rows_of_its_query(spark, data_dir, view):
-    publish_views(spark, register_table(spark, data_dir, "flight_states"))
+    views.publish_views(spark, register_table(spark, data_dir, "flight_states"))
     assert_same_rows(spark.sql(f"SELECT * FROM {view}"), run_sql(VIEWS[view][0], data_dir))
 
 
@@ -91,3 +92,14 @@ def test_the_list_of_views_has_their_descriptions_and_control_totals(spark, data
         values = run_sql(statement, data_dir)[column].to_pylist()
         assert listed[view]["description"]
         assert (listed[view]["row_count"], listed[view]["total"]) == (len(values), pytest.approx(sum(values)))
+
+
+def test_the_trajectory_view_numbers_copies_without_sorting_them(spark, monkeypatch, capsys):
+    monkeypatch.setattr(views, "_COPIES_PER_BLOCK", 7)
+    others = [state(address, at(5 * number)) for address in ("a", None) for number in range(30)]
+    rows = with_partitions(flights(spark, [*others, *[state("a", at(24))] * 30, others[-1]]))
+    rows.createOrReplaceTempView("repetitive")
+    view = spark.sql(next(view.query for view in views.kpi_views("repetitive") if "trajectories" in view.name))
+    assert bag(view) == bag(tracks.trajectories(rows))
+    view.explain()
+    assert "partial_count(1)" in capsys.readouterr().out.rpartition("Exchange")[2]
