@@ -104,7 +104,7 @@ def close_encounters(flights: DataFrame, limit: Separation = Separation()) -> Da
     fix = F.struct(*POSITION, "baro_altitude")
     # An address's fixes in a block travel in a few bundles, so that copies vanish before the shuffle and a
     # much-shared address is turned away from itself per bundle, not per pair of fixes.
-    bundles = (
+    bundles = pin(
         _airborne_fixes(flights)
         .groupBy("fetch_time", grid.own_block(), "icao24", F.pmod(F.hash(fix), _BUNDLES).alias("bundle"))
         .agg(F.collect_set(fix).alias("fixes"))

@@ -85,15 +85,20 @@ def enrich_aircraft_as_of(
 ) -> DataFrame:
     """Every flight row with the version of its aircraft that held at its fetch_time.
 
-    While all histories are short, a row looks through that of its address, and the flight table need not be
-    shuffled. Once one is longer than ``max_versions_to_scan``, rows and versions are sorted together instead.
+    A row looks through the history of its address, so the flight table need not be shuffled. Only the rows of
+    addresses with more than ``max_versions_to_scan`` versions are sorted together with those instead.
     """
     history = record_versions(register).unionByName(change_versions(changes))
     shown = [F.when(~F.col("deleted"), F.col(name)).alias(name) for name in (*AIRCRAFT_COLUMNS, "valid_from")]
     versions = history.select("address", *VERSION_ORDER, F.struct(*shown).alias("version"))
-    all_short = versions.groupBy("address").count().where(F.col("count") > max_versions_to_scan).isEmpty()
-    add_version = _version_by_lookup if all_short else _version_by_timeline
-    return add_version(flights.withColumn("address", clean_address()), versions).select(*flights.columns, "version.*")
+    lengths = versions.groupBy("address").count()
+    long = Lookup(lengths.where(F.col("count") > max_versions_to_scan).select("address"), "address")
+    sides = flights.withColumn("address", clean_address()), versions
+    if long.is_empty:
+        return _version_by_lookup(*sides).select(*flights.columns, "version.*")
+    looked_up = _version_by_lookup(*(long.join_to(side, "left_anti") for side in sides))
+    sorted_in = _version_by_timeline(*(long.join_to(side, "left_semi") for side in sides))
+    return looked_up.select(*flights.columns, "version.*").union(sorted_in.select(*flights.columns, "version.*"))
 
 
 def _version_by_lookup(sightings: DataFrame, versions: DataFrame) -> DataFrame:
