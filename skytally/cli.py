@@ -8,9 +8,10 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.clock import ONE_HOUR, hour_of
+from skytally.functions.clock import HOUR_S, ONE_HOUR, hour_of
 from skytally.functions.fields import POLLED_BOX, Box
-from skytally.plans import backfill, ingest, maintenance, views
+from skytally.plans import backfill, ingest, maintenance, published, views
+from skytally.plans.unattended import UnattendedLoad
 from skytally.queries.catalog import QUERIES
 from skytally.session import build_session
 from skytally.sources.flight_table import define_external_table, discover_partitions
@@ -27,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except ingest.NoGoodSnapshots as error:
+    except (ingest.NoGoodSnapshots, ingest.UnreadableFile) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -53,7 +54,13 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 def load_hour(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load one hour, by default the last that has ended. Schedule it at a quarter past."""
     hour = options.hour or hour_of(datetime.now(timezone.utc)) - ONE_HOUR
-    _print_report(ingest.process_hour(spark, options.landing, options.table, hour, options.quarantine))
+    if not options.log:
+        _print_report(ingest.process_hour(spark, options.landing, options.table, hour, options.quarantine))
+        return
+    attempt = UnattendedLoad(spark, options.landing, options.table, options.log, options.quarantine).run(hour)
+    print(json.dumps({"attempts": attempt.number, "status": attempt.status}))
+    if attempt.cause:
+        raise ingest.NoGoodSnapshots(attempt.cause)
 
 
 def reload_hours(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -73,7 +80,9 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add files to the flight table as they land."""
     job = LandingLoader(spark, options.table, options.state, options.landing, options.quarantine)
     if options.every:
-        job.start(job.files(), options.every).awaitTermination()
+        running = job.start(job.files(), options.every)
+        while not running.awaitTermination(HOUR_S):
+            job.sweep_empty_files()
     else:
         job.catch_up(job.files())
 
@@ -84,7 +93,14 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Name the flight table in the catalog, or show it its new hours, and replace the KPI views."""
+    """Define the flight table and the KPI views in a dataset folder, or else in the session's catalog."""
+    if options.dataset:
+        published.publish_dataset(spark, options.dataset, options.table, options.name)
+        table, *others = published.open_dataset(spark.newSession(), options.dataset)
+        print(json.dumps({"table": table.name, "views": [view.name for view in others]}))
+        return
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        logger.warning("This session's catalog is in memory: the views vanish when it ends. Pass --dataset instead.")
     if spark.catalog.tableExists(options.name):
         discover_partitions(spark, options.name)
     else:
@@ -157,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
 
     hourly = command(load_hour, landing)
     hourly.add_argument("--hour", type=datetime.fromisoformat, help="for example 2025-04-11T06")
+    hourly.add_argument("--log", help="folder for attempts and alerts; with it, a failed load is tried once more")
 
     ranged = command(reload_hours, landing, result)
     ranged.add_argument("--first", type=datetime.fromisoformat, required=True, help="first hour")
@@ -173,8 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     compacted = command(compact, table, result)
     compacted.add_argument("--target-mb", type=int, default=128, help="file size to aim for")
 
-    published = command(publish, table)
-    published.add_argument("--name", default="flight_data", help="name of the table in the catalog")
+    named = command(publish, table)
+    named.add_argument("--name", default="flight_data", help="name of the table")
+    named.add_argument("--dataset", help="folder that keeps the definitions for later sessions")
 
     queries = command(query).add_subparsers(dest="name", required=True, metavar="name")
     for name, entry in QUERIES.items():

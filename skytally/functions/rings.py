@@ -28,8 +28,9 @@ _IN_STRIP = """(
 )"""
 
 _NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:e[+-]?\d+)?"
-_POLYGON = re.compile(r"\s*polygon\s*\(\s*\(([^()]*)\)\s*\)\s*", re.IGNORECASE)
-_CORNER = re.compile(rf"\s*({_NUMBER})\s+({_NUMBER})\s*", re.IGNORECASE)
+POLYGON_PATTERN = r"(?i)^\s*polygon\s*\(\s*\(([^()]*)\)\s*\)\s*$"
+CORNER_PATTERN = rf"(?i)^\s*({_NUMBER})\s+({_NUMBER})\s*$"
+_POLYGON, _CORNER = re.compile(POLYGON_PATTERN, re.ASCII), re.compile(CORNER_PATTERN, re.ASCII)
 _BLOCK = 256
 
 

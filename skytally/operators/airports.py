@@ -1,9 +1,11 @@
 """Airport operations read from the traffic: movements, trips, turnarounds and the route network."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import seconds_between
+from skytally.functions.clock import seconds_between, traffic_date
 from skytally.functions.fields import has_position, state_rows, unique_aircraft
 from skytally.operators import graphs
 from skytally.operators.skew import Lookup
@@ -20,17 +22,43 @@ MAX_DURATION_S = 6 * 3600
 
 def airport_movements(flights: DataFrame, zones: DataFrame, max_gap_s: int = MAX_GAP_S) -> DataFrame:
     """Take-offs and landings, each with the airport that holds its point on the ground, if any."""
-    known = points(flights, "on_ground").where(F.col("on_ground").isNotNull())
-    steps = with_recent_previous(known, ["icao24"], "time_position", [*POSITION, "on_ground"], max_gap_s)
+    return _movements(flights, ZoneIndex(of_kind(zones, "airport")), max_gap_s).drop(DAY)
+
+
+def _movements(flights: DataFrame, airports: ZoneIndex, max_gap_s: int, aloft: Sequence[str] = ()) -> DataFrame:
+    """Movements with the columns in ``aloft`` as of their airborne point."""
+    known = points(flights, "on_ground", *(name for name in aloft if name not in POSITION)).dropna(subset="on_ground")
+    steps = with_recent_previous(known, ["icao24"], "time_position", known.columns[2:], max_gap_s)
     landed = F.col("on_ground")
+
+    def at_point(later: Column, name: str) -> Column:
+        return F.when(later, F.col(name)).otherwise(F.col(f"prev_{name}"))
+
     changes = steps.where(landed != F.col("prev_on_ground")).select(
         "icao24",
         DAY,
         F.col("time_position").alias("movement_time"),
         F.when(landed, "landing").otherwise("takeoff").alias("movement"),
-        *(F.when(landed, F.col(name)).otherwise(F.col(f"prev_{name}")).alias(name) for name in POSITION),
+        *(at_point(landed, name).alias(name) for name in POSITION),
+        *(at_point(~landed, name).alias(f"aloft_{name}") for name in aloft),
+    )
+    return airports.lowest_zone(changes).drop(*POSITION).withColumnsRenamed({f"aloft_{name}": name for name in aloft})
+
+
+def runway_usage(flights: DataFrame, zones: DataFrame) -> DataFrame:
+    """Take-offs and landings per airport, day and runway: the track in tens of degrees, with 36 for north.
+
+    The track counts only while the aircraft is airborne over that airport. All other movements get runway 0.
+    """
+    airports = ZoneIndex(of_kind(zones, "airport"))
+    movements = _movements(flights, airports, MAX_GAP_S, (*POSITION, "true_track")).dropna(subset="zone_id")
+    located = airports.all_zones(movements.withColumnRenamed("zone_id", "airport"))
+    track = F.col("true_track")
+    known = F.array_contains("zone_ids", F.col("airport")) & track.between(0, 360)
+    runway = F.when(known, F.pmod(F.round(track / 10).cast("int") - 1, 36) + 1).otherwise(0).alias("runway")
+    return located.groupBy(F.col("airport").alias("zone_id"), traffic_date("movement_time"), runway).agg(
+        *(F.count_if(F.col("movement") == kind).alias(f"{kind}s") for kind in ("takeoff", "landing"))
     )
-    return ZoneIndex(of_kind(zones, "airport")).lowest_zone(changes).drop(DAY, *POSITION)
 
 
 def _successive(movements: DataFrame, first: str, second: str) -> DataFrame:

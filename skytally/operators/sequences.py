@@ -41,19 +41,24 @@ def number_rows(
     result = numbered(ordinary, *keys)
     if heavy is None:
         return result
-    stitched = continue_numbering(numbered(heavy, *keys, "range_id"), keys, "range_id", previous)
+    ranges = numbered(heavy, *keys, "range_id")
+    stitched = continue_numbering(ranges, section_ends(ranges, keys, "range_id", previous), keys, "range_id", previous)
     return result.unionByName(stitched.drop("range_id"))
 
 
-def continue_numbering(
-    numbered: DataFrame, keys: Sequence[str], section: str, previous: Sequence[str] = ()
-) -> DataFrame:
-    """Turn sequences that start anew in each successive ``section`` of a key into one sequence per key."""
-    keyed = numbered.withColumn("null_safe_key", F.struct(*keys))
-    ends = keyed.groupBy("null_safe_key", section).agg(
+def section_ends(numbered: DataFrame, keys: Sequence[str], section: str, previous: Sequence[str] = ()) -> DataFrame:
+    """The ``length`` of each key's ``section`` of numbered rows, and the ``previous`` columns of its last row."""
+    return numbered.groupBy(*keys, section).agg(
         F.max("sequence_num").alias("length"),
         *(F.max_by(name, "sequence_num").alias(name) for name in previous),
     )
+
+
+def continue_numbering(
+    numbered: DataFrame, ends: DataFrame, keys: Sequence[str], section: str, previous: Sequence[str] = ()
+) -> DataFrame:
+    """Turn sequences that start anew in each successive ``section`` of a key into one, given their ``ends``."""
+    keyed, ends = (rows.withColumn("null_safe_key", F.struct(*keys)) for rows in (numbered, ends))
     in_order = Window.partitionBy("null_safe_key").orderBy(section)
     handovers = ends.select(
         "null_safe_key",

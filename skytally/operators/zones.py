@@ -5,7 +5,6 @@ paths find their candidates by an equi-join on the cell, and a compiled conditio
 Nothing is ever compared with a zone that is not next to it.
 """
 
-import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 
@@ -19,8 +18,6 @@ from skytally.functions.rings import EDGE_TOLERANCE, STRIP_FIELDS, Ring, Unusabl
 from skytally.functions.sphere import Vector
 from skytally.operators.skew import Lookup
 
-logger = logging.getLogger(__name__)
-
 # Strips are narrow and tall, and so are the cells that list them.
 _COLUMNS_PER_DEGREE, _ROWS_PER_DEGREE = 16, 1
 # Paths and edges are followed in steps of at most these many radians, through cubes with sides of one path step.
@@ -28,34 +25,6 @@ _PATH_STEP, _EDGE_STEP = math.radians(0.25), math.radians(0.125)
 _EDGE_FIELDS = [f"{end}_{axis}" for end in ("corner", "next") for axis in "xyz"]
 
 
-def check_zones(zones: DataFrame) -> DataFrame:
-    """Each zone with its number of corners, or with the ``problem`` that makes its polygon unusable."""
-
-    def verdict(wkt: str | None) -> dict[str, int | str]:
-        try:
-            return {"corners": len(Ring.from_wkt(wkt).starts)}
-        except UnusableRing as problem:
-            return {"problem": str(problem)}
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.struct({"corners": pa.int32(), "problem": pa.string()})
-        for batch in batches:
-            verdicts = pa.array([verdict(wkt) for wkt in batch["wkt"].to_pylist()], kind)
-            yield batch.drop_columns("wkt").append_column("verdict", verdicts)
-
-    schema = "zone_id bigint, zone_name string, verdict struct<corners: int, problem: string>"
-    checked = zones.select("zone_id", "zone_name", "wkt").mapInArrow(check, schema)
-    return checked.select("zone_id", "zone_name", "verdict.*")
-
-
-def warn_of_unusable(zones: DataFrame, named: int = 20) -> None:
-    """Log the first zones that will hold nothing; :func:`check_zones` lists them all."""
-    unusable = check_zones(zones).where(F.col("problem").isNotNull()).orderBy("zone_id").limit(named + 1).collect()
-    if unusable:
-        listed = ", ".join(f"{zone.zone_id} ({zone.problem})" for zone in unusable[:named])
-        logger.warning("Zones with unusable wkt: %s%s", listed, " and more" if unusable[named:] else "")
-
-
 class ZoneIndex:
     """Finds the zones that hold a position, inside or on their ring. Unusable zones hold nothing."""
 
@@ -75,6 +44,10 @@ class ZoneIndex:
         """Distinct rows with the lowest zone_id that holds them, null if none does."""
         return self._join(rows, "left").groupBy(*rows.columns).agg(F.min("zone_id").alias("zone_id"))
 
+    def all_zones(self, rows: DataFrame) -> DataFrame:
+        """Distinct rows with the ``zone_ids`` that hold them."""
+        return self._join(rows, "left").groupBy(*rows.columns).agg(F.collect_set("zone_id").alias("zone_ids"))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         placed = rows.select("*", _cell(_map_row("latitude"), _map_column("longitude")), *Vector.at().columns())
         return self._strips.join_to(placed, how, F.expr(in_strip_sql({name: name for name in STRIP_FIELDS})))

@@ -1,5 +1,6 @@
 """Reloading many hours from the landing area. All hours of a step share one Spark job."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
@@ -9,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import CLOSES_AFTER_S, HOUR_S, hour_range, seconds_between
-from skytally.operators.snapshots import decode_states, is_good, vector_count
-from skytally.plans.ingest import default_quarantine, screened, snapshot_hour, with_neighbours
+from skytally.operators.snapshots import decode_states, is_good, snapshot_hour, vector_count
+from skytally.plans.ingest import UnreadableFile, default_quarantine, screened, with_neighbours
 from skytally.sources import landing
 from skytally.sources.flight_table import flight_table, hour_partition
 from skytally.sources.folders import Folder
 from skytally.sources.partitioned import PartitionedTable
 
+logger = logging.getLogger(__name__)
+
 _REPORT_SCHEMA = "heure timestamp, files bigint, bad_files bigint, status string, rows_before bigint, rows_after bigint"
+_COUNTS = ("files", "bad_files", "new_rows")
 
 
 class HourOutcome(NamedTuple):
@@ -25,12 +29,13 @@ class HourOutcome(NamedTuple):
     files: int = 0
     bad_files: int = 0
     new_rows: int = 0
+    unreadable: bool = False
 
     @property
     def status(self) -> str:
         if self.files == 0:
             return "skipped"
-        if self.bad_files == self.files:
+        if self.unreadable or self.bad_files == self.files:
             return "failed"
         return "written" if self.new_rows else "empty"
 
@@ -45,8 +50,8 @@ def backfill_range(
 ) -> DataFrame:
     """Reload a range of hours, both ends included, and report on each.
 
-    An hour is ``skipped`` without files, ``failed`` if all its files are bad and ``empty`` without rows.
-    Those stay as they were and do not hold up the ``written`` ones.
+    An hour is ``skipped`` without files, ``failed`` if all its files are bad or one that it needs cannot be
+    read, and ``empty`` without rows. Those stay as they were and do not hold up the ``written`` ones.
     """
     hours, table = hour_range(first_hour, last_hour), flight_table(spark, table_dir)
     table.recover()
@@ -72,24 +77,25 @@ def resume_backfill(
     max_hours: int | None = None,
     quarantine_dir: str | None = None,
 ) -> list[datetime]:
-    """Load the landed hours that ``progress_dir`` does not list as finished, oldest first; return them.
+    """Load the landed hours that ``progress_dir`` does not list as finished, oldest first; return those loaded.
 
     An hour is recorded only after its partition is in place, so one that was cut off is loaded again and
-    its half-written partition replaced. Hours whose files may still be landing are loaded but not recorded.
-    ``max_hours`` ends the run early, to fit a maintenance window.
+    its half-written partition replaced. Hours that failed, or whose files may still be landing, are not recorded.
+    The run ends early once ``max_hours`` are loaded, to fit a maintenance window.
     """
     last_closed = datetime.now(timezone.utc) - timedelta(seconds=CLOSES_AFTER_S)
     table, progress = flight_table(spark, table_dir), Folder(spark, progress_dir)
     finished = set(progress.glob("*.finished"))
     pending = [hour for hour in landing.landed_hours(spark, landing_root) if _record_name(hour) not in finished]
-    pending = pending[:max_hours]
-    for first in range(0, len(pending), hours_per_step):
-        step = pending[first : first + hours_per_step]
-        _load_hours(table, landing_root, step, quarantine_dir or default_quarantine(table_dir))
-        for hour in step:
+    loaded, wanted = [], len(pending) if max_hours is None else max_hours
+    while step := pending[: min(hours_per_step, wanted - len(loaded))]:
+        outcomes = _load_hours(table, landing_root, step, quarantine_dir or default_quarantine(table_dir))
+        done = [hour for hour, outcome in zip(step, outcomes) if outcome.status in ("written", "empty")]
+        for hour in done:
             if hour <= last_closed:
                 progress.touch(_record_name(hour))
-    return pending
+        loaded, pending = loaded + done, pending[len(step) :]
+    return loaded
 
 
 def _record_name(hour: datetime) -> str:
@@ -98,6 +104,21 @@ def _record_name(hour: datetime) -> str:
 
 def _load_hours(
     table: PartitionedTable, landing_root: str, hours: Sequence[datetime], quarantine_dir: str
+) -> list[HourOutcome]:
+    """Load hours together. If a file is unreadable they are halved until only those that need it fail."""
+    try:
+        return _load_together(table, landing_root, hours, quarantine_dir)
+    except UnreadableFile as error:
+        if len(hours) == 1:
+            logger.error("The hour %s was not loaded: %s", hours[0], error)
+            files = Folder(table.spark, landing_root).glob(f"{landing.hour_folder(hours[0])}/[!._]*")
+            return [HourOutcome(len(files), unreadable=True)]
+    halves = hours[: len(hours) // 2], hours[len(hours) // 2 :]
+    return [outcome for half in halves for outcome in _load_hours(table, landing_root, half, quarantine_dir)]
+
+
+def _load_together(
+    table: PartitionedTable, landing_root: str, hours: Sequence[datetime], quarantine_dir: str
 ) -> list[HourOutcome]:
     """Read the landing folders once, work out each hour's outcome, and replace the ``written`` hours."""
     files = landing.read_files(table.spark, landing_root, with_neighbours(hours))
@@ -106,10 +127,10 @@ def _load_hours(
         in_reach = placed.where(F.abs(seconds_between("fetch_hour", "landing_hour")) <= HOUR_S)
         arrivals = placed.select(F.unix_seconds("landing_hour"), F.lit(1), (~is_good()).cast("int"), F.lit(0))
         contents = in_reach.select(F.unix_seconds("fetch_hour"), F.lit(0), F.lit(0), vector_count())
-        per_hour = arrivals.union(contents).toDF("start", *HourOutcome._fields).groupBy("start")
+        per_hour = arrivals.union(contents).toDF("start", *_COUNTS).groupBy("start")
         found = {
             datetime.fromtimestamp(start, timezone.utc): HourOutcome(*counts)
-            for start, *counts in per_hour.sum(*HourOutcome._fields).collect()
+            for start, *counts in per_hour.sum(*_COUNTS).collect()
         }
         outcomes = [found.get(hour, HourOutcome()) for hour in hours]
         written = [hour for hour, outcome in zip(hours, outcomes) if outcome.status == "written"]

@@ -1,10 +1,10 @@
-"""Stored reports derived from the flight table: hourly KPIs, quality results and aircraft sketches."""
+"""Stored reports derived from the flight table: hourly KPIs, quality results, aircraft sketches and trips."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import partition_keys
-from skytally.operators import kpis, quality, sketches
+from skytally.operators import kpis, quality, sketches, trips
 from skytally.operators.snapshots import decode_states, with_partitions
 from skytally.plans.upsert import upsert
 from skytally.schema import FLIGHT_SCHEMA, PARTITION_COLUMNS, STATE_COLUMNS
@@ -72,6 +72,17 @@ def store_aircraft_sketches(flights: DataFrame, sketch_dir: str) -> HourlyReport
     return table
 
 
+def store_trip_logbook(
+    flights: DataFrame, zones: DataFrame, register: DataFrame, changes: DataFrame, logbook_dir: str
+) -> DataFrame:
+    """Put the trips of whole days into a table by the date of take-off, replacing those days, and return it."""
+    logbook, date = trips.with_aircraft(trips.trips(flights, zones), register, changes), PARTITION_COLUMNS[:3]
+    dated = logbook.select("*", *partition_keys("takeoff_time")[:3])
+    table = PartitionedTable(flights.sparkSession, logbook_dir, dated.schema, date)
+    table.overwrite(dated)
+    return table.read().drop(*date)
+
+
 class QualitySplit:
     """Flight rows sorted into an accepted flight table and a quarantine, both partitioned by hour.
 
@@ -84,9 +95,10 @@ class QualitySplit:
         self._table = PartitionedTable(spark, path, schema, ["quarantined", *PARTITION_COLUMNS])
 
     def store(self, flights: DataFrame) -> None:
-        """Check whole hours of flight rows. On each side the hours that get rows are replaced."""
+        """Check whole hours of flight rows. Both sides of these hours are replaced, even by nothing."""
         checked = with_partitions(quality.with_reasons(flights))
-        self._table.overwrite(checked.withColumn("quarantined", (F.col("reasons") != "").cast("int")))
+        written = self._table.overwrite(checked.withColumn("quarantined", (F.col("reasons") != "").cast("int")))
+        self._table.retire({(1 - side, *hour) for side, *hour in written}.difference(written))
 
     def accepted(self) -> DataFrame:
         """The rows that break no rule."""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators import airports, zone_traffic
-from skytally.operators.zones import check_zones, warn_of_unusable
+from skytally.operators import airports, trips, zone_traffic
+from skytally.operators.zone_checks import check_zones, report_unusable
+from skytally.plans.reports import store_trip_logbook
 from skytally.queries import shared_sql as sql
 from skytally.sources.dataset import read_flights, read_table, read_zones
+from skytally.workspace import scratch_folder
 
 
 def zone_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +16,9 @@ def zone_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zones_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct aircraft per hour in every zone. Zones that are unusable are named in a logged warning."""
+    """Distinct aircraft per hour in every zone. Zones that are unusable are written to a report."""
     zones = read_zones(spark, data_dir)
-    warn_of_unusable(zones)
+    report_unusable(zones, scratch_folder(spark, "unusable_zones"))
     return zone_traffic.zones_hourly(read_flights(spark, data_dir), zones)
 
 
@@ -189,6 +191,77 @@ SELECT zone_id, count(*) AS turnarounds, avg(duration_s) AS mean_s, median(durat
 FROM successive WHERE prev_movement = 'landing' AND movement = 'takeoff' AND prev_zone_id = zone_id GROUP BY ALL"""
 
 
+def runway_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directions in which aircraft took off and landed at each airport, per day."""
+    return airports.runway_usage(read_flights(spark, data_dir), read_zones(spark, data_dir))
+
+
+RUNWAY_USAGE_SQL = f"""WITH {_MOVEMENTS}, aloft AS (
+    SELECT m.icao24, movement_time, movement, zone_id AS airport, longitude, latitude, true_track
+    FROM movements m ASOF JOIN (FROM points WHERE NOT on_ground) p
+      ON p.icao24 = m.icao24 AND movement_time >= time_position
+    WHERE zone_id IS NOT NULL)
+SELECT airport AS zone_id, movement_time::DATE AS traffic_date,
+       CASE WHEN overhead AND true_track BETWEEN 0 AND 360 THEN coalesce(nullif(round(true_track / 10), 0), 36)::INT
+            ELSE 0 END AS runway,
+       count(*) FILTER (movement = 'takeoff') AS takeoffs, count(*) FILTER (movement = 'landing') AS landings
+FROM aloft LEFT JOIN (
+    SELECT icao24, movement_time, true AS overhead FROM ({sql.located("aloft")}) WHERE zone_id = airport
+) USING (icao24, movement_time) GROUP BY ALL"""
+
+
+def trip_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every trip with its airports, times, aircraft, operator and distance flown, and return the table."""
+    history = (read_table(spark, data_dir, name) for name in ("aircraft_register", "register_changes"))
+    traffic = read_flights(spark, data_dir), read_zones(spark, data_dir)
+    return store_trip_logbook(*traffic, *history, scratch_folder(spark, "trips"))
+
+
+_TRIPS = f"""{_MOVEMENTS}, known AS (
+    SELECT *, lead(time_position) OVER w AS next_time, lag(longitude) OVER w AS prev_longitude,
+           lag(latitude) OVER w AS prev_latitude
+    FROM points WHERE on_ground IS NOT NULL WINDOW w AS (PARTITION BY icao24 ORDER BY time_position)
+), trip_points AS (
+    SELECT *, count(name) OVER (PARTITION BY icao24, takeoff_time, name) AS uses FROM (
+        SELECT *, {sql.CALLSIGN} AS name, movement_time - to_seconds(duration_s) AS takeoff_time
+        FROM successive JOIN known USING (icao24)
+        WHERE prev_movement = 'takeoff' AND movement = 'landing'
+          AND time_position <= movement_time AND coalesce(next_time, time_position) >= takeoff_time)
+), trips AS (
+    SELECT icao24, takeoff_time, movement_time AS landing_time, prev_zone_id AS origin_zone_id,
+           zone_id AS destination_zone_id, first(name ORDER BY uses DESC, name) AS callsign,
+           sum({sql.distance("prev_", "")}) FILTER (time_position >= takeoff_time) AS flown_m,
+           arg_min(longitude, time_position) AS a_longitude, arg_min(latitude, time_position) AS a_latitude,
+           arg_max(longitude, time_position) AS b_longitude, arg_max(latitude, time_position) AS b_latitude
+    FROM trip_points GROUP BY ALL)"""
+
+TRIP_LOGBOOK_SQL = f"""WITH {_TRIPS}, {sql.VERSIONS}
+SELECT icao24, takeoff_time, landing_time, origin_zone_id, destination_zone_id, callsign, flown_m,
+       {sql.distance("a_", "b_")} AS direct_m, if(deleted, NULL, registration) AS registration,
+       if(deleted, NULL, type_code) AS type_code, if(deleted, NULL, airline_code) AS airline_code
+FROM trips LEFT JOIN versions ON address = {sql.ADDRESS} AND coalesce(valid_from <= takeoff_time, true)
+QUALIFY row_number() OVER (PARTITION BY icao24, takeoff_time ORDER BY {sql.NEWEST_FIRST}) = 1"""
+
+
+def recurring_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timetable as observed: each recurring service's weekdays, usual departure time and regularity."""
+    return trips.recurring_flights(trips.trips(read_flights(spark, data_dir), read_zones(spark, data_dir)))
+
+
+RECURRING_FLIGHTS_SQL = f"""WITH {_TRIPS}, takeoffs AS (
+    SELECT callsign, origin_zone_id, destination_zone_id, takeoff_time::DATE AS day,
+           epoch(takeoff_time::TIME)::INT AS departure
+    FROM trips)
+SELECT callsign, origin_zone_id, destination_zone_id, count(*) AS trips, count(DISTINCT day) AS days_flown,
+       list_sort(list(DISTINCT isodow(day)::INT)) AS weekdays, usual_departure_s,
+       avg(least(abs(departure - usual_departure_s), 86400 - abs(departure - usual_departure_s))) AS mean_deviation_s
+FROM takeoffs JOIN (SELECT DISTINCT * EXCLUDE (day, departure), departure AS usual_departure_s FROM takeoffs)
+USING (callsign, origin_zone_id, destination_zone_id)
+GROUP BY callsign, origin_zone_id, destination_zone_id, usual_departure_s HAVING days_flown >= 3
+QUALIFY row_number() OVER (
+    PARTITION BY callsign, origin_zone_id, destination_zone_id ORDER BY mean_deviation_s, usual_departure_s) = 1"""
+
+
 def airport_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airports ranked by their importance in the network of observed trips."""
     return airports.airport_rank(airport_flows(spark, data_dir))

@@ -9,16 +9,6 @@ from skytally.sources.dataset import read_flights, read_table
 from skytally.streaming.replay import in_waves
 from skytally.workspace import scratch_folder
 
-_VERSIONS = f"""versions AS (
-    SELECT {sql.ADDRESS} AS address, timezone('UTC', since) AS valid_from, * EXCLUDE (icao24, since) FROM (
-        SELECT icao24, updated_at AS since, 0 AS is_change, record_id AS id, false AS deleted,
-               registration, type_code, airline_code
-        FROM aircraft_register UNION ALL
-        SELECT icao24, changed_at, 1, change_id, change_type = 'delete', registration, type_code, airline_code
-        FROM register_changes WHERE change_type IN ('upsert', 'delete'))
-    WHERE address IS NOT NULL)"""
-_NEWEST_FIRST = "valid_from DESC NULLS LAST, is_change DESC, id DESC"
-
 
 def enrich_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight row with its registration, aircraft type and operating airline."""
@@ -41,9 +31,9 @@ def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read()
 
 
-REGISTER_UPSERT_SQL = f"""WITH {_VERSIONS}
+REGISTER_UPSERT_SQL = f"""WITH {sql.VERSIONS}
 SELECT address AS icao24, registration, type_code, airline_code, valid_from AS updated_at FROM versions
-QUALIFY row_number() OVER (PARTITION BY address ORDER BY {_NEWEST_FIRST}) = 1 AND NOT deleted"""
+QUALIFY row_number() OVER (PARTITION BY address ORDER BY {sql.NEWEST_FIRST}) = 1 AND NOT deleted"""
 
 
 def enrich_aircraft_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +43,9 @@ def enrich_aircraft_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.enrich_aircraft_as_of(flights, *history)
 
 
-ENRICH_AIRCRAFT_AS_OF_SQL = f"""WITH {sql.FLIGHTS}, {_VERSIONS}, history AS (
+ENRICH_AIRCRAFT_AS_OF_SQL = f"""WITH {sql.FLIGHTS}, {sql.VERSIONS}, history AS (
     SELECT *, coalesce(valid_from, TIMESTAMP '0001-01-01') AS since FROM versions
-    QUALIFY row_number() OVER (PARTITION BY address, valid_from ORDER BY {_NEWEST_FIRST}) = 1)
+    QUALIFY row_number() OVER (PARTITION BY address, valid_from ORDER BY {sql.NEWEST_FIRST}) = 1)
 SELECT fetch_time, icao24, callsign, time_position,
        if(deleted, NULL, registration) AS registration, if(deleted, NULL, type_code) AS type_code,
        if(deleted, NULL, airline_code) AS airline_code, if(deleted, NULL, valid_from) AS valid_from

@@ -1,12 +1,14 @@
 """Landing, validating, decoding and loading snapshots, and watching over all of that."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import hour_range
 from skytally.operators import monitoring, snapshots
 from skytally.plans import backfill, ingest
+from skytally.plans.unattended import UnattendedLoad
 from skytally.queries import shared_sql as sql
 from skytally.queries.staging import stage_flight_table, stage_landing
 from skytally.sources import landing
@@ -15,6 +17,8 @@ from skytally.sources.flight_table import flight_table
 from skytally.workspace import scratch_folder
 
 _IN_REACH = "abs(date_diff('hour', date_trunc('hour', landed_at), date_trunc('hour', fetch_time))) <= 1"
+# The drill's outages: the first attempt at the hour from 06:00, and both at that from 09:00.
+_OUTAGES = [datetime(2025, 4, 11, *time, tzinfo=timezone.utc) for time in ((7, 15), (10, 15), (10, 20))]
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +124,31 @@ SELECT *, {sql.PARTITIONS} FROM (
     FROM flights WHERE date_trunc('hour', fetch_time) NOT IN (SELECT {sql.HEURE} FROM loaded))"""
 
 
+def scheduled_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the unattended hourly loads, with a drill of storage outages, and report what each wrote and missed."""
+    root = stage_landing(spark, data_dir)
+    job = UnattendedLoad(spark, root, scratch_folder(spark, "flights"), scratch_folder(spark, "log"))
+    landed = landing.landed_hours(spark, root)
+    return job.replay(landed and hour_range(landed[0], landed[-1]), _OUTAGES)
+
+
+SCHEDULED_LOADS_SQL = f"""WITH {sql.LANDED}, runs AS (
+    SELECT heure, heure = '2025-04-11 09:00' OR coalesce(
+               (SELECT bool_and(reason IS NOT NULL) FROM polls WHERE date_trunc('hour', landed_at) = heure), false
+           ) AS failed
+    FROM (SELECT unnest(generate_series(date_trunc('hour', min(landed_at)), max(landed_at), INTERVAL 1 HOUR)) AS heure
+          FROM polls)
+), counted AS (
+    SELECT heure, attempts, failed, count(fetch_time) AS vectors, count(fetch_time) FILTER (
+               NOT failed AND landed_at >= heure - INTERVAL 1 HOUR AND landed_at < heure + to_minutes(70 + 5 * attempts)
+           ) AS state_rows
+    FROM (SELECT *, if(failed OR heure = '2025-04-11 06:00', 2, 1) AS attempts FROM runs)
+    LEFT JOIN landed ON date_trunc('hour', fetch_time) = heure GROUP BY heure, attempts, failed)
+SELECT heure, attempts, CASE WHEN failed THEN 'failed' WHEN state_rows = 0 THEN 'empty' ELSE 'written' END AS status,
+       state_rows, vectors - state_rows AS missed_vectors
+FROM counted"""
+
+
 def backfill_range(
     spark: SparkSession,
     data_dir: str,

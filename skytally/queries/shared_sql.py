@@ -136,3 +136,13 @@ CURRENT_RECORDS = f"""records AS (
     SELECT {ADDRESS} AS address, registration, type_code, airline_code FROM aircraft_register
     WHERE address IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY address ORDER BY updated_at DESC NULLS LAST, record_id DESC) = 1)"""
+
+VERSIONS = f"""versions AS (
+    SELECT {ADDRESS} AS address, timezone('UTC', since) AS valid_from, * EXCLUDE (icao24, since) FROM (
+        SELECT icao24, updated_at AS since, 0 AS is_change, record_id AS id, false AS deleted,
+               registration, type_code, airline_code
+        FROM aircraft_register UNION ALL
+        SELECT icao24, changed_at, 1, change_id, change_type = 'delete', registration, type_code, airline_code
+        FROM register_changes WHERE change_type IN ('upsert', 'delete'))
+    WHERE address IS NOT NULL)"""
+NEWEST_FIRST = "valid_from DESC NULLS LAST, is_change DESC, id DESC"

@@ -11,12 +11,13 @@ from skytally.functions.fields import POLL_INTERVAL_S, state_rows, unique_aircra
 from skytally.operators import tracks
 from skytally.operators.filters import fetched_between
 from skytally.operators.snapshots import with_partitions
-from skytally.plans import maintenance, reports
+from skytally.plans import maintenance, published, reports
 from skytally.queries import shared_sql as sql
 from skytally.queries.staging import stage_flight_table
 from skytally.schema import PARTITION_COLUMNS
 from skytally.sources.dataset import read_flights, read_table
 from skytally.sources.flight_table import define_external_table, discover_partitions, flight_table
+from skytally.sources.folders import many_small_files
 from skytally.workspace import scratch_folder
 
 
@@ -45,6 +46,26 @@ FLIGHT_SCAN_SQL = f"""WITH {sql.FLIGHTS}
 SELECT *, {sql.PARTITIONS} FROM flights WHERE fetch_time >= '2025-03-31 21:30' AND fetch_time < '2025-04-01 06:15'"""
 
 
+def reopen_dataset(spark: SparkSession, data_dir: str, published_at: datetime = datetime(2025, 4, 8)) -> DataFrame:
+    """Publish the earlier hours as a dataset, add the later ones, and list what a new session finds in it."""
+    flights, earlier = with_partitions(read_flights(spark, data_dir)), F.col("fetch_time") < instant(published_at)
+    table, location = flight_table(spark, scratch_folder(spark, "flights")), scratch_folder(spark, "dataset")
+
+    def found_by_new_session() -> list[tuple[str, str, str, int]]:
+        session = spark.newSession()
+        with many_small_files(session):
+            objects = published.open_dataset(session, location)
+            return [(*found, session.sql(f"SELECT * FROM {found.name}").count()) for found in objects]
+
+    table.overwrite(flights.where(earlier))
+    published.publish_dataset(spark, location, table.folder.path)
+    before = found_by_new_session()
+    table.append_once(flights.where(~earlier), "later")
+    listed = [(*after[:3], first[3], after[3]) for first, after in zip(before, found_by_new_session())]
+    schema = "object_name string, object_kind string, description string, rows_before bigint, rows_after bigint"
+    return spark.createDataFrame(listed, schema)
+
+
 def partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite scattered hours from refetched snapshots and summarise every partition as read back."""
     table_dir = stage_flight_table(spark, data_dir)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.session import overridden
 
@@ -18,7 +20,9 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._hadoop_path(str(path))
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.path: str = self._files.makeQualified(root).toString()
+        qualified = self._files.makeQualified(root)
+        self.path: str = qualified.toString()
+        self._path_in_store: str = qualified.toUri().getPath()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -34,12 +38,30 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def names_read_by(self, rows: DataFrame) -> list[str]:
+        """The files that Spark has listed for a frame over this folder, the empty ones included."""
+        # PySpark's own ``inputFiles`` asks the JVM for the names one by one.
+        uris = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+        return [unquote(urlsplit(uri).path)[len(self._path_in_store) + 1 :] for uri in uris.splitlines()]
+
     def create(self, name: str = "") -> None:
         self._files.mkdirs(self._at(name))
 
     def touch(self, name: str) -> None:
         self._files.create(self._at(name), True).close()
 
+    def read(self, name: str) -> bytes:
+        with closing(self._files.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write(self, name: str, content: bytes) -> None:
+        """Store a small file. A new one appears whole or not at all."""
+        draft = name if self.exists(name) else posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.part")
+        with closing(self._files.create(self._at(draft), True)) as stream:
+            stream.write(content)
+        if draft != name:
+            self.move(draft, name)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename within the folder, creating the parents of the new name."""
         self.create(new_name.rpartition("/")[0])

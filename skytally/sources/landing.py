@@ -3,9 +3,10 @@
 A frame of files has the columns ``path`` (relative to the root) and ``content`` (the bytes).
 """
 
+import logging
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 
 import pyarrow as pa
@@ -14,11 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import as_utc, utc_text
-from skytally.sources.folders import Folder
+from skytally.sources.folders import Folder, many_small_files
 from skytally.sources.partitioned import no_rows
 
+logger = logging.getLogger(__name__)
+
 FILE_SCHEMA = "path string, content binary"
+# Options for Arrow's file client as a query string, such as ``region=eu-west-3&endpoint_override=store:9000``.
+ARROW_OPTIONS = "spark.skytally.arrowOptions"
 
+# By default a file stream forgets, and then passes over, files that are a week older than the newest.
+_FOREVER = "3650000d"
 _HOUR_FOLDER = "%Y/%m/%d/%H"
 _HOUR_FOLDER_GLOB = "[0-9][0-9][0-9][0-9]/[0-1][0-9]/[0-3][0-9]/[0-2][0-9]"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -57,17 +64,24 @@ def landed_hours(spark: SparkSession, root: str) -> list[datetime]:
 
 
 def write_files(files: DataFrame, root: str) -> None:
-    """Store each row as one file under ``root``, from the executors.
+    """Store each row as one file under ``root``.
 
     A file appears whole or not at all and its name depends on the row alone, so repeated tasks and
-    repeated runs leave the same files.
+    repeated runs leave the same files. Spark's writers cannot name files, so the executors use Arrow's file client.
+    Where that cannot reach the folder, the files go one by one through the session's own client instead.
     """
     folder = Folder(files.sparkSession, root)
     folder.create()
-    uri = folder.path
+    uri, options = folder.path, files.sparkSession.conf.get(ARROW_OPTIONS, "")
+    spread = files.select("path", "content").hint("rebalance")
+    if not _arrow_reaches(uri, options):
+        logger.warning("Arrow cannot reach %s, so files are written one by one; see %s.", uri, ARROW_OPTIONS)
+        for path, content in spread.toLocalIterator():
+            folder.write(path, content)
+        return
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _open(uri)
+        system, base = _open(uri, options)
         for batch in batches:
             paths = [f"{base}/{path}" for path in batch["path"].to_pylist()]
             for parent in {posixpath.dirname(path) for path in paths}:
@@ -79,79 +93,71 @@ def write_files(files: DataFrame, root: str) -> None:
                 system.move(unfinished, path)
             yield batch.select(["path"])
 
-    stored = files.select("path", "content").hint("rebalance").mapInArrow(store, "path string")
-    stored.write.format("noop").mode("append").save()
-
+    spread.mapInArrow(store, "path string").write.format("noop").mode("append").save()
 
-def read_files(spark: SparkSession, root: str, hours: Iterable[datetime] | None = None) -> DataFrame:
-    """Every file below ``root``, or only those of some hour folders, of which missing ones are skipped."""
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"There is no folder {folder.path}.")
-    names = [""] if hours is None else [name for name in map(hour_folder, hours) if folder.exists(name)]
-    if not names:
-        return no_rows(spark, FILE_SCHEMA)
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = _relative(reader.load([folder / name for name in names]), folder)
-    return files.unionByName(empty_files(spark, root, None if hours is None else names))
 
+def read_files(
+    spark: SparkSession, root: str, hours: Iterable[datetime] | None = None, landed_before: datetime | None = None
+) -> DataFrame:
+    """Every file below ``root``, or only those of some hour folders, of which missing ones are skipped.
 
-def stream_files(spark: SparkSession, root: str, max_files_per_batch: int, max_file_age: str = "30d") -> DataFrame:
-    """The files below ``root`` as they land, in whichever hour folder; empty ones give no row.
-
-    Spark remembers the names of files for ``max_file_age``. After the first batch it passes over a file whose
-    modification time is older than that, so copy files in without preserving their times.
+    Files whose name says that they landed at or after ``landed_before`` are not opened.
     """
-    folder = Folder(spark, root)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge=max_file_age)
-    return _relative(reader.load(folder.path), folder)
+    filled, empty = _filled_and_empty(spark, root, hours, landed_before)
+    return filled.unionByName(empty)
 
 
-def empty_files(
-    spark: SparkSession, root: str, subfolders: Sequence[str] | None = None, unless_in: str | None = None
-) -> DataFrame:
-    """The files without content, which Spark's readers pass over but which are failed polls all the same.
+def empty_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files without content, which Spark's readers pass over but which are failed polls all the same."""
+    return _filled_and_empty(spark, root)[1]
 
-    The executors search for them, one hour folder at a time. Those that the tree ``unless_in`` has too are left out.
-    """
-    uri, other_uri = Folder(spark, root).path, unless_in and Folder(spark, unless_in).path
-    searches = list(_split_tree(*_open(uri), depth=4)) if subfolders is None else [(name, True) for name in subfolders]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task in (task for batch in batches for task in batch.to_pylist()):
-            paths = _empty_paths(uri, **task)
-            if paths and other_uri:
-                paths -= _empty_paths(other_uri, **task)
-            yield pa.record_batch({"path": pa.array(sorted(paths), pa.string())})
 
-    tasks = spark.createDataFrame(pa.table(list(zip(*searches)), names=["folder", "recursive"]))
-    visible = tasks.mapInArrow(search, "path string").where(~F.col("path").rlike("(^|/)[._]"))
-    return visible.withColumn("content", F.lit(b""))
+def stream_files(spark: SparkSession, root: str, max_files_per_batch: int) -> DataFrame:
+    """The files below ``root`` as they land, in whichever folder and however old; empty ones give no row."""
+    folder = Folder(spark, root)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge=_FOREVER)
+    return _relative(reader.load(folder.path), folder)
 
 
-def _empty_paths(uri: str, folder: str, recursive: bool) -> set[str]:
-    system, base = _open(uri)
-    selector = fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
-    return {entry.path[len(base) + 1 :] for entry in system.get_file_info(selector) if entry.is_file and not entry.size}
+def _filled_and_empty(
+    spark: SparkSession, root: str, hours: Iterable[datetime] | None = None, landed_before: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both come from Spark's one listing of the folders: the empty files are those in it that give no row."""
+    folder = Folder(spark, root)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no folder {folder.path}.")
+    names = [""] if hours is None else [name for name in map(hour_folder, hours) if folder.exists(name)]
+    if not names:
+        return no_rows(spark, FILE_SCHEMA), no_rows(spark, FILE_SCHEMA)
 
+    def in_time(file_name: str) -> Column:
+        stamp = F.regexp_extract(file_name, r"states_(\d{8}_\d{6})[^/]*$", 1)
+        return stamp < f"{as_utc(landed_before):%Y%m%d_%H%M%S}" if landed_before else F.lit(True)
 
-def _split_tree(system: fs.FileSystem, base: str, depth: int, folder: str = "") -> Iterator[tuple[str, bool]]:
-    """Cover a tree with (folder, recursive) searches, recursive from ``depth`` levels down."""
-    yield folder, depth == 0
-    if depth:
-        for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}")):
-            if entry.type == fs.FileType.Directory:
-                yield from _split_tree(system, base, depth - 1, posixpath.join(folder, entry.base_name))
+    with many_small_files(spark):
+        found = spark.read.load([folder / name for name in names], "binaryFile", recursiveFileLookup=True)
+    filled = _relative(found.where(in_time("_metadata.file_name")), folder)
+    paths = pa.array(folder.names_read_by(found), pa.string())
+    listed = spark.createDataFrame(pa.table({"path": paths})).where(in_time("path"))
+    return filled, listed.join(filled.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
 
 
 def _relative(files: DataFrame, root: Folder) -> DataFrame:
     return files.select(F.substr("path", F.lit(len(root.path) + 2)).alias("path"), "content")
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
+def _open(uri: str, options: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a Hadoop location; Python tasks have no Hadoop client."""
     scheme, _, rest = uri.partition(":")
     if scheme == "file":
         return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else uri)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}?{options}".rstrip("?"))
+
+
+def _arrow_reaches(uri: str, options: str) -> bool:
+    try:
+        system, base = _open(uri, options)
+        return system.get_file_info(base).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False

@@ -7,6 +7,7 @@ Spark and other Hive-style readers ignore.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,9 +54,9 @@ class PartitionedTable:
             rows = self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.select(*self.schema.names)
 
-    def partitions(self) -> list[Partition]:
-        """The partitions that exist."""
-        folders = self.folder.glob(self._any_partition)
+    def partitions(self, within: Partition = ()) -> list[Partition]:
+        """The partitions that exist, or those whose first keys are given."""
+        folders = self.folder.glob(self._folder_name((*within, *"*" * len(self.keys))))
         return sorted(tuple(int(part.partition("=")[2]) for part in name.split("/")) for name in folders)
 
     def has_any(self, partitions: Iterable[Partition]) -> bool:
@@ -102,6 +103,11 @@ class PartitionedTable:
             self.folder.touch(f"{copy}/_COMPLETE")
             return self._publish(copy, layout)
 
+    def retire(self, partitions: Iterable[Partition]) -> None:
+        """Take partitions out of the table, if they exist. Their files are kept in ``_retired``."""
+        for name in filter(self.folder.exists, map(self._folder_name, partitions)):
+            self.folder.move(name, f"_retired/{uuid.uuid4().hex}/{name}")
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped while it replaced partitions."""
         for marker in self.folder.glob("_rewrites/*/_COMPLETE"):

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY_S, HOUR_S, period_number, seconds_between
 from skytally.functions.fields import is_airborne
-from skytally.operators.sequences import continue_numbering, number_rows
+from skytally.operators.sequences import continue_numbering, number_rows, section_ends
 from skytally.operators.timelines import sessions, within_gap
 from skytally.operators.tracks import TRAJECTORY_ORDER, TRAJECTORY_PREVIOUS, position_reports
 from skytally.plans.upsert import address_bucket, upsert
-from skytally.sources.partitioned import PartitionedTable
+from skytally.sources.partitioned import Partition, PartitionedTable
 from skytally.streaming.job import BatchwiseJob, PeriodicSummary
 from skytally.streaming.loaders import first_deliveries, message_vectors
 from skytally.workspace import pin_and_measure
@@ -40,7 +40,8 @@ class Trajectories(PeriodicSummary):
     """Each aircraft's numbered reports with the previous point, from a stream of flight rows in any order.
 
     Reports are stored numbered within their period, and reading adds the number of the aircraft's reports
-    in earlier periods. A late row thus renumbers all later history while only its own period is rewritten.
+    in earlier periods, from a small table of how each period ends. A late row thus renumbers all later history
+    while only its own period is rewritten.
     """
 
     _ORDER = TRAJECTORY_ORDER[: 1 + TRAJECTORY_ORDER.index("baro_altitude")]
@@ -54,14 +55,25 @@ class Trajectories(PeriodicSummary):
     # Rows that tie on all of these look the same in the result, so further tie-breaking columns can go.
     input_columns = ("icao24", *_ORDER)
 
+    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, period_s: int = HOUR_S):
+        super().__init__(spark, table_dir, state_dir, period_s)
+        self._ends = PartitionedTable(spark, f"{state_dir}/ends", self._ends_of([]).schema, ["period"])
+
     def reduce(self, batch: DataFrame) -> DataFrame:
         return batch.where(F.col("time_position").isNotNull()).select(*self.input_columns)
 
     def combine(self, entries: DataFrame) -> DataFrame:
         return number_rows(entries, ["icao24", "period"], self._ORDER, TRAJECTORY_PREVIOUS)
 
+    def store(self, result: DataFrame) -> None:
+        self._ends.overwrite(self._ends_of(self.table.overwrite(result)))
+
     def read(self) -> DataFrame:
-        return continue_numbering(self.table.read(), ["icao24"], "period", TRAJECTORY_PREVIOUS).drop("period")
+        stored = self.table.read(), self._ends.read()
+        return continue_numbering(*stored, ["icao24"], "period", TRAJECTORY_PREVIOUS).drop("period")
+
+    def _ends_of(self, periods: list[Partition]) -> DataFrame:
+        return section_ends(self.table.read(periods), ["icao24"], "period", TRAJECTORY_PREVIOUS)
 
 
 class ContactSessions(BatchwiseJob):

@@ -17,17 +17,30 @@ from skytally.streaming.loaders import message_vectors
 # A time that is further ahead of its publication than this is not believed: it would close hours early.
 CLOCK_ERROR_S = 300
 
+_SET_ASIDE = ("message_id", "published_at", "vector_index", "fetch_time", "icao24", "reason")
+_SCHEMA = """
+    heure timestamp, nombre_avions_uniques bigint, message_id bigint, published_at timestamp, vector_index int,
+    fetch_time timestamp, icao24 string, reason string, kind string
+"""
+
+
+def judged_vectors(messages: DataFrame) -> DataFrame:
+    """Vectors with the ``reason`` why they do not count, if any: late, ahead_of_time or no_address."""
+    reason = (
+        F.when(seconds_between(hour_start("fetch_time"), "published_at") >= CLOSES_AFTER_S, "late")
+        .when(seconds_between("published_at", "fetch_time") > CLOCK_ERROR_S, "ahead_of_time")
+        .when(F.col("icao24").isNull(), "no_address")
+    )
+    return message_vectors(messages).withColumn("reason", reason)
 
-def closed_hour_counts(messages: DataFrame) -> DataFrame:
-    """The stream of hours with their distinct aircraft, among the messages published before the hour closed.
 
-    By the time the watermark passes an hour, all such messages have been read, so it discards none of them.
+def closed_hour_counts(vectors: DataFrame) -> DataFrame:
+    """The stream of closed hours with their distinct aircraft, among the judged vectors that count.
+
+    By the time the watermark passes an hour, all its vectors that count have been read, so it discards none.
     """
-    in_time = seconds_between(hour_start("fetch_time"), "published_at") < CLOSES_AFTER_S
-    believed = seconds_between("published_at", "fetch_time") <= CLOCK_ERROR_S
     return (
-        message_vectors(messages)
-        .where(in_time & believed & F.col("icao24").isNotNull())
+        vectors.where(F.col("reason").isNull())
         .withWatermark("fetch_time", f"{CLOSES_AFTER_S - HOUR_S + CLOCK_ERROR_S} seconds")
         .select(F.window("fetch_time", "1 hour"), "icao24")
         .dropDuplicates()
@@ -38,13 +51,29 @@ def closed_hour_counts(messages: DataFrame) -> DataFrame:
 
 
 class ClosedHours(StreamJob):
-    """An append-only table of :func:`closed_hour_counts`."""
+    """An append-only table with a folder for the closed hours and one for the vectors that were set aside."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return closed_hour_counts(stream).writeStream.format("parquet").option("path", self.table_dir)
+        vectors = judged_vectors(stream)
+        hours = closed_hour_counts(vectors).withColumn("kind", F.lit("hours"))
+        others = vectors.where(F.col("reason").isNotNull()).select(*_SET_ASIDE, F.lit("set_aside").alias("kind"))
+        both = hours.unionByName(others, allowMissingColumns=True)
+        return both.writeStream.format("parquet").partitionBy("kind").option("path", self.table_dir)
 
     def read(self) -> DataFrame:
-        schema = "heure timestamp, nombre_avions_uniques bigint"
-        if not Folder(self.spark, self.table_dir).exists():
-            return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.table_dir)
+        """The final counts of the ``closed`` hours, and from the state store the counts so far of the open ones."""
+        closed = self._stored("hours").select("heure", "nombre_avions_uniques", F.lit(True).alias("closed"))
+        checkpoint = Folder(self.spark, f"{self.state_dir}/checkpoint")
+        if not checkpoint.glob("commits/[0-9]*"):
+            return closed
+        state = self.spark.read.format("statestore").load(checkpoint.path)
+        return closed.union(state.select("key.window.start", "value.count", F.lit(False)))
+
+    def set_aside(self) -> DataFrame:
+        """Every delivered vector that counts in no hour, with its reason."""
+        return self._stored("set_aside").select(*_SET_ASIDE)
+
+    def _stored(self, kind: str) -> DataFrame:
+        if not Folder(self.spark, self.table_dir).exists(f"kind={kind}"):
+            return no_rows(self.spark, _SCHEMA)
+        return self.spark.read.schema(_SCHEMA).parquet(self.table_dir).where(F.col("kind") == kind)

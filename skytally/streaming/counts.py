@@ -7,7 +7,16 @@ equal those it gave before and fall out of the distinct counts.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import CLOSES_AFTER_S, DAY_S, HOUR_S, fetch_hour, hour_start, seconds_between
+from skytally.functions.clock import (
+    CLOSES_AFTER_S,
+    DAY_S,
+    HOUR_S,
+    ONE_HOUR,
+    fetch_hour,
+    hour_start,
+    period_number,
+    seconds_between,
+)
 from skytally.functions.fields import (
     clean_address,
     has_flight_metrics,
@@ -18,12 +27,14 @@ from skytally.functions.fields import (
 from skytally.operators.filters import with_country
 from skytally.operators.register import current_records, with_airline_name
 from skytally.operators.skew import Lookup
-from skytally.operators.snapshots import decode_states, parse_snapshots
+from skytally.operators.snapshots import decode_states, parse_snapshots, snapshot_hour
 from skytally.operators.zones import ZoneIndex
 from skytally.streaming.job import PeriodicSummary
 from skytally.streaming.loaders import SideOutput, first_deliveries, message_vectors
 from skytally.workspace import cached
 
+_SLIDE_S, _SLIDES = 600, 6
+
 
 def _addressed_vectors(messages: DataFrame) -> DataFrame:
     return message_vectors(messages).where(F.col("icao24").isNotNull())
@@ -38,13 +49,14 @@ class UniqueHourly(PeriodicSummary):
 
     result_schema = "heure timestamp, nombre_avions_uniques bigint, late_vectors bigint"
     time_column = "heure"
+    merges = {"late_vectors": F.sum}
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, late_dir: str, period_s: int = HOUR_S):
         super().__init__(spark, table_dir, state_dir, period_s)
         self.late_messages = SideOutput(spark, late_dir)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        late = seconds_between(hour_start(F.timestamp_seconds("time")), "published_at") >= CLOSES_AFTER_S
+        late = seconds_between(snapshot_hour(), "published_at") >= CLOSES_AFTER_S
         parsed = parse_snapshots(first_deliveries(self, batch, batch_id), "payload")
         with cached(parsed.withColumn("late", late)) as messages:
             self.late_messages.add(messages.where("late").withColumn("reason", F.lit("late")), self.load_id(batch_id))
@@ -60,23 +72,37 @@ class UniqueHourly(PeriodicSummary):
 
 
 class SlidingUnique(PeriodicSummary):
-    """Distinct aircraft, and distinct airborne ones, in every 60 minutes that start on a ten-minute mark."""
+    """Distinct aircraft, and distinct airborne ones, in every 60 minutes that start on a ten-minute mark.
+
+    An entry stands for an address and the six periods that start in one hour, with a bit for each that it counts in.
+    """
 
     result_schema = """
         period_start timestamp, period_end timestamp, nombre_avions_uniques bigint, airborne_aircraft bigint
     """
     time_column = "period_start"
+    merges = dict.fromkeys(("seen", "airborne"), F.bit_or)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
-        sightings = _addressed_vectors(batch).groupBy(F.window("fetch_time", "60 minutes", "10 minutes"), "icao24")
-        entries = sightings.agg(F.bool_or(is_airborne()).alias("airborne")).select("window.*", "icao24", "airborne")
-        return entries.withColumnsRenamed({"start": "period_start", "end": "period_end"})
+        mark = F.pmod(period_number("fetch_time", _SLIDE_S), _SLIDES).cast("int")
+        started = F.call_function("shiftleft", F.lit(2), mark) - 1
+        hour = hour_start("fetch_time")
+        this_and_last = F.create_map(hour, started, hour - F.lit(ONE_HOUR), 2**_SLIDES - 1 - started)
+        vectors = _addressed_vectors(batch).select("*", F.explode(this_and_last).alias("period_start", "bits"))
+        bits = F.col("bits")
+        sightings = vectors.where(bits > 0).groupBy("period_start", "icao24")
+        return sightings.agg(F.bit_or(bits).alias("seen"), F.bit_or(F.when(is_airborne(), bits)).alias("airborne"))
 
     def combine(self, entries: DataFrame) -> DataFrame:
-        aircraft = entries.groupBy("period_start", "period_end", "icao24").agg(F.bool_or("airborne").alias("airborne"))
-        return aircraft.groupBy("period_start", "period_end").agg(
-            F.count("*").alias("nombre_avions_uniques"), F.count_if("airborne").alias("airborne_aircraft")
-        )
+        def period(number: int) -> Column:
+            start = F.unix_seconds("period_start") + number * _SLIDE_S
+            seen, airborne = (F.count_if(F.col(name).bitwiseAND(1 << number) > 0) for name in self.merges)
+            values = F.timestamp_seconds(start), F.timestamp_seconds(start + HOUR_S), seen, airborne
+            return F.struct(*(value.alias(name) for value, name in zip(values, self.table.schema.names)))
+
+        aircraft = entries.groupBy("period_start", "icao24").agg(*(F.bit_or(name).alias(name) for name in self.merges))
+        hours = aircraft.groupBy("period_start").agg(F.array(*map(period, range(_SLIDES))).alias("periods"))
+        return hours.select(F.inline("periods")).where(F.col("nombre_avions_uniques") > 0)
 
 
 class CountryKpis(PeriodicSummary):
@@ -88,6 +114,7 @@ class CountryKpis(PeriodicSummary):
     """
     time_column = "heure"
     input_columns = ("fetch_time", "icao24", "origin_country", "baro_altitude", "on_ground", "velocity")
+    merges = dict.fromkeys(("measured", "baro_altitude", "velocity"), F.sum)
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         measured = has_flight_metrics()
@@ -111,6 +138,7 @@ class ZonesHourly(PeriodicSummary):
 
     result_schema = "zone_id bigint, heure timestamp, nombre_avions_uniques bigint"
     time_column = "heure"
+    merges = {}
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, zones: DataFrame, period_s: int = HOUR_S):
         super().__init__(spark, table_dir, state_dir, period_s)
@@ -135,19 +163,23 @@ class EmergencyAlerts(PeriodicSummary):
         registration string, airline_name string, raised_in_batch int
     """
     time_column = "heure"
+    merges = dict.fromkeys(("first_seen", "raised_in_batch"), F.min)
 
     def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, register: DataFrame, airlines: DataFrame):
         super().__init__(spark, table_dir, state_dir, period_s=DAY_S)
         fleet = with_airline_name(current_records(register), airlines)
         self._fleet = Lookup(fleet.select(F.col("address").alias("icao24"), "registration", "airline_name"), "icao24")
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply_batch(message_vectors(batch).withColumn("raised_in_batch", F.lit(batch_id)), batch_id)
+
     def reduce(self, batch: DataFrame) -> DataFrame:
-        alarms = message_vectors(batch).where(is_emergency() & clean_address().isNotNull())
-        alerts = alarms.groupBy(clean_address().alias("icao24"), "squawk", fetch_hour())
+        alarms = batch.where(is_emergency() & clean_address().isNotNull())
+        alerts = alarms.groupBy(clean_address().alias("icao24"), "squawk", fetch_hour(), "raised_in_batch")
         return alerts.agg(F.min("fetch_time").alias("first_seen"))
 
     def combine(self, entries: DataFrame) -> DataFrame:
         alerts = entries.groupBy("icao24", "squawk", "heure").agg(
-            F.min("first_seen").alias("first_seen"), F.min("batch_id").alias("raised_in_batch")
+            F.min("first_seen").alias("first_seen"), F.min("raised_in_batch").alias("raised_in_batch")
         )
         return self._fleet.join_to(alerts, "left")

@@ -14,6 +14,7 @@ from skytally.schema import FLIGHT_SCHEMA, PARTITION_COLUMNS
 from skytally.sources import landing
 from skytally.sources.dataset import TABLE_SCHEMAS
 from skytally.sources.flight_table import flight_table
+from skytally.sources.folders import Folder, many_small_files
 from skytally.sources.partitioned import PartitionedTable
 from skytally.streaming.job import BatchwiseJob
 from skytally.workspace import cached
@@ -71,12 +72,21 @@ class LandingLoader(BatchwiseJob):
         return landing.stream_files(self.spark, self.landing_root, max_files_per_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # An empty file starts a batch but is no row of it.
-        known = f"{self.quarantine_dir}/not_object"
-        files = batch.unionByName(landing.empty_files(self.spark, self.landing_root, unless_in=known))
-        with screened(files, self.quarantine_dir) as snapshots:
+        with screened(batch, self.quarantine_dir) as snapshots:
             self._table.append_once(decode_states(snapshots), self.load_id(batch_id))
 
+    def catch_up(self, stream: DataFrame) -> None:
+        super().catch_up(stream)
+        self.sweep_empty_files()
+
+    def sweep_empty_files(self) -> None:
+        """Quarantine the empty files, of which a stream gives no rows. Call it now and then while the job runs."""
+        known = Folder(self.spark, f"{self.quarantine_dir}/not_object")
+        known.create()
+        landed, quarantined = (landing.empty_files(self.spark, root) for root in (self.landing_root, known.path))
+        with many_small_files(self.spark):
+            landing.write_files(landed.join(quarantined, "path", "left_anti"), known.path)
+
     def read(self) -> DataFrame:
         return self._table.read()
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skytally.cli import main
+from skytally.plans import unattended
 from tests.builders import at, bag, data_files, frame, land, snapshot
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -70,3 +71,17 @@ def test_a_query_takes_its_parameters_and_writes_its_result(tmp_path, data_dir):
     chosen = ["--first-date=2025-04-05", "--last-date=2025-04-05", "--countries=Valdoria,Kestrany"]
     assert main(["query", "kpi_filtered", *chosen, f"--data={data_dir}", f"--output={tmp_path}/result"]) == 0
     assert {hour.day for hour in pq.read_table(tmp_path / "result")["heure"].to_pylist()} == {5}
+
+
+def test_an_unattended_load_that_fails_twice_leaves_an_alert(tmp_path, folders, monkeypatch):
+    monkeypatch.setattr(unattended, "RETRY_AFTER", timedelta(seconds=0.1))
+    land(tmp_path / "landing", at(6), "null")
+    assert main(["load-hour", *folders, "--hour=2025-04-11T06", f"--log={tmp_path}/log"]) == 1
+    assert [path.name for path in tmp_path.glob("log/alerts/*")] == ["2025-04-11T06.json"]
+
+
+def test_publishing_says_when_the_views_will_not_last(tmp_path, folders, caplog):
+    assert main(["publish", folders[1], f"--dataset={tmp_path}/dataset"]) == 0
+    assert "vanish" not in caplog.text and list(tmp_path.glob("dataset/*.json"))
+    assert main(["publish", folders[1], "--name=fleeting_flights"]) == 0
+    assert "vanish" in caplog.text

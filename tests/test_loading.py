@@ -1,12 +1,15 @@
 """Landing files and loading them: all at once, one hour, a range of hours and a resumed rebuild."""
 
 import hashlib
+import json
 from datetime import datetime, timezone
 
 import pytest
 
 from skytally.operators.snapshots import with_partitions
 from skytally.plans import backfill, ingest
+from skytally.plans.unattended import UnattendedLoad
+from skytally.session import overridden
 from skytally.sources.flight_table import flight_table
 from skytally.sources.partitioned import PartitionedTable
 from tests.builders import at, bag, data_files, flights, frame, land, records, snapshot, state
@@ -121,3 +124,59 @@ def test_a_rebuild_does_not_record_an_hour_that_is_still_landing(spark, root, ta
     land(root, now, snapshot(now, "a"))
     for _ in range(2):
         assert len(backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress")) == 1
+
+
+def test_a_rebuild_tries_a_failed_hour_again(spark, root, table_dir, tmp_path):
+    land(root, at(1), ERROR_PAGE)
+    land(root, at(5), snapshot(at(5), "a"))
+    assert backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress", max_hours=1) == [at(5)]
+    land(root, at(1, 10), snapshot(at(1, 10), "b"))
+    assert backfill.resume_backfill(spark, root, table_dir, tmp_path / "progress") == [at(1)]
+    assert stored(spark, table_dir) == {(1, "b"): 1, (5, "a"): 1}
+
+
+@pytest.fixture
+def unreadable(spark):
+    """Made-up content that Spark refuses to read, for being larger than it allows."""
+    with overridden(spark, {"spark.sql.sources.binaryFile.maxLength": 2000}):
+        yield " " * 3000
+
+
+def test_an_unreadable_file_fails_only_the_hours_that_need_it(spark, root, table_dir, unreadable):
+    for hour in range(5):
+        land(root, at(hour), snapshot(at(hour), "a"))
+    land(root, at(2, 10), unreadable)
+    report = records(backfill.backfill_range(spark, root, table_dir, at(0), at(4)))
+    assert [row["status"] for row in report] == ["written", "failed", "failed", "failed", "written"]
+    assert [row["files"] for row in report] == [1, 1, 2, 1, 1]
+
+
+def test_unattended_loads_retry_once_alert_once_and_go_on(spark, root, table_dir, tmp_path, unreadable):
+    land(root, at(0), snapshot(at(0), "in_time"))
+    land(root, at(1, 15), snapshot(at(0), "for_the_retry"))
+    land(root, at(1, 20), snapshot(at(0), "missed"))
+    land(root, at(2, 15), unreadable)
+    land(root, at(4), ERROR_PAGE)
+    land(root, at(5), snapshot(at(5), "later"))
+    job = UnattendedLoad(spark, root, table_dir, tmp_path / "log")
+    runs = [job.run(at(hour), lambda due: due, outages=[at(1, 15)]) for hour in (0, 1, 2, 4, 5)]
+    assert [run.status for run in runs] == ["written", "empty", "failed", "failed", "written"]
+    assert [run.number for run in runs] == [2, 1, 2, 2, 1]
+    assert stored(spark, table_dir) == {(0, "in_time"): 1, (0, "for_the_retry"): 1, (5, "later"): 1}
+
+    alerts = {path: path.stat().st_mtime_ns for path in tmp_path.glob("log/alerts/*.json")}
+    job.run(at(4), lambda due: due)
+    assert len(alerts) == 2 and all(path.stat().st_mtime_ns == written for path, written in alerts.items())
+    log = [json.loads(path.read_text()) for path in tmp_path.glob("log/attempts/*.json")]
+    assert len(log) == 10 and sum("states_20250411_021500" in (attempt["cause"] or "") for attempt in log) == 2
+
+
+def test_loading_needs_no_file_client_but_the_sessions(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", tmp_path.as_uri())
+    root, table_dir = "viewfs://far/data/landing", "viewfs://far/data/flights"
+    answers = frame(spark, "landing_files", [(1, 1, at(6), snapshot(at(6), "a")), (2, 1, at(6), "")])
+    for _ in range(2):
+        ingest.land_snapshots(answers, root)
+        assert ingest.process_landing(spark, root, table_dir) == (2, 1, 1, 0)
+    assert stored(spark, table_dir) == {(6, "a"): 1}
+    assert bag(ingest.read_quarantine(spark, ingest.default_quarantine(table_dir)), "content") == {b"": 1}

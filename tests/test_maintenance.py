@@ -89,3 +89,11 @@ def test_quality_split_loses_nothing_and_names_the_rules(spark, tmp_path, either
     }
     assert records(split.accepted().where(F.col("icao24") == "twice"))[0]["callsign"] is None
     assert bag(split.accepted(), *STATE_COLUMNS) + bag(split.quarantined(), *STATE_COLUMNS) == bag(rows)
+
+
+def test_checking_an_hour_again_replaces_both_sides(spark, tmp_path):
+    split = reports.QualitySplit(spark, tmp_path)
+    split.store(flights(spark, [state("a"), state("b", latitude=91.0), state("c", at(1)), state(None, at(2))]))
+    split.store(flights(spark, [state("a"), state("b"), state("c", at(1), latitude=91.0)]))
+    assert bag(split.accepted(), "icao24") == {"a": 1, "b": 1}
+    assert bag(split.quarantined(), "icao24") == {"c": 1, None: 1}

@@ -24,11 +24,25 @@ _SKEWED = {
     "register_changes": "SELECT * REPLACE (if(change_id % 3 = 0, '000001', icao24) AS icao24) FROM register_changes",
 }
 _EMPTY = {name: f"FROM {name} WHERE false" for name in TABLE_SCHEMAS}
+# Compared whichever data sets are asked for: one query for each way of coping with a hot key or with no rows.
+_ALWAYS = {
+    "skewed": (
+        "trajectories quality_report enrich_aircraft enrich_aircraft_as_of flight_segments despike_tracks "
+        "close_encounters zones_hourly trip_logbook feed_health".split()
+    ),
+    "empty": (
+        "landing_to_kpis scheduled_loads backfill_resume compact_partitions quality_split register_upsert "
+        "traffic_alerts recurring_flights airport_rank stream_closed_hours stream_trajectories".split()
+    ),
+}
 
 
 def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
     if "data_set" in metafunc.fixturenames:
-        metafunc.parametrize("data_set", metafunc.config.getoption("data_sets").split(","), indirect=True)
+        stated = [name for name, query in QUERIES.items() if query.sql]
+        chosen = {**_ALWAYS, **dict.fromkeys(metafunc.config.getoption("data_sets").split(","), stated)}
+        cases = [(data_set, name) for data_set, names in chosen.items() for name in names]
+        metafunc.parametrize("data_set, name", cases, indirect=["data_set"])
 
 
 def derive_data_set(source: Path, changes: dict[str, str], folder: Path) -> str:
@@ -43,24 +57,28 @@ def empty_tables(data_root: Path, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def data_set(request, spark, data_root: Path, tmp_path_factory) -> Iterator[str]:
+def skewed_tables(data_root: Path, tmp_path_factory) -> str:
+    return derive_data_set(data_root / "sf0.001", _SKEWED, tmp_path_factory.mktemp("skewed"))
+
+
+@pytest.fixture
+def data_set(request, spark, data_root: Path) -> Iterator[str]:
     if request.param == "skewed":
         with overridden(spark, {BROADCAST_BYTES.key: 0, HEAVY_KEY_ROWS.key: 100, CROWD_ROWS.key: 100}):
-            yield derive_data_set(data_root / "sf0.001", _SKEWED, tmp_path_factory.mktemp("skewed"))
+            yield request.getfixturevalue("skewed_tables")
     elif request.param == "empty":
         yield request.getfixturevalue("empty_tables")
     else:
         yield str(data_root / request.param)
 
 
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
 def test_query_agrees_with_its_sql(spark, data_set, name):
     assert_same_rows(QUERIES[name].run(spark, data_set), run_sql(QUERIES[name].sql, data_set))
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if not query.sql])
 def test_query_without_sql_copes_with_empty_tables(spark, empty_tables, name):
-    rows_regardless = {"views_sql": 5, "forecast_hourly_traffic": 72}
+    rows_regardless = {"views_sql": 5, "reopen_dataset": 6, "forecast_hourly_traffic": 72}
     assert QUERIES[name].run(spark, empty_tables).toArrow().num_rows == rows_regardless.get(name, 0)
 
 

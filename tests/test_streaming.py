@@ -1,5 +1,6 @@
 """Streaming jobs under late and repeated messages, with a failure between storing a batch and committing it."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -7,8 +8,9 @@ import pytest
 from skytally.plans.ingest import read_quarantine
 from skytally.sources.dataset import TABLE_SCHEMAS
 from skytally.streaming import aircraft, counts, loaders
+from skytally.streaming import job as jobs
 from skytally.streaming.closed_hours import ClosedHours
-from tests.builders import at, bag, box_wkt, frame, land, snapshot, state
+from tests.builders import at, bag, box_wkt, flights, frame, land, snapshot, state
 from tests.failures import stopped_at
 
 # A made-up message whose payload is cut off.
@@ -60,6 +62,16 @@ def test_each_landed_file_is_loaded_once(spark, folders, tmp_path):
     assert empty_file.stat().st_mtime_ns == quarantined_at
 
 
+def test_a_file_is_loaded_once_however_old_it_looks(spark, folders, tmp_path):
+    job = loaders.LandingLoader(spark, *folders, str(tmp_path / "landing"))
+    land(tmp_path / "landing", at(1), snapshot(at(1), "new"))
+    job.catch_up(job.files())
+    os.utime(land(tmp_path / "landing", at(0), snapshot(at(0), "restored")), (1000, 1000))
+    for _ in range(2):
+        job.catch_up(job.files())
+    assert bag(job.read(), "icao24") == {"new": 1, "restored": 1}
+
+
 def test_a_redelivered_message_is_loaded_once_and_an_equal_one_again(spark, folders, run):
     job, original = loaders.MessageLoader(spark, *folders), message(1, at(0), "a", "b")
     table = run(job, [original, original, DAMAGED], [original, DAMAGED, message(2, at(0), "a", "b")])
@@ -84,9 +96,28 @@ def test_a_closed_hour_is_written_once_and_a_wild_clock_closes_none(spark, folde
         job.catch_up(spark.readStream.schema(TABLE_SCHEMAS["state_messages"]).parquet(inbox))
         return bag(job.read())
 
-    assert not deliver(message(1, at(0), "a"), DAMAGED, message(2, at(99), "wild", published_at=at(1)))
+    wild = message(2, at(99), "wild", published_at=at(1))
+    assert deliver(message(1, at(0), "a"), DAMAGED, wild) == {(at(0), 1, False): 1}
     in_time = message(3, at(0, 5), "a", "b", None, published_at=at(1, 14))
-    assert deliver(in_time, message(4, at(1, 21), "c")) == {(at(0), 2): 1}
+    late = message(5, at(0), "d", published_at=at(1, 15))
+    assert deliver(in_time, late, message(4, at(1, 21), "c")) == {(at(0), 2, True): 1, (at(1), 1, False): 1}
+    assert set(bag(job.set_aside(), "message_id", "reason")) == {(2, "ahead_of_time"), (3, "no_address"), (5, "late")}
+
+
+def test_a_batch_reads_nothing_from_before_the_last_fold(spark, folders, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    job = counts.CountryKpis(spark, *folders)
+
+    def deliver(batch_id):
+        job.apply_batch(flights(spark, [state(str(batch_id % 3), baro_altitude=100.0 * batch_id)]), batch_id)
+
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        deliver(batch_id)
+    # Made-up rubbish in place of the folded entries: opening one would fail.
+    for path in tmp_path.glob("state/entries/*/batch_id=[0-3]/*.parquet"):
+        path.write_text("no Parquet")
+    deliver(5)
+    assert bag(job.read()) == {(at(0), "Valdoria", 3, 250.0, 200.0): 1}
 
 
 def test_a_vector_counts_in_six_sliding_periods(spark, folders, run):

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 
 from skytally.functions.rings import EDGE_TOLERANCE, Ring, UnusableRing, unit_vectors
 from skytally.operators import zone_traffic
-from skytally.operators.zones import ZoneIndex, check_zones, warn_of_unusable
+from skytally.operators.zone_checks import check_zones, report_unusable
+from skytally.operators.zones import ZoneIndex
 from tests.builders import at, bag, box_wkt, flights, frame, state
 
 # A U that opens to the north, written clockwise and with odd spacing.
@@ -41,7 +42,8 @@ def path(address, *places, step_minutes=10):
         ("POLYGON((0 0, 1 1, 1 0, 0 1, 0 0))", "self_crossing"),
     ],
 )
-def test_unusable_polygons_are_given_a_reason(wkt, problem):
+def test_unusable_polygons_are_given_a_reason(spark, wkt, problem):
+    assert bag(check_zones(zones(spark, wkt)), "corners", "problem") == {(None, problem): 1}
     with pytest.raises(UnusableRing, match=problem):
         Ring.from_wkt(wkt)
 
@@ -98,12 +100,13 @@ def test_positions_are_found_once_in_every_zone_that_holds_them(spark, either_me
     assert bag(located) == Counter((*place, zone) for place, held_by in expected.items() for zone in held_by)
 
 
-def test_unusable_zones_are_reported(spark, caplog):
+def test_all_unusable_zones_are_reported(spark, caplog, tmp_path):
     table = zones(spark, U_SHAPE, "POLYGON EMPTY")
     assert bag(check_zones(table), "zone_id", "corners", "problem") == {(1, 8, None): 1, (2, None, "not_one_ring"): 1}
     with caplog.at_level(logging.WARNING):
-        warn_of_unusable(table)
-    assert "2 (not_one_ring)" in caplog.text
+        report = report_unusable(zones(spark, U_SHAPE, *["POLYGON EMPTY"] * 25), str(tmp_path / "report"))
+    assert bag(report, "zone_id", "problem") == Counter((zone_id, "not_one_ring") for zone_id in range(2, 27))
+    assert "25 zones" in caplog.text and str(tmp_path) in caplog.text
 
 
 def test_a_visit_ends_with_a_point_outside_or_a_long_gap(spark):
