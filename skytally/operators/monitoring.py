@@ -15,6 +15,7 @@ from skytally.operators.snapshots import (
     is_good,
     parse_snapshots,
     snapshot_hour,
+    snapshot_time,
     vector_columns,
     vector_count,
 )
