@@ -142,10 +142,11 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _globally_ordered(sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """set_id, copies, size, the ``tokens`` that other sets have too, rarest first, and the ``prefix`` of those.
+    """set_id, copies, size, the ``tokens`` that other sets have too, rarest first, and what ties it to its block.
 
     Sets are gathered in packs. A pack sends its distinct shingles to their lanes and gets their frequency classes
-    back in the same order. A token is a shingle with its class in the leading byte.
+    back in the same order. A token is a shingle with its class in the leading byte. Within a pack, sets that share
+    a token of their prefixes get one ``anchor``, and only the first of them lists that token in its ``prefix``.
     """
     wanted = Lookup(sets.select(F.xxhash64("first_id").alias("key"), "set_id", "copies", "size"), "key")
     shingles = wanted.rows.agg(F.sum("size")).first()[0] or 0
@@ -171,7 +172,7 @@ def _globally_ordered(sets: DataFrame, texts: DataFrame, width: int, percent: in
     classes = tallies.groupBy("lane").applyInArrow(_frequency_classes, "pack long, lane long, classes binary")
     return packed.cogroup(classes.groupBy("pack")).applyInArrow(
         lambda pack, answers: _order_pack(pack, answers, lanes, percent),
-        "set_id long, copies long, size long, tokens binary, prefix array<long>",
+        "set_id long, copies long, size long, tokens binary, prefix array<long>, anchor long",
     )
 
 
@@ -199,18 +200,29 @@ def _order_pack(pack: pa.Table, answers: pa.Table, lanes: int, percent: int) ->
     tokens = sorted_segments((classes[numbers] << np.uint64(SHINGLE_BITS) | shingles)[shared], lengths)
     # A link needs an overlap of percent of the size, so it starts before the last that many tokens, or with them.
     prefix_lengths = np.maximum(0, lengths - (percent * sizes + 99) // 100 + 1)
-    prefixes = to_lists(tokens[ranges(starts_of(lengths), prefix_lengths)].view(np.int64), prefix_lengths)
-    columns = {"size": sizes, "tokens": to_blobs(tokens, lengths), "prefix": prefixes}
+    prefixes, anchors = _tied_within_pack(tokens[ranges(starts_of(lengths), prefix_lengths)], prefix_lengths)
+    ties = {"prefix": prefixes, "anchor": pack["set_id"].take(anchors)}
+    columns = {"size": sizes, "tokens": to_blobs(tokens, lengths), **ties}
     return pa.table({"set_id": pack["set_id"], "copies": pack["copies"], **columns}).filter(prefix_lengths > 0)
 
 
+def _tied_within_pack(prefixes: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """For each set, the tokens of its prefix that no earlier set has, and the first set that tokens connect it to."""
+    holders = np.repeat(np.arange(len(lengths)), lengths)
+    _, firsts, numbers = np.unique(prefixes, return_index=True, return_inverse=True)
+    first_holders = holders[firsts][numbers]
+    is_first = holders == first_holders
+    listed = to_lists(prefixes[is_first].view(np.int64), segment_sums(is_first, lengths))
+    return listed, least_connected(len(lengths), holders, first_holders)
+
+
 def _join_in_tiles(ordered: DataFrame, percent: int, tile_sets: int, every_link: bool) -> DataFrame:
     """For each tile and linked set in it: set_id, the ``leader`` of its group there, and its ``links`` there."""
     load = F.greatest(F.lit(1 / tile_sets), F.col("size") / _SHINGLES_PER_GROUP)
     ordered, total_load = pin_and_sum(ordered, load)
     postings = ordered.select(F.explode("prefix").alias("token"), F.col("set_id").alias("a"))
-    anchors = postings.groupBy("token").agg(F.min("a").alias("b"))
-    blocks = connected_components(postings.join(anchors, "token").where("a != b").select("a", "b").distinct())
+    across_packs = postings.join(postings.groupBy("token").agg(F.min("a").alias("b")), "token").select("a", "b")
+    blocks = connected_components(across_packs.union(ordered.select("set_id", "anchor")).where("a != b").distinct())
 
     # Bins are half full on average. One that is overfull is cut into parts, and a pair of parts is a tile.
     bins = max(1, math.ceil(2 * total_load))
