@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.offsets import with_offsets
-from skytally.session import shuffle_partitions
 
 RECORD_OVERHEAD_BYTES = 16
 # Buckets of tiny records are sized by their rows instead, because a bucket's permutation is one array.
@@ -37,17 +36,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
         raise ValueError("shards and bucket_bytes must be positive.")
     rows, size = docs.agg(F.count("*"), F.sum(record_size("text"))).first()
     buckets = max(1, math.ceil((size or 0) / bucket_bytes), math.ceil(rows / _BUCKET_ROWS))
-    scattered = docs.drop("shard", "bucket", "slot").select(
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("bucket"), F.struct("*").alias("record")
-    )
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("bucket")
+    scattered = docs.drop("shard", "bucket", "slot").select(bucket, F.struct("*").alias("record"))
 
     orders = with_offsets(scattered.groupBy("bucket").count(), "bucket", "count")
-    tasks = max(buckets, shuffle_partitions(docs.sparkSession))
-    orders = orders.repartition(tasks, "bucket").select(
+    orders = orders.repartitionById(buckets, "bucket").select(
         "bucket", "offset", fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("places")
     )
     arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("record.doc_id", "record.text")) - 1
-    arrived = scattered.repartition(tasks, "bucket").withColumn("arrival", arrival)
+    arrived = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival)
 
     # Shard s holds the positions p with floor(p * shards / rows) = s.
     position = F.col("offset") + F.get("places", F.col("arrival"))
