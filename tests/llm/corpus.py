@@ -67,7 +67,7 @@ ODD_DOCUMENTS = [
     (4, ORDINARY_TEXT, "en", "a"),
     (4, ORDINARY_TEXT, "en", "a"),
     (5, ORDINARY_TEXT, None, None),
-    (6, "Éa\x00 😀 中文 x <|endoftext|> İ ß", "de", "b"),
+    (6, "Éa\x00 😀 中文\u00a0x <|endoftext|> İ ß", "de", "b"),
     (6, "another text under the same id", "de", "b"),
     (None, prose(random.Random(3), 80), "en", "b"),
     (-(2**63), "one", "en", "b"),

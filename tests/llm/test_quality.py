@@ -35,7 +35,7 @@ def kept_ids(spark, texts):
 
 def test_measures_equal_plain_counting(spark):
     chance = random.Random(0)
-    pieces = [*"aab#😀<\t\r ", " ", " ", "\n", "a b\n"]
+    pieces = [*"aab#😀<\t\r\u00a0", " ", " ", "\n", "a b\n"]
     rows = [(number, "".join(chance.choices(pieces, k=chance.randrange(300)))) for number in range(300)]
     assert_measures(documents(spark, rows), rows)
 

@@ -36,7 +36,7 @@ def test_known_forms_on_their_edges(spark):
     cases = {
         "😀 PassWord' = \"abcdef\"": [("assign", 15, 21)],
         "token=abcde token:token=abcdef": [("assign", 18, 30)],
-        "toKen=abcdef secret\t=abcdef": [],
+        "to\u212aen=abcdef secret\t=abcdef": [],
         "AKIA" + "A" * 15 + " xAKIA" + "7" * 16: [("access", 21, 41)],
         "apikey:" + "0a" * 12 + " " + "f" * 23: [("assign", 7, 31), ("hex", 7, 31)],
     }

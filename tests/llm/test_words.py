@@ -13,13 +13,13 @@ def as_lists(words):
     return [flat[end - count : end] for count, end in zip(words.counts, np.cumsum(words.counts))]
 
 
-@given(st.lists(st.none() | st.text("ab \t\n\r\x0b\x0c\x1c\x85 é😀")))
+@given(st.lists(st.none() | st.text("ab \t\n\r\x0b\x0c\x1c\x85\u00a0é😀")))
 def test_words_end_at_ascii_white_space_only(texts):
     assert as_lists(split_words(pa.array(texts, pa.string()))) == [words_of(text) for text in texts]
 
 
 def test_terms_ignore_case_punctuation_and_unicode_form():
-    texts = pa.array(["Café, well-known! ... ＡＢ", "CAFÉ well known ab", None, "中文x"])
+    texts = pa.array(["Café, well-known! ... ＡＢ", "CAFE\u0301 well known ab", None, "中文x"])
     composed, decomposed, nothing, unspaced = as_lists(split_terms(texts))
     assert composed == decomposed and len(composed) == 4
     assert (nothing, unspaced) == ([], ["中", "文", "x"])
