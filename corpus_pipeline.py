@@ -4,10 +4,13 @@ Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the data
 Parquet and read again as the next stage's ``docs``, so that losing an executor never repeats an earlier stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.llm import decontamination, jaccard_join, mixing, quality, sharding
 from skytally.llm.queries import SEED, SHARDS, read_corpus_table, training_recipe
+from skytally.session import build_session
 from skytally.workspace import scratch_folder
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
         docs = spark.read.parquet(f"{output_dir}/{name}")
     return sharding.write_shards(last_stage(spark, docs, sf_dir), f"{output_dir}/{last_name}")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to shuffled training shards.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for each stage's result")
+    options = parser.parse_args()
+    print(f"{run(build_session(), options.data, options.output).count()} documents in {SHARDS} shards")
