@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import register
-from skytally.plans.upsert import address_bucket, upsert
+from skytally.plans.upsert import ADDRESS_BUCKETS, address_bucket, upsert
 from skytally.sources.partitioned import PartitionedTable
 
 
@@ -15,7 +15,8 @@ class RegisterStore:
     the order of batches nor their repetition matters.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = ADDRESS_BUCKETS):
+        self._buckets = buckets
         self._table = PartitionedTable(spark, path, f"{register.VERSION_SCHEMA}, bucket int", ["bucket"])
 
     def load_dump(self, records: DataFrame) -> None:
@@ -34,4 +35,5 @@ class RegisterStore:
         )
 
     def _merge(self, versions: DataFrame) -> None:
-        upsert(self._table, versions.select("*", address_bucket("address")), ["address"], register.newest_first())
+        bucket = address_bucket(self._table, "address", self._buckets)
+        upsert(self._table, versions.select("*", bucket), ["address"], register.newest_first())

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from skytally.operators.sequences import first_per_key
 from skytally.sources.partitioned import PartitionedTable
 
-# Tables with one row per aircraft are spread over this many partitions. Stored tables depend on it.
+# A new table with one row per aircraft is spread over this many partitions, unless it is told otherwise.
 ADDRESS_BUCKETS = 16
 
 
-def address_bucket(address: str) -> Column:
-    return F.pmod(F.xxhash64(address), ADDRESS_BUCKETS).cast("int").alias("bucket")
+def address_bucket(table: PartitionedTable, address: str, buckets: int) -> Column:
+    """The partition of an address. A table keeps the number of ``buckets`` that it was first given."""
+    if not table.folder.exists("_buckets"):
+        table.folder.write("_buckets", str(buckets).encode())
+    return F.pmod(F.xxhash64(address), int(table.folder.read("_buckets"))).cast("int").alias("bucket")
 
 
 def upsert(table: PartitionedTable, rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> None:

@@ -8,7 +8,7 @@ from skytally.functions.fields import is_airborne
 from skytally.operators.sequences import continue_numbering, number_rows, section_ends
 from skytally.operators.timelines import sessions, within_gap
 from skytally.operators.tracks import TRAJECTORY_ORDER, TRAJECTORY_PREVIOUS, position_reports
-from skytally.plans.upsert import address_bucket, upsert
+from skytally.plans.upsert import ADDRESS_BUCKETS, address_bucket, upsert
 from skytally.sources.partitioned import Partition, PartitionedTable
 from skytally.streaming.job import BatchwiseJob, PeriodicSummary
 from skytally.streaming.loaders import first_deliveries, message_vectors
@@ -18,8 +18,9 @@ from skytally.workspace import pin_and_measure
 class LatestPositions(BatchwiseJob):
     """One row per aircraft with its newest position. Late and repeated messages lose against it."""
 
-    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str):
+    def __init__(self, spark: SparkSession, table_dir: str, state_dir: str, buckets: int = ADDRESS_BUCKETS):
         super().__init__(spark, table_dir, state_dir)
+        self._buckets = buckets
         schema = """
             icao24 string, message_id bigint, fetch_time timestamp, time_position timestamp, callsign string,
             longitude double, latitude double, baro_altitude double, on_ground boolean, velocity double,
@@ -28,7 +29,8 @@ class LatestPositions(BatchwiseJob):
         self._table = PartitionedTable(spark, table_dir, schema, ["bucket"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reports = position_reports(message_vectors(batch)).select("*", address_bucket("icao24"))
+        bucket = address_bucket(self._table, "icao24", self._buckets)
+        reports = position_reports(message_vectors(batch)).select("*", bucket)
         newest_first = [F.desc(name) for name in ("time_position", "fetch_time", "message_id", "vector_index")]
         upsert(self._table, reports.select(*self._table.schema.names), ["icao24"], newest_first)
 

@@ -71,3 +71,9 @@ def test_null_addresses_in_the_register_hide_no_unregistered_aircraft(spark):
     rows = flights(spark, [state("AAA"), state("zzz"), state(" ZZZ", at(24)), state(" "), state(None)])
     unknown = register.unregistered_aircraft(rows, frame(spark, "aircraft_register", RECORDS))
     assert bag(unknown) == {("zzz", 2, 2, at(0), at(24)): 1}
+
+
+def test_a_stored_register_keeps_its_number_of_buckets(spark, tmp_path):
+    RegisterStore(spark, tmp_path, buckets=1).load_dump(frame(spark, "aircraft_register", RECORDS))
+    RegisterStore(spark, tmp_path, buckets=99).apply_changes(frame(spark, "register_changes", CHANGES))
+    assert [folder.name for folder in tmp_path.glob("bucket=*")] == ["bucket=0"]
