@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.functions.clock import HOUR_S, ONE_HOUR, hour_of
 from skytally.functions.fields import POLLED_BOX, Box
 from skytally.plans import backfill, ingest, maintenance, published, views
+from skytally.plans.archive import LandingArchive
 from skytally.plans.unattended import UnattendedLoad
 from skytally.queries.catalog import QUERIES
 from skytally.session import build_session
@@ -87,6 +88,17 @@ def follow(spark: SparkSession, options: argparse.Namespace) -> None:
         job.catch_up(job.files())
 
 
+def archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Pack the landing hours before a cut-off into daily archives, and move their folders aside."""
+    hours = LandingArchive(spark, options.archive).pack(options.landing, options.before)
+    print(json.dumps({"hours_archived": len(hours)}))
+
+
+def restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Unpack a range of archived hours into their landing folders, for a backfill."""
+    LandingArchive(spark, options.archive).restore(options.landing, options.first, options.last)
+
+
 def compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge the flight table's small files."""
     _deliver(maintenance.compact(spark, options.table, options.target_mb * 1024 * 1024), options)
@@ -175,9 +187,16 @@ def _parser() -> argparse.ArgumentParser:
     hourly.add_argument("--hour", type=datetime.fromisoformat, help="for example 2025-04-11T06")
     hourly.add_argument("--log", help="folder for attempts and alerts; with it, a failed load is tried once more")
 
-    ranged = command(reload_hours, landing, result)
+    ranged = argparse.ArgumentParser(add_help=False)
     ranged.add_argument("--first", type=datetime.fromisoformat, required=True, help="first hour")
     ranged.add_argument("--last", type=datetime.fromisoformat, required=True, help="last hour, included")
+    command(reload_hours, landing, ranged, result)
+
+    archived = argparse.ArgumentParser(add_help=False)
+    archived.add_argument("--landing", required=True, help="root of the YYYY/MM/DD/HH folders")
+    archived.add_argument("--archive", required=True, help="folder of the daily archives")
+    command(archive, archived).add_argument("--before", type=datetime.fromisoformat, required=True, help="cut-off")
+    command(restore, archived, ranged)
 
     resumed = command(rebuild, landing)
     resumed.add_argument("--progress", required=True, help="folder that records the finished hours")

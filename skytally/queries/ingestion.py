@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skytally.functions.clock import hour_range
 from skytally.operators import monitoring, snapshots
 from skytally.plans import backfill, ingest
+from skytally.plans.archive import LandingArchive
 from skytally.plans.unattended import UnattendedLoad
 from skytally.queries import shared_sql as sql
 from skytally.queries.staging import stage_flight_table, stage_landing
@@ -36,6 +37,19 @@ SELECT file_id, strftime(timezone('UTC', landed_at), '%Y/%m/%d/%H/states_%Y%m%d_
 FROM landing_files"""
 
 
+def archive_landing(spark: SparkSession, data_dir: str, cut_off: datetime = datetime(2025, 4, 12)) -> DataFrame:
+    """Pack the files from before the cut-off into daily archives, and list all files as found afterwards."""
+    root, archive = stage_landing(spark, data_dir), LandingArchive(spark, scratch_folder(spark, "archive"))
+    archive.pack(root, cut_off)
+    return ingest.describe_files(archive.read().unionByName(landing.read_files(spark, root), allowMissingColumns=True))
+
+
+ARCHIVE_LANDING_SQL = f"""
+SELECT file_id, path, if(path < '2025/04/12', strptime(path[:10], '%Y/%m/%d')::DATE, NULL) AS archive_date,
+       size_bytes, body_sha256
+FROM ({LAND_SNAPSHOTS_SQL})"""
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every good file of the landing area with its time and number of vectors."""
     parsed = ingest.read_snapshots(spark, stage_landing(spark, data_dir))
