@@ -10,6 +10,7 @@ Spark's commit protocol on any file system and keeps the control and data stream
 """
 
 import math
+import os
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from skytally.llm import stream_vbyte
 from skytally.llm.offsets import with_offsets
-from skytally.llm.words import from_blobs, in_chunks, split_words, starts_of, to_blobs
+from skytally.llm.words import from_blobs, in_chunks, split_words, starts_of, to_blobs, use_small_batches
 from skytally.operators.skew import Lookup
 from skytally.session import overridden, shuffle_partitions
 from skytally.sources.folders import Folder
@@ -37,7 +38,8 @@ _TASK_INPUT = {"spark.sql.files.maxPartitionBytes": "128m"}
 _REMEMBERED_BYTES = 48 * 1024 * 1024
 _ROW_GROUP_BYTES = 8 * 1024 * 1024
 _WORDS_AT_ONCE = 100
-_SPACING_PROBE = " It's  a\tprobe, of\nspacing:\r\n 12 3 ́e ! ? 's \x0b\x0c中 文 end. "
+_ENDS_WITH_MARK = "[A-Za-z][.,;:!?]$"
+_SPACING_PROBE = " It's  a\tprobe, of\nspacing:\r\n 12 3 \u0301e ! ? 's \x0b\x0c中 文 end. Yes! No? so; thus: don't. "
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -54,6 +56,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     id_field = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), end_id, kind)
 
+    use_small_batches(spark)
     shared = Folder(spark, shared_folder(spark))
     with shared.working_folder("tokens") as staging:
         tokenized = docs.select("doc_id", "text").mapInArrow(tokenize, f"{id_field}, ids binary")
@@ -101,19 +104,26 @@ def _read_ranks(spark: SparkSession, path: str) -> pa.Table:
 
 
 class _Encoder:
-    """A tokenizer that, if it drops white space anyway, encodes each distinct word only once."""
+    """A tokenizer that encodes each distinct word only once, apart from a punctuation mark at its end.
+
+    That takes a tokenizer which drops white space and splits off such marks anyway. A probe finds out, and all others
+    are given whole texts.
+    """
 
     def __init__(self, definition: str, kind: np.dtype):
         self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        ids, suffix = self.tokenizer.get_vocab(), getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self.ends_word[[ids[token] for token in ids if suffix and token.endswith(suffix)]] = True
         self.remembered = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
         probe = pa.array([_SPACING_PROBE])
-        self.drops_spacing = np.array_equal(self._whole(probe)[0], self._word_by_word(probe)[0])
+        self.splits_words = np.array_equal(self._whole(probe)[0], self._word_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has."""
-        return self._word_by_word(texts) if self.drops_spacing else self._whole(texts)
+        return self._word_by_word(texts) if self.splits_words else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
@@ -123,28 +133,49 @@ class _Encoder:
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         vocabulary = words.vocabulary.cast(pa.string())
-        seen = self.remembered.filter(pc.is_in(self.remembered["word"], vocabulary))
-        new = self._encode_words(vocabulary.filter(pc.invert(pc.is_in(vocabulary, seen["word"]))))
+        marked = pc.match_substring_regex(vocabulary, _ENDS_WITH_MARK)
+        bare = self._ids_of(pc.if_else(marked, pc.utf8_slice_codeunits(vocabulary, 0, -1), vocabulary))
+        marks = pc.if_else(marked, pc.utf8_slice_codeunits(vocabulary, -1), "").dictionary_encode()
+        mark_ids = self._encode_words(marks.dictionary)["ids"].combine_chunks().take(marks.indices)
+        entries = pc.binary_join_element_wise(bare, mark_ids, b"")
+        counts = words.total(pc.binary_length(entries)) // self.kind.itemsize
+        return np.frombuffer(entries.take(words.codes).buffers()[2], self.kind, counts.sum()), counts
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        seen = self.remembered.filter(pc.is_in(self.remembered["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, seen["word"]))).unique()
+        new = self._encode_words(unseen.take(pc.sort_indices(pc.utf8_is_alpha(unseen))))
         if self.remembered.nbytes < _REMEMBERED_BYTES:
             self.remembered = pa.concat_tables([self.remembered, new])
         known = pa.concat_tables([seen, new])
-        entries = known["ids"].combine_chunks().take(pc.index_in(vocabulary, known["word"]))
-        counts = words.total(pc.binary_length(entries)) // self.kind.itemsize
-        return np.frombuffer(entries.take(words.codes).buffers()[2], self.kind, counts.sum()), counts
+        return known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
         listed, ids, counts = words.to_numpy(zero_copy_only=False).tolist(), [], np.zeros(len(words), np.int64)
         for first in range(0, len(listed), _WORDS_AT_ONCE):
             some = slice(first, first + _WORDS_AT_ONCE)
-            encoding = self.tokenizer.encode(listed[some], is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            np.add.at(counts[some], encoding.word_ids, 1)
+            more_ids, counts[some] = self._as_one_text(listed[some]) or self._one_by_one(listed[some])
+            ids += more_ids
         return pa.table({"word": words, "ids": to_blobs(np.array(ids, self.kind), counts)})
 
+    def _as_one_text(self, words: list[str]) -> tuple[list[int], np.ndarray] | None:
+        """Ids and counts in half the time, if these are plain words and the tokens show where each ends."""
+        if not (self.ends_word.any() and all(map(str.isalpha, words))):
+            return None
+        ids = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else None
+
+    def _one_by_one(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+
 
 def _tokenize(
     definition: Broadcast, end_id: int, kind: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Spark runs a task on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = _Encoder(definition.value, kind)
     for chunk in in_chunks(batches):
         ids, counts = encoder.encode(chunk["text"])

@@ -50,7 +50,7 @@ def test_a_cut_off_sequence_is_refused():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_stored_ids_are_the_tokenizers_own(spark, tmp_path, name):
     chance = random.Random(0)
-    pieces = [*" \t\n\x0b\x1c\x85  ́ΣİßA1'.😀中", "'s", "it", "<|endoftext|>", "  "]
+    pieces = [*" \t\n\x0b\x1c\x85\u00a0\u2003\u0301ΣİßA1'.😀中", "'s", "it", "it,", "?", "<|endoftext|>", "  "]
     rows = [(chance.randrange(10**12), "".join(chance.choices(pieces, k=chance.randrange(40)))) for _ in range(500)]
     assert_round_trip(documents(spark, rows), rows, tmp_path / "store", tokenizer_file(name))
 
