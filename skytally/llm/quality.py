@@ -43,18 +43,22 @@ _SENTENCE_END = r"""[.!?…。！？]["'\p{Pe}\p{Pf}]?$"""
 
 
 class Rule(NamedTuple):
-    """Votes by the ratio of two measures: it flags beyond ``junk``, clears from ``good`` on and abstains between."""
+    """Votes by the ratio of two measures: it flags beyond ``junk``, clears from ``good`` on and abstains between.
+
+    It never flags a measure below ``min_count``, since in a short text a single case makes a large ratio.
+    """
 
     name: str
     measure: str
     per: str
     junk: float
     good: float
+    min_count: int = 0
 
     def vote(self, measures: Column) -> Column:
         ratio = F.try_divide(measures[self.measure], measures[self.per])
         if self.junk > self.good:
-            return vote(ratio > self.junk, ratio <= self.good)
+            return vote((ratio > self.junk) & (measures[self.measure] >= self.min_count), ratio <= self.good)
         return vote(ratio < self.junk, ratio >= self.good)
 
 
@@ -67,7 +71,7 @@ RULES = (
     Rule("capitals", "n_shouted_words", "n_words", junk=0.4, good=0.1),
     Rule("exclamations", "n_exclaimed_words", "n_words", junk=0.2, good=0.05),
     Rule("unfinished lines", "n_ended_lines", "n_lines", junk=0.3, good=0.7),
-    Rule("repeated lines", "n_dup_lines", "n_lines", junk=0.3, good=0.1),
+    Rule("repeated lines", "n_dup_lines", "n_lines", junk=0.3, good=0.1, min_count=2),
     Rule("repeated phrases", "n_repeat_words", "n_words", junk=0.3, good=0.15),
     Rule("small vocabulary", "n_distinct_words", "n_words", junk=0.1, good=0.3),
 )

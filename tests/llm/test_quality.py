@@ -53,7 +53,9 @@ def test_the_base_conditions_on_their_edges(spark):
 def test_junk_goes_but_one_broken_rule_is_no_veto(spark):
     chance = random.Random(1)
     clean = [prose(chance, chance.randint(60, 400)) for _ in range(300)]
-    verse = [prose(chance, 120).replace(".", "") for _ in range(20)]
+    verse = [prose(chance, 120).replace(".", "") for _ in range(19)]
+    refrain = prose(chance, 12)
+    verse.append(f"{refrain}\n{' '.join(prose_words(chance, 40))}.\n{refrain}")
     junk = [spoil(prose_words(chance, 150)) for spoil in JUNK * 15]
     assert kept_ids(spark, clean + verse + junk) == list(range(320))
     kept = quality.drop_low_quality(documents(spark, enumerate(clean + verse + junk)))
