@@ -19,7 +19,7 @@ CLEAR, FLAG, ABSTAIN = 0, 1, 2
 # What is believed before any data, as imagined votes [class, vote]: voters seldom flag a clear row.
 _PRIOR_VOTES = np.array([[9.9, 0.1], [1.0, 1.0]])
 _PRIOR_ROWS = np.array([4.0, 1.0])
-# However little of the data is clear, no voter is thought to flag more of it than this.
+# However little of the data is clear, no voter is thought to flag more of it than this on its own.
 _MAX_FALSE_FLAG_RATE = 1 / 3
 _TOLERANCE = 1e-6
 _MAX_ITERATIONS = 100_000
@@ -88,7 +88,7 @@ def _expectation_maximisation(
         seen = [np.bincount(cells.ravel(), np.repeat(weight, voters), 9 * voters) for weight in weights]
         cast = np.reshape(seen, (2, voters, 3, 3)).swapaxes(0, 1)[..., :ABSTAIN] + _PRIOR_VOTES[:, None, :]
         rates = cast[..., FLAG] / cast.sum(axis=-1)
-        rates[:, CLEAR] = np.minimum(rates[:, CLEAR], _MAX_FALSE_FLAG_RATE)
+        rates[parents < 0, CLEAR] = np.minimum(rates[parents < 0, CLEAR], _MAX_FALSE_FLAG_RATE)
         # No voter is taken to be worse than chance; that also keeps the two classes from changing places.
         pooled = cast[..., FLAG].sum(axis=1, keepdims=True) / cast.sum(axis=(1, 3))[:, None]
         rates = np.where((rates[:, FLAG] < rates[:, CLEAR])[:, None], pooled, rates)
