@@ -8,7 +8,7 @@ is missed. The corpus is not shuffled: the benchmark goes to the executors, in b
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +17,70 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.words import ranges, split_terms, starts_of, text_function, window_hashes
+from skytally.operators.skew import Lookup
+from skytally.workspace import pin
+
+BLOCK_BYTES = 16 * 1024 * 1024
 
 _FIELDS = ("distance", "item_id", "item_words", "end_word")
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(_FIELDS, pa.int64())))
 _MATCHES_DDL = f"array<struct<{', '.join(f'{field}: bigint' for field in _FIELDS)}>>"
 
 
-def benchmark_matches(
-    text: Column | str, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = 16 * 1024 * 1024
-) -> Column:
-    """The items of ``benchmark`` (item_id, text) that a text contains, the closest first and then by id.
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """For each row of ``docs`` (doc_id, text), its doc_id and the ``matches`` of ``benchmark`` (item_id, text) in it.
 
     Each match has the item's ``item_id`` and ``item_words``, the least ``distance`` in words between the item and any
-    stretch of the text, and ``end_word``, the number of words up to the end of the first such stretch. An item may
-    have ``error_percent`` of its words edited, rounded down. Case, punctuation and spacing do not count as edits.
+    stretch of the text, and ``end_word``, the number of words up to the end of the first such stretch. The closest
+    comes first, and ties go by id. An item may have ``error_percent`` of its words edited, rounded down. Case,
+    punctuation and spacing do not count as edits.
 
-    Texts and items that are null or have no words match nothing, and so does an empty benchmark. Repeated items
-    count once. The benchmark is measured and sent out in blocks of about ``block_bytes``, all searched in one scan.
+    Texts and items that are null or have no words match nothing, and so does an empty benchmark. Long texts are
+    searched whole. Repeated items count once; documents with null or repeated ids each keep their row. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    if not 0 <= error_percent < 100:
-        raise ValueError("error_percent must lie between 0 and 99.")
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-    blocks = max(1, math.ceil(size / block_bytes))
-    found = []
-    for block in range(blocks):
-        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = benchmark.sparkSession.sparkContext.broadcast(vars(PieceIndex.build(table, error_percent)))
-        found.append(text_function(partial(_search, index), _MATCHES_DDL)(text))
-    return F.sort_array(F.concat(*found))
+    matched = _with_matches(docs.select("doc_id", "text"), benchmark, error_percent, block_bytes)
+    return matched.select("record.doc_id", F.sort_array("matches").alias("matches"))
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
-    """doc_id and ``matches``, as in ``benchmark_matches``, for each row of ``docs`` (doc_id, text).
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = 20, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, for which ``find_contamination`` has no match."""
+    return _with_matches(docs, benchmark, error_percent, block_bytes).where(F.size("matches") == 0).select("record.*")
 
-    Null or repeated ids and repeated rows each keep their row. Other columns are ignored.
-    """
-    return docs.select("doc_id", benchmark_matches("text", benchmark, error_percent).alias("matches"))
 
+def _with_matches(docs: DataFrame, benchmark: DataFrame, error_percent: int, block_bytes: int) -> DataFrame:
+    """Each row as ``record``, with its ``matches``.
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_percent: int = 20) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text contains no benchmark item."""
-    return docs.where(F.size(benchmark_matches("text", benchmark, error_percent)) == 0)
+    The benchmark is measured. If it is larger than a block, the corpus is scanned once for each block, so that no
+    executor holds more than one, and the matches find their documents again by a digest of the text.
+    """
+    if not 0 <= error_percent < 100:
+        raise ValueError("error_percent must lie between 0 and 99.")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    blocks, record = max(1, math.ceil(size / block_bytes)), F.struct("*").alias("record")
+
+    def send(block: int) -> Broadcast:
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        return docs.sparkSession.sparkContext.broadcast(vars(PieceIndex.build(table, error_percent)))
+
+    def matches_in(index: Broadcast) -> Column:
+        return text_function(partial(_search, index), _MATCHES_DDL)("text")
+
+    if blocks == 1:
+        return docs.select(record, matches_in(send(0)).alias("matches"))
+    digest, found = F.sha2("text", 256).alias("digest"), []
+    for index in map(send, range(blocks)):
+        found.append(pin(docs.select(digest, F.explode(matches_in(index)).alias("match"))))
+        index.unpersist()
+    matches = reduce(lambda first, second: first.union(second), found).groupBy("digest")
+    matches = Lookup(matches.agg(F.collect_set("match").alias("matches")), "digest")
+    matched = matches.join_to(docs.select(digest, record), "left")
+    return matched.select("record", F.coalesce("matches", F.array()).alias("matches"))
 
 
 def _search(index: Broadcast, texts: pa.Array) -> pa.Array:

@@ -39,8 +39,8 @@ def test_no_match_within_the_budget_is_missed(spark, error_percent, block_bytes)
     items = [chance.choices("abc", k=chance.randint(1, 18)) for _ in range(30)]
     texts = [chance.choices("abcd", k=chance.randint(0, 50)) for _ in range(80)]
     tests = benchmark(spark, enumerate(map(" ".join, items)))
-    matches = decontamination.benchmark_matches("text", tests, error_percent, block_bytes)
-    found = dict(documents(spark, enumerate(map(" ".join, texts))).select("doc_id", matches).collect())
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = dict(decontamination.find_contamination(docs, tests, error_percent, block_bytes).collect())
     for doc_id, text in enumerate(texts):
         measured = [(*by_full_matrix(item, text), item_id, len(item)) for item_id, item in enumerate(items)]
         close = [(edits, id_, size, end) for edits, end, id_, size in measured if 100 * edits <= error_percent * size]
@@ -69,5 +69,6 @@ def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     assert len(found) == len(ODD_DOCUMENTS) and leaks == {(4, 4): 2, (5, 4): 1, (2**63 - 1, None): 1}
     kept = decontamination.drop_contaminated(odd_docs, tests)
     assert kept.columns == odd_docs.columns and kept.count() == len(ODD_DOCUMENTS) - 4
+    assert decontamination.drop_contaminated(odd_docs, tests, block_bytes=100).count() == len(ODD_DOCUMENTS) - 4
     assert decontamination.drop_contaminated(odd_docs, benchmark(spark, [])).count() == len(ODD_DOCUMENTS)
     assert decontamination.find_contamination(no_docs, tests).collect() == []
