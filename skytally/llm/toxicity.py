@@ -85,8 +85,12 @@ def train_toxicity_model(
 
 
 def _sample(facts: DataFrame, texts: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The texts of at most ``limit`` ids of ``facts``, with those facts. The limit bounds the broadcast."""
-    drawn = facts.where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64(F.lit(seed), "doc_id"), *facts.columns)
+    """The texts of at most ``limit`` ids of ``facts``, with those facts. The limit bounds the broadcast.
+
+    They are the ids with the lowest hashes. One task picks them, so a threshold first leaves about twice as many.
+    """
+    facts, draw = facts.where(F.col("doc_id").isNotNull()), F.xxhash64(F.lit(seed), "doc_id")
+    drawn = facts.where(draw / 2.0**64 + 0.5 <= 2 * limit / max(facts.count(), 1)).orderBy(draw, *facts.columns)
     greatest = [F.max(name).alias(name) for name in facts.drop("doc_id").columns]
     return texts.join(F.broadcast(drawn.limit(limit).groupBy("doc_id").agg(*greatest)), "doc_id")
 
