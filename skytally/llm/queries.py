@@ -33,8 +33,8 @@ TOXICITY_THRESHOLD = 0.3
 # The pages have no time of their own, and a WARC record needs one.
 CRAWL_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 # The sources of the curated domains; all others are the open web.
-CURATED_SOURCES = {"reference": ("src10", "src11", "src12", "src13", "src14"), "books": ("src18", "src19")}
-DOMAIN_WEIGHTS = {"web": 0.5, "reference": 0.3, "books": 0.2}
+CURATED_SOURCES = {"science": ("src10", "src11", "src12", "src13", "src14"), "books": ("src18", "src19")}
+DOMAIN_WEIGHTS = {"web": 0.5, "science": 0.3, "books": 0.2}
 LANGUAGE_WEIGHTS = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
 
 

@@ -48,7 +48,7 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
     http_head = _head(
         "HTTP/1.1 200 OK", {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.length("payload")}
     )
-    reference = {
+    revisit_fields = {
         "WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "WARC-Refers-To": _record_id(original["page_id"], original["url"]),
         "WARC-Refers-To-Target-URI": original["url"],
@@ -62,7 +62,7 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
         "WARC-Date": date,
         "WARC-Target-URI": F.col("url"),
         _PAGE_ID_FIELD: F.col("page_id"),
-        **{name: F.when(revisit, value) for name, value in reference.items()},
+        **{name: F.when(revisit, value) for name, value in revisit_fields.items()},
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http_head) + F.length(carried),
