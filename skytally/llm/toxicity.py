@@ -27,7 +27,7 @@ from skytally.llm.words import Words, distinct, hash_strings, in_chunks, split_t
 from skytally.operators.skew import Lookup
 from skytally.workspace import pin, pin_and_count
 
-_HASH_BITS = 17
+_HASH_BITS = 14
 _STEM_LENGTH = 5
 # A lexicon's second voter wants two hits, and one for every so many terms.
 _TERMS_PER_HIT = 200
