@@ -3,7 +3,7 @@
 A budget of tokens flows down the tree. Each node shares its part among its children by their weights. A child that
 cannot fill its part, even when read for the allowed number of epochs, leaves the rest to its siblings, and only what
 all siblings together cannot supply goes back to the level above. Each leaf is then read in seeded random order, epoch
-after epoch, until its part is reached. Only counts are shuffled; the documents are selected where they lie.
+after epoch, until its part is reached. Ids and counts are shuffled; documents are selected where they lie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.offsets import sum_before
+from skytally.llm.row_marks import marked_records
 from skytally.operators.skew import Lookup
 from skytally.workspace import pin, pin_and_sum
 
@@ -56,9 +57,9 @@ class Recipe:
         keys = (F.col(level.key) if isinstance(level.key, str) else level.key for level in self.levels)
         return F.array(*(key.cast("string") for key in keys))
 
-    def draw(self, doc_id: str, epoch: str) -> Column:
-        """Documents are read in ascending order of this number, which is new for each epoch."""
-        return F.xxhash64(F.lit(self.seed), F.col(epoch).cast("long"), doc_id)
+    def draw(self, doc_id: str, epoch: str, *marks: str) -> Column:
+        """Documents are read in ascending order of this number, which is new for each epoch and mark."""
+        return F.xxhash64(F.lit(self.seed), F.col(epoch).cast("long"), doc_id, *marks)
 
 
 def word_count(text: Column | str) -> Column:
@@ -74,22 +75,24 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, with_epoc
     fill the budget, all of it is read ``max_epochs`` times.
 
     A null name is a node of its own. Null and empty texts weigh nothing and go with the prefix that they fall in;
-    a leaf of nothing else gives no rows. Rows of a leaf with the same id, or none, are read together. Other columns
-    pass through, except that ``epoch``, if wanted, replaces one of that name. An empty table gives no rows.
+    a leaf of nothing else gives no rows. Rows with a null or repeated id, exact copies too, are drawn one by one.
+    Other columns pass through, except that ``epoch``, if wanted, replaces its namesake. An empty table gives no rows.
     """
     size = word_count("text") if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
-    sizes = pin(docs.select(recipe.path().alias("path"), "doc_id", size.alias("tokens")))
+    marked = marked_records(docs)
+    sizes = _with_columns_of_record(marked, path=recipe.path(), tokens=size)
+    sizes = pin(sizes.select("path", "record.doc_id", "mark", "tokens"))
     budgets = leaf_budgets(sizes, recipe).where(F.col("budget") > 0)
     plan = Lookup(budgets.selectExpr("path", "budget div tokens AS whole_epochs", "budget % tokens AS rest"), "path")
 
-    last_epoch = plan.join_to(sizes).withColumn("draw", recipe.draw("doc_id", "whole_epochs"))
+    last_epoch = plan.join_to(sizes).withColumn("draw", recipe.draw("doc_id", "whole_epochs", "mark"))
     for bits in _SLICE_BITS:
         sliced = last_epoch.withColumn("slice", F.shiftright("draw", 64 - bits))
         last_epoch = Lookup(_reaching(sliced, "slice"), "path", "slice").join_to(sliced.drop("rest"))
     cuts = Lookup(plan.rows.drop("rest").join(_reaching(last_epoch, "draw").drop("rest"), "path", "left"), "path")
 
-    records = cuts.join_to(docs.select(recipe.path().alias("path"), F.struct("*").alias("record")))
-    in_last = F.when(recipe.draw("record.doc_id", "whole_epochs") <= F.col("draw"), 1).otherwise(0)
+    records = cuts.join_to(_with_columns_of_record(marked, path=recipe.path()))
+    in_last = F.when(recipe.draw("record.doc_id", "whole_epochs", "mark") <= F.col("draw"), 1).otherwise(0)
     records = records.withColumn("reads", (F.col("whole_epochs") + in_last).cast("int")).where(F.col("reads") > 0)
     records = records.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("reads") - 1)))
     if with_epoch:
@@ -115,6 +118,13 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(budgets, "path", "left").fillna(0, ["budget"])
 
 
+def _with_columns_of_record(marked: DataFrame, **columns: Column) -> DataFrame:
+    """Marked records with further columns, whose expressions name the record's fields as if they were columns."""
+    longer_than_any_field = "_" * (1 + max(map(len, marked.schema["record"].dataType.names)))
+    opened = marked.select("record.*", F.struct("record", "mark").alias(longer_than_any_field))
+    return opened.select(f"{longer_than_any_field}.*", *(column.alias(name) for name, column in columns.items()))
+
+
 def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     """Water-filling: all siblings get the same amount for each unit of weight, up to their capacity.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.offsets import with_offsets
+from skytally.llm.row_marks import FEW_ROWS, fingerprint, marked_records
 
 RECORD_OVERHEAD_BYTES = 16
 # Buckets of tiny records are sized by their rows instead, because a bucket's permutation is one array.
@@ -28,22 +29,22 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     Row counts of shards are at most one apart, and slots are gapless from 0. The result depends on the rows and the
     parameters, not on how the input is partitioned. Rows are scattered by doc_id, so copies of a text spread like
-    any other rows. Rows that repeat an id, or have none, are all kept: they share a bucket and get a slot each.
-    Null and empty texts are ordinary records, and an empty table gives no rows. Other columns pass through, except
-    that the three new ones replace any of the same name.
+    any other rows. Rows that repeat an id, or have none, are all kept and get a slot each: a few share a bucket,
+    and more than that are scattered one by one, exact copies too. Null and empty texts are ordinary records, and an
+    empty table gives no rows. Other columns pass through, except that the three new ones replace any of the same name.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive.")
     rows, size = docs.agg(F.count("*"), F.sum(record_size("text"))).first()
     buckets = max(1, math.ceil((size or 0) / bucket_bytes), math.ceil(rows / _BUCKET_ROWS))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("bucket")
-    scattered = docs.drop("shard", "bucket", "slot").select(bucket, F.struct("*").alias("record"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "record.doc_id", "mark"), F.lit(buckets)).cast("int").alias("bucket")
+    scattered = marked_records(docs.drop("shard", "bucket", "slot"), FEW_ROWS).select(bucket, "record")
 
     orders = with_offsets(scattered.groupBy("bucket").count(), "bucket", "count")
     orders = orders.repartitionById(buckets, "bucket").select(
         "bucket", "offset", fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket")).alias("places")
     )
-    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("record.doc_id", "record.text")) - 1
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("record.doc_id", fingerprint("record"))) - 1
     arrived = scattered.repartitionById(buckets, "bucket").withColumn("arrival", arrival)
 
     # Shard s holds the positions p with floor(p * shards / rows) = s.

@@ -26,6 +26,7 @@ from tokenizers import Tokenizer
 
 from skytally.llm import stream_vbyte
 from skytally.llm.offsets import with_offsets
+from skytally.llm.row_marks import FEW_ROWS, marked_records
 from skytally.llm.words import from_blobs, in_chunks, split_words, starts_of, to_blobs, use_small_batches
 from skytally.operators.skew import Lookup
 from skytally.session import overridden, shuffle_partitions
@@ -47,7 +48,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     ``tokenizer_file`` is a definition for the tokenizers library, and no special tokens are added. A null or empty
     text is the end id alone, and long texts are encoded whole. Null ids come first, and rows that repeat an id are all
-    kept, in the order of their tokens' bytes. Other columns are ignored. An empty table gives an empty store.
+    kept, in an order that their tokens decide; many of them fill several parts. Other columns are ignored. An empty
+    table gives an empty store.
     """
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
     if not 0 <= end_id < 2**32:
@@ -71,8 +73,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         ranks = _read_ranks(spark, path)
 
         parts = max(shuffle_partitions(spark), math.ceil(ranks["count"].to_numpy().sum() / _TOKENS_PER_PART))
-        ordered = tokenized.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "ids")
-        coded = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(
+        marked = marked_records(tokenized, FEW_ROWS).select("record.*", "mark")
+        ordered = marked.repartitionByRange(parts, "doc_id", "mark").sortWithinPartitions("doc_id", "mark", "ids")
+        coded = ordered.select("doc_id", "ids", F.spark_partition_id().alias("part")).mapInArrow(
             partial(_encode_part, ranks["token_id"].to_numpy().astype(kind)),
             f"{id_field}, part int, start_in_part long, n_tokens long, control binary, data binary",
         )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Names that the operators use for their own working and result columns.
 CLASHING_NAMES = (
-    "bucket component_id content count digest draw epoch header hits host ids kept key leads matches measures offset "
-    "path payload record salt score seed set set_id shard size slot spans target tokens toxic lookup_key".split()
+    "bucket component_id content count digest draw epoch header hits host ids kept key leads mark matches measures "
+    "offset path payload record salt score seed set set_id shard size slot spans target tokens toxic lookup_key".split()
 )
 
 _SYLLABLES = "ba ce di fo gu ha ke li mo nu pa re si to vu wa xe yo zu lan mer tis".split()

@@ -58,6 +58,12 @@ def test_a_column_of_token_counts_can_stand_for_the_words(spark):
     assert mix(docs, Recipe([Level("source")], share=0.25), F.col("tokens")).count() == 25
 
 
+def test_rows_without_an_id_of_their_own_do_not_overshoot_the_budget(spark):
+    rows = [(None, f"text {at}", "en", "nameless") for at in range(100)] + [(7, "the same", "en", "copies")] * 100
+    mixed = mix(documents(spark, rows), Recipe([Level("source")], share=0.25)).collect()
+    assert Counter(row.source for row in mixed) == {"nameless": 25, "copies": 25}
+
+
 def test_a_recipe_is_checked():
     with pytest.raises(ValueError, match="negative"):
         Recipe([Level("source", {"a": -1})])

@@ -50,6 +50,17 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark):
     assert 10 < sum(first[number][0] == 0 for number in range(100)) < 40
 
 
+def test_no_bucket_gathers_the_rows_of_a_common_id(spark):
+    rows = [(doc_id, f"text {at:03}") for at in range(300) for doc_id in (at, None)] + [(-1, "the same")] * 300
+    first, again = (
+        sharding.shuffle_into_shards(docs, 4, bucket_bytes=720).collect()
+        for docs in (documents(spark, rows), documents(spark, rows[::-1]).repartition(3))
+    )
+    assert Counter(row[:2] for row in first) == Counter(rows) and set(first) == set(again)
+    assert {(row.shard, row.slot) for row in first} == {(shard, slot) for shard in range(4) for slot in range(225)}
+    assert max(Counter(row.bucket for row in first).values()) < 60
+
+
 def test_files_hold_a_shard_in_slot_order(spark, tmp_path):
     docs = documents(spark, [(number, f"text {number}") for number in range(300)])
     sharded = sharding.shuffle_into_shards(docs, 3, bucket_bytes=600)

@@ -66,6 +66,12 @@ def test_files_ascend_and_common_ids_take_one_byte(spark, tmp_path):
     assert counts == sorted(counts, reverse=True) and sum(counts) == sum(stored["n_tokens"])
 
 
+def test_the_rows_of_a_common_id_fill_several_files(spark, tmp_path):
+    rows = [(number, f"text {number}") for number in range(40)] + [(20, "the same")] * 360
+    assert_round_trip(documents(spark, rows), rows, tmp_path / "store", tokenizer_file())
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("store/documents/*.parquet")) < 200
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs, tmp_path):
     assert_round_trip(odd_docs, ODD_DOCUMENTS, tmp_path / "odd", tokenizer_file())
     assert_round_trip(odd_docs.where("text IS NULL"), ODD_DOCUMENTS[:1], tmp_path / "null", tokenizer_file())
