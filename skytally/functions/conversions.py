@@ -10,8 +10,9 @@ FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 # Letters other than the exponent's. Spark's cast would accept "NaN", "inf", "12f" and "0x1p3".
 _FOREIGN_LETTER = "[a-df-zA-DF-Z]"
-# A fraction that a double might round up to the next whole number.
-_NEARLY_ONE = r"\.9\d*(?=\s*$)"
+# Digits from about the 14th significant one on. They belong to the fraction of any int or timestamp, and a double
+# might round them up to the next whole number.
+_EXCESS_DIGIT = r"(?<=[1-9][\d.]{13,14})\d"
 
 
 def epoch_timestamp(seconds: Column) -> Column:
@@ -25,7 +26,7 @@ def convert(text: Column, sql_type: str) -> Column:
         return text.try_cast(sql_type)
     if sql_type == "double":
         return _finite_number(text)
-    whole = _finite_number(F.regexp_replace(text, _NEARLY_ONE, ".0"))
+    whole = _finite_number(F.regexp_replace(text, _EXCESS_DIGIT, "0"))
     if sql_type == "int":
         return whole.try_cast(sql_type)
     if sql_type == "timestamp":

@@ -113,6 +113,8 @@ def moment(seconds):
         ("timestamp", {"1700000000.9": moment(1700000000), "9" * 18: None, "9" * 30: None, "soon": None}),
         ("timestamp", {"1744351203.99999999 ": moment(1744351203), "1.9e3": moment(1900), "1.9x": None}),
         ("int", {"2." + "9" * 30: 2, "-." + "9" * 30: 0, "1.9.9": None}),
+        ("timestamp", dict.fromkeys(["1.74435120399999999e9", "17443512039999999999E-10"], moment(1744351203))),
+        ("int", {"0.0000" + "9" * 30 + "e5": 9, "29999999999999.9999999e-13": 2, "3" + "0" * 30 + "e-30": 3}),
         # These two instants have the same wall-clock time in central Europe.
         ("timestamp", {"1729989000": moment(1729989000), "1729992600": moment(1729992600)}),
     ],
