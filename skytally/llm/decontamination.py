@@ -114,8 +114,12 @@ class PieceIndex:
         words, text_starts, item_starts = terms.hashes(), starts_of(terms.counts), starts_of(self.lengths)
         best: list[dict[int, tuple]] = [{} for _ in terms.counts]
         for row, item, begin, end in self._stretches(words, terms.counts):
-            pattern = self.words[item_starts[item] : item_starts[item] + self.lengths[item]]
-            distance, reach = least_distance(pattern.tolist(), words[begin:end].tolist())
+            pattern = self.words[item_starts[item] : item_starts[item] + self.lengths[item]].tolist()
+            stretch = words[begin:end].tolist()
+            # Hits on a phrase that many items share seldom have enough of an item's other words around them.
+            if sum(map(set(pattern).__contains__, stretch)) < len(pattern) - self.budgets[item]:
+                continue
+            distance, reach = least_distance(pattern, stretch)
             if distance <= self.budgets[item] and (item not in best[row] or distance < best[row][item][0]):
                 best[row][item] = distance, self.ids[item], len(pattern), begin + reach - text_starts[row]
         return pa.array([list(matches.values()) for matches in best], _MATCHES)
