@@ -53,6 +53,11 @@ def pin_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return pin_and_sum(rows, F.lit(1))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size. For files it comes from their listing, and none is opened."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a job writes them several times; lost blocks are recomputed."""

@@ -3,13 +3,14 @@
 import hashlib
 import json
 from datetime import datetime, timezone
+from unittest.mock import patch
 
 import pytest
 
 from skytally.operators.snapshots import with_partitions
 from skytally.plans import backfill, ingest
 from skytally.plans.unattended import UnattendedLoad
-from skytally.session import overridden
+from skytally.session import CACHE_BYTES, overridden
 from skytally.sources.flight_table import flight_table
 from skytally.sources.partitioned import PartitionedTable
 from tests.builders import at, bag, data_files, flights, frame, land, records, snapshot, state
@@ -58,6 +59,18 @@ def test_a_load_keeps_repeats_quarantines_bad_files_and_can_be_repeated(spark, r
     assert bag(quarantined, "reason", "content") == {("not_object", ERROR_PAGE.encode()): 1, ("not_object", b""): 1}
 
 
+@pytest.mark.parametrize("limit, kept", [(10**6, "array<array<string>>"), (10, "array<boolean>")])
+def test_a_large_load_keeps_no_vectors_on_the_executors(spark, root, table_dir, limit, kept):
+    land(root, at(6, 0, 5), snapshot(at(6), "a", "a", "b"))
+    land(root, at(6, 10), ERROR_PAGE)
+    with overridden(spark, {CACHE_BYTES.key: limit}), patch.object(ingest, "cached", wraps=ingest.cached) as cached:
+        assert ingest.process_landing(spark, root, table_dir) == (2, 1, 3, 0)
+    assert dict(cached.call_args.args[0].dtypes)["states"] == kept
+    assert stored(spark, table_dir) == {(6, "a"): 2, (6, "b"): 1}
+    quarantined = ingest.read_quarantine(spark, ingest.default_quarantine(table_dir))
+    assert bag(quarantined, "reason", "content") == {("not_object", ERROR_PAGE.encode()): 1}
+
+
 def test_a_quiet_sky_is_no_error(spark, root, table_dir):
     land(root, at(2), snapshot(at(2)))
     assert ingest.landing_to_kpis(spark, root, table_dir).isEmpty()
