@@ -33,6 +33,8 @@ from skytally.operators.skew import Lookup
 from skytally.session import shuffle_partitions
 from skytally.workspace import pin, pin_and_sum
 
+TILE_SETS = 512
+
 _SHINGLES_PER_GROUP = 500_000
 _MIN_LANES = 256
 # Step 2 looks at the shingles in a part of the hash range: the share that a link may lack, and this much more.
@@ -41,7 +43,7 @@ _SEVERAL_OWNERS = 0
 
 
 def similarity_groups(
-    docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = 512, count_links: bool = False
+    docs: DataFrame, width: int = 5, percent: int = 80, tile_sets: int = TILE_SETS, count_links: bool = False
 ) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -54,39 +56,52 @@ def similarity_groups(
     repeat an id, or repeat altogether, are judged each by its own text. A null id links like any other but never names
     a component. Other columns are ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive and percent between 1 and 100.")
-    texts = docs.select("doc_id", "text")
-    identify = text_function(partial(_identify, width), "set_id long, n_shingles long")
-    members = texts.select("doc_id", identify("text").alias("set")).select("doc_id", "set.*")
-    members, shingles = pin_and_sum(members, F.col("n_shingles"))
-    sets = members.where(F.col("n_shingles") > 0).groupBy("set_id")
-    sets = sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
-
-    hopeful = _hopeful_sets(sets, texts, width, percent, _lanes_for(shingles))
-    linked = _join_in_tiles(_globally_ordered(hopeful, texts, width, percent), percent, tile_sets, count_links)
-    grouped = Lookup(_groups(sets, linked), "set_id").join_to(members, "left")
+    grouped = _grouped_rows(docs, width, percent, tile_sets, count_links)
     n_links = [F.zeroifnull("n_links").alias("n_links")] if count_links else []
     return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *n_links)
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest doc_id of each group of ``similarity_groups``, with all its columns.
+    """One row of each group of ``similarity_groups``, with all its columns: that with the smallest doc_id.
 
-    Documents are told apart by their ids. Of rows that repeat an id, one for each text stays, if any of them leads
-    a group; a null id is treated as one such id. Texts without words are groups of their own and stay.
+    A null id counts as the largest, a hash of the text decides between equal ids, and rows that agree in id and text
+    count once. Texts without words are groups of their own and stay. An empty table gives no rows.
     """
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    verdicts = similarity_groups(docs, width, percent).groupBy(F.struct("doc_id").alias("key"))
-    verdicts = verdicts.agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
-    exceptions = Lookup(verdicts.where(~F.col("leads") | (F.col("rows") > 1)).drop("rows"), "key")
-    judged = exceptions.join_to(docs.select(F.struct("doc_id").alias("key"), F.struct("*").alias("record")), "left")
+    leads = F.coalesce(F.col("row_hash") == F.col("first_hash"), F.lit(True)).alias("leads")
+    verdicts = _grouped_rows(docs, width, percent).groupBy(F.struct("doc_id", "row_hash").alias("key"), leads).count()
+    exceptions = Lookup(verdicts.where(~F.col("leads") | (F.col("count") > 1)).drop("count"), "key")
+    records = docs.select(F.struct("doc_id", _row_hash()).alias("key"), F.struct("*").alias("record"))
+    judged = exceptions.join_to(records, "left")
     kept = judged.where(F.col("leads").isNull()).select("record.*")
     if exceptions.rows.where("leads").isEmpty():
         return kept
     return kept.union(judged.where("leads").select("record.*").dropDuplicates(["doc_id", "text"]))
 
 
+def _grouped_rows(
+    docs: DataFrame, width: int, percent: int, tile_sets: int = TILE_SETS, count_links: bool = False
+) -> DataFrame:
+    """Each row's doc_id, row_hash and n_shingles, and the columns of ``_groups`` if it links to any other."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive and percent between 1 and 100.")
+    texts = docs.select("doc_id", "text")
+    identify = text_function(partial(_identify, width), "set_id long, n_shingles long")
+    members = texts.select("doc_id", _row_hash(), identify("text").alias("set")).select("doc_id", "row_hash", "set.*")
+    members, shingles = pin_and_sum(members, F.col("n_shingles"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row_hash"))
+    sets = members.where(F.col("n_shingles") > 0).groupBy("set_id")
+    sets = sets.agg(first.alias("first"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
+
+    hopeful = _hopeful_sets(sets, texts, width, percent, _lanes_for(shingles))
+    linked = _join_in_tiles(_globally_ordered(hopeful, texts, width, percent), percent, tile_sets, count_links)
+    return Lookup(_groups(sets, linked), "set_id").join_to(members, "left")
+
+
+def _row_hash() -> Column:
+    """Finds a row again. By the id alone, all rows of a null or repeated id would meet each other in the join."""
+    return F.xxhash64("doc_id", "text").alias("row_hash")
+
+
 def _identify(width: int, texts: pa.Array) -> pa.Array:
     sets = shingle_sets(texts, width)
     return pa.StructArray.from_arrays([sets.ids(), sets.sizes], ["set_id", "n_shingles"])
@@ -148,7 +163,7 @@ def _globally_ordered(sets: DataFrame, texts: DataFrame, width: int, percent: in
     back in the same order. A token is a shingle with its class in the leading byte. Within a pack, sets that share
     a token of their prefixes get one ``anchor``, and only the first of them lists that token in its ``prefix``.
     """
-    wanted = Lookup(sets.select(F.xxhash64("first_id").alias("key"), "set_id", "copies", "size"), "key")
+    wanted = Lookup(sets.select("first.row_hash", "set_id", "copies", "size"), "row_hash")
     shingles = wanted.rows.agg(F.sum("size")).first()[0] or 0
     lanes = _lanes_for(shingles)
     packs = max(shuffle_partitions(sets.sparkSession), math.ceil(shingles / _SHINGLES_PER_GROUP))
@@ -165,7 +180,7 @@ def _globally_ordered(sets: DataFrame, texts: DataFrame, width: int, percent: in
         return rows.append_column("pack", pa.repeat(pack["pack"][0], len(rows)))
 
     pack_number = F.pmod("set_id", F.lit(packs)).alias("pack")
-    packed = wanted.join_to(texts.select(F.xxhash64("doc_id").alias("key"), "text"))
+    packed = wanted.join_to(texts.select(_row_hash(), "text"))
     packed = packed.select(pack_number, "set_id", "copies", "text")
     packed = packed.mapInArrow(read_sets, "pack long, set_id long, copies long, shingles binary").groupBy("pack")
     tallies = packed.applyInArrow(tally, "lane long, shingles binary, counts binary, pack long")
@@ -298,11 +313,12 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 
 def _groups(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """set_id, component_id and n_links of the sets whose documents link to any other."""
+    """For the sets whose rows link to any other: set_id, n_links, and id and hash of the component's first row."""
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))
     found = sets.join(links, "set_id", "left").join(_leaders(linked), "set_id", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    found = found.select("set_id", "first_id", F.coalesce("leader", "set_id").alias("leader"), n_links.alias("n_links"))
+    found = found.select("set_id", "first", F.coalesce("leader", "set_id").alias("leader"), n_links.alias("n_links"))
     found = pin(found.where(F.col("n_links") > 0))
-    names = found.groupBy("leader").agg(F.min("first_id").alias("component_id"))
-    return found.join(names, "leader").select("set_id", "component_id", "n_links")
+    names = found.groupBy("leader").agg(F.min("first").alias("first"))
+    names = names.selectExpr("leader", "first.doc_id AS component_id", "first.row_hash AS first_hash")
+    return found.join(names, "leader").select("set_id", "component_id", "first_hash", "n_links")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm import jaccard_join
 from skytally.llm.prefix_tree import OrderedSets, similar_sets
-from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, ORDINARY_TEXT, documents, prose_words, words_of
+from tests.llm.corpus import LONG_TEXT, ODD_DOCUMENTS, ORDINARY_TEXT, documents, prose, prose_words, words_of
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -121,6 +121,25 @@ def test_very_long_texts_count_whole(spark):
     assert joined(documents(spark, rows), 5, 80) == by_all_pairs(rows, 5, 80)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_rows_of_one_id_are_read_once_and_one_of_each_group_stays(spark, monkeypatch, shared_id):
+    in_chunks, fetched = jaccard_join.in_chunks, spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for chunk in in_chunks(batches):
+            fetched.add(len(chunk) if "set_id" in chunk.schema.names else 0)
+            yield chunk
+
+    monkeypatch.setattr(jaccard_join, "in_chunks", counting)
+    originals = [prose(random.Random(number), 60) for number in range(20)]
+    rows = [(shared_id, f"{text} copy{copy}") for text in originals for copy in (0, 1, 1, 2)] + [(3, originals[0])]
+    kept = jaccard_join.drop_near_copies(documents(spark, rows)).collect()
+    # The sets are read for counting their shingles and again for ordering them.
+    assert 0 < fetched.value <= 2 * len(rows)
+    expected = [(3, originals[0]), *((shared_id, text) for text in originals[1:])]
+    assert Counter((row.doc_id, row.text.partition(" copy")[0]) for row in kept) == Counter(expected)
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     assert joined(odd_docs, 3, 90) == by_all_pairs(ODD_DOCUMENTS, 3, 90)
     kept = jaccard_join.drop_near_copies(odd_docs)
