@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import CLOSES_AFTER_S, HOUR_S, hour_range, seconds_between
 from skytally.operators.snapshots import decode_states, is_good, snapshot_hour, vector_count
-from skytally.plans.ingest import UnreadableFile, default_quarantine, screened, with_neighbours
+from skytally.plans.ingest import UnreadableFile, default_quarantine, screened_load, with_neighbours
 from skytally.sources import landing
 from skytally.sources.flight_table import flight_table, hour_partition
 from skytally.sources.folders import Folder
@@ -122,11 +122,12 @@ def _load_together(
 ) -> list[HourOutcome]:
     """Read the landing folders once, work out each hour's outcome, and replace the ``written`` hours."""
     files = landing.read_files(table.spark, landing_root, with_neighbours(hours))
-    with screened(files, quarantine_dir) as snapshots:
-        placed = snapshots.select("*", landing.landing_hour(), snapshot_hour().alias("fetch_hour"))
-        in_reach = placed.where(F.abs(seconds_between("fetch_hour", "landing_hour")) <= HOUR_S)
+    both_hours = landing.landing_hour(), snapshot_hour().alias("fetch_hour")
+    in_reach = F.abs(seconds_between("fetch_hour", "landing_hour")) <= HOUR_S
+    with screened_load(files, quarantine_dir) as (snapshots, whole):
+        placed = snapshots.select("*", *both_hours)
         arrivals = placed.select(F.unix_seconds("landing_hour"), F.lit(1), (~is_good()).cast("int"), F.lit(0))
-        contents = in_reach.select(F.unix_seconds("fetch_hour"), F.lit(0), F.lit(0), vector_count())
+        contents = placed.where(in_reach).select(F.unix_seconds("fetch_hour"), F.lit(0), F.lit(0), vector_count())
         per_hour = arrivals.union(contents).toDF("start", *_COUNTS).groupBy("start")
         found = {
             datetime.fromtimestamp(start, timezone.utc): HourOutcome(*counts)
@@ -134,7 +135,7 @@ def _load_together(
         }
         outcomes = [found.get(hour, HourOutcome()) for hour in hours]
         written = [hour for hour, outcome in zip(hours, outcomes) if outcome.status == "written"]
-        table.overwrite(decode_states(in_reach.where(F.col("fetch_hour").isin(written))))
+        table.overwrite(decode_states(whole.select("*", *both_hours).where(in_reach & F.col("fetch_hour").isin(written))))
     return outcomes
 
 

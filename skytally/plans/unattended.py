@@ -89,9 +89,9 @@ class UnattendedLoad:
 
     def _load(self, hour: datetime, start: datetime) -> str:
         files = landing.read_files(self.spark, self.landing_root, ingest.with_neighbours([hour]), landed_before=start)
-        with ingest.screened(files, self.quarantine_dir) as snapshots:
+        with ingest.screened_load(files, self.quarantine_dir) as (snapshots, whole):
             ingest.count_load(snapshots.where(landing.landing_hour() == instant(hour))).require_snapshots()
-            written = self.table.overwrite(decode_states(snapshots.where(snapshot_hour() == instant(hour))))
+            written = self.table.overwrite(decode_states(whole.where(snapshot_hour() == instant(hour))))
         return "written" if written else "empty"
 
     def _record(self, name: str, attempt: Attempt) -> None:

@@ -71,6 +71,17 @@ def test_a_large_load_keeps_no_vectors_on_the_executors(spark, root, table_dir,
     assert bag(quarantined, "reason", "content") == {("not_object", ERROR_PAGE.encode()): 1}
 
 
+@pytest.mark.parametrize("load, hours", [(ingest.process_hour, [at(6)]), (backfill.backfill_range, [at(6), at(7)])])
+def test_large_hours_keep_no_vectors_on_the_executors(spark, root, table_dir, load, hours):
+    land(root, at(6, 0, 2), snapshot(at(5, 59, 58), "just_before"))
+    land(root, at(6, 0, 5), snapshot(at(6), "a", "a", "b"))
+    land(root, at(6, 10), ERROR_PAGE)
+    with overridden(spark, {CACHE_BYTES.key: 10}), patch.object(ingest, "cached", wraps=ingest.cached) as cached:
+        load(spark, root, table_dir, *hours)
+    assert dict(cached.call_args.args[0].dtypes)["states"] == "array<boolean>"
+    assert stored(spark, table_dir) == {(6, "a"): 2, (6, "b"): 1}
+
+
 def test_a_quiet_sky_is_no_error(spark, root, table_dir):
     land(root, at(2), snapshot(at(2)))
     assert ingest.landing_to_kpis(spark, root, table_dir).isEmpty()
