@@ -9,6 +9,7 @@ because the tests have far more power on long tokens than on short ones.
 import math
 import re
 from collections import defaultdict
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -50,19 +51,21 @@ _SPAN = pa.struct(
 _SPANS_DDL = "array<struct<start: bigint, end: bigint, kind: string, band: int, p_value: double>>"
 
 
-def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01, whole_matches: bool = False) -> DataFrame:
     """doc_id and ``spans`` (kind, start, end) for each row of ``docs`` (doc_id, text).
 
     Places count code points from 0, and ends are exclusive. The kind is that of a known form, or the encoding of a
     token that passed as random and that no known form covers whole. Spans are ordered by start, and known forms come
     first. ``false_discovery_rate`` bounds the expected share of truly random tokens among those dismissed.
+    The span of an assignment is its value, or with ``whole_matches`` runs from its keyword to the end of its value.
 
     Null and empty texts have no spans, and long ones are scanned whole. Null or repeated ids and repeated rows each
     keep their row. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < false_discovery_rate < 1:
         raise ValueError("false_discovery_rate must lie between 0 and 1.")
-    scanned = pin(docs.select("doc_id", text_function(_scan, _SPANS_DDL)("text").alias("spans")))
+    scan = text_function(partial(_scan, whole_matches=whole_matches), _SPANS_DDL)
+    scanned = pin(docs.select("doc_id", scan("text").alias("spans")))
     tested = scanned.select(F.inline("spans")).where(F.col("p_value").isNotNull())
     cutoffs = dismissal_cutoffs(tested, false_discovery_rate).collect()
     cutoff_of = F.map_from_arrays(
@@ -106,12 +109,12 @@ def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
     return F.aggregate(spans, progress(F.lit(""), F.lit(0)), cover, finish)
 
 
-def _scan(texts: pa.Array) -> pa.Array:
+def _scan(texts: pa.Array, whole_matches: bool) -> pa.Array:
     """The spans of known forms, without a p-value, and those of all other long tokens, with one."""
     found, untested = [], defaultdict(list)
     for text in texts.to_pylist():
         spans = [
-            {"start": match.start(form.group), "end": match.end(form.group), "kind": form.kind}
+            {"start": match.start(0 if whole_matches else form.group), "end": match.end(), "kind": form.kind}
             for form in KNOWN_FORMS
             for match in form.pattern.finditer(text)
             if len(match[form.group]) >= form.min_length

@@ -13,6 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skytally.llm import queries
+from tests.llm.corpus import documents
 from tests.llm.test_jaccard_join import by_all_pairs, without_links
 from tests.llm.test_quality import measured_plainly
 from tests.llm.test_secret_scan import known_spans
@@ -43,13 +44,22 @@ def result(spark, data_dir):
 def test_secret_spans(result, column):
     rows = result(queries.secret_spans, "bigint bigint bigint bigint string string")
     for row, text in zip(rows, column("documents", "text").values(), strict=True):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_a_listed_assignment_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = f"😀 Token = '{'0a' * 12}' secret=short"
+    documents(spark, [(1, text)]).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35"
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_shuffled_shards(result, column):
     rows = result(queries.shuffled_shards, "bigint bigint bigint string int bigint int")
     texts = {doc_id: text.encode() for doc_id, text in column("documents", "text").items()}

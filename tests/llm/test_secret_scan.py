@@ -14,12 +14,12 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 BASE62 = next(encoding.alphabet for encoding in randomness.ENCODINGS if encoding.name == "base62")
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     """The known forms as plainly as they can be stated."""
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assignment, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in forms
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
