@@ -3,10 +3,12 @@
 import html
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
+import numpy as np
+
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead "
@@ -45,11 +47,8 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # As in browsers, elements below this depth become siblings; their text is kept.
 _MAX_DEPTH = 128
-# Of a long run of like siblings, only this many at either end are aligned one by one. The middle is one repeated slot.
-_RUN_ENDS = 5
-# The same for a run of mixed siblings, such as a book's headings and paragraphs, since matching is quadratic in them.
-_MIXED_RUN_ENDS = 100
-REPEATED = "#repeated"
+# Longer runs of siblings are matched with arrays, which is faster for them and reaches the same score.
+_FEW_SIBLINGS = 32
 
 
 class Node(NamedTuple):
@@ -71,8 +70,7 @@ class Node(NamedTuple):
 
     def outline(self) -> list:
         """What an alignment needs, as nested lists without any text."""
-        below = [] if self.tag == REPEATED else [child.outline() for child in self.children]
-        return [self.tag, self.name, self.mark, self.prose, *below]
+        return [self.tag, self.name, self.mark, self.prose, *[child.outline() for child in self.children]]
 
     @classmethod
     def from_outline(cls, outline: list) -> "Node":
@@ -108,7 +106,9 @@ def align(a: Node, b: Node) -> list[tuple[Node, Node]]:
 def _match(a: Node, b: Node) -> tuple[int, tuple]:
     """The score of matching two nodes, and (a, b, chain of their matched children). Equal names and texts add to it."""
     row = [(0, None)]
-    if a.children and b.children and a.tag != REPEATED:
+    if len(a.children) > _FEW_SIBLINGS and len(b.children) > _FEW_SIBLINGS:
+        row = [_match_many(a.children, b.children)]
+    elif a.children and b.children:
         row *= len(b.children) + 1
         for left in a.children:
             above, row = row, row[:1]
@@ -122,6 +122,89 @@ def _match(a: Node, b: Node) -> tuple[int, tuple]:
     return 1 + 2 * (a.name == b.name) + 2 * (a.mark == b.mark) + row[-1][0], (a, b, row[-1][1])
 
 
+def _match_many(lefts: Sequence[Node], rights: Sequence[Node]) -> tuple[int, tuple | None]:
+    """The score and chain of the best matching of two long runs of siblings.
+
+    Two nodes at the same end belong together if neither could score more with any other. That settles most
+    runs in linear time, and only what lies between is searched.
+    """
+    match = cache(lambda left, right: _match(lefts[left], rights[right]))
+    left_limits, right_limits = _score_limits(lefts, rights), _score_limits(rights, lefts)
+    rows, columns, places = range(len(lefts)), range(len(rights)), []
+    for end, rest in ((0, slice(1, None)), (-1, slice(-1))):
+        while rows and columns:
+            left, right = rows[end], columns[end]
+            alike = lefts[left].tag == rights[right].tag and left_limits[left] == right_limits[right]
+            if not alike or match(left, right)[0] < left_limits[left]:
+                break
+            places.append((left, right))
+            rows, columns = rows[rest], columns[rest]
+    total, chain = 0, None
+    for left, right in [*places, *_best_places(lefts, rights, rows, columns)]:
+        score, matched = match(left, right)
+        total, chain = total + score, (matched, chain)
+    return total, chain
+
+
+def _score_limits(nodes: Sequence[Node], others: Sequence[Node]) -> list[int]:
+    """For each node, a score that it cannot exceed with any of the others."""
+    offered = [below for other in others for below in other.walk()]
+    names, marks = {node.name for node in offered}, {node.mark for node in offered}
+    return [sum(1 + 2 * (below.name in names) + 2 * (below.mark in marks) for below in node.walk()) for node in nodes]
+
+
+def _best_places(
+    lefts: Sequence[Node], rights: Sequence[Node], rows: range, columns: range
+) -> Iterator[tuple[int, int]]:
+    """The places of the best matching of two ranges of siblings, found by halving in linear memory (Hirschberg)."""
+    if not rows or not columns:
+        return
+    nodes, others, half = lefts[rows.start : rows.stop], rights[columns.start : columns.stop], len(rows) // 2
+    if not half:
+        scores = _Level([others]).scores(nodes[0])
+        if scores.any():
+            yield rows[0], columns[scores.argmax()]
+        return
+    ahead = np.append(0, _Level([others]).totals(nodes[:half]))
+    behind = np.append(0, _Level([others[::-1]]).totals(nodes[half:][::-1]))
+    cut = (ahead + behind[::-1]).argmax()
+    yield from _best_places(lefts, rights, rows[:half], columns[:cut])
+    yield from _best_places(lefts, rights, rows[half:], columns[cut:])
+
+
+class _Level:
+    """Runs of siblings laid end to end as arrays, so that a node is scored against all of them at once."""
+
+    def __init__(self, runs: Sequence[Sequence[Node]]):
+        nodes, lengths = [node for run in runs for node in run], [len(run) for run in runs]
+        self._codes: dict[str, int] = {}
+        self._tags = np.array([self._codes.setdefault(node.tag, len(self._codes)) for node in nodes], np.int32)
+        self._names = np.array([self._codes.setdefault(node.name, len(self._codes)) for node in nodes], np.int32)
+        self._marks = np.array([node.mark for node in nodes])
+        # Each run counts from a floor above all scores of the one before, so that one running maximum serves all.
+        self._floors = np.repeat(np.arange(len(runs)) << 32, lengths)
+        self.lasts = np.cumsum(lengths) - 1
+        self._parents = np.flatnonzero([bool(node.children) for node in nodes])
+        self._below = _Level([nodes[place].children for place in self._parents]) if len(self._parents) else None
+
+    def scores(self, node: Node) -> np.ndarray:
+        """The score of matching a node with each of these; 0 where the tags differ."""
+        scores = 1 + 2 * ((self._names == self._codes.get(node.name, -1)).view(np.int8) + (self._marks == node.mark))
+        if node.children and self._below:
+            scores = scores.astype(np.int64)
+            scores[self._parents] += self._below.totals(node.children)[self._below.lasts]
+        return scores * (self._tags == self._codes.get(node.tag, -1))
+
+    def totals(self, siblings: Sequence[Node]) -> np.ndarray:
+        """For each of these nodes, the best score of matching ``siblings`` with its run up to and including it."""
+        row = np.append(0, self._floors)
+        for node in siblings:
+            paired = np.maximum(row[:-1], self._floors)
+            paired += self.scores(node)
+            np.maximum.accumulate(np.maximum(paired, row[1:], out=paired), out=row[1:])
+        return row[1:] - self._floors
+
+
 class _Element:
     """An element that is still open."""
 
@@ -184,7 +267,7 @@ class _TreeBuilder:
         while len(self.open) > 1:
             self._close()
         self._flush()
-        return _parent("body", "", _with_runs_folded(self.open[0].children))
+        return _parent("body", "", self.open[0].children)
 
     def _flush(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
@@ -202,7 +285,7 @@ class _TreeBuilder:
         if [child.tag for child in element.children] == ["#text"]:
             node = Node(element.tag, element.name, *element.children[0][2:])
         else:
-            node = _parent(element.tag, element.name, _with_runs_folded(element.children))
+            node = _parent(element.tag, element.name, element.children)
         if not element.unread and not (element.cues and self._is_furniture(node, element.cues)):
             self.blocks[-1].children.append(node)
 
@@ -217,17 +300,3 @@ class _TreeBuilder:
 
 def _parent(tag: str, name: str, children: list[Node]) -> Node:
     return Node(tag, name, 0, sum(child.prose for child in children), tuple(children))
-
-
-def _with_runs_folded(siblings: list[Node]) -> list[Node]:
-    folded = []
-    for _, alike in groupby(siblings, lambda node: (node.tag, node.name)):
-        folded += _with_middle_folded(list(alike), _RUN_ENDS)
-    return _with_middle_folded(folded, _MIXED_RUN_ENDS)
-
-
-def _with_middle_folded(run: list[Node], ends: int) -> list[Node]:
-    if len(run) <= 2 * ends + 1:
-        return run
-    middle = [node for slot in run[ends:-ends] for node in (slot.children if slot.tag == REPEATED else [slot])]
-    return [*run[:ends], _parent(REPEATED, "", middle), *run[-ends:]]

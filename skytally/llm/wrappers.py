@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.html_tree import REPEATED, Node, align, parse
+from skytally.llm.html_tree import Node, align, parse
 from skytally.llm.words import in_chunks, text_function
 from skytally.operators.skew import Lookup
 from skytally.workspace import pin
@@ -94,7 +94,7 @@ def content_slot(root: Node, weight: Weight) -> Node:
         best = max(headed or root.children, key=weight)
         beside_prose = any(child.tag == "p" and weight(child) for child in root.children) and not headed
         share = _SHARE_WITH_HEADLINE if headed else _SHARE_WITHOUT_HEADLINE
-        if not best.children or best.tag == REPEATED or beside_prose or weight(best) < share * weight(root):
+        if not best.children or beside_prose or weight(best) < share * weight(root):
             break
         root = best
     return root
@@ -114,8 +114,7 @@ def _describe(markups: pa.Array) -> pa.Array:
 def _slot_paths(outline: list, depth: int) -> Iterator[tuple[str, ...]]:
     """The tags and names on the way to each of the upper nodes. Their set is a page's layout."""
     for child in outline[4:] if depth else ():
-        if child[0] != REPEATED:
-            yield from ((*child[:2], *path) for path in [(), *_slot_paths(child, depth - 1)])
+        yield from ((*child[:2], *path) for path in [(), *_slot_paths(child, depth - 1)])
 
 
 def _seed_reader() -> Callable[[str], list[Node]]:
@@ -154,8 +153,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _is_copy(page: Node, varying: Weight) -> bool:
     """Whether a page has the seed's article. It would make that article look like template."""
-    not_compared = sum(node.prose for node in page.walk() if node.tag == REPEATED)
-    return not _has_headline(page, varying) and page.prose - varying(page) >= _COPY_SHARE * (page.prose - not_compared)
+    return not _has_headline(page, varying) and page.prose - varying(page) >= _COPY_SHARE * page.prose
 
 
 def _has_headline(node: Node, weight: Weight) -> bool:

@@ -123,3 +123,53 @@ def test_very_long_pages_of_alternating_blocks_are_read_whole(spark):
     rows = [(at, f"https://books.example/{at}", f"{body}<div>Free to read</div>") for at, body in enumerate(bodies)]
     found = wrappers.extract_articles(pages(spark, rows)).orderBy("page_id").collect()
     assert [row.text.split("\n\n") for row in found] == books
+
+
+@pytest.mark.parametrize("tags, count", [(["p"], 20), (["h2", "p"], 300)], ids=["alike", "mixed"])
+def test_template_in_the_middle_of_a_long_run_is_removed(spark, tags, count):
+    articles = [[f"Block {at} of page {page}" for at in range(count)] for page in range(4)]
+    rows = []
+    for page, texts in enumerate(articles):
+        body = ["<{0}>{1}</{0}>".format(tags[at % len(tags)], text) for at, text in enumerate(texts)]
+        body.insert(count // 2, "<p>Tell your friends about us</p>")
+        rows.append((page, f"https://long.example/{page}", "".join(body)))
+    assert extracted(pages(spark, rows)) == dict(enumerate(map("\n\n".join, articles)))
+
+
+def test_an_article_among_many_like_boxes_is_found(spark):
+    boxes = "".join(f"<div><h3>Teaser</h3><h4>number {at}</h4></div>" for at in range(20))
+    text = " ".join(prose(random.Random(0), 300).split())
+    markup = f"{boxes}<div><h1>Headline</h1><p>{text}</p></div>{boxes}"
+    assert extracted(pages(spark, [(1, None, markup)])) == {1: f"Headline\n\n{text}"}
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_long_runs_get_the_best_possible_alignment(seed):
+    chance = random.Random(seed)
+
+    def markup(count, depth=2):
+        made = []
+        for tag in chance.choices(["div", "section"][: 1 + seed % 2], k=count):
+            nested = depth and chance.random() < 0.1 * (seed % 4)
+            inner = markup(chance.choice([1, 2, 3, 40]), depth - 1) if nested else chance.randrange(4**seed + 1)
+            made.append(f"<{tag} class={chance.choice('aaaab')}>{inner}</{tag}>")
+        return "".join(made)
+
+    def own(a, b):
+        return 1 + 2 * (a.name == b.name) + 2 * (a.mark == b.mark)
+
+    def best(a, b):
+        table = Counter()
+        for i, left in enumerate(a.children):
+            for j, right in enumerate(b.children):
+                paired = table[i - 1, j - 1] + (best(left, right) if left.tag == right.tag else 0)
+                table[i, j] = max(table[i - 1, j], table[i, j - 1], paired)
+        return own(a, b) + max(table.values(), default=0)
+
+    a, b = parse(markup(50)), parse(markup(70))
+    pairs = align(a, b)
+    assert (len(a.children), len(b.children)) == (50, 70)
+    assert sum(own(*pair) for pair in pairs) == best(a, b)
+    numbers = {id(node): number for tree in (a, b) for number, node in enumerate(tree.walk())}
+    for side in zip(*sorted((numbers[id(left)], numbers[id(right)]) for left, right in pairs)):
+        assert list(side) == sorted(set(side))
