@@ -36,6 +36,8 @@ _SECTION_S, _CONTEXT_S = 7 * DAY_S, DAY_S
 # it takes this much more than the reported speed. The second condition spares sharp turns.
 _OUTLIER_DEVIATIONS, _OUTLIER_SPEED_FACTOR = 6.0, 1.1
 _VAGUE_PRIOR = np.diag([1e12, 1e6])
+# A fit takes over a kilobyte for each point, so a task fits its flights in chunks of about this many points.
+_CHUNK_POINTS = 20_000
 
 
 class Noise(NamedTuple):
@@ -69,7 +71,7 @@ def learn_noise(tracks: DataFrame, max_passes: int = 200, tolerance: float = 0.0
 
     Raises ``ArithmeticError`` if they have not settled after ``max_passes``.
     """
-    noise, rows = Noise(), TASK_ROWS.of(tracks.sparkSession)
+    noise, rows = Noise(), _chunk_points(tracks)
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, _flight_starts, rows):
@@ -100,7 +102,7 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     positions that were not believed. ``noise`` is learned from the flights unless it is given.
     """
     tracks = prepare_tracks(flights)
-    noise, rows = noise or learn_noise(tracks), TASK_ROWS.of(flights.sparkSession)
+    noise, rows = noise or learn_noise(tracks), _chunk_points(tracks)
 
     def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in whole_groups(batches, _flight_starts, rows):
@@ -126,6 +128,10 @@ def smooth_tracks(flights: DataFrame, noise: Noise | None = None) -> DataFrame:
     )
 
 
+def _chunk_points(tracks: DataFrame) -> int:
+    return min(_CHUNK_POINTS, TASK_ROWS.of(tracks.sparkSession))
+
+
 def _flight_starts(batch: pa.RecordBatch) -> np.ndarray:
     return flight_starts(batch, MAX_GAP_S, *_SECTION)
 

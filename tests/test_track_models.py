@@ -202,3 +202,19 @@ def test_corridors_account_for_every_flight_at_an_airport(spark, data_dir):
     corridor = ["kind", "origin_zone_id", "destination_zone_id", "corridor"]
     sizes = {row[:-1]: row[-1] for row in bag(learning.cluster_routes(spark, data_dir), *corridor, "flights")}
     assert sizes == bag(learning.flight_corridors(spark, data_dir), *corridor)
+
+
+def test_a_task_fits_a_bounded_number_of_points_at_once(spark, monkeypatch):
+    whole_groups = smoothing.whole_groups
+
+    def checked(batches, starts_of, rows):
+        for chunk in whole_groups(batches, starts_of, rows):
+            if len(chunk) > 25_000:
+                raise MemoryError(f"{len(chunk)} points at once")
+            yield chunk
+
+    monkeypatch.setattr(smoothing, "whole_groups", checked)
+    flight = flights(spark, [state(time=at(0, poll), longitude=0.15 * poll) for poll in range(20)]).drop("icao24")
+    fleet = spark.range(2500).selectExpr("string(id) AS icao24").crossJoin(flight)
+    with overridden(spark, {"spark.sql.shuffle.partitions": 1}):
+        assert smoothing.smooth_tracks(fleet, smoothing.Noise()).count() == 50_000
