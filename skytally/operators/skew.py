@@ -1,12 +1,13 @@
 """Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from skytally.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, shuffle_partitions
+from skytally.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SHARE_ROWS, shuffle_partitions
 from skytally.workspace import pin_and_sum
 
 _SAMPLED_ROWS_PER_HEAVY_KEY = 200
@@ -31,6 +32,21 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin(heavy) if heavy else None
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks, in full waves, give each a bounded share of the rows; None if one share holds them all.
+
+    Spark sizes its tasks by the compressed bytes that they read, which says little about a step that multiplies rows.
+    """
+    spark = rows.sparkSession
+    shares, cores = rows.count() / SHARE_ROWS.of(spark), spark.sparkContext.defaultParallelism
+    return cores * math.ceil(shares / cores) if shares > 1 else None
+
+
+def spread_over(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """The rows partitioned by their keys over a number of tasks, or as they are without one."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 class Lookup:
     """The smaller side of an equi-join, computed once and measured.
 

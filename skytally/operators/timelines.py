@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY_S, period_number, seconds_between
+from skytally.operators.skew import spread_over
 
 # Left in the result of with_recent_previous, so that a following step on the same keys needs no shuffle.
 DAY = "timeline_day"
@@ -33,16 +34,17 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
 
 
 def with_recent_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], max_gap_s: int
+    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], max_gap_s: int, tasks: int | None = None
 ) -> DataFrame:
     """Like :func:`with_previous`, but null if the previous row is more than ``max_gap_s`` earlier.
 
-    This takes a single shuffle: the last rows of a day are also lent to the next.
+    This takes a single shuffle, over ``tasks`` if they are given: the last rows of a day are also lent to the next.
     """
     in_day = Window.partitionBy(*keys, DAY).orderBy(time)
     recent = seconds_between(F.lag(time).over(in_day), time) <= max_gap_s
     previous = {f"prev_{name}": F.when(recent, F.lag(name).over(in_day)) for name in [time, *columns]}
-    return own_rows(lend_to_days(rows, time, 0, max_gap_s).withColumns(previous), time)
+    days = spread_over(lend_to_days(rows, time, 0, max_gap_s), tasks, *keys, DAY)
+    return own_rows(days.withColumns(previous), time)
 
 
 def with_next_time(

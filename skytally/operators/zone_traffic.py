@@ -14,7 +14,7 @@ from skytally.functions.clock import (
 )
 from skytally.functions.fields import clean_address, has_airborne_fix, nearest_poll, state_rows, unique_aircraft
 from skytally.operators.register import aircraft_categories
-from skytally.operators.skew import Lookup
+from skytally.operators.skew import Lookup, tasks_for
 from skytally.operators.timelines import DAY, sessions, with_recent_previous
 from skytally.operators.tracks import MAX_GAP_S, POINT_KEY, POSITION, episodes, points
 from skytally.operators.zones import ZoneIndex, boundary_hits
@@ -105,7 +105,7 @@ def zone_crossings(flights: DataFrame, zones: DataFrame, max_gap_s: int = MAX_GA
 
     A leg touches a zone if one of its ends lies in it or if it meets the ring on the way.
     """
-    steps = with_recent_previous(points(flights), ["icao24"], "time_position", POSITION, max_gap_s)
+    steps = with_recent_previous(points(flights), ["icao24"], "time_position", POSITION, max_gap_s, tasks_for(flights))
     legs = steps.where(F.col("prev_time_position").isNotNull())
     leg = [*POINT_KEY, DAY]
     start = F.struct(*(F.col(f"prev_{name}").alias(name) for name in POSITION))

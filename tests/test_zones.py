@@ -14,7 +14,9 @@ from skytally.functions.rings import EDGE_TOLERANCE, Ring, UnusableRing, unit_ve
 from skytally.operators import zone_traffic
 from skytally.operators.zone_checks import check_zones, report_unusable
 from skytally.operators.zones import ZoneIndex
+from skytally.session import SHARE_ROWS, overridden
 from tests.builders import at, bag, box_wkt, flights, frame, state
+from tests.jobs import stage_widths
 
 # A U that opens to the north, written clockwise and with odd spacing.
 U_SHAPE = " polygon ( (0 0,0 3, 1 3, 1 1, 2 1, 2 3, 3  3, 3 0, 0 0 ))"
@@ -134,6 +136,15 @@ def test_legs_touch_a_zone_even_if_no_poll_saw_them_in_it(spark):
     assert bag(crossings) == {(1, date(2025, 4, 11), 5, 3, 5): 1}
 
 
+@pytest.mark.parametrize("aircraft, tasks", [(40, 8), (80, 16)])
+def test_more_legs_are_crossed_in_more_tasks(spark, aircraft, tasks):
+    rows = flights(spark, [row for n in range(aircraft) for row in path(str(n), (-1.0, 2.0), (4.0, 2.0))])
+    with overridden(spark, {SHARE_ROWS.key: 10}), stage_widths(spark) as widths:
+        crossings = bag(zone_traffic.zone_crossings(rows, zones(spark, U_SHAPE)))
+    assert crossings == {(1, date(2025, 4, 11), aircraft, aircraft, aircraft): 1}
+    assert max(widths) == tasks
+
+
 def test_nights_follow_the_local_clock_into_summer_time(spark):
     def overflight(day, hour, minute, altitude=500.0):
         return state(time=datetime(2025, 3, day, hour, minute, tzinfo=timezone.utc), baro_altitude=altitude)
