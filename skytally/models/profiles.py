@@ -15,6 +15,7 @@ from skytally.functions.clock import seconds_between
 from skytally.functions.fields import clean_callsign
 from skytally.functions.sphere import EARTH_RADIUS_M, Vector, chord
 from skytally.models.plausible import RANGES, plausible
+from skytally.operators.skew import spread_over, tasks_for
 from skytally.operators.timelines import with_recent_previous, with_sessions
 from skytally.operators.tracks import FLIGHT_KEY, MAX_GAP_S, points
 from skytally.operators.zone_traffic import of_kind
@@ -36,8 +37,9 @@ def flight_profiles(flights: DataFrame, zones: DataFrame, parts: Sequence[str] =
     flight passed it. ``path`` is the sideways offset from the line between the flight's ends. A round trip has no
     such line, so its path is its distance from the airport. A flight of nothing but jumps has no gates.
     """
-    part = F.col("part")
-    legs = _flight_legs(flights).withColumn("part", F.explode(F.lit(list(parts))))
+    part, tasks = F.col("part"), tasks_for(flights)
+    # Gates multiply the legs, so a flight's legs meet first, and no later step needs a shuffle.
+    legs = spread_over(_flight_legs(flights, tasks), tasks, *FLIGHT).withColumn("part", F.explode(F.lit(list(parts))))
     seen = F.when(part == "departure", F.col("first.on_ground")).when(part == "arrival", F.col("last.on_ground"))
     passages = _gate_passages(legs.where(seen.otherwise(True)))
 
@@ -78,7 +80,7 @@ def _gate_passages(legs: DataFrame) -> DataFrame:
     return passages.withColumns({name: at_gate(name) for name in (*"xyz", "altitude", "speed")})
 
 
-def _flight_legs(flights: DataFrame) -> DataFrame:
+def _flight_legs(flights: DataFrame, tasks: int | None) -> DataFrame:
     """The steps that are not wholly on the ground, each with the ``first`` and ``last`` point of its flight.
 
     Steps too fast to be real, as next to a position jump, keep the flight together but have no ``step_m``.
@@ -93,7 +95,7 @@ def _flight_legs(flights: DataFrame) -> DataFrame:
         plausible("velocity").alias("speed"),
     )
     known = track.dropna(subset=["callsign", "on_ground"])
-    steps = with_recent_previous(known, FLIGHT_KEY, "time_position", known.columns[3:], MAX_GAP_S)
+    steps = with_recent_previous(known, FLIGHT_KEY, "time_position", known.columns[3:], MAX_GAP_S, tasks)
     was_grounded = F.col("prev_on_ground")
     legs = steps.where(was_grounded.isNotNull() & ~(was_grounded & F.col("on_ground")))
     step_m = (Vector.named() - Vector.named("prev_")).length() * EARTH_RADIUS_M
@@ -107,7 +109,7 @@ def _flight_legs(flights: DataFrame) -> DataFrame:
 
     reach = F.when(~was_grounded, F.col("prev_time_position"))
     measures = {"first": (F.min, point("prev_")), "last": (F.max, point("")), "flown_m": (F.sum, F.col("step_m"))}
-    return with_sessions(legs, FLIGHT_KEY, "time_position", reach, measures, running=["flown_m"])
+    return with_sessions(legs, FLIGHT_KEY, "time_position", reach, measures, running=["flown_m"], tasks=tasks)
 
 
 def _with_route(profiles: DataFrame, zones: DataFrame) -> DataFrame:

@@ -95,10 +95,12 @@ def with_sessions(
     reaches_back_to: Column,
     measures: Mapping[str, Measure],
     running: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every row with the ``start_time``, ``end_time`` and measures of its session; see :func:`sessions`.
 
     The measures named in ``running``, which must be sums, are also given as ``<name>_so_far``, this row included.
+    ``tasks`` is how many share the joining of rows and sessions; by default Spark chooses.
     """
     numbered, parts = _daily_parts(rows, keys, time, reaches_back_to, measures)
     session = Window.partitionBy(*keys, "inner_day", "session")
@@ -106,7 +108,9 @@ def with_sessions(
     before = {f"{name}_so_far": F.sum(name).over(session.orderBy("start_time")) - F.col(name) for name in running}
     whole = [value.over(session).alias(name) for name, value in totals.items()]
     described = parts.withColumns(before).select(*keys, DAY, "part", *whole, *before)
-    joined = numbered.drop("start_time", "end_time").join(described.hint("merge"), [*keys, DAY, "part"])
+    on = [*keys, DAY, "part"]
+    members = spread_over(numbered.drop("start_time", "end_time"), tasks, *on)
+    joined = members.join(spread_over(described, tasks, *on).hint("merge"), on)
     in_part = Window.partitionBy(*keys, DAY, "part").orderBy(time)
     so_far = {total: F.col(total) + F.sum(measures[name][1]).over(in_part) for name, total in zip(running, before)}
     return joined.withColumns(so_far).select(*rows.columns, *totals, *so_far)

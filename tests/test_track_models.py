@@ -9,7 +9,7 @@ import pytest
 
 from skytally.models import corridors, profiles, smoothing, unusual
 from skytally.queries import learning
-from skytally.session import TASK_ROWS, overridden
+from skytally.session import SHARE_ROWS, TASK_ROWS, overridden
 from skytally.workspace import pin
 from tests.brute_force import distance_m
 from tests.builders import at, bag, box_wkt, flights, frame, records, state
@@ -96,6 +96,15 @@ def test_two_ways_between_the_same_airports_are_two_corridors(traffic):
     assert found["between", 2]["centre_line"][3] == pytest.approx([5.0, -0.5], abs=0.03)
 
 
+@pytest.mark.parametrize("aircraft, tasks", [(8, 8), (12, 12)])
+def test_more_flights_are_profiled_in_more_tasks(spark, aircraft, tasks):
+    with overridden(spark, {SHARE_ROWS.key: 41}):
+        traffic = profiled(spark, [row for n in range(aircraft) for row in flown(str(n), lambda s: (10 * s, 0.0))])
+    assert traffic.rdd.getNumPartitions() == tasks
+    found = bag(traffic.selectExpr("part", "route.*", "size(gates)"))
+    assert found == {(part, 1, 2, profiles.GATES): aircraft for part in profiles.PARTS}
+
+
 def test_the_flights_that_were_made_odd_rank_first_for_the_right_reason(traffic):
     ranked = sorted(bag(unusual.score_unusual_flights(traffic), "unusual_rank", "icao24", "reason", "score"))
     assert [rank for rank, *_ in ranked] == list(range(1, 58))
