@@ -13,6 +13,7 @@ from skytally.session import SHARE_ROWS, TASK_ROWS, overridden
 from skytally.workspace import pin
 from tests.brute_force import distance_m
 from tests.builders import at, bag, box_wkt, flights, frame, records, state
+from tests.jobs import stage_widths
 
 METRES_PER_DEGREE = 111_195.08
 
@@ -105,6 +106,16 @@ def test_more_flights_are_profiled_in_more_tasks(spark, aircraft, tasks):
     assert found == {(part, 1, 2, profiles.GATES): aircraft for part in profiles.PARTS}
 
 
+def test_corridors_are_described_alike_from_many_tasks(spark):
+    trips = [trip(f"north{n}", 0.5) for n in range(30)] + [trip(f"south{n}", -0.5) for n in range(20)]
+    with overridden(spark, {SHARE_ROWS.key: 100}):
+        traffic = profiled(spark, sum(trips, []))
+    with stage_widths(spark) as widths:
+        described = corridors.describe_corridors(corridors.assign_corridors(traffic))
+    assert max(widths) == 8
+    assert bag(described, "corridor", "flights", "share") == {(1, 30, 0.6): 3, (2, 20, 0.4): 3}
+
+
 def test_the_flights_that_were_made_odd_rank_first_for_the_right_reason(traffic):
     ranked = sorted(bag(unusual.score_unusual_flights(traffic), "unusual_rank", "icao24", "reason", "score"))
     assert [rank for rank, *_ in ranked] == list(range(1, 58))
