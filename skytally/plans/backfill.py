@@ -121,7 +121,7 @@ def _load_together(
     table: PartitionedTable, landing_root: str, hours: Sequence[datetime], quarantine_dir: str
 ) -> list[HourOutcome]:
     """Read the landing folders once, work out each hour's outcome, and replace the ``written`` hours."""
-    files = landing.read_files(table.spark, landing_root, with_neighbours(hours))
+    files = landing.list_files(table.spark, landing_root, with_neighbours(hours))
     both_hours = landing.landing_hour(), snapshot_hour().alias("fetch_hour")
     in_reach = F.abs(seconds_between("fetch_hour", "landing_hour")) <= HOUR_S
     with screened_load(files, quarantine_dir) as (snapshots, whole):

@@ -88,7 +88,7 @@ class UnattendedLoad:
         return counted.withColumn("missed_vectors", F.col("vectors") - F.col("state_rows")).drop("vectors")
 
     def _load(self, hour: datetime, start: datetime) -> str:
-        files = landing.read_files(self.spark, self.landing_root, ingest.with_neighbours([hour]), landed_before=start)
+        files = landing.list_files(self.spark, self.landing_root, ingest.with_neighbours([hour]), landed_before=start)
         with ingest.screened_load(files, self.quarantine_dir) as (snapshots, whole):
             ingest.count_load(snapshots.where(landing.landing_hour() == instant(hour))).require_snapshots()
             written = self.table.overwrite(decode_states(whole.where(snapshot_hour() == instant(hour))))

@@ -11,6 +11,7 @@ from skytally.operators.snapshots import with_partitions
 from skytally.plans import backfill, ingest
 from skytally.plans.unattended import UnattendedLoad
 from skytally.session import CACHE_BYTES, overridden
+from skytally.sources import landing
 from skytally.sources.flight_table import flight_table
 from skytally.sources.partitioned import PartitionedTable
 from tests.builders import at, bag, data_files, flights, frame, land, records, snapshot, state
@@ -204,3 +205,14 @@ def test_loading_needs_no_file_client_but_the_sessions(spark, tmp_path):
         assert ingest.process_landing(spark, root, table_dir) == (2, 1, 1, 0)
     assert stored(spark, table_dir) == {(6, "a"): 1}
     assert bag(ingest.read_quarantine(spark, ingest.default_quarantine(table_dir)), "content") == {b"": 1}
+
+
+def test_landed_files_are_listed_without_their_names_reaching_the_driver(spark, root):
+    seen = {"top.json": b"1", "2025/04/11/06/é 100%.json": b"", "2025/04/11/06/deeper/still/a.json.gz": b"2"}
+    hidden = ["_archived/2025/a.json", "2025/04/11/06/.a.part", "2025/04/11/06/a.json._COPYING_", "_SUCCESS"]
+    for name, content in (seen | dict.fromkeys(hidden, b"3")).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    files = landing.read_files(spark, root)
+    assert bag(files) == dict.fromkeys(seen.items(), 1)
+    assert files.inputFiles() == []
