@@ -216,3 +216,11 @@ def test_landed_files_are_listed_without_their_names_reaching_the_driver(spark,
     files = landing.read_files(spark, root)
     assert bag(files) == dict.fromkeys(seen.items(), 1)
     assert files.inputFiles() == []
+
+
+def test_many_small_snapshots_are_read_in_one_wave_of_tasks(spark, root):
+    for second in range(2000):
+        land(root, at(6, 0, second), snapshot(at(6), "a"))
+    snapshots = ingest.read_snapshots(spark, root)
+    assert snapshots.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert bag(snapshots, "time") == {int(at(6).timestamp()): 2000}
