@@ -13,6 +13,7 @@ from skytally.plans.unattended import UnattendedLoad
 from skytally.session import CACHE_BYTES, overridden
 from skytally.sources import landing
 from skytally.sources.flight_table import flight_table
+from skytally.sources.folders import Folder
 from skytally.sources.partitioned import PartitionedTable
 from tests.builders import at, bag, data_files, flights, frame, land, records, snapshot, state
 from tests.failures import stopped_at
@@ -224,3 +225,11 @@ def test_many_small_snapshots_are_read_in_one_wave_of_tasks(spark, root):
     snapshots = ingest.read_snapshots(spark, root)
     assert snapshots.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert bag(snapshots, "time") == {int(at(6).timestamp()): 2000}
+
+
+def test_an_unattended_load_lists_no_files_on_the_driver(spark, root, table_dir, tmp_path):
+    for minute in (0, 70, 80):
+        land(root, at(6, minute), snapshot(at(6), str(minute)))
+    with patch.object(Folder, "names_read_by", side_effect=AssertionError("listed on the driver")):
+        report = UnattendedLoad(spark, root, table_dir, tmp_path / "log").replay([at(6)])
+    assert bag(report) == {(at(6), 1, "written", 2, 1): 1}
