@@ -72,6 +72,22 @@ def test_a_file_is_loaded_once_however_old_it_looks(spark, folders, tmp_path):
     assert bag(job.read(), "icao24") == {"new": 1, "restored": 1}
 
 
+def test_no_job_sends_the_status_of_a_batch_of_files_to_the_driver(spark, folders, tmp_path, monkeypatch):
+    job, context, earlier_jobs = loaders.LandingLoader(spark, *folders, str(tmp_path / "in")), spark.sparkContext, []
+    for second in range(100):
+        land(tmp_path / "in", at(0, 0, second), snapshot(at(0), "a"))
+
+    def watched(batch, batch_id):
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        earlier_jobs.append(context.statusTracker().getJobIdsForGroup(context.getLocalProperty("spark.jobGroup.id")))
+        loaders.LandingLoader.apply_batch(job, batch, batch_id)
+
+    monkeypatch.setattr(job, "apply_batch", watched)
+    job.catch_up(job.files())
+    assert bag(job.read(), "icao24") == {"a": 100}
+    assert earlier_jobs == [[]]
+
+
 def test_a_redelivered_message_is_loaded_once_and_an_equal_one_again(spark, folders, run):
     job, original = loaders.MessageLoader(spark, *folders), message(1, at(0), "a", "b")
     table = run(job, [original, original, DAMAGED], [original, DAMAGED, message(2, at(0), "a", "b")])
