@@ -13,8 +13,8 @@ from skytally.functions.fields import unique_aircraft
 from skytally.functions.sphere import EARTH_RADIUS_M, Vector
 from skytally.models.profiles import FLIGHT, GATES
 from skytally.operators.graphs import connected_components
-from skytally.operators.skew import Lookup
-from skytally.workspace import pin
+from skytally.operators.skew import Lookup, spread_over, tasks_for_count
+from skytally.workspace import pin, pin_and_count
 
 # The sides of the cells in which shapes are counted: for bulge and S-bend, in shares of the flight's length.
 _BULGE_CELL, _BEND_CELL, _DIRECTION_CELL = 0.006, 0.015, math.radians(3)
@@ -75,20 +75,22 @@ def _shape_cell() -> list[Column]:
 
 def _density_peaks(shaped: DataFrame, radius: int = 3) -> DataFrame:
     """Each occupied cell with the ``corridor`` whose peak it reaches by stepping to its densest neighbour."""
-    counts = shaped.groupBy(*_CELL).agg(F.count("*").alias("flights"))
+    counts, occupied = pin_and_count(shaped.groupBy(*_CELL).agg(F.count("*").alias("flights")))
     span = range(-radius, radius + 1)
-    steps = ", ".join(f"({dx}, {dy})" for dx in span for dy in span if math.hypot(dx, dy) <= radius)
+    steps = [f"({dx}, {dy})" for dx in span for dy in span if math.hypot(dx, dy) <= radius]
+    # Every cell is copied to each of its neighbours, so it is the copies that the tasks share.
+    tasks = tasks_for_count(shaped.sparkSession, occupied * len(steps))
     dx, dy = F.col("dx"), F.col("dy")
 
     def over_neighbours(cells: DataFrame, measure: Column) -> DataFrame:
-        moved = cells.selectExpr("*", f"inline(array({steps})) AS (dx, dy)")
+        moved = cells.selectExpr("*", f"inline(array({', '.join(steps)})) AS (dx, dy)")
         moved = moved.withColumns({"cell_x": F.col("cell_x") + dx, "cell_y": F.col("cell_y") + dy})
         own = F.max(F.when((dx == 0) & (dy == 0), F.col("flights"))).alias("flights")
-        return moved.groupBy(*_CELL).agg(own, measure).where(F.col("flights").isNotNull())
+        return spread_over(moved, tasks, *_CELL).groupBy(*_CELL).agg(own, measure).where(F.col("flights").isNotNull())
 
     name = F.to_json(F.struct(*_CELL))
     density = F.sum(F.col("flights") * (radius**2 + 1 - dx * dx - dy * dy)).alias("density")
-    dense = over_neighbours(counts, density).withColumn("b", name)
+    dense = over_neighbours(spread_over(counts, tasks, *_CELL), density).withColumn("b", name)
     uphill = pin(over_neighbours(dense, F.max(F.struct("density", "b"))["b"].alias("b")).withColumn("a", name))
     peaks = connected_components(uphill).withColumnRenamed("node", "a")
     climbed = uphill.join(peaks, "a").withColumn("size", F.sum("flights").over(Window.partitionBy("route", "leader")))

@@ -41,14 +41,14 @@ def flight_profiles(flights: DataFrame, zones: DataFrame, parts: Sequence[str] =
     # Gates multiply the legs, so a flight's legs meet first, and no later step needs a shuffle.
     legs = spread_over(_flight_legs(flights, tasks), tasks, *FLIGHT).withColumn("part", F.explode(F.lit(list(parts))))
     seen = F.when(part == "departure", F.col("first.on_ground")).when(part == "arrival", F.col("last.on_ground"))
-    passages = _gate_passages(legs.where(seen.otherwise(True)))
+    passages = _gate_passages(legs.where(seen.otherwise(True))).where((part == "whole") | F.col("gate").isNotNull())
 
     passage = F.struct("time_position", "gate", *"xyz", "altitude", "speed")
     first_passages = (F.min(F.when(F.col("gate") == gate, passage)) for gate in range(1, GATES + 1))
     profiles = passages.groupBy(*FLIGHT, "part", "first", "last", "flown_m").agg(
         F.array_compact(F.array(*first_passages)).alias("gates")
     )
-    return _with_paths(_with_route(profiles.where((part == "whole") | (F.size("gates") > 0)), zones))
+    return _with_paths(_with_route(profiles, zones))
 
 
 def _gate_passages(legs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def _flight_legs(flights: DataFrame, tasks: int | None) -> DataFrame:
 
     Steps too fast to be real, as next to a position jump, keep the flight together but have no ``step_m``.
     """
-    track = points(flights, "callsign", "baro_altitude", "on_ground", "velocity").select(
+    track = points(flights, "callsign", "baro_altitude", "on_ground", "velocity", tasks=tasks).select(
         "icao24",
         clean_callsign().alias("callsign"),
         "time_position",

@@ -10,18 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.skew import Lookup, find_heavy_keys
+from skytally.operators.skew import Lookup, find_heavy_keys, spread_over
 from skytally.session import shuffle_partitions
 from skytally.workspace import pin
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Each key's first row in ``order``.
 
-    Spark applies this limit before the shuffle as well, so a key sends one row per input task at most.
+    Spark applies this limit before the shuffle as well, so a key sends one row per input task at most. That sorts
+    each task's whole input. If ``tasks`` are given, they share the sorting, and only heavy keys are limited first.
     """
+    if tasks and (heavy := find_heavy_keys(rows, keys)) is not None:
+        rows = rows.where(~heavy).unionByName(first_per_key(rows.where(heavy), keys, order))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return spread_over(rows, tasks, *keys).withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
 def number_rows(

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
@@ -37,8 +37,12 @@ def tasks_for(rows: DataFrame) -> int | None:
 
     Spark sizes its tasks by the compressed bytes that they read, which says little about a step that multiplies rows.
     """
-    spark = rows.sparkSession
-    shares, cores = rows.count() / SHARE_ROWS.of(spark), spark.sparkContext.defaultParallelism
+    return tasks_for_count(rows.sparkSession, rows.count())
+
+
+def tasks_for_count(spark: SparkSession, count: int) -> int | None:
+    """Like :func:`tasks_for`, for rows whose number is known."""
+    shares, cores = count / SHARE_ROWS.of(spark), spark.sparkContext.defaultParallelism
     return cores * math.ceil(shares / cores) if shares > 1 else None
 
 

@@ -100,9 +100,9 @@ def with_sessions(
     """Every row with the ``start_time``, ``end_time`` and measures of its session; see :func:`sessions`.
 
     The measures named in ``running``, which must be sums, are also given as ``<name>_so_far``, this row included.
-    ``tasks`` is how many share the joining of rows and sessions; by default Spark chooses.
+    ``tasks`` is how many share the linking of days and the joining of rows and sessions; by default Spark chooses.
     """
-    numbered, parts = _daily_parts(rows, keys, time, reaches_back_to, measures)
+    numbered, parts = _daily_parts(rows, keys, time, reaches_back_to, measures, tasks)
     session = Window.partitionBy(*keys, "inner_day", "session")
     totals = _totals(measures)
     before = {f"{name}_so_far": F.sum(name).over(session.orderBy("start_time")) - F.col(name) for name in running}
@@ -122,7 +122,12 @@ def _totals(measures: Mapping[str, Measure]) -> dict[str, Column]:
 
 
 def _daily_parts(
-    rows: DataFrame, keys: Sequence[str], time: str, reaches_back_to: Column, measures: Mapping[str, Measure]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    reaches_back_to: Column,
+    measures: Mapping[str, Measure],
+    tasks: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with the number of their ``part`` within the day, and the parts with that of their ``session``."""
     if DAY not in rows.columns:
@@ -140,6 +145,7 @@ def _daily_parts(
             *(value.alias(name) for name, value in _totals(measures).items()),
         )
     )
+    parts = spread_over(parts, tasks, *keys, "inner_day")
     return numbered, _number_runs(parts, Window.partitionBy(*keys, "inner_day").orderBy("start_time"), "session")
 
 

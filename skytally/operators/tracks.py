@@ -46,7 +46,7 @@ def position_reports(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_position())
 
 
-def points(flights: DataFrame, *columns: str) -> DataFrame:
+def points(flights: DataFrame, *columns: str, tasks: int | None = None) -> DataFrame:
     """One row per address and position time, with its position and ``columns``: the least report.
 
     Reports are compared column by column in table order, so columns after the last one asked for cannot
@@ -55,7 +55,7 @@ def points(flights: DataFrame, *columns: str) -> DataFrame:
     wanted = [*POSITION, *columns]
     candidates = state_columns_except(*POINT_KEY)
     order = candidates[: 1 + max(candidates.index(name) for name in wanted)]
-    return first_per_key(position_reports(flights), POINT_KEY, order).select(*POINT_KEY, *wanted)
+    return first_per_key(position_reports(flights), POINT_KEY, order, tasks).select(*POINT_KEY, *wanted)
 
 
 def flight_points(flights: DataFrame, *columns: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from skytally.models import corridors, profiles, smoothing, unusual
+from skytally.operators import tracks
 from skytally.queries import learning
 from skytally.session import SHARE_ROWS, TASK_ROWS, overridden
 from skytally.workspace import pin
@@ -106,6 +107,33 @@ def test_more_flights_are_profiled_in_more_tasks(spark, aircraft, tasks):
     assert found == {(part, 1, 2, profiles.GATES): aircraft for part in profiles.PARTS}
 
 
+def test_no_step_of_profiling_many_flights_has_a_fixed_number_of_tasks(spark, capsys):
+    rows = flights(spark, [row for n in range(8) for row in flown(str(n), lambda s: (10 * s, 0.0))])
+    airports = frame(spark, "airspace_zones", [(1, None, "airport", None, box_wkt(-0.05, -0.05, 0.05, 0.05))])
+    with overridden(spark, {SHARE_ROWS.key: 41}):
+        profiles.flight_profiles(rows, airports).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and [line for line in shuffles if ", 8), REPARTITION_BY_NUM" not in line] == []
+
+
+def test_points_sorted_in_many_tasks_are_the_least_reports(spark, either_method):
+    repeated = [state("repeated", longitude=float(1 + n % 5)) for n in range(100)]
+    others = [state(str(n), longitude=longitude) for n in range(10) for longitude in (3.0, 2.0)]
+    least = tracks.points(flights(spark, repeated + others), tasks=8)
+    assert least.rdd.getNumPartitions() == 8
+    assert bag(least, "icao24", "longitude") == {("repeated", 1.0): 1} | {(str(n), 2.0): 1 for n in range(10)}
+
+
+def test_more_shapes_are_compared_with_their_neighbours_in_more_tasks(spark, traffic):
+    expected = bag(corridors.assign_corridors(traffic), "icao24", "kind", "corridor")
+    widest = []
+    for share in (100, 50):
+        with overridden(spark, {SHARE_ROWS.key: share}), stage_widths(spark) as widths:
+            assert bag(corridors.assign_corridors(traffic), "icao24", "kind", "corridor") == expected
+        widest.append(max(widths))
+    assert widest[0] < widest[1]
+
+
 def test_corridors_are_described_alike_from_many_tasks(spark):
     trips = [trip(f"north{n}", 0.5) for n in range(30)] + [trip(f"south{n}", -0.5) for n in range(20)]
     with overridden(spark, {SHARE_ROWS.key: 100}):
