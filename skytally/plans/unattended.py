@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import CLOSES_AFTER_S, fetch_hour, hour_of, instant
 from skytally.functions.fields import state_rows
-from skytally.operators.snapshots import decode_states, snapshot_hour, vector_count
+from skytally.operators.snapshots import snapshot_hour, vector_count
 from skytally.plans import ingest
 from skytally.sources import landing
 from skytally.sources.flight_table import flight_table
@@ -91,7 +91,7 @@ class UnattendedLoad:
         files = landing.list_files(self.spark, self.landing_root, ingest.with_neighbours([hour]), landed_before=start)
         with ingest.screened_load(files, self.quarantine_dir) as (snapshots, whole):
             ingest.count_load(snapshots.where(landing.landing_hour() == instant(hour))).require_snapshots()
-            written = self.table.overwrite(decode_states(whole.where(snapshot_hour() == instant(hour))))
+            written = ingest.overwrite_hour(self.table, whole, hour, files.size_bytes)
         return "written" if written else "empty"
 
     def _record(self, name: str, attempt: Attempt) -> None:

@@ -233,3 +233,15 @@ def test_an_unattended_load_lists_no_files_on_the_driver(spark, root, table_dir,
     with patch.object(Folder, "names_read_by", side_effect=AssertionError("listed on the driver")):
         report = UnattendedLoad(spark, root, table_dir, tmp_path / "log").replay([at(6)])
     assert bag(report) == {(at(6), 1, "written", 2, 1): 1}
+
+
+@pytest.mark.parametrize("padding, files", [(0, 1), (250_000, 3)])
+def test_a_large_hour_is_written_by_several_tasks(spark, root, table_dir, tmp_path, padding, files):
+    # The white space is made up for the test, to give the files a size.
+    for minute in range(40):
+        land(root, at(6, minute), snapshot(at(6, minute), "a", "b") + " " * padding)
+    job = UnattendedLoad(spark, root, table_dir, tmp_path / "log")
+    for load in (lambda: job.run(at(6), lambda due: due), lambda: ingest.process_hour(spark, root, table_dir, at(6))):
+        load()
+        assert stored(spark, table_dir) == {(6, "a"): 40, (6, "b"): 40}
+        assert len(data_files(table_dir)) == files
